@@ -25,7 +25,7 @@ class DropFolder:
     Attributes:
         path: The folder.
         stamped: Each line ends with two further cells, `drop_no` and `arrived_at`. Without them, the drop
-            is taken from a sub-folder named `drop=<number>` and the arrival from the file's own time.
+            is taken from a file's folder if that is named `drop=<number>`, and the arrival from the file's time.
         keeps_empty_text: A cell written as `""` is empty text rather than null.
         multiline: Quoted cells may hold line breaks. Each file is then read by a single task.
     """
@@ -66,22 +66,15 @@ def read_stream(
     delivery: bool = False,
 ) -> DataFrame:
     """The feed's rows as a stream, followed by `drop_no` and `arrived_at` if `delivery` is set."""
-    rows = _parse(new_files(spark, max_files), folder, feed)
-    if not delivery:
-        return rows.select(*feed.columns)
-    if folder.stamped:
-        return rows
-    return rows.select(
-        "*",
-        F.regexp_extract("_metadata.file_path", r".*/drop=(-?\d+)/", 1).try_cast("int").alias("drop_no"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+    return _with_columns(_parse(new_files(spark, max_files), folder, feed), folder, feed, delivery)
 
 
-def read_table(spark: SparkSession, folder: DropFolder, feed: Feed, pattern: str = "*.csv") -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: DropFolder, feed: Feed, pattern: str = "*.csv", *, delivery: bool = False
+) -> DataFrame:
     """The files whose names match `pattern`, case-sensitively, as one bounded table."""
     rows = _parse(present_files(spark, pattern), folder, feed)
-    return rows.where(~is_hidden(F.col("_metadata.file_name"))).select(*feed.columns)
+    return _with_columns(rows.where(~is_hidden(F.col("_metadata.file_name"))), folder, feed, delivery)
 
 
 def read_line_stream(spark: SparkSession, folder: DropFolder, feed: Feed) -> DataFrame:
@@ -120,3 +113,15 @@ def _parse(reader: DataFrameReader | DataStreamReader, folder: DropFolder, feed:
     # Read under the files' own headings, so that Spark warns only of headers that really are different.
     rows = reader.schema(layout.as_headed().schema).options(**folder.csv_options).csv(folder.path)
     return rows.toDF(*layout.columns)
+
+
+def _with_columns(rows: DataFrame, folder: DropFolder, feed: Feed, delivery: bool) -> DataFrame:
+    if not delivery:
+        return rows.select(*feed.columns)
+    if folder.stamped:
+        return rows
+    return rows.select(
+        "*",
+        F.regexp_extract("_metadata.file_path", r"/drop=(-?[0-9]+)/[^/]*\z", 1).try_cast("int").alias("drop_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
