@@ -13,7 +13,7 @@ from typing import Union, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dropwise import plans
+from dropwise import plans, storage
 from dropwise.jobs import (
     car_listings,
     car_pricing,
@@ -36,7 +36,7 @@ from dropwise.session import build_session
 from dropwise.sources import feeds
 from dropwise.sources.drop_folder import DropFolder, read_files, read_table
 from dropwise.streaming.clock import advance_clock
-from dropwise.streaming.monitoring import ProgressLog, read_progress
+from dropwise.streaming.monitoring import ProgressLog, read_progress, read_state
 from dropwise.streaming.run import Run, await_end
 from dropwise.streaming.tables import SnapshotTable, read_output
 
@@ -109,6 +109,7 @@ COMMANDS = (
     stock_lateness.publish_weekly_closes,
     stock_lateness.audit_late_bars,
     stock_lateness.restate_weekly_closes,
+    stock_lateness.compare_lateness,
     stock_quotes.upsert_quotes,
     stock_quotes.store_latest_quotes,
     stock_quotes.alert_record_highs,
@@ -126,6 +127,7 @@ COMMANDS = (
     country_lookups.join_gdp_on,
     country_lookups.add_gdp_from_checked_files,
     country_lookups.add_gdp_known_at_the_time,
+    country_lookups.explain_missing_gdp,
     country_lookups.summarize_by_status,
     country_lookups.fit_life_on_gdp,
     country_matching.match_streams,
@@ -138,11 +140,13 @@ COMMANDS = (
     raw_files.ingest_adverts,
     file_checks.check_headers,
     file_checks.find_redeliveries,
+    file_checks.count_line_faults,
     operations.report_deliveries,
     operations.compare_triggers,
     advance_clock,
     read_output,
     read_progress,
+    read_state,
     replay,
 )
 
@@ -181,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature) -> None:
     for parameter in signature.parameters.values():
         if parameter.annotation is Run:
-            command.add_argument("--checkpoint", required=True, help="the folder that a restart goes on from")
+            command.add_argument("--checkpoint", help="the folder that a restart goes on from; needed with --output")
             command.add_argument("--trigger", help="immediate, once, available_now, or an interval like '5 seconds'")
             command.add_argument("--name", help="the query's name")
             command.add_argument("--partitions", type=int, help="state partitions; fixed by the first start")
@@ -217,7 +221,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if parameter.annotation is SparkSession:
         return spark
     if parameter.annotation is Run:
-        return Run(options.checkpoint, options.trigger, options.name, options.partitions)
+        checkpoint = options.checkpoint or storage.work_folder(spark, "preview").path
+        return Run(checkpoint, options.trigger, options.name, options.partitions)
     value = getattr(options, parameter.name)
     if parameter.annotation is DropFolder:
         return folder(value)
@@ -230,6 +235,14 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     return value
 
 
+def parse_command(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if "checkpoint" in options and options.output and not options.checkpoint:
+        parser.error("a job with an --output needs a --checkpoint")
+    return options
+
+
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a parsed command. A stream runs until it stops by itself or is interrupted."""
     parameters = inspect.signature(options.job).parameters
@@ -244,7 +257,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    options = parse_command(arguments)
     spark = build_session(f"dropwise {options.job.__name__}", options.master)
     try:
         run_command(spark, options)

@@ -1,9 +1,9 @@
 """What a car should cost: by the market's mean, and by a model learnt from earlier adverts."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,8 @@ from dropwise.operators.aggregates import aggregate
 from dropwise.operators.clipping import clipped_means
 from dropwise.operators.joins import enrich
 from dropwise.operators.relational import keep, project
+from dropwise.operators.sketches import quantile_estimates
+from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import CAR_ADS
 from dropwise.streaming.run import Run
@@ -22,8 +24,8 @@ from dropwise.streaming.tables import SnapshotTable, read_output
 
 MARKET_KEYS = ["car", "model", "model_year"]
 
-# Labels are hashed into this many weights, so the model has the same size however many labels there are.
-_MODEL_WEIGHTS = 2**15
+# The most frequent traits get a weight each. That bounds the model, which is then solved exactly in one pass.
+_MODEL_TRAITS = 1024
 
 # The share of prices at each end that is pulled in before learning, to disarm placeholders such as 1.
 _EXTREME_SHARE = 0.01
@@ -59,21 +61,22 @@ def clip_make_prices(adverts: DataFrame) -> DataFrame:
     return clipped_means(priced, "car", "price").withColumnsRenamed({"row_count": "ad_count", "passes": "rounds"})
 
 
-def _features() -> dict:
-    """What the model sees of an advert. The price is not among it, and all numbers are bounded."""
+def _traits() -> Column:
+    """An advert's texts as a list such as `["car=x", "model=x/y", ...]`, without case and padding."""
+    texts = {name: F.trim(name) for name in ("car", "body", "eng_type", "registration", "drive")}
+    texts["model"] = F.concat_ws("/", F.trim("car"), F.trim("model"))
+    return F.array(*(F.lower(F.concat_ws("=", F.lit(name), text)) for name, text in texts.items()))
 
-    def label(name: str):
-        return F.coalesce(F.lower(F.trim(name)), F.lit(""))
 
+def _measures() -> dict[str, Column]:
+    """An advert's numbers on similar scales. Implausible ones count as unknown, so estimates stay finite."""
     year, mileage = F.col("model_year"), F.col("mileage")
     decades = F.when(year.between(1950, 2050), (year - 2010) / 10)
     # Mileage is meant to be in thousands, but some sellers give it in full.
     thousands = F.when(mileage.between(0, 999), mileage).when(mileage.between(999, 999_000), mileage / 1000)
-    litres = F.translate(F.regexp_extract("eng_v", r"\A *([0-9]([.,][0-9]+)?)( |\z)", 1), ",", ".")
-    numbers = {"decades": decades, "distance": thousands / 100, "litres": litres.try_cast("double")}
+    litres = F.substring_index(F.replace(F.trim("eng_v"), F.lit(","), F.lit(".")), " ", 1).try_cast("double")
+    numbers = {"decades": decades, "distance": thousands / 100, "litres": F.when(litres.between(0, 10), litres)}
     return {
-        **{f"{name}_label": label(name) for name in ("car", "body", "eng_type", "registration", "drive")},
-        "model_label": F.concat_ws("/", label("car"), label("model")),
         **{name: F.coalesce(number, F.lit(0.0)) for name, number in numbers.items()},
         **{f"{name}_unknown": number.isNull().cast("double") for name, number in numbers.items()},
         "decades_squared": F.coalesce(decades * decades, F.lit(0.0)),
@@ -85,18 +88,22 @@ def train_price_model(adverts: DataFrame, model: str) -> int:
 
     Returns the number of priced adverts it learnt from. If there are none, the folder is left empty.
     """
-    features = _features()
-    examples = project(keep(adverts, is_positive("price")), **features, log_price=F.log("price"))
-    extremes = F.percentile_approx("log_price", [_EXTREME_SHARE, 1 - _EXTREME_SHARE])
-    count, bounds = examples.agg(F.count("*"), extremes).first()
-    if count == 0:
-        storage.make_folder(adverts.sparkSession, model)
-        return 0
-    target = F.least(F.greatest("log_price", F.lit(bounds[0])), F.lit(bounds[1]))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_MODEL_WEIGHTS)
-    # The penalty weighs as much as one advert, so a rare model of car stays close to its make.
-    ridge = LinearRegression(regParam=1 / count, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4)
-    Pipeline(stages=[hasher, ridge]).fit(examples.withColumn("label", target)).save(model)
+    measures = _measures()
+    priced = keep(adverts, is_positive("price"))
+    with cached(project(priced, traits=_traits(), **measures, log_price=F.log("price"))) as examples:
+        extremes = quantile_estimates("log_price", [_EXTREME_SHARE, 1 - _EXTREME_SHARE])
+        count, bounds = examples.agg(F.count("*"), extremes).first()
+        if count == 0:
+            storage.make_folder(adverts.sparkSession, model)
+            return 0
+        stages = [
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MODEL_TRAITS),
+            VectorAssembler(inputCols=["trait_flags", *measures], outputCol="features"),
+            # The penalty weighs about as much as one advert, so a rare model of car stays close to its make.
+            LinearRegression(regParam=1 / count, standardization=False, solver="normal"),
+        ]
+        target = F.least(F.greatest("log_price", F.lit(bounds[0])), F.lit(bounds[1]))
+        Pipeline(stages=stages).fit(examples.withColumn("label", target)).save(model)
     return count
 
 
@@ -106,7 +113,7 @@ def estimate_prices(spark: SparkSession, source: DropFolder, output: str, run: R
         raise FileNotFoundError(model)
     adverts = read_stream(spark, source, CAR_ADS)
     if storage.children(spark, model):
-        scored = PipelineModel.load(model).transform(adverts.withColumns(_features()))
+        scored = PipelineModel.load(model).transform(adverts.withColumns({"traits": _traits(), **_measures()}))
     else:
         scored = adverts.withColumn("prediction", F.lit(None).cast("double"))
     estimates = project(scored, *MARKET_KEYS, "mileage", "price", estimated_price=F.exp("prediction"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dropwise.functions.labels import first_broken_rule
 from dropwise.functions.numbers import is_positive, positive
-from dropwise.operators.aggregates import aggregate, greatest_by
+from dropwise.operators.aggregates import aggregate, count_by, greatest_by
 from dropwise.operators.joins import enrich
 from dropwise.operators.relational import keep, project
 from dropwise.session import cached
@@ -127,6 +128,30 @@ def add_gdp_known_at_the_time(
     return for_each_batch(both, write, run, outputs=[lookup, enriched])
 
 
+def explain_missing_gdp(reports: DataFrame, gdp: DataFrame) -> DataFrame:
+    """List the countries and years whose reports find no GDP, and say whether cleaning or more data would help.
+
+    The reason is `no_key`, `spelling` if they match but for case, padding or a year's `.0`, `year_missing` if
+    only the country is known, or `country_missing`. Both sides are reduced to their distinct keys first.
+    """
+
+    def with_plain_keys(keys: DataFrame) -> DataFrame:
+        plain_year = F.regexp_replace(F.trim("report_year"), r"\.0\z", "")
+        return keys.withColumns({"plain_country": F.lower(F.trim("country")), "plain_year": plain_year})
+
+    known = with_plain_keys(gdp.select(*REPORT_KEYS).distinct().dropna())
+    unmatched = with_plain_keys(count_by(reports, REPORT_KEYS, "report_count").join(known, REPORT_KEYS, "left_anti"))
+    for flag, keys in {"has_year": ["plain_country", "plain_year"], "has_country": ["plain_country"]}.items():
+        unmatched = unmatched.join(known.select(*keys).distinct().withColumn(flag, F.lit(True)), keys, "left")
+    reason = first_broken_rule(
+        no_key=F.col("country").isNull() | F.col("report_year").isNull(),
+        spelling=F.col("has_year"),
+        year_missing=F.col("has_country"),
+        country_missing=F.lit(True),
+    )
+    return project(unmatched, *REPORT_KEYS, "report_count", reason=reason)
+
+
 def usable_means(reports: DataFrame, value: str) -> DataFrame:
     """One figure per country and year: the mean of those values that are not placeholders."""
     usable = keep(reports, is_positive(value)).dropna(subset=REPORT_KEYS)

@@ -1,15 +1,19 @@
-"""Checks on whole files, for mistakes that no single line gives away.
+"""Checks on the files of all feeds, for mistakes that a stream would read without complaint.
 
 They take a table of files: `sources.recorded.recorded_files`, or `sources.drop_folder.read_files`.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.functions.names import is_hidden
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import keep, project
-from dropwise.sources.headers import header_line, with_verdict
+from dropwise.sources.feeds import FEEDS
+from dropwise.sources.headers import body_lines, header_line, with_verdict
+from dropwise.sources.strict import parse_strictly
 from dropwise.storage import materialize
 
 FILE_COLUMNS = ("file_id", "folder", "file_name")
@@ -36,3 +40,15 @@ def find_redeliveries(files: DataFrame) -> DataFrame:
     repeated = materialize(sets.where(F.col("copy_count") > 1), "copies")
     copies = digests.join(repeated, keys).where(F.col("file_id") != F.col("original_file_id"))
     return copies.select(*FILE_COLUMNS, "original_file_id", "copy_count")
+
+
+def count_line_faults(files: DataFrame) -> DataFrame:
+    """Count, per feed and reason, the lines that break the schema and the files they are in. Sound lines are `ok`."""
+    visible = keep(files, ~is_hidden(F.col("file_name")))
+    lines = project(visible, "file_id", "folder", line_text=F.explode(body_lines(F.col("file_text"))))
+    checked = (
+        parse_strictly(lines.where(F.col("folder") == feed.name), feed).select("file_id", "folder", "reason")
+        for feed in FEEDS
+    )
+    reasons = reduce(DataFrame.unionByName, checked).fillna({"reason": "ok"})
+    return aggregate(reasons, ["folder", "reason"], line_count=F.count("*"), file_count=F.count_distinct("file_id"))

@@ -5,7 +5,7 @@ import time
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +18,7 @@ from dropwise.operators.relational import project
 from dropwise.sources.drop_folder import DropFolder, count_files, read_stream
 from dropwise.sources.feeds import FEEDS, Feed
 from dropwise.streaming.monitoring import ProgressLog, finished_batches
-from dropwise.streaming.run import IMMEDIATE, Run, await_all, running
+from dropwise.streaming.run import IMMEDIATE, Run, running, supervise
 from dropwise.streaming.sinks import to_snapshot
 from dropwise.streaming.tables import read_output
 
@@ -43,10 +43,11 @@ def report_deliveries(spark: SparkSession, sources: Mapping[str, DropFolder], ou
     `sources` holds each feed's drop folder under its name. A feed that fails is named in `StreamsFailed`, does
     not hold up the others, and goes on from its own checkpoint at the next start.
     """
-    await_all(
-        track_deliveries(spark, feed, sources[feed.name], f"{output}/{feed.name}", run.branch(feed.name))
-        for feed in FEEDS
-    )
+
+    def start(feed: Feed) -> StreamingQuery:
+        return track_deliveries(spark, feed, sources[feed.name], f"{output}/{feed.name}", run.branch(feed.name))
+
+    supervise({feed.name: partial(start, feed) for feed in FEEDS})
     return reduce(DataFrame.unionByName, (read_output(spark, f"{output}/{feed.name}") for feed in FEEDS))
 
 

@@ -1,32 +1,15 @@
 """From files as senders write them to typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dropwise.functions.labels import first_broken_rule
 from dropwise.operators.relational import sql
-from dropwise.sources import csv_format
 from dropwise.sources.drop_folder import DropFolder, read_line_stream, read_stream, read_table
-from dropwise.sources.feeds import (
-    CAR_ADS,
-    GDP_POPULATION,
-    INTEGER,
-    INVOICES,
-    LIFE_EXPECTANCY,
-    NUMBER,
-    STOCK_PRICES,
-    Feed,
-)
+from dropwise.sources.feeds import CAR_ADS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY, STOCK_PRICES
+from dropwise.sources.strict import parse_strictly
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import Preview, to_epoch_folders, to_files, to_table_or_quarantine
 
-# How a number has to be spelt to pass the strict check.
-_SPELLINGS = {
-    INTEGER: r"\A[+-]?[0-9]+\z",
-    NUMBER: r"\A(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z",
-}
-
 
 def preview_gdp_table(spark: SparkSession, source: DropFolder, *, pattern: str = "*.csv") -> DataFrame:
     """Load the GDP files that match a pattern as one lookup table, and show its first twenty rows."""
@@ -57,24 +40,6 @@ def ingest_invoices(
     return to_files(sql(spark, f"SELECT {columns} FROM {view}", **{view: exports}), output, run)
 
 
-def parse_strictly(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns to each `line_text`, and a `reason` if the line breaks the schema.
-
-    The reason is `cell_count`, or else the name of the first column whose number cannot be read.
-    """
-    layout = ", ".join(f"{name} string" for name in [*feed.columns, "misfit"])
-    cells = F.from_csv("line_text", layout, csv_format.READ | {"columnNameOfCorruptRecord": "misfit"})
-    split = lines.select("*", F.inline(F.array(cells)))
-    numbers = {
-        field.name: F.when(F.col(field.name).rlike(_SPELLINGS[field.type]), F.col(field.name).try_cast(field.type))
-        for field in feed.fields
-        if field.type in _SPELLINGS
-    }
-    unreadable = {name: F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()}
-    reason = first_broken_rule(cell_count=F.col("misfit").isNotNull(), **unreadable)
-    return split.withColumns({"reason": reason, **numbers}).drop("misfit")
-
-
 def ingest_adverts(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Load advert files into `output/accepted`, and lines that break the schema into `output/quarantine`."""
     parsed = parse_strictly(read_line_stream(spark, source, CAR_ADS), CAR_ADS)

@@ -11,13 +11,13 @@ from dropwise.operators.aggregates import aggregate, count_by, top_per_group
 from dropwise.operators.forecasting import forecast_counts
 from dropwise.operators.relational import project
 from dropwise.operators.sketches import SKETCH_TUNING, FrequentItems, distinct_estimate
-from dropwise.operators.windows import spells
+from dropwise.operators.windows import merge_spells
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES
 from dropwise.storage import materialize
 from dropwise.streaming.run import Run
-from dropwise.streaming.sinks import to_report, to_snapshot, to_upserts
-from dropwise.streaming.tables import SnapshotTable, weeks_of_date
+from dropwise.streaming.sinks import for_each_batch, to_report, to_upserts
+from dropwise.streaming.tables import KeyedTable, SnapshotTable, hash_buckets, weeks_of_date
 
 
 def dated(sales: DataFrame) -> DataFrame:
@@ -26,13 +26,26 @@ def dated(sales: DataFrame) -> DataFrame:
 
 
 def find_selling_spells(
-    spark: SparkSession, source: DropFolder, output: str | None, run: Run, *, gap_days: int = 7
+    spark: SparkSession, source: DropFolder, output: str, run: Run, *, gap_days: int = 7, buckets: int = 8
 ) -> StreamingQuery:
-    """Keep each article's spells of sales per country. A spell ends after more than `gap_days` without a sale."""
+    """Keep each article's spells of sales per country. A spell ends after more than `gap_days` without a sale.
+
+    A late sale can reopen any spell, so a session window could never release its state. The stored spells serve
+    as the state instead, and each batch's days are merged into them.
+    """
     keys = ["article_id", "country_code"]
-    sales = dated(read_stream(spark, source, ARTICLE_SALES).dropna(subset=keys))
-    result = spells(sales, "day", gap_days, keys, sale_count=F.count("*"), total_units=F.sum("sold_units"))
-    return to_snapshot(result, output, run.with_large_state())
+    sales = dated(read_stream(spark, source, ARTICLE_SALES).dropna(subset=keys)).drop("sale_date")
+
+    def days_of(rows: DataFrame) -> DataFrame:
+        days = aggregate(rows, [*keys, "day"], sale_count=F.count("*"), total_units=F.sum("sold_units"))
+        return project(days, *keys, first_day="day", last_day="day", sale_count="sale_count", total_units="total_units")
+
+    spells = KeyedTable.declare(output, days_of(sales), part=hash_buckets(keys, buckets))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spells.fold(days_of(batch), lambda spans: merge_spells(spans, keys, gap_days), epoch)
+
+    return for_each_batch(sales, write, run, outputs=[spells])
 
 
 def rank_articles(

@@ -1,5 +1,6 @@
 """Windows that a watermark closes, the bars that come too late for them, and the repair afterwards."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.lateness import watermark_behind, window_means_by_lateness
+from dropwise.operators.lateness import lateness_costs, timely_and_full_means, watermark_behind, windows_by_drop
 from dropwise.operators.relational import project
 from dropwise.operators.windows import windowed
 from dropwise.session import cached
@@ -19,9 +20,13 @@ from dropwise.streaming.tables import EpochTable, KeyedTable, weeks_of_time
 
 LATENESS_MINUTES = 10
 
+# Ten minutes, and one, seven, thirty, ninety and 180 days.
+CANDIDATE_MINUTES = (10, 1_440, 10_080, 43_200, 129_600, 259_200)
+
 WEEK = "7 days"
 WINDOW_KEYS = ["window_start", "ticker"]
-WINDOW_PART = weeks_of_time("window_start")
+
+_ONE_WEEK = weeks_of_time("window_start", weeks=1)
 
 
 def update_window_highs(
@@ -47,15 +52,16 @@ def update_window_highs(
     )
     # Closing a window emits nothing here, so it can wait for the next batch of data.
     run = run.tuned({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    return to_upserts(means, output, run.with_prompt_watermark().with_large_state(), keys=WINDOW_KEYS, part=WINDOW_PART)
+    run = run.with_prompt_watermark().with_large_state()
+    return to_upserts(means, output, run, keys=WINDOW_KEYS, part=weeks_of_time("window_start"))
 
 
 def publish_weekly_closes(
     spark: SparkSession, source: DropFolder, output: str, run: Run, *, lateness_minutes: int = LATENESS_MINUTES
 ) -> StreamingQuery:
-    """Add each ticker's weekly mean close to a table once, when the watermark closes the week.
+    """Append each ticker's weekly mean close once, when the watermark closes the week.
 
-    The stream never touches a published week again. `restate_weekly_closes` repairs them.
+    Each week gets a folder that the stream never touches again. `restate_weekly_closes` repairs such weeks.
     """
     weeks = windowed(
         read_stream(spark, source, STOCK_PRICES),
@@ -66,12 +72,8 @@ def publish_weekly_closes(
         quote_count=F.count("*"),
         avg_close=F.avg("close_price"),
     )
-    table = KeyedTable.declare(output, weeks, part=WINDOW_PART)
-
-    def append(closed: DataFrame, epoch: int) -> None:
-        table.upsert(closed, WINDOW_KEYS, epoch)
-
-    return for_each_batch(weeks, append, run.with_prompt_watermark().with_large_state(), outputs=[table])
+    table = KeyedTable.declare(output, weeks, part=_ONE_WEEK)
+    return for_each_batch(weeks, table.append, run.with_prompt_watermark().with_large_state(), outputs=[table])
 
 
 def audit_late_bars(
@@ -116,8 +118,7 @@ class WeeklyCloses:
     """Weekly closes from a table of bars with `drop_no`: as a stream published them, and as they should be."""
 
     def __init__(self, bars: DataFrame, lateness_minutes: int = LATENESS_MINUTES):
-        lateness = timedelta(minutes=lateness_minutes)
-        self._weeks = window_means_by_lateness(bars, "quoted_at", WEEK, ["ticker"], "close_price", lateness)
+        self._weeks = timely_and_full_means(_weeks_by_drop(bars), ["ticker"], timedelta(minutes=lateness_minutes))
 
     def backfill(self, published: str) -> None:
         """Fill a table with what `publish_weekly_closes` would have put there, given one drop per batch."""
@@ -137,9 +138,18 @@ class WeeklyCloses:
     @staticmethod
     def _upsert(weeks: DataFrame, count: str, mean: str, published: str) -> None:
         rows = project(weeks, "window_start", "window_end", "ticker", quote_count=count, avg_close=mean)
-        KeyedTable.declare(published, rows, part=WINDOW_PART).upsert(rows, WINDOW_KEYS)
+        KeyedTable.declare(published, rows, part=_ONE_WEEK).upsert(rows, WINDOW_KEYS)
 
 
 def restate_weekly_closes(bars: DataFrame, published: str, *, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Repair the table of `publish_weekly_closes`, while that job is stopped, and list the weeks that changed."""
     return WeeklyCloses(bars, lateness_minutes).restate(published)
+
+
+def compare_lateness(bars: DataFrame, *, candidate_minutes: Sequence[int] = CANDIDATE_MINUTES) -> DataFrame:
+    """Weigh what each watermark delay would have cost the weekly closes: bars lost against weeks kept waiting."""
+    return lateness_costs(_weeks_by_drop(bars), ["ticker"], candidate_minutes).orderBy("lateness_minutes")
+
+
+def _weeks_by_drop(bars: DataFrame) -> DataFrame:
+    return windows_by_drop(bars, "quoted_at", WEEK, ["ticker"], "close_price")

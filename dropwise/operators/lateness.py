@@ -7,59 +7,77 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.operators.aggregates import aggregate
+from dropwise.operators.relational import project
 from dropwise.operators.windows import windowed
 from dropwise.storage import materialize
 
 
 def watermark_behind(latest: Column, lateness: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(latest) - lateness // timedelta(microseconds=1))
+    return F.timestamp_micros(F.unix_micros(latest) - _micros(lateness))
 
 
-def window_means_by_lateness(
-    rows: DataFrame, time: str, size: str, keys: Sequence[str], value: str, lateness: timedelta
-) -> DataFrame:
-    """Per tumbling window and key, what a stream with one batch per `drop_no` counted and what it missed.
+def windows_by_drop(rows: DataFrame, time: str, size: str, keys: Sequence[str], value: str) -> DataFrame:
+    """Sums per tumbling window, key and `drop_no`, from which the effect of any lateness follows.
+
+    Each has `seen_before`, the latest time in all earlier drops, and `seen_at_end`, the latest time of all.
+    """
+    measures = {"row_count": F.count("*"), "value_count": F.count(value), "value_sum": F.sum(value)}
+    sums = materialize(windowed(rows, time, size, [*keys, "drop_no"], latest=F.max(time), **measures), "lateness")
+    # These window functions see a single row per drop.
+    in_order = Window.orderBy("drop_no")
+    drops = project(
+        aggregate(sums, ["drop_no"], latest=F.max("latest")),
+        "drop_no",
+        seen_before=F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        seen_at_end=F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    )
+    return sums.join(materialize(drops, "lateness"), "drop_no")
+
+
+def timely_and_full_means(windows: DataFrame, keys: Sequence[str], lateness: timedelta) -> DataFrame:
+    """From `windows_by_drop`, what a stream with one batch per drop counted in each window and what it missed.
 
     Returns `timely_rows` and `timely_mean` of the rows that came before their window closed, `all_rows` and
     `full_mean` of all rows, and whether the last watermark has `closed` the window.
     """
-    partial = materialize(
-        windowed(
-            rows,
-            time,
-            size,
-            [*keys, "drop_no"],
-            row_count=F.count("*"),
-            value_count=F.count(value),
-            value_sum=F.sum(value),
-            latest=F.max(time),
-        ),
-        "lateness",
-    )
-    watermarks = materialize(_drop_watermarks(partial, lateness), "lateness")
-    late = F.coalesce(F.col("window_end") <= F.col("watermark_at"), F.lit(False))
+    micros = F.lit(_micros(lateness))
 
     def timely(name: str) -> Column:
-        return F.sum(F.when(late, 0).otherwise(F.col(name)))
+        return F.sum(F.when(_closed_by("seen_before", micros), 0).otherwise(F.col(name)))
 
     return aggregate(
-        partial.join(watermarks, "drop_no"),
+        windows,
         ["window_start", "window_end", *keys],
         timely_rows=timely("row_count"),
         timely_mean=F.try_divide(timely("value_sum"), timely("value_count")),
         all_rows=F.sum("row_count"),
         full_mean=F.try_divide(F.sum("value_sum"), F.sum("value_count")),
-        closed=F.bool_or(F.col("window_end") <= F.col("last_watermark_at")),
+        closed=F.bool_or(_closed_by("seen_at_end", micros)),
     )
 
 
-def _drop_watermarks(partial: DataFrame, lateness: timedelta) -> DataFrame:
-    """Each drop's watermark and the last one. The window functions see a single row per drop."""
-    in_order = Window.orderBy("drop_no")
-    earlier = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overall = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return aggregate(partial, ["drop_no"], latest=F.max("latest")).select(
-        "drop_no",
-        watermark_behind(earlier, lateness).alias("watermark_at"),
-        watermark_behind(overall, lateness).alias("last_watermark_at"),
+def lateness_costs(windows: DataFrame, keys: Sequence[str], candidate_minutes: Sequence[int]) -> DataFrame:
+    """From `windows_by_drop`, for each candidate lateness: the rows lost, and the groups incomplete or still open."""
+    tried = windows.withColumn("lateness_minutes", F.explode(F.lit(sorted(set(candidate_minutes)))))
+    micros = F.col("lateness_minutes").cast("bigint") * _micros(timedelta(minutes=1))
+    groups = aggregate(
+        tried,
+        ["lateness_minutes", "window_start", *keys],
+        lost=F.sum(F.when(_closed_by("seen_before", micros), F.col("row_count")).otherwise(0)),
+        closed=F.bool_or(_closed_by("seen_at_end", micros)),
+    )
+    return aggregate(
+        groups,
+        ["lateness_minutes"],
+        lost_rows=F.sum("lost"),
+        incomplete_groups=F.count_if(F.col("lost") > 0),
+        open_groups=F.count_if(~F.col("closed")),
     )
+
+
+def _closed_by(seen: str, lateness_micros: Column) -> Column:
+    return F.coalesce(F.unix_micros("window_end") <= F.unix_micros(seen) - lateness_micros, F.lit(False))
+
+
+def _micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)

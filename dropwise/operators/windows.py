@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropwise.functions.times import midnight_of
 from dropwise.operators.aggregates import aggregate
 
 
@@ -36,13 +35,16 @@ def windowed(
     return groups.select(*bounds, *keys, *measures)
 
 
-def spells(rows: DataFrame, day: str, gap_days: int, keys: Sequence[str], /, **measures: Column) -> DataFrame:
-    """Measures per run of days that are at most `gap_days` apart, with its `first_day` and `last_day`.
+def merge_spells(spans: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:
+    """Join a key's spans, from `first_day` to `last_day`, that overlap or are at most `gap_days` apart.
 
-    Rows of one key and day are folded before the shuffle. In complete mode, a late row can join two spells.
+    All other columns are summed. Spells are spans themselves, so new days can be merged into earlier results,
+    and a late day can join two spells. Give it one span per key and day: no key then outgrows the calendar.
     """
-    timed = rows.withColumn("_midnight", midnight_of(F.col(day)))
-    # The extra half day keeps a gap of exactly `gap_days` clear of the session's edge.
-    session = F.session_window("_midnight", f"{24 * gap_days + 12} hours")
-    bounds = {"first_day": F.min(day), "last_day": F.max(day)}
-    return aggregate(timed, [*keys, session], **bounds, **measures).drop("session_window")
+    in_order = Window.partitionBy(*keys).orderBy("first_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("_after_gap", F.datediff("first_day", reached) > gap_days)
+    numbered = marked.withColumn("_spell", F.count_if("_after_gap").over(in_order))
+    sums = {name: F.sum(name) for name in spans.columns if name not in (*keys, "first_day", "last_day")}
+    spells = aggregate(numbered, [*keys, "_spell"], first_day=F.min("first_day"), last_day=F.max("last_day"), **sums)
+    return spells.drop("_spell")

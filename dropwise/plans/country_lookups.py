@@ -64,6 +64,27 @@ def life_gdp_left_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_country_feeds(spark, data_dir, partial(jobs.add_gdp, how="left"))
 
 
+MISSING_GDP_SQL = r"""
+    WITH known AS (
+        SELECT lower(trim(country)) AS plain_country, regexp_replace(trim(report_year), '\.0$', '') AS plain_year
+        FROM gdp_population WHERE country IS NOT NULL AND report_year IS NOT NULL
+    )
+    SELECT country, report_year, count(*) AS report_count, CASE
+        WHEN country IS NULL OR report_year IS NULL THEN 'no_key'
+        WHEN (lower(trim(country)), regexp_replace(trim(report_year), '\.0$', '')) IN (FROM known) THEN 'spelling'
+        WHEN lower(trim(country)) IN (SELECT plain_country FROM known) THEN 'year_missing'
+        ELSE 'country_missing'
+    END AS reason
+    FROM life_expectancy ANTI JOIN gdp_population USING (country, report_year) GROUP BY country, report_year
+"""
+
+
+def life_gdp_unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries and years whose reports find no GDP, each with the reason."""
+    life, gdp = (recorded_rows(spark, data_dir, feed) for feed in (LIFE_EXPECTANCY, GDP_POPULATION))
+    return jobs.explain_missing_gdp(life, gdp)
+
+
 _CHECKED_LIFE = parsed_files(LIFE_EXPECTANCY, "lower(header_line) = 'country,year,status,lifeexpectancy'")
 _CHECKED_GDP = parsed_files(
     GDP_POPULATION, "lower(header_line) = 'country,year,gdp,population' AND file_name LIKE '%.csv'"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.jobs import file_checks as jobs
-from dropwise.plans.sql_parts import VISIBLE_FILES
+from dropwise.plans.sql_parts import VISIBLE_FILES, file_lines, line_fault
 from dropwise.sources.feeds import FEEDS
 from dropwise.sources.recorded import recorded_files
 
@@ -35,3 +35,18 @@ REDELIVERED_FILES_SQL = f"""
 def csv_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier one under another name, each with its original."""
     return jobs.find_redeliveries(recorded_files(spark, data_dir))
+
+
+LINE_FAULTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS folder, coalesce({line_fault(feed)}, 'ok') AS reason,
+        count(*) AS line_count, count(DISTINCT file_id) AS file_count
+    FROM {file_lines(feed)} GROUP BY reason
+    """
+    for feed in FEEDS
+)
+
+
+def csv_line_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and files of each feed break its schema, and in which way."""
+    return jobs.count_line_faults(recorded_files(spark, data_dir))

@@ -1,5 +1,6 @@
 """Plans for what customers say and spend."""
 
+from bisect import bisect
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,26 @@ def invoice_rating_labels_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_backlog(spark, data_dir, INVOICES, job)
 
 
+PROMOTER_LABELS_SQL = """
+    SELECT branch, city, product_line, rating, CASE
+        WHEN rating NOT BETWEEN 1 AND 10 THEN 'Invalid' WHEN rating >= 9 THEN 'Promoter'
+        WHEN rating >= 7 THEN 'Passive' WHEN rating >= 1 THEN 'Detractor'
+    END AS rating_label
+    FROM supermarket_invoices
+"""
+
+
+def invoice_promoter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice's customer as promoter, passive or detractor, by a Python function in place of the usual scale."""
+
+    def segment(rating: float) -> str:
+        if not 1 <= rating <= 10:
+            return "Invalid"
+        return ("Detractor", "Passive", "Promoter")[bisect((7, 9), rating)]
+
+    return over_backlog(spark, data_dir, INVOICES, partial(jobs.label_invoices, labeller=segment))
+
+
 DAILY_PRICES_SQL = f"""
     SELECT sold_at::DATE::TIMESTAMP AS window_start, (sold_at::DATE + 1)::TIMESTAMP AS window_end, product_line,
         avg(unit_price) AS avg_unit_price

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dropwise.jobs import raw_files as jobs
 from dropwise.plans.replay import Replay, over_raw_files, recorded_file_id
-from dropwise.plans.sql_parts import file_lines, parsed_files, typed_cell
+from dropwise.plans.sql_parts import file_lines, line_fault, parsed_files
 from dropwise.sources.feeds import CAR_ADS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY, STOCK_PRICES
 from dropwise.streaming.tables import SnapshotTable
 
@@ -43,13 +43,7 @@ def invoice_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROKEN_ADVERT_LINES_SQL = f"""
-    SELECT file_id, line_text, CASE
-        WHEN len(cells) <> 10 THEN 'cell_count'
-        WHEN cells[2] IS NOT NULL AND {typed_cell(CAR_ADS, "price")} IS NULL THEN 'price'
-        WHEN cells[4] IS NOT NULL AND {typed_cell(CAR_ADS, "mileage")} IS NULL THEN 'mileage'
-        WHEN cells[8] IS NOT NULL AND {typed_cell(CAR_ADS, "model_year")} IS NULL THEN 'model_year'
-    END AS reason
-    FROM {file_lines(CAR_ADS)} WHERE reason IS NOT NULL
+    SELECT file_id, line_text, {line_fault(CAR_ADS)} AS reason FROM {file_lines(CAR_ADS)} WHERE reason IS NOT NULL
 """
 
 

@@ -4,6 +4,7 @@ import math
 from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise import storage
 from dropwise.functions.names import slug
+from dropwise.session import settings, small_file_tuning, unless_set
 from dropwise.sources import csv_format
 from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import TEXT, Feed
-from dropwise.sources.recorded import recorded_files, recorded_rows
+from dropwise.sources.recorded import recorded_files, recorded_rows, table_path
 from dropwise.streaming.run import AVAILABLE_NOW, IMMEDIATE, Run, await_end, running
 from dropwise.streaming.tables import read_output
 from dropwise.task_files import NamedFileWriter
@@ -27,6 +29,9 @@ Job = Callable[[SparkSession, DropFolder, str, Run], StreamingQuery]
 _LEAST_PARTITION_BYTES = 2 * 2**20
 _MOST_PARTITION_BYTES = 256 * 2**20
 
+# A Parquet table under this size is read by a single task, which would then format all of the text alone.
+_SMALL_TABLE_BYTES = 8 * 2**20
+
 
 class HeldDrops:
     """A feed's drops as CSV files that wait outside its drop `folder`. `numbers` lists them in order."""
@@ -64,13 +69,16 @@ class Replay:
         self._data_dir = data_dir
         self._folder = storage.work_folder(spark, "replay")
         self._input_bytes: dict[str, int] = {}
+        self._cleanup = ExitStack()
         self.output = self.path("output")
 
     def __enter__(self) -> "Replay":
+        self._cleanup.enter_context(settings(self._spark, unless_set(self._spark, small_file_tuning(self._spark))))
+        self._cleanup.callback(self._folder.remove, "input")
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        self._folder.remove("input")
+        self._cleanup.close()
 
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
@@ -81,17 +89,19 @@ class Replay:
 
     def run(self, trigger: str = AVAILABLE_NOW) -> Run:
         """A run on this replay's checkpoint, with partitions to suit the input prepared so far."""
-        size = sum(self._input_bytes.values())
-        busy_cores = min(self._spark.sparkContext.defaultParallelism, size // _LEAST_PARTITION_BYTES + 1)
-        partitions = max(busy_cores, math.ceil(size / _MOST_PARTITION_BYTES))
+        size, cores = sum(self._input_bytes.values()), self._spark.sparkContext.defaultParallelism
+        most = max(4 * cores, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(2, min(cores, size // _LEAST_PARTITION_BYTES), min(most, size // _MOST_PARTITION_BYTES))
         return Run(self.path("checkpoint"), trigger, partitions=partitions)
 
     def hold(self, feed: Feed, *, stamped: bool = False, where: Column | None = None) -> HeldDrops:
-        """Write a feed's recorded rows as headed CSV files, drop by drop, without a shuffle."""
+        """Write a feed's recorded rows as headed CSV files, drop by drop. A large table is not shuffled."""
         layout = feed.with_delivery() if stamped else feed
         rows = recorded_rows(self._spark, self._data_dir, feed)
         if where is not None:
             rows = rows.where(where)
+        if storage.size(self._spark, table_path(self._data_dir, feed.name)) < _SMALL_TABLE_BYTES:
+            rows = rows.repartitionById(8, "drop_no")
         texts = F.concat_ws("", *(field.name for field in feed.fields if field.type == TEXT))
         seen = Observation()
         rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))

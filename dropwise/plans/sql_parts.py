@@ -67,6 +67,15 @@ def typed_cell(feed: Feed, name: str) -> str:
     return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN try_cast({cell} AS {sql_type}) END"
 
 
+def line_fault(feed: Feed) -> str:
+    """Why the `cells` of a line break the feed's schema; null if they do not."""
+    unreadable = (
+        f"WHEN cells[{position}] IS NOT NULL AND {typed_cell(feed, name)} IS NULL THEN '{name}'"
+        for position, name in enumerate(feed.columns, start=1)
+    )
+    return f"CASE WHEN len(cells) <> {len(feed.columns)} THEN 'cell_count' {' '.join(unreadable)} END"
+
+
 def parsed_files(feed: Feed, file_condition: str = "true") -> str:
     """The typed rows of a feed's files."""
     columns = ", ".join(f"{typed_cell(feed, name)} AS {name}" for name in feed.columns)

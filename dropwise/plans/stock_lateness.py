@@ -72,3 +72,21 @@ def ticker_weekly_close_restatement(spark: SparkSession, data_dir: str) -> DataF
         closes = jobs.WeeklyCloses(recorded_rows(spark, data_dir, STOCK_PRICES))
         closes.backfill(replay.output)
         return closes.restate(replay.output)
+
+
+LATENESS_COSTS_SQL = f"""
+    SELECT lateness_minutes, sum(lost)::BIGINT AS lost_rows, count(*) FILTER (lost > 0) AS incomplete_groups,
+        count(*) FILTER (window_end > (SELECT max(quoted_at) FROM stock_prices) - to_minutes(lateness_minutes))
+            AS open_groups
+    FROM (
+        SELECT lateness_minutes, window_end, ticker,
+            count(*) FILTER (window_end <= watermark_at + to_minutes(10 - lateness_minutes)) AS lost
+        FROM (SELECT *, unnest({list(jobs.CANDIDATE_MINUTES)}) AS lateness_minutes FROM {_WEEKLY_BARS})
+        GROUP BY lateness_minutes, window_end, ticker
+    ) GROUP BY lateness_minutes ORDER BY lateness_minutes
+"""
+
+
+def stock_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For several watermark delays, the bars that the weekly closes would lose and the weeks that would stay open."""
+    return jobs.compare_lateness(recorded_rows(spark, data_dir, STOCK_PRICES))

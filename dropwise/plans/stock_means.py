@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from dropwise.functions.times import SECONDS_PER_DAY
 from dropwise.jobs import stock_means as jobs
+from dropwise.operators.relational import project
 from dropwise.plans.replay import Replay, over_backlog
 from dropwise.plans.sql_parts import in_windows
 from dropwise.sources.feeds import STOCK_PRICES
 from dropwise.sources.recorded import recorded_rows
-from dropwise.streaming.monitoring import ProgressLog
+from dropwise.streaming.monitoring import ProgressLog, read_state
 from dropwise.streaming.run import IMMEDIATE, await_end
 
 MEAN_CLOSES_SQL = "SELECT ticker, avg(close_price) AS avg_close FROM stock_prices GROUP BY ticker"
@@ -60,6 +61,19 @@ def ticker_batch_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.read(query).where(F.col("input_rows") > 0).select(*columns)
 
 
+RUNNING_SUMS_SQL = """
+    SELECT ticker, coalesce(sum(close_price), 0) AS close_sum, count(close_price) AS close_count
+    FROM stock_prices GROUP BY ticker
+"""
+
+
+def ticker_checkpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums that the running mean close would resume from, read from the checkpoint of the stopped query."""
+    with Replay(spark, data_dir) as replay:
+        await_end(jobs.average_closes(spark, replay.backlog(STOCK_PRICES), None, replay.run()))
+    return project(read_state(spark, replay.run().checkpoint), "ticker", close_sum="sum", close_count="count")
+
+
 def _window_means_sql(price: str, slide_days: int) -> str:
     bars = in_windows("stock_prices", "quoted_at", 7 * SECONDS_PER_DAY, slide_days * SECONDS_PER_DAY)
     return f"""

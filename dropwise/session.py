@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(
     name: str = "dropwise", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that prints times in UTC. The library itself works with any classic session."""
+    """A session tuned for drop folders, which prints times in UTC. The library works with any classic session."""
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
@@ -17,8 +17,27 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Plans are built anew for every batch, and recording the call site of each expression doubles that time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    for key, value in unless_set(spark, small_file_tuning(spark)).items():
+        spark.conf.set(key, str(value))
+    return spark
+
+
+def small_file_tuning(spark: SparkSession) -> dict[str, object]:
+    """Settings for folders of many small files. File sources take them from the session, not from the query."""
+    return {
+        # The files of a batch are otherwise looked up with one task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 512 * 2**10,
+    }
+
+
+def unless_set(spark: SparkSession, values: Mapping[str, object]) -> dict[str, object]:
+    """Those of some settings on which the session has no opinion of its own."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

@@ -27,5 +27,5 @@ WRITE = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Gives back exactly the values that were written with WRITE.
-READ_BACK = READ | KEEP_EMPTY_TEXT | MULTILINE
+# Gives back exactly the values that were written with WRITE. The line end is not guessed from a quoted cell.
+READ_BACK = READ | KEEP_EMPTY_TEXT | MULTILINE | {"lineSep": "\n"}

@@ -20,6 +20,11 @@ def header_line(text: Column) -> Column:
     )
 
 
+def body_lines(text: Column) -> Column:
+    """The lines of a text that come after its header line and are not blank, as an array."""
+    return F.filter(F.split(F.regexp_replace(text, _FIRST_LINE, ""), r"[\r\n]"), lambda line: line.rlike(_NOT_BLANK))
+
+
 def feed_of_header(header: Column) -> Column:
     """The name of the feed that has this header line, ignoring case; null if there is none."""
     entries = [F.lit(text) for feed in FEEDS for line in feed.headers for text in (line.lower(), feed.name)]

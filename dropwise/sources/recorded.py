@@ -10,11 +10,15 @@ FILES_SCHEMA = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def recorded_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Every row that a feed delivered, with `drop_no` and `arrived_at`. Times without a zone are UTC."""
-    return spark.read.schema(feed.with_delivery().schema).parquet(f"{data_dir}/{feed.name}.parquet")
+    return spark.read.schema(feed.with_delivery().schema).parquet(table_path(data_dir, feed.name))
 
 
 def recorded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unparsed file. `folder` is the name of the feed whose drop folder it was found in."""
-    return spark.read.schema(FILES_SCHEMA).parquet(f"{data_dir}/{FILES_TABLE}.parquet")
+    return spark.read.schema(FILES_SCHEMA).parquet(table_path(data_dir, FILES_TABLE))

@@ -54,6 +54,11 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     return _tabulate(spark.read.text(folder))
 
 
+def read_state(spark: SparkSession, saved_checkpoint: str) -> DataFrame:
+    """The groups that an aggregation holds in its checkpoint: keys, running sums and `partition_id`."""
+    return spark.read.format("statestore").load(saved_checkpoint).select("key.*", "value.*", "partition_id")
+
+
 def _is_batch(progress: StreamingQueryProgress) -> bool:
     """A query that finds nothing to do also reports, under the number of the batch that it is waiting for."""
     return "addBatch" in progress.durationMs

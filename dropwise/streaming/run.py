@@ -2,16 +2,15 @@
 
 import logging
 import threading
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dropwise import storage
-from dropwise.session import settings
+from dropwise.session import settings, unless_set
 
 log = logging.getLogger(__name__)
 
@@ -99,13 +98,8 @@ class Run:
             return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
     def _settings(self, spark: SparkSession) -> dict[str, object]:
-        wanted = {
-            # A batch of many files is otherwise listed with one task per file.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-            **(_MOUNTED_CHECKPOINT if storage.uri(spark, self.checkpoint).startswith("file:") else {}),
-            **self.tuning,
-        }
-        values = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        is_mounted = storage.uri(spark, self.checkpoint).startswith("file:")
+        values = unless_set(spark, {**(_MOUNTED_CHECKPOINT if is_mounted else {}), **self.tuning})
         if self.partitions:
             values["spark.sql.shuffle.partitions"] = self.partitions
         return values
@@ -142,27 +136,32 @@ class StreamsFailed(RuntimeError):
         self.failures = dict(failures)
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for several queries and leave none running, even if `queries` fails to start one.
+def supervise(starters: Mapping[str, Callable[[], StreamingQuery]]) -> None:
+    """Start several named queries, wait until all have ended, and leave none running.
 
-    A failure is logged at once and does not hold up the others. It is raised when they have ended too.
+    A failure, at the start or later, is logged at once and does not hold up the others. It is raised as
+    `StreamsFailed` when they have ended too.
     """
-    active, failures = [], {}
-    try:
-        for query in queries:
-            active.append(query)
+    active: dict[str, StreamingQuery] = {}
+    failures: dict[str, Exception] = {}
+
+    @contextmanager
+    def reporting(name: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            log.error("Stream %s failed: %s", name, error)
+            failures[name] = error
+            active.pop(name, None)
+
+    with ExitStack() as started:
+        for name, start in starters.items():
+            with reporting(name):
+                active[name] = started.enter_context(running(start()))
         while active:
-            for query in list(active):
-                try:
+            for name, query in list(active.items()):
+                with reporting(name):
                     if query.awaitTermination(1):
-                        active.remove(query)
-                except StreamingQueryException as error:
-                    name = query.name or query.id
-                    log.error("Stream %s failed: %s", name, error)
-                    failures[name] = error
-                    active.remove(query)
-    finally:
-        for query in active:
-            query.stop()
+                        del active[name]
     if failures:
         raise StreamsFailed(failures) from next(iter(failures.values()))

@@ -214,6 +214,10 @@ class KeyedTable(_VersionedTable):
     `hash_buckets`. Each part is read from the newest version that has it, and can have any number of files.
     """
 
+    def append(self, rows: DataFrame, epoch: int | None = None) -> None:
+        """Add rows whose keys are new. If their parts are new too, nothing stored is read or rewritten."""
+        self._merge(rows, rows.unionByName, epoch)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], epoch: int | None = None) -> None:
         """Insert rows, which must be unique by key, in place of stored ones. Null keys are equal."""
 
