@@ -23,7 +23,7 @@ from dropwise.streaming.sinks import to_snapshot
 from dropwise.streaming.tables import read_output
 
 
-def track_deliveries(spark: SparkSession, feed: Feed, source: DropFolder, output: str, run: Run) -> StreamingQuery:
+def _track_deliveries(spark: SparkSession, feed: Feed, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Keep, per drop of one feed, its rows, how many of them have gaps, and when the first and last arrived."""
     has_gap = reduce(or_, (F.col(name).isNull() for name in feed.columns))
     drops = aggregate(
@@ -45,7 +45,7 @@ def report_deliveries(spark: SparkSession, sources: Mapping[str, DropFolder], ou
     """
 
     def start(feed: Feed) -> StreamingQuery:
-        return track_deliveries(spark, feed, sources[feed.name], f"{output}/{feed.name}", run.branch(feed.name))
+        return _track_deliveries(spark, feed, sources[feed.name], f"{output}/{feed.name}", run.branch(feed.name))
 
     supervise({feed.name: partial(start, feed) for feed in FEEDS})
     return reduce(DataFrame.unionByName, (read_output(spark, f"{output}/{feed.name}") for feed in FEEDS))

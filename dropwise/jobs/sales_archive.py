@@ -85,7 +85,7 @@ def catch_up_sales(spark: SparkSession, source: DropFolder, output: str, run: Ru
     """Append the files that are new since the last run to a table, a few per batch, then stop and report."""
     sales = watch_files(read_stream(spark, source, ARTICLE_SALES, max_files=max_files))
     # The report adds up all batches of the run, and by default Spark remembers only the last hundred.
-    run = replace(run, trigger=AVAILABLE_NOW).tuned({"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1})
+    run = replace(run, trigger=AVAILABLE_NOW).with_options({"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1})
     batches = finished_batches(await_end(to_files(sales, output, run)))
     return LoadReport(
         rows_read=sum(batch["numInputRows"] for batch in batches),

@@ -75,7 +75,7 @@ def count_weekly_articles(spark: SparkSession, source: DropFolder, output: str,
         sale_count=F.count("*"),
         distinct_articles=distinct_estimate("article_id"),
     )
-    return to_upserts(weekly, output, run.tuned(SKETCH_TUNING), keys=keys, part=weeks_of_date("week_start"))
+    return to_upserts(weekly, output, run.with_options(SKETCH_TUNING), keys=keys, part=weeks_of_date("week_start"))
 
 
 def find_frequent_articles(

@@ -51,7 +51,7 @@ def update_window_highs(
         avg_high=F.avg("high_price"),
     )
     # Closing a window emits nothing here, so it can wait for the next batch of data.
-    run = run.tuned({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    run = run.with_options({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
     run = run.with_prompt_watermark().with_large_state()
     return to_upserts(means, output, run, keys=WINDOW_KEYS, part=weeks_of_time("window_start"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from dropwise import storage
 from dropwise.functions.names import is_hidden
 from dropwise.sources import csv_format
 from dropwise.sources.feeds import TEXT, Feed
@@ -93,10 +92,9 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     The columns are those of recorded files, with a hash of the path as the id. Files of no length are left out.
     """
-    below_root = F.substr(F.col("_metadata.file_path"), F.lit(len(storage.uri(spark, root).rstrip("/")) + 2))
     return present_files(spark).text(root, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.substring_index(below_root, "/", 1).alias("folder"),
+        F.regexp_extract("_metadata.file_path", r"/([^/]*)/(drop=[^/]*/)?[^/]*\z", 1).alias("folder"),
         "_metadata.file_name",
         F.col("value").alias("file_text"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -10,6 +10,7 @@ from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import FEEDS, Feed
 
 _NOT_BLANK = r"[^\x00-\x20]"
+_LEADING_MARK = r"\A\uFEFF"
 _FIRST_LINE = r"\A\uFEFF?(?:[\x00-\x20]*[\r\n])?\uFEFF?([^\r\n]*)"
 
 
@@ -26,9 +27,9 @@ def body_lines(text: Column) -> Column:
 
 
 def feed_of_header(header: Column) -> Column:
-    """The name of the feed that has this header line, ignoring case; null if there is none."""
+    """The name of the feed that has this header line, but for case and a byte order mark; null if none has."""
     entries = [F.lit(text) for feed in FEEDS for line in feed.headers for text in (line.lower(), feed.name)]
-    return F.try_element_at(F.create_map(*entries), F.lower(header))
+    return F.try_element_at(F.create_map(*entries), F.lower(F.regexp_replace(header, _LEADING_MARK, "")))
 
 
 def with_verdict(files: DataFrame, expected_feed: Column) -> DataFrame:
@@ -52,28 +53,24 @@ def read_all_lines(reader: DataFrameReader | DataStreamReader, folder: DropFolde
     )
 
 
-def _positioned(lines: DataFrame) -> DataFrame:
-    # The id only orders the lines of one split. A split is always scanned in the same order, retries included.
-    return lines.withColumn("position", F.struct("split", F.monotonically_increasing_id().alias("line_id")))
-
-
 def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file in a batch of `read_all_lines`, with the position of its header and the verdict.
+    """One row per file in a batch of `read_all_lines`, with its header line and the verdict.
 
     Each task reduces its own lines first, so a huge file is read in parallel and never held whole.
     """
-    first = _positioned(lines).groupBy("file_path").agg(F.min(F.struct("position", "line")).alias("first"))
-    headers = first.select(
-        "file_path",
-        F.col("first.position").alias("header_position"),
-        header_line(F.col("first.line")).alias("header_line"),
-    )
+    # The id only has to order the lines of one split, and a split is scanned in order, also by a repeated task.
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file_path").agg(F.min_by("line", F.struct("split", "line_id")).alias("header_line"))
     return with_verdict(headers, F.lit(feed.name))
 
 
 def accepted_rows(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-    """The typed rows of those files that `file_headers` found to be `ok`."""
-    accepted = headers.where(F.col("verdict") == "ok").select("file_path", "header_position")
-    body = _positioned(lines).join(accepted, "file_path").where(F.col("position") != F.col("header_position"))
-    cells = F.from_csv("line", feed.schema.toDDL(), csv_format.READ)
-    return body.select(F.inline(F.array(cells)))
+    """The typed rows of those files that `file_headers` found to be `ok`.
+
+    Splits can differ from one scan to the next, so the header is removed by its text: one copy from each file.
+    """
+    accepted = headers.where(F.col("verdict") == "ok").select("file_path", "header_line")
+    own = lines.join(accepted, "file_path", "left_semi").select("file_path", "line")
+    like_header = feed_of_header(F.col("line")).isNotNull()
+    body = own.where(~like_header).union(own.where(like_header).exceptAll(accepted))
+    return body.select(F.inline(F.array(F.from_csv("line", feed.schema.toDDL(), csv_format.READ))))

@@ -53,25 +53,28 @@ class Run:
         name: The query's name in progress reports.
         partitions: Shuffle and state partitions; the session's by default. The first start fixes the
             number for as long as the checkpoint is used.
-        tuning: SQL settings for this query alone. They yield to those that the session sets.
+        options: SQL settings for this query alone.
+        large_state: Keep state in RocksDB instead of on the heap, unless the session names a store of its own.
+            Jobs whose state grows with the data turn this on.
     """
 
     checkpoint: str
     trigger: str | None = None
     name: str | None = None
     partitions: int | None = None
-    tuning: Mapping[str, object] = field(default_factory=dict)
+    options: Mapping[str, object] = field(default_factory=dict)
+    large_state: bool = False
 
     def by_default(self, *, trigger: str | None = None, name: str | None = None) -> "Run":
         """Fill in what the caller left open."""
         return replace(self, trigger=self.trigger or trigger, name=self.name or name)
 
-    def tuned(self, values: Mapping[str, object]) -> "Run":
-        return replace(self, tuning={**values, **self.tuning})
+    def with_options(self, values: Mapping[str, object]) -> "Run":
+        """Add settings. Those that the caller gave take precedence."""
+        return replace(self, options={**values, **self.options})
 
     def with_large_state(self) -> "Run":
-        """Keep state in RocksDB instead of on the heap, for jobs whose state grows with the data."""
-        return self.tuned(_STATE_ON_DISK)
+        return replace(self, large_state=True)
 
     def with_prompt_watermark(self) -> "Run":
         """Hold each batch to the watermark of all batches before it. For queries with one stateful step.
@@ -79,7 +82,7 @@ class Run:
         By default Spark drops rows by the watermark of one batch earlier, so what counts as late depends on
         whether the query happened to be idle between two drops.
         """
-        return self.tuned({"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
+        return self.with_options({"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
 
     def branch(self, name: str) -> "Run":
         """The run of one of a job's several queries, with a name and a checkpoint of its own."""
@@ -99,10 +102,9 @@ class Run:
 
     def _settings(self, spark: SparkSession) -> dict[str, object]:
         is_mounted = storage.uri(spark, self.checkpoint).startswith("file:")
-        values = unless_set(spark, {**(_MOUNTED_CHECKPOINT if is_mounted else {}), **self.tuning})
-        if self.partitions:
-            values["spark.sql.shuffle.partitions"] = self.partitions
-        return values
+        preferred = (_MOUNTED_CHECKPOINT if is_mounted else {}) | (_STATE_ON_DISK if self.large_state else {})
+        partitions = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        return {**unless_set(spark, preferred), **partitions, **self.options}
 
 
 @contextmanager

@@ -9,11 +9,12 @@ Each output describes itself in a small file, so `read_output` needs nothing but
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +25,7 @@ from dropwise.session import cached
 from dropwise.sources import csv_format
 
 _DESCRIPTION = "_output.json"
+_VERSION_NAME = re.compile(r"[0-9]{10}(-[0-9]+)?")
 
 WRITE_OPTIONS = {"csv": csv_format.WRITE}
 _READ_OPTIONS = {"csv": csv_format.READ_BACK}
@@ -153,7 +155,7 @@ class _VersionedTable(Output):
         self._own: list[storage.OwnFolder] = []
 
     def _versions(self) -> list[str]:
-        return storage.children(self.spark, self.root)
+        return [name for name in storage.children(self.spark, self.root) if _VERSION_NAME.fullmatch(name)]
 
     def _has(self, epoch: int | None) -> bool:
         return epoch is not None and any(version.endswith(f"-{epoch}") for version in self._versions())
@@ -236,7 +238,7 @@ class KeyedTable(_VersionedTable):
         return self._read_parts(self._parts_of(rows))
 
     @property
-    def _part(self):
+    def _part(self) -> Column:
         return F.expr(self._description["part"])
 
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int | None) -> None:

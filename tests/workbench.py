@@ -3,6 +3,7 @@
 import csv
 import io
 import itertools
+import math
 import os
 import time
 from collections.abc import Callable, Iterable
@@ -48,7 +49,8 @@ class Workbench:
         if stamped:
             self._stamped.add(feed.name)
         layout = feed.with_delivery() if stamped else feed
-        cells = ([row.get(name) for name in layout.columns] if isinstance(row, dict) else row for row in rows)
+        values = ([row.get(name) for name in layout.columns] if isinstance(row, dict) else row for row in rows)
+        cells = (["NaN" if value is math.nan else value for value in row] for row in values)
         text = io.StringIO()
         csv.writer(text).writerows([layout.headings, *cells])
         return self.drop_text(feed, f"{next(self._file_numbers)}.csv", text.getvalue())
