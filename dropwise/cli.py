@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import pkgutil
+import signal
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime
@@ -256,12 +258,21 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
             print(result)
 
 
+def _stop_on_signals(spark: SparkSession) -> None:
+    """Let Ctrl-C and a scheduler's SIGTERM stop the streams in good order, and cancel any other work."""
+
+    def stop() -> None:
+        for query in spark.streams.active:
+            query.stop()
+        spark.sparkContext.cancelAllJobs()
+
+    for number in signal.SIGINT, signal.SIGTERM:
+        # The main thread is in the middle of a call to the JVM, so it cannot make another.
+        signal.signal(number, lambda *_: threading.Thread(target=stop).start())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_command(arguments)
     spark = build_session(f"dropwise {options.job.__name__}", options.master)
-    try:
-        run_command(spark, options)
-    except KeyboardInterrupt:
-        print("Stopped. Start the same command again to go on from the checkpoint.")
-    finally:
-        spark.stop()
+    _stop_on_signals(spark)
+    run_command(spark, options)

@@ -61,35 +61,30 @@ def store_latest_quotes(
     return for_each_batch(closes, lambda batch, epoch: store.fold(newest(batch), newest, epoch), run, outputs=[store])
 
 
-def alert_record_highs(
-    spark: SparkSession, source: DropFolder, output: str, run: Run, *, buckets: int = 8
-) -> StreamingQuery:
-    """Append an alert to `output/alerts` when a batch lifts a ticker's highest price, kept in `output/highs`.
+def alert_record_highs(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
+    """Append an alert to `output/alerts` whenever a batch lifts a ticker's highest price.
 
-    A state function per ticker would receive every bar of a busy ticker in one task. Here each batch is first
-    reduced to one row per ticker.
+    A state function per ticker would receive every bar of a busy ticker in one task. Instead, `output/highs` holds
+    each ticker's high before and within the last batch, so a replayed batch finds the same alerts in it.
     """
-    bars = keep(read_stream(spark, source, STOCK_PRICES, delivery=True), is_finite("high_price"))
-    bars = bars.select("drop_no", "ticker", "high_price").dropna(subset=["ticker"])
-
-    def highest(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, ["ticker"], drop_no=F.max("drop_no"), high_price=F.max("high_price"))
+    stream = read_stream(spark, source, STOCK_PRICES, delivery=True).dropna(subset=["ticker"])
+    bars = project(keep(stream, is_finite("high_price")), "drop_no", "ticker", new_high="high_price")
 
-    def records(new: DataFrame, stored: DataFrame) -> DataFrame:
-        both = new.join(project(stored, "ticker", previous_high="high_price"), "ticker")
-        beaten = both.where(F.col("high_price") > F.col("previous_high"))
-        return project(beaten, "drop_no", "ticker", "previous_high", new_high="high_price")
+    def standings(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        both = new.unionByName(earlier, allowMissingColumns=True)
+        maxima = {name: F.max(name) for name in ("drop_no", "previous_high", "new_high")}
+        return aggregate(both, ["ticker"], **maxima).select("drop_no", "ticker", "previous_high", "new_high")
 
-    highs = KeyedTable.declare(f"{output}/highs", highest(bars), part=hash_buckets(["ticker"], buckets))
-    alerts = EpochTable.declare(f"{output}/alerts", records(bars, bars))
+    shape = standings(bars, project(bars, "ticker", previous_high="new_high"))
+    highs = SnapshotTable.declare(f"{output}/highs", shape)
+    alerts = EpochTable.declare(f"{output}/alerts", shape)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(highest(batch)) as new:
-            # Alerts go first: once the highs have risen, a replay could no longer tell what was beaten.
-            alerts.append(records(new, highs.read()), epoch)
-            highs.fold(new, highest, epoch)
+        earlier = project(highs.read(), "ticker", previous_high=F.greatest("previous_high", "new_high"))
+        highs.replace(standings(batch, earlier), epoch)
+        alerts.append(highs.read().where(F.col("new_high") > F.col("previous_high")), epoch)
 
-    return for_each_batch(bars, write, run, outputs=[alerts, highs])
+    return for_each_batch(bars, write, run, outputs=[highs, alerts])
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:

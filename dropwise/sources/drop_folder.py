@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -84,7 +84,7 @@ def read_line_stream(spark: SparkSession, folder: DropFolder, feed: Feed) -> Dat
         .options(header=True, sep=csv_format.NONCHARACTER, quote="")
         .csv(folder.path)
     )
-    return lines.toDF("line_text").select("_metadata.file_name", "line_text")
+    return lines.toDF("line_text").select(_file_name(), "line_text")
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     return present_files(spark).text(root, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.regexp_extract("_metadata.file_path", r"/([^/]*)/(drop=[^/]*/)?[^/]*\z", 1).alias("folder"),
-        "_metadata.file_name",
+        _file_name(),
         F.col("value").alias("file_text"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
@@ -106,6 +106,11 @@ def count_files(spark: SparkSession, folder: DropFolder) -> int:
     return len(present_files(spark, _VISIBLE).text(folder.path).inputFiles())
 
 
+def _file_name() -> Column:
+    """The name of a row's file. Spark gives it as in a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _parse(reader: DataFrameReader | DataStreamReader, folder: DropFolder, feed: Feed) -> DataFrame:
     layout = feed.with_delivery() if folder.stamped else feed
     # Read under the files' own headings, so that Spark warns only of headers that really are different.

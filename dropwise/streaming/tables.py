@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from dropwise import storage
 from dropwise.functions.times import SECONDS_PER_DAY
 from dropwise.operators.relational import Order
-from dropwise.session import cached
+from dropwise.session import cached, settings
 from dropwise.sources import csv_format
 
 _DESCRIPTION = "_output.json"
@@ -30,6 +30,9 @@ _VERSION_NAME = re.compile(r"[0-9]{10}(-[0-9]+)?")
 WRITE_OPTIONS = {"csv": csv_format.WRITE}
 _READ_OPTIONS = {"csv": csv_format.READ_BACK}
 
+# Writing a small part is mostly waiting for the file system, so such parts are not gathered in one task.
+_PARTS_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def consume(rows: DataFrame) -> None:
     """Compute rows and discard them. A stateful batch saves its state only if all of it is computed."""
@@ -252,7 +255,11 @@ class KeyedTable(_VersionedTable):
                     self._write(combine(self._read_parts(touched)), epoch)
 
     def _write(self, rows: DataFrame, epoch: int | None) -> None:
-        self._commit(self._draft(rows.withColumn("part", self._part), "part"), epoch)
+        # Otherwise every task would write a small file into every part. A large part is still shared among tasks.
+        balanced = rows.withColumn("part", self._part).hint("rebalance", "part")
+        with settings(rows.sparkSession, _PARTS_SIDE_BY_SIDE):
+            draft = self._draft(balanced, "part")
+        self._commit(draft, epoch)
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         """The folder names of the parts that rows fall into: at most one per bucket or calendar period."""

@@ -112,13 +112,13 @@ def test_till_headings_can_be_used_from_sql(spark, bench):
 
 
 def test_file_checks_run_on_real_folders(spark, bench):
-    for feed, name in [(GDP_POPULATION, "a b.csv"), (GDP_POPULATION, "drop=2/again.csv"), (LIFE_EXPECTANCY, "c.csv")]:
+    for feed, name in [(GDP_POPULATION, "a b+5%.csv"), (GDP_POPULATION, "drop=2/again.csv"), (LIFE_EXPECTANCY, "c.csv")]:
         bench.drop_text(feed, name, "Country,Year,GDP,Population\nA,2015,1,2")
 
     files = read_files(spark, str(bench.root / "input"))
 
     expected = [
-        ("gdp_population", "a b.csv", "ok"),
+        ("gdp_population", "a b+5%.csv", "ok"),
         ("gdp_population", "again.csv", "ok"),
         ("life_expectancy", "c.csv", "misfiled"),
     ]
@@ -132,4 +132,5 @@ def test_replayed_files_give_back_exactly_the_recorded_rows(spark, data_dir):
 
     with Replay(spark, data_dir) as replay:
         for feed, folder in zip(FEEDS, replay.backlogs(*FEEDS, stamped=True)):
-            assert exactly(read_table(spark, folder, feed, delivery=True)) == exactly(recorded_rows(spark, data_dir, feed))
+            replayed = read_table(spark, folder, feed, delivery=True)
+            assert exactly(replayed) == exactly(recorded_rows(spark, data_dir, feed))
