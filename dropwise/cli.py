@@ -196,13 +196,15 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     if any(parameter.annotation in _FOLDER_TYPES for parameter in signature.parameters.values()):
         command.add_argument("--stamped", action="store_true", help="lines end with drop_no and arrived_at")
-        command.add_argument("--keeps-empty-text", action="store_true", help='a cell "" is empty text, not null')
+        command.add_argument("--exported", action="store_true", help='written from typed values: "" is empty text')
         command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", help="a folder to store the whole result in")
 
 
 def _option(parameter: inspect.Parameter) -> dict:
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     is_union = get_origin(parameter.annotation) in (Union, UnionType)
     kinds = get_args(parameter.annotation) if is_union else (parameter.annotation,)
     if parameter.default is parameter.empty:
@@ -218,7 +220,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     def folder(path: str) -> DropFolder:
-        return DropFolder(path, options.stamped, options.keeps_empty_text, options.multiline)
+        return DropFolder(path, options.stamped, options.exported, options.multiline)
 
     if parameter.annotation is SparkSession:
         return spark

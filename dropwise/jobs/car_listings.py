@@ -65,9 +65,14 @@ def select_adverts(
     *,
     statement: str,
     view: str = "adverts",
+    own_headings: bool = False,
     max_files: int = 1,
     preview_rows: int = 10,
 ) -> StreamingQuery:
-    """Pass on the rows that a SQL statement selects from the stream, which it sees as `view`."""
-    selected = sql(spark, statement, **{view: read_stream(spark, source, CAR_ADS, max_files=max_files)})
+    """Pass on the rows that a SQL statement selects from the stream, which it sees as `view`.
+
+    With `own_headings`, the view's columns are named as in the files.
+    """
+    feed = CAR_ADS.as_headed() if own_headings else CAR_ADS
+    selected = sql(spark, statement, **{view: read_stream(spark, source, feed, max_files=max_files)})
     return to_epoch_folders(selected, output, run, preview=Preview(preview_rows))

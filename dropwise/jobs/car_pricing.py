@@ -13,7 +13,7 @@ from dropwise.functions.numbers import is_positive
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.clipping import clipped_means
 from dropwise.operators.joins import enrich
-from dropwise.operators.relational import keep, project
+from dropwise.operators.relational import keep, present, project
 from dropwise.operators.sketches import quantile_estimates
 from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream
@@ -33,7 +33,7 @@ _EXTREME_SHARE = 0.01
 
 def store_market_prices(adverts: DataFrame, output: str) -> DataFrame:
     """Store the mean price and the number of priced adverts per make, model and year as a lookup table."""
-    priced = keep(adverts, is_positive("price")).dropna(subset=MARKET_KEYS)
+    priced = keep(adverts, is_positive("price")).where(present(*MARKET_KEYS))
     means = aggregate(priced, MARKET_KEYS, market_price=F.avg("price"), market_ads=F.count("*"))
     return SnapshotTable.store(output, means)
 
@@ -57,7 +57,7 @@ def compare_with_market(
 
 def clip_make_prices(adverts: DataFrame) -> DataFrame:
     """The mean price per make after outliers, such as placeholder prices, have been removed pass by pass."""
-    priced = keep(adverts, is_positive("price")).dropna(subset=["car"])
+    priced = keep(adverts, is_positive("price")).where(present("car"))
     return clipped_means(priced, "car", "price").withColumnsRenamed({"row_count": "ad_count", "passes": "rounds"})
 
 

@@ -60,9 +60,14 @@ def summarize_priced_adverts(
     *,
     statement: str,
     view: str = "priced_adverts",
+    own_headings: bool = False,
 ) -> StreamingQuery:
-    """Keep the result of a SQL aggregation over the adverts that state a price, which it sees as `view`."""
-    priced = keep(read_stream(spark, source, CAR_ADS), F.col("price") != 0)
+    """Keep the result of a SQL aggregation over the adverts that state a price, which it sees as `view`.
+
+    With `own_headings`, the view's columns are named as in the files.
+    """
+    feed = CAR_ADS.as_headed() if own_headings else CAR_ADS
+    priced = keep(read_stream(spark, source, feed), F.col("price") != 0)
     return to_snapshot(sql(spark, statement, **{view: priced}), output, run, preview=Preview(10))
 
 

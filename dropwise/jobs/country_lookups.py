@@ -10,9 +10,9 @@ from dropwise.functions.labels import first_broken_rule
 from dropwise.functions.numbers import is_positive, positive
 from dropwise.operators.aggregates import aggregate, count_by, greatest_by
 from dropwise.operators.joins import enrich
-from dropwise.operators.relational import keep, project
+from dropwise.operators.relational import keep, present, project
 from dropwise.session import cached
-from dropwise.sources.drop_folder import DropFolder, new_files, present_files, read_stream, read_table
+from dropwise.sources.drop_folder import DropFolder, existing_files, new_files, read_stream, read_table
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
 from dropwise.storage import materialize
@@ -40,11 +40,21 @@ def pair_with_all_gdp_years(
 
 
 def add_gdp(
-    spark: SparkSession, source: DropFolder, lookup: DropFolder, output: str | None, run: Run, *, how: str = "inner"
+    spark: SparkSession,
+    source: DropFolder,
+    lookup: DropFolder,
+    output: str | None,
+    run: Run,
+    *,
+    how: str = "inner",
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Give each report the GDP of its country and year. With `how="left"`, reports without one are kept."""
+    """Give each report the GDP of its country and year. With `how="left"`, reports without one are kept.
+
+    No pair is ever revised, so `mode="update"` emits the same rows.
+    """
     pairs = enrich(read_stream(spark, source, LIFE_EXPECTANCY), load_gdp(spark, lookup), REPORT_KEYS, how)
-    return to_epoch_folders(pairs.select(*PAIR_COLUMNS), output, run, preview=Preview(20))
+    return to_epoch_folders(pairs.select(*PAIR_COLUMNS), output, run, mode=mode, preview=Preview(20))
 
 
 def join_gdp_on(
@@ -75,10 +85,10 @@ def add_gdp_from_checked_files(
     def report_refused(headers: DataFrame) -> None:
         headers.where(F.col("verdict") != "ok").select("file_path", "verdict", "matched_feed").show(truncate=False)
 
-    gdp_lines = read_all_lines(present_files(spark, "*.csv"), lookup)
-    gdp_headers = SnapshotTable.store(f"{output}/gdp_files", file_headers(gdp_lines, GDP_POPULATION))
+    with cached(read_all_lines(existing_files(spark, "*.csv"), lookup)) as gdp_lines:
+        gdp_headers = SnapshotTable.store(f"{output}/gdp_files", file_headers(gdp_lines, GDP_POPULATION))
+        gdp = materialize(accepted_rows(gdp_lines, gdp_headers, GDP_POPULATION), "gdp")
     report_refused(gdp_headers)
-    gdp = materialize(accepted_rows(gdp_lines, gdp_headers, GDP_POPULATION), "gdp")
 
     def pairs_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
         return enrich(accepted_rows(lines, headers, LIFE_EXPECTANCY), gdp, REPORT_KEYS).select(*PAIR_COLUMNS)
@@ -108,7 +118,7 @@ def add_gdp_known_at_the_time(
     reports = read_stream(spark, source, LIFE_EXPECTANCY, delivery=True).select(*REPORT_KEYS, "life_years", "drop_no")
     ranking = ["drop_no", "arrived_at", "gdp"]
     figures = read_stream(spark, revisions, GDP_POPULATION, delivery=True).select(*REPORT_KEYS, *ranking)
-    tagged = figures.dropna(subset=REPORT_KEYS).withColumn("is_revision", F.lit(True))
+    tagged = figures.where(present(*REPORT_KEYS)).withColumn("is_revision", F.lit(True))
     both = reports.withColumn("is_revision", F.lit(False)).unionByName(tagged, allowMissingColumns=True)
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -139,7 +149,7 @@ def explain_missing_gdp(reports: DataFrame, gdp: DataFrame) -> DataFrame:
         plain_year = F.regexp_replace(F.trim("report_year"), r"\.0\z", "")
         return keys.withColumns({"plain_country": F.lower(F.trim("country")), "plain_year": plain_year})
 
-    known = with_plain_keys(gdp.select(*REPORT_KEYS).distinct().dropna())
+    known = with_plain_keys(gdp.where(present(*REPORT_KEYS)).select(*REPORT_KEYS).distinct())
     unmatched = with_plain_keys(count_by(reports, REPORT_KEYS, "report_count").join(known, REPORT_KEYS, "left_anti"))
     for flag, keys in {"has_year": ["plain_country", "plain_year"], "has_country": ["plain_country"]}.items():
         unmatched = unmatched.join(known.select(*keys).distinct().withColumn(flag, F.lit(True)), keys, "left")
@@ -154,7 +164,7 @@ def explain_missing_gdp(reports: DataFrame, gdp: DataFrame) -> DataFrame:
 
 def usable_means(reports: DataFrame, value: str) -> DataFrame:
     """One figure per country and year: the mean of those values that are not placeholders."""
-    usable = keep(reports, is_positive(value)).dropna(subset=REPORT_KEYS)
+    usable = keep(reports, is_positive(value)).where(present(*REPORT_KEYS))
     # Held within the values' range, so that the mean of equal values is exactly that value.
     mean = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
     return aggregate(usable, REPORT_KEYS, **{value: mean})

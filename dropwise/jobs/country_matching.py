@@ -1,6 +1,5 @@
 """Joins in which streamed reports wait for partners that have not arrived yet."""
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +9,29 @@ from dropwise import storage
 from dropwise.jobs.country_lookups import PAIR_COLUMNS, REPORT_KEYS, load_gdp
 from dropwise.operators.joins import StatefulJoin
 from dropwise.operators.relational import project
-from dropwise.operators.skew import ROWS_PER_CELL, Splits, hot_keys
+from dropwise.operators.skew import ROWS_PER_CELL
 from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream, read_table
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY, Feed
 from dropwise.streaming.clock import with_clocked_watermark
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import Preview, for_each_batch, to_epoch_folders
-from dropwise.streaming.tables import EpochTable
+from dropwise.streaming.tables import EpochTable, consume
 
 
-def _splits(spark: SparkSession, folder: DropFolder, feed: Feed, run: Run, rows_per_cell: int) -> Splits:
-    """A feed's hot keys, found among the files that are there at the first start and kept with the checkpoint."""
-    path = f"{run.checkpoint}/hot-keys/{feed.name}.json"
+def _fitted_join(name: str, left: DataFrame, right: DataFrame, run: Run, rows_per_cell: int) -> StatefulJoin:
+    """A join by country and year that spreads the keys which are hot in two tables, the inputs so far.
+
+    The keys are found at the first start and kept with the checkpoint.
+    """
+    spark, path = left.sparkSession, f"{run.checkpoint}/hot-keys/{name}.json"
     if not storage.exists(spark, path):
-        splits = hot_keys(read_table(spark, folder, feed, "*"), REPORT_KEYS, rows_per_cell)
-        storage.write_text(spark, path, json.dumps(list(splits.items())))
-    return dict(json.loads(storage.read_text(spark, path)))
+        storage.write_text(spark, path, StatefulJoin.fit(left, right, REPORT_KEYS, rows_per_cell).to_json())
+    return StatefulJoin.from_json(storage.read_text(spark, path))
+
+
+def _backlogs(spark: SparkSession, life: DropFolder, gdp: DropFolder) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, life, LIFE_EXPECTANCY, "*"), read_table(spark, gdp, GDP_POPULATION, "*")
 
 
 def match_streams(
@@ -39,11 +44,7 @@ def match_streams(
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> StreamingQuery:
     """Match life expectancy and GDP reports by country and year, however far apart they arrive."""
-    join = StatefulJoin(
-        REPORT_KEYS,
-        _splits(spark, source, LIFE_EXPECTANCY, run, rows_per_cell),
-        _splits(spark, gdp_source, GDP_POPULATION, run, rows_per_cell),
-    )
+    join = _fitted_join("pairs", *_backlogs(spark, source, gdp_source), run, rows_per_cell)
     pairs = join.inner(
         read_stream(spark, source, LIFE_EXPECTANCY).select(*REPORT_KEYS, "life_years"),
         read_stream(spark, gdp_source, GDP_POPULATION).select(*REPORT_KEYS, "gdp"),
@@ -64,15 +65,14 @@ def match_years_with_status(
 
     Each figure meets every status ever reported for its country and year, so revisions multiply.
     """
-    report_splits = _splits(spark, source, LIFE_EXPECTANCY, run, rows_per_cell)
-    gdp_splits = _splits(spark, lookup, GDP_POPULATION, run, rows_per_cell)
+    gdp = load_gdp(spark, lookup).select(*REPORT_KEYS, "gdp")
+    backlog = read_table(spark, source, LIFE_EXPECTANCY, "*")
+    with_gdp = _fitted_join("figures", backlog, gdp, run, rows_per_cell)
+    with_status = _fitted_join("statuses", with_gdp.inner(backlog, gdp), backlog, run, rows_per_cell)
+
     reports = read_stream(spark, source, LIFE_EXPECTANCY)
-    figures = StatefulJoin(REPORT_KEYS, report_splits, gdp_splits).inner(
-        reports.select(*REPORT_KEYS, "life_years"), load_gdp(spark, lookup).select(*REPORT_KEYS, "gdp")
-    )
-    triples = StatefulJoin(REPORT_KEYS, {**gdp_splits, **report_splits}, report_splits).inner(
-        figures, reports.select(*REPORT_KEYS, "dev_status")
-    )
+    figures = with_gdp.inner(reports.select(*REPORT_KEYS, "life_years"), gdp)
+    triples = with_status.inner(figures, reports.select(*REPORT_KEYS, "dev_status"))
     result = triples.select(*PAIR_COLUMNS, "dev_status")
     return to_epoch_folders(result, output, run.with_large_state(), preview=Preview(20))
 
@@ -99,11 +99,7 @@ def match_streams_within(
         rows = project(read_stream(spark, folder, feed, delivery=True), *REPORT_KEYS, value, **{time: "arrived_at"})
         return with_clocked_watermark(rows, time, lateness, clock)
 
-    join = StatefulJoin(
-        REPORT_KEYS,
-        _splits(spark, source, LIFE_EXPECTANCY, run, rows_per_cell),
-        _splits(spark, gdp_source, GDP_POPULATION, run, rows_per_cell),
-    )
+    join = _fitted_join("pairs", *_backlogs(spark, source, gdp_source), run, rows_per_cell)
     joined = join.left_within(
         side(source, LIFE_EXPECTANCY, "life_years", "life_arrived_at"),
         side(gdp_source, GDP_POPULATION, "gdp", "gdp_arrived_at"),
@@ -115,6 +111,9 @@ def match_streams_within(
 
     def write(batch: DataFrame, epoch: int) -> None:
         with cached(batch):
+            if join.right_splits:
+                # Settling then reads the batch twice at once, and each state partition must run only once.
+                consume(batch)
             table.append(join.settle(batch, "gdp_arrived_at"), epoch)
 
     return for_each_batch(joined, write, run.with_large_state(), outputs=[table])

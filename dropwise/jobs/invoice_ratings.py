@@ -17,7 +17,7 @@ from dropwise.functions.numbers import finite
 from dropwise.functions.times import batch_time, day_of, parse_event_time
 from dropwise.functions.udfs import SqlFunction, from_python, register
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import Order, project, sql
+from dropwise.operators.relational import Order, present, project, sql
 from dropwise.operators.windows import windowed
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import INVOICES
@@ -55,12 +55,18 @@ def select_invoices(
     *,
     statement: str,
     view: str = "invoices",
+    own_headings: bool = False,
     function_name: str = "label_rating",
     function: SqlFunction | Labeller = RATING_LABEL_FUNCTION,
 ) -> StreamingQuery:
-    """Pass on what a SQL statement selects from the stream, which it sees as `view` and can label by name."""
+    """Pass on what a SQL statement selects from the stream, which it sees as `view`.
+
+    The statement can call `function` as `function_name`. With `own_headings`, the view's columns are named as in
+    the files.
+    """
     register(spark, function_name, function)
-    selected = sql(spark, statement, **{view: read_stream(spark, source, INVOICES)})
+    feed = INVOICES.as_headed() if own_headings else INVOICES
+    selected = sql(spark, statement, **{view: read_stream(spark, source, feed)})
     return to_epoch_folders(selected, output, run, preview=_PREVIEW)
 
 
@@ -97,7 +103,7 @@ def average_recent_ratings(
 
 def score_branches(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Keep a daily scorecard per branch: invoices, revenue, mean rating, and how often each verdict was given."""
-    timed = with_sale_time(read_stream(spark, source, INVOICES)).dropna(subset=["sold_at"])
+    timed = with_sale_time(read_stream(spark, source, INVOICES)).where(present("sold_at"))
     labelled = timed.withColumns({"sale_day": day_of(F.col("sold_at")), "label": rating_label(F.col("rating"))})
     keys = ["sale_day", "city", "branch"]
     scorecard = aggregate(

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial, reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.jobs.car_statistics import average_body_prices
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import project
+from dropwise.operators.relational import present, project
 from dropwise.sources.drop_folder import DropFolder, count_files, read_stream
 from dropwise.sources.feeds import FEEDS, Feed
 from dropwise.streaming.monitoring import ProgressLog, finished_batches
@@ -25,12 +24,11 @@ from dropwise.streaming.tables import read_output
 
 def _track_deliveries(spark: SparkSession, feed: Feed, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Keep, per drop of one feed, its rows, how many of them have gaps, and when the first and last arrived."""
-    has_gap = reduce(or_, (F.col(name).isNull() for name in feed.columns))
     drops = aggregate(
         read_stream(spark, source, feed, delivery=True),
         ["drop_no"],
         row_count=F.count("*"),
-        incomplete_rows=F.count_if(has_gap),
+        incomplete_rows=F.count_if(~present(*feed.columns)),
         first_arrival=F.min("arrived_at"),
         last_arrival=F.max("arrived_at"),
     )

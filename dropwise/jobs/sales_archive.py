@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.functions.times import parse_compact_date, week_of
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import project
+from dropwise.operators.relational import present, project
 from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES
@@ -59,7 +59,7 @@ def total_weekly_units(spark: SparkSession, archive: str, output: str, run: Run)
 
     def totals_of(rows: DataFrame) -> DataFrame:
         counted = project(rows, "country_code", week_start=week_of(day), sale_count=F.lit(1), total_units="sold_units")
-        return add_up(counted.dropna(subset=["week_start"]))
+        return add_up(counted.where(present("week_start")))
 
     quarantine = EpochTable.declare(f"{output}/quarantine", sales)
     weekly = KeyedTable.declare(f"{output}/weekly", totals_of(sales), part=weeks_of_date("week_start"))

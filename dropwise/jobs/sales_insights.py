@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dropwise.functions.times import parse_compact_date, week_of
 from dropwise.operators.aggregates import aggregate, count_by, top_per_group
 from dropwise.operators.forecasting import forecast_counts
-from dropwise.operators.relational import project
+from dropwise.operators.relational import present, project
 from dropwise.operators.sketches import SKETCH_TUNING, FrequentItems, distinct_estimate
 from dropwise.operators.windows import merge_spells
 from dropwise.sources.drop_folder import DropFolder, read_stream
@@ -22,7 +22,7 @@ from dropwise.streaming.tables import KeyedTable, SnapshotTable, hash_buckets, w
 
 def dated(sales: DataFrame) -> DataFrame:
     """The sales that have a real date, with that date as `day`."""
-    return sales.withColumn("day", parse_compact_date(F.col("sale_date"))).dropna(subset=["day"])
+    return sales.withColumn("day", parse_compact_date(F.col("sale_date"))).where(present("day"))
 
 
 def find_selling_spells(
@@ -34,7 +34,7 @@ def find_selling_spells(
     as the state instead, and each batch's days are merged into them.
     """
     keys = ["article_id", "country_code"]
-    sales = dated(read_stream(spark, source, ARTICLE_SALES).dropna(subset=keys)).drop("sale_date")
+    sales = dated(read_stream(spark, source, ARTICLE_SALES).where(present(*keys))).drop("sale_date")
 
     def days_of(rows: DataFrame) -> DataFrame:
         days = aggregate(rows, [*keys, "day"], sale_count=F.count("*"), total_units=F.sum("sold_units"))
@@ -55,7 +55,7 @@ def rank_articles(
 
     Returns can bring any article back into the lead, so the totals of all articles are kept as state.
     """
-    sales = read_stream(spark, source, ARTICLE_SALES).dropna(subset=["country_code", "article_id", "sold_units"])
+    sales = read_stream(spark, source, ARTICLE_SALES).where(present("country_code", "article_id", "sold_units"))
     totals = aggregate(sales, ["country_code", "article_id"], total_units=F.sum("sold_units"))
 
     def leaderboard(rows: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def rank_articles(
 
 def count_weekly_articles(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Estimate how many different articles sell per country and week, with a small sketch for each."""
-    sales = dated(read_stream(spark, source, ARTICLE_SALES).dropna(subset=["article_id"]))
+    sales = dated(read_stream(spark, source, ARTICLE_SALES).where(present("article_id")))
     keys = ["week_start", "country_code"]
     weekly = aggregate(
         sales.withColumn("week_start", week_of(F.col("day"))),
@@ -92,7 +92,7 @@ def forecast_demand(sales: DataFrame, output: str, *, first_day: date, days: int
     Beside each forecast stand a naive one and the actual sales so far, to measure it against.
     """
     # Counted by the text of the date first, so that each text is parsed once per country instead of per sale.
-    counts = count_by(sales.dropna(subset=["country_code"]), ["country_code", "sale_date"], "count")
+    counts = count_by(sales.where(present("country_code")), ["country_code", "sale_date"], "count")
     daily = dated(materialize(counts, "demand")).drop("sale_date")
     forecasts = project(
         forecast_counts(daily, "country_code", first_day, days).join(daily, ["country_code", "day"], "left"),

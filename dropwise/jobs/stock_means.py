@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dropwise.functions.numbers import is_positive
 from dropwise.functions.times import day_of
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import Order, keep, sql
+from dropwise.operators.relational import Order, keep, present, sql
 from dropwise.operators.smoothing import smooth
 from dropwise.operators.windows import windowed
 from dropwise.sources.drop_folder import DropFolder, read_stream
@@ -53,10 +53,15 @@ def summarize_bars(
     *,
     statement: str,
     view: str = "bars",
+    own_headings: bool = False,
     max_files: int = 2,
 ) -> StreamingQuery:
-    """Keep the result of a SQL aggregation over the price bars, which it sees as `view`."""
-    summary = sql(spark, statement, **{view: read_stream(spark, source, STOCK_PRICES, max_files=max_files)})
+    """Keep the result of a SQL aggregation over the price bars, which it sees as `view`.
+
+    With `own_headings`, the view's columns are named as in the files.
+    """
+    feed = STOCK_PRICES.as_headed() if own_headings else STOCK_PRICES
+    summary = sql(spark, statement, **{view: read_stream(spark, source, feed, max_files=max_files)})
     return to_snapshot(summary, output, run, preview=Preview(30, truncate=False))
 
 
@@ -97,6 +102,6 @@ def smooth_daily_closes(bars: DataFrame, *, weight: float = 0.25) -> DataFrame:
 
     Bars are reduced to days before any series is formed, so the busiest ticker is no longer than the others.
     """
-    usable = keep(bars, is_positive("close_price")).dropna(subset=["ticker", "quoted_at"])
+    usable = keep(bars, is_positive("close_price")).where(present("ticker", "quoted_at"))
     days = aggregate(usable, ["ticker", day_of(F.col("quoted_at")).alias("trade_day")], day_close=F.avg("close_price"))
     return smooth(days, ["ticker"], "trade_day", "day_close", weight, "smoothed_close")

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dropwise.functions.numbers import is_finite
 from dropwise.functions.times import day_of, midnight_of, week_of
 from dropwise.operators.aggregates import aggregate, greatest_by
-from dropwise.operators.relational import keep, project
+from dropwise.operators.relational import keep, present, project
 from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import STOCK_PRICES
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import for_each_batch
-from dropwise.streaming.tables import EpochTable, KeyedTable, hash_buckets, weeks_of_time
+from dropwise.streaming.tables import EpochTable, KeyedTable, SnapshotTable, hash_buckets, weeks_of_time
 
 BAR_KEYS = ["ticker", "quoted_at"]
 
@@ -34,7 +34,7 @@ def upsert_quotes(
 ) -> StreamingQuery:
     """Keep one current row per ticker and time in `output/quotes`; bars that lack either go to `output/quarantine`."""
     bars = read_stream(spark, source, STOCK_PRICES, delivery=True)
-    has_key = F.col("ticker").isNotNull() & F.col("quoted_at").isNotNull()
+    has_key = present(*BAR_KEYS)
     quarantine = EpochTable.declare(f"{output}/quarantine", bars)
     quotes = KeyedTable.declare(f"{output}/quotes", current_bars(bars), part=weeks_of_time("quoted_at", weeks_per_part))
 
@@ -51,8 +51,7 @@ def store_latest_quotes(
 ) -> StreamingQuery:
     """Keep the newest close of each ticker. A bar that arrives late but is older never sets it back."""
     bars = read_stream(spark, source, STOCK_PRICES, delivery=True)
-    closes = bars.select("ticker", "quoted_at", "close_price", "arrived_at").dropna(subset=BAR_KEYS)
-    closes = closes.where(F.col("close_price").isNotNull())
+    closes = bars.where(present(*BAR_KEYS, "close_price")).select(*BAR_KEYS, "close_price", "arrived_at")
 
     def newest(rows: DataFrame) -> DataFrame:
         return greatest_by(rows, ["ticker"], ["quoted_at", "arrived_at", "close_price"]).select(*closes.columns)
@@ -67,7 +66,7 @@ def alert_record_highs(spark: SparkSession, source: DropFolder, output: str, run
     A state function per ticker would receive every bar of a busy ticker in one task. Instead, `output/highs` holds
     each ticker's high before and within the last batch, so a replayed batch finds the same alerts in it.
     """
-    stream = read_stream(spark, source, STOCK_PRICES, delivery=True).dropna(subset=["ticker"])
+    stream = read_stream(spark, source, STOCK_PRICES, delivery=True).where(present("ticker"))
     bars = project(keep(stream, is_finite("high_price")), "drop_no", "ticker", new_high="high_price")
 
     def standings(new: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def roll_up_weeks(
     touches are recomputed from the stored bars.
     """
     values = [name for name in _BAR_VALUES if name != "adj_close"]
-    stream = read_stream(spark, source, STOCK_PRICES, delivery=True).dropna(subset=BAR_KEYS)
+    stream = read_stream(spark, source, STOCK_PRICES, delivery=True).where(present(*BAR_KEYS))
     complete = keep(stream, *map(is_finite, values)).select(*BAR_KEYS, *values, "arrived_at")
 
     def with_week(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Joins of a stream with a table or with another stream. Null keys never match, and repeated keys multiply."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.skew import Splits, cell_count, spread
+from dropwise.operators.relational import present
+from dropwise.operators.skew import ROWS_PER_CELL, Splits, cell_count, hot_keys, spread
 from dropwise.session import settings
 
 _LEFT_CELL, _RIGHT_CELL = "_left_cell", "_right_cell"
@@ -48,9 +51,22 @@ class StatefulJoin:
     left_splits: Splits = field(default_factory=dict)
     right_splits: Splits = field(default_factory=dict)
 
+    @classmethod
+    def fit(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL) -> Self:
+        """A join with the splits that suit two tables which are like its inputs."""
+        return cls(keys, *hot_keys(left, right.where(present(*keys)), keys, rows_per_cell))
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        keys, left_splits, right_splits = json.loads(text)
+        return cls(keys, dict(left_splits), dict(right_splits))
+
+    def to_json(self) -> str:
+        return json.dumps([self.keys, list(self.left_splits.items()), list(self.right_splits.items())])
+
     def inner(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """All pairs, whichever side comes first. Stream rows wait forever, so state grows with the input."""
-        left, right, on = self._spread(left.dropna(subset=list(self.keys)), right)
+        left, right, on = self._spread(left.where(present(*self.keys)), right)
         return left.join(right, on).drop(_LEFT_CELL, _RIGHT_CELL)
 
     def left_within(
@@ -89,7 +105,7 @@ class StatefulJoin:
 
     def _spread(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         on = list(self.keys)
-        right = right.dropna(subset=on)
+        right = right.where(present(*on))
         if self.left_splits:
             left, right = spread(left, right, self.keys, self.left_splits, _LEFT_CELL)
             on.append(_LEFT_CELL)

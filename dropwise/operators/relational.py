@@ -1,6 +1,7 @@
 """Projection, filtering, ordering and SQL, for tables and streams alike."""
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def keep(rows: DataFrame, *conditions: Column | str) -> DataFrame:
     return reduce(lambda kept, condition: kept.where(condition), conditions, rows)
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this keeps NaN and reaches the file scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
     """Run a statement over tables or streams, each registered as a temporary view under its keyword."""
     for name, rows in views.items():

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.operators.aggregates import aggregate
+from dropwise.operators.relational import present
 
 # Beyond this many groups in a task, Spark sorts its rows instead of keeping a sketch per group in memory.
 # The sketches here stay under about 100 kB, so the default of 128 gives up far too early.
@@ -45,7 +46,7 @@ class FrequentItems:
         # A summary with n counters overestimates by at most 3.5 / n of its rows: here, half the tolerance.
         counters = max(candidates, math.ceil(7 / self.tolerance))
         return aggregate(
-            rows.dropna(subset=[self.item]),
+            rows.where(present(self.item)),
             [F.pmod(F.xxhash64(self.item), self.shards).alias("shard")],
             row_count=F.count("*"),
             leaders=F.call_function("approx_top_k", F.col(self.item), F.lit(candidates), F.lit(counters)),

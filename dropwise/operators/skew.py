@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.operators.aggregates import aggregate
+from dropwise.operators.relational import project
+
 # The number of cells for each hot key, by the key's hash. A collision only spreads one more key.
 Splits = Mapping[int, int]
 
@@ -19,16 +22,25 @@ ROWS_PER_CELL = 10_000
 
 
 def hot_keys(
-    rows: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
     rows_per_cell: int = ROWS_PER_CELL,
     max_keys: int = 100,
     max_cells: int = 4096,
-) -> Splits:
-    """Splits for the most frequent keys of a table. All other keys are joined unsplit, and just as exactly."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > rows_per_cell)
-    hottest = counts.orderBy(F.desc("count"), "key").take(max_keys)
-    return {key: min(math.ceil(count / rows_per_cell), max_cells) for key, count in hottest}
+) -> tuple[Splits, Splits]:
+    """Each side's splits for the most frequent keys. All other keys are joined unsplit, and just as exactly."""
+    key = F.xxhash64(*keys)
+    both = project(left, key=key, is_left=F.lit(True)).union(project(right, key=key, is_left=F.lit(False)))
+    counts = aggregate(both, ["key"], left=F.count_if("is_left"), right=F.count_if(~F.col("is_left")))
+    heat = F.greatest("left", "right")
+    hottest = counts.where(heat > rows_per_cell).orderBy(heat.desc(), "key").take(max_keys)
+
+    def splits(side: str) -> Splits:
+        cells = {row.key: min(math.ceil(row[side] / rows_per_cell), max_cells) for row in hottest}
+        return {key: count for key, count in cells.items() if count > 1}
+
+    return splits("left"), splits("right")
 
 
 def cell_count(keys: Sequence[str], splits: Splits) -> Column:

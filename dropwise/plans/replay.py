@@ -110,9 +110,7 @@ class Replay:
         writer = rows.select(*cells, F.col("drop_no").alias("drop")).write.partitionBy("drop")
         writer.options(header=True, **csv_format.WRITE).csv(waiting)
         self._input_bytes[feed.name] = storage.size(self._spark, waiting)
-        folder = DropFolder(
-            self._drop_folder(feed), stamped, keeps_empty_text=True, multiline=bool(seen.get.get("line_breaks"))
-        )
+        folder = DropFolder(self._drop_folder(feed), stamped, exported=True, multiline=bool(seen.get["line_breaks"]))
         return HeldDrops(self._spark, waiting, folder)
 
     def backlog(self, feed: Feed, *, stamped: bool = False, where: Column | None = None) -> DropFolder:

@@ -1,31 +1,26 @@
 """Spark's CSV options for the files that the library reads and writes."""
 
 # A Unicode noncharacter, which is reserved for internal use and so does not occur in exchanged text.
-NONCHARACTER = "\ufdd0"
+NONCHARACTER = chr(0xFDD0)
 
-# Quotes are doubled, as in RFC 4180. Times are UTC, and anything but a full date is refused: left to
-# itself, Spark would read a stray "202308" as a year.
-READ = {
-    "escape": '"',
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
-    "enableDateTimeParsingFallback": "false",
-}
+TIME_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"
+
+# Quotes are doubled, as in RFC 4180, and times are UTC.
+_DIALECT = {"escape": '"', "timeZone": "UTC"}
 
-# With a null marker that never occurs, only a bare empty cell is null and "" is empty text.
-KEEP_EMPTY_TEXT = {"nullValue": NONCHARACTER}
+# For senders' files. Anything but a full date is refused: left to itself, Spark reads a stray "202308" as a year.
+READ = _DIALECT | {"timestampFormat": TIME_PATTERN, "enableDateTimeParsingFallback": "false"}
 
-# Quoted cells may hold line breaks. Spark cannot split such a file among tasks.
-MULTILINE = {"multiLine": "true"}
+# For files exported from typed values. With a null marker that never occurs, only a bare empty cell is null and ""
+# is empty text. Their times need no check, and Spark's own parser is five times as fast.
+READ_EXPORT = _DIALECT | {"nullValue": NONCHARACTER}
 
 # Spark trims text on writing unless it is told not to.
-WRITE = {
-    "escape": '"',
-    "timeZone": "UTC",
+WRITE = _DIALECT | {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 # Gives back exactly the values that were written with WRITE. The line end is not guessed from a quoted cell.
-READ_BACK = READ | KEEP_EMPTY_TEXT | MULTILINE | {"lineSep": "\n"}
+READ_BACK = READ_EXPORT | {"multiLine": "true", "lineSep": "\n"}

@@ -25,23 +25,19 @@ class DropFolder:
         path: The folder.
         stamped: Each line ends with two further cells, `drop_no` and `arrived_at`. Without them, the drop
             is taken from a file's folder if that is named `drop=<number>`, and the arrival from the file's time.
-        keeps_empty_text: A cell written as `""` is empty text rather than null.
+        exported: The files were written from typed values, so `""` is empty text and times need no check.
         multiline: Quoted cells may hold line breaks. Each file is then read by a single task.
     """
 
     path: str
     stamped: bool = False
-    keeps_empty_text: bool = False
+    exported: bool = False
     multiline: bool = False
 
     @property
     def csv_options(self) -> dict[str, str]:
-        return {
-            "header": "true",
-            **csv_format.READ,
-            **(csv_format.KEEP_EMPTY_TEXT if self.keeps_empty_text else {}),
-            **(csv_format.MULTILINE if self.multiline else {}),
-        }
+        dialect = csv_format.READ_EXPORT if self.exported else csv_format.READ
+        return dialect | {"header": "true", "multiLine": str(self.multiline)}
 
 
 def new_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -51,7 +47,7 @@ def new_files(spark: SparkSession, max_files: int | None = None) -> DataStreamRe
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def present_files(spark: SparkSession, pattern: str = "*") -> DataFrameReader:
+def existing_files(spark: SparkSession, pattern: str = "*") -> DataFrameReader:
     """A reader for the files that are there now and whose names match a glob pattern."""
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
@@ -72,7 +68,7 @@ def read_table(
     spark: SparkSession, folder: DropFolder, feed: Feed, pattern: str = "*.csv", *, delivery: bool = False
 ) -> DataFrame:
     """The files whose names match `pattern`, case-sensitively, as one bounded table."""
-    rows = _parse(present_files(spark, pattern), folder, feed)
+    rows = _parse(existing_files(spark, pattern), folder, feed)
     return _with_columns(rows.where(~is_hidden(F.col("_metadata.file_name"))), folder, feed, delivery)
 
 
@@ -92,7 +88,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     The columns are those of recorded files, with a hash of the path as the id. Files of no length are left out.
     """
-    return present_files(spark).text(root, wholetext=True).select(
+    return existing_files(spark).text(root, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.regexp_extract("_metadata.file_path", r"/([^/]*)/(drop=[^/]*/)?[^/]*\z", 1).alias("folder"),
         _file_name(),
@@ -103,7 +99,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 def count_files(spark: SparkSession, folder: DropFolder) -> int:
     """How many files a new stream would find in the folder."""
-    return len(present_files(spark, _VISIBLE).text(folder.path).inputFiles())
+    return len(existing_files(spark, _VISIBLE).text(folder.path).inputFiles())
 
 
 def _file_name() -> Column:

@@ -31,5 +31,5 @@ def parse_strictly(lines: DataFrame, feed: Feed) -> DataFrame:
 def _typed(field: Field) -> Column:
     text = F.col(field.name)
     if field.type == TIME:
-        return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(csv_format.READ["timestampFormat"] + "X"))
+        return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{csv_format.TIME_PATTERN}X"))
     return F.when(text.rlike(_SPELLINGS[field.type]), text.try_cast(field.type))

@@ -98,7 +98,8 @@ class Output:
     def _load(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self._reader(schema).load(list(folders)).select(*(f"`{name}`" for name in schema.names))
 
     def _draft(self, rows: DataFrame, *partition_by: str) -> storage.OwnFolder:

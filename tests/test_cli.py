@@ -58,6 +58,15 @@ def test_sql_text_and_progress_log(command, stream_command, bench, capsys):
     assert "|mine" in capsys.readouterr().out
 
 
+def test_sql_can_use_the_files_own_headings(stream_command, bench):
+    bench.drop(INVOICES, [{"invoice_id": "1", "tax": 0.5, "rating": 8.0}])
+    source, statement = bench.folder(INVOICES).path, "SELECT `Invoice ID`, `Tax 5%`, label_rating(Rating) FROM invoices"
+
+    stream_command("select-invoices", "--source", source, "--statement", statement, "--own-headings")
+
+    assert bench.rows() == [("1", 0.5, "Good")]
+
+
 def test_own_function_is_given_by_its_import_path(stream_command, bench):
     bench.drop(INVOICES, [{"rating": 7.5}])
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
 from dropwise.operators.joins import StatefulJoin, enrich
-from dropwise.operators.skew import hot_keys
 from dropwise.session import settings
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
@@ -73,13 +72,13 @@ def test_spark_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(bench,
 def test_copies_of_one_row_are_spread_evenly_over_the_join(spark):
     left = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 > 0, id, 0) AS key")
     right = spark.range(30_000).toDF("key")
-    splits = hot_keys(left, ["key"], rows_per_cell=100)
+    join = StatefulJoin.fit(left, right, ["key"], rows_per_cell=100)
 
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = StatefulJoin(["key"], splits).inner(left, right)
+        joined = join.inner(left, right)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
 
-    assert list(splits.values()) == [100]
+    assert list(join.left_splits.values()) == [100] and not join.right_splits
     assert sum(sizes) == 30_000 and max(sizes) < 1.5 * 30_000 / len(sizes)
 
 

@@ -9,7 +9,7 @@ from dropwise.jobs.file_checks import check_headers, find_redeliveries
 from dropwise.jobs.raw_files import ingest_adverts, ingest_invoices
 from dropwise.plans.replay import Replay
 from dropwise.session import settings
-from dropwise.sources.drop_folder import count_files, present_files, read_files, read_stream, read_table
+from dropwise.sources.drop_folder import count_files, existing_files, read_files, read_stream, read_table
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, FEEDS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY
 from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
 from dropwise.sources.recorded import recorded_rows
@@ -82,7 +82,7 @@ def test_header_is_found_in_a_file_that_many_tasks_share(spark, bench):
     bench.drop_text(GDP_POPULATION, "headless.csv", f"B,2015,1,2\n{header}\n" * 50)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-        lines = read_all_lines(present_files(spark), bench.folder(GDP_POPULATION))
+        lines = read_all_lines(existing_files(spark), bench.folder(GDP_POPULATION))
         headers = file_headers(lines, GDP_POPULATION)
         assert lines.rdd.getNumPartitions() > 10
         assert_rows(headers.select("verdict"), [("ok",), ("mismatch",)])
@@ -112,18 +112,18 @@ def test_till_headings_can_be_used_from_sql(spark, bench):
 
 
 def test_file_checks_run_on_real_folders(spark, bench):
-    for feed, name in [(GDP_POPULATION, "a b+5%.csv"), (GDP_POPULATION, "drop=2/again.csv"), (LIFE_EXPECTANCY, "c.csv")]:
+    for feed, name in [(GDP_POPULATION, "a b+5%.csv"), (GDP_POPULATION, "drop=2/copy.csv"), (LIFE_EXPECTANCY, "c.csv")]:
         bench.drop_text(feed, name, "Country,Year,GDP,Population\nA,2015,1,2")
 
     files = read_files(spark, str(bench.root / "input"))
 
     expected = [
         ("gdp_population", "a b+5%.csv", "ok"),
-        ("gdp_population", "again.csv", "ok"),
+        ("gdp_population", "copy.csv", "ok"),
         ("life_expectancy", "c.csv", "misfiled"),
     ]
     assert_rows(check_headers(files).select("folder", "file_name", "verdict"), expected)
-    assert rows_of(find_redeliveries(files).select("file_name", "copy_count")) == [("again.csv", 2)]
+    assert rows_of(find_redeliveries(files).select("file_name", "copy_count")) == [("copy.csv", 2)]
 
 
 def test_replayed_files_give_back_exactly_the_recorded_rows(spark, data_dir):
