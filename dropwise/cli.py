@@ -40,7 +40,7 @@ from dropwise.sources.drop_folder import DropFolder, read_files, read_table
 from dropwise.streaming.clock import advance_clock
 from dropwise.streaming.monitoring import ProgressLog, read_progress, read_state
 from dropwise.streaming.run import Run, await_end
-from dropwise.streaming.tables import SnapshotTable, read_output
+from dropwise.streaming.tables import SnapshotTable, list_leftovers, read_output
 
 
 def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -146,6 +146,7 @@ COMMANDS = (
     operations.report_deliveries,
     operations.compare_triggers,
     advance_clock,
+    list_leftovers,
     read_output,
     read_progress,
     read_state,
@@ -256,6 +257,9 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
             await_end(result)
         elif isinstance(result, DataFrame):
             (SnapshotTable.store(options.save, result) if options.save else result).show(truncate=False)
+        elif isinstance(result, list):
+            for line in result:
+                print(line)
         elif result is not None:
             print(result)
 

@@ -65,8 +65,9 @@ def compare_triggers(
     checkpoint has to be new.
 
     `wait_ms` is how long a batch's files waited after the trial's first batch began, and `idle_ms` the pause
-    from its end to the next tick. `overrun_ms` is by how much it outlasted the interval. Choose the shortest
-    interval that does not overrun, or a longer one if the waits are acceptable.
+    from its end to the next tick. `overrun_ms` is by how much it outlasted the interval. `expected_delay_ms` is the
+    mean time from a file's landing to its result, if batches like this one followed each other. Choose the longest
+    interval with an acceptable delay and no overruns, since it does the same work in the fewest batches.
     """
     if len(set(intervals)) < len(intervals):
         raise ValueError("Each interval can be tried only once")
@@ -111,4 +112,5 @@ def _cadence(batches: DataFrame, intervals_ms: Mapping[str, int]) -> DataFrame:
         wait_ms=start - F.min(start).over(Window.partitionBy("query_name")),
         idle_ms=F.greatest(until_next_tick - duration, none),
         overrun_ms=F.when(interval > 0, F.greatest(duration - interval, none)).otherwise(none),
+        expected_delay_ms=F.floor(F.greatest(interval, duration) / 2) + duration,
     ).orderBy("trigger", "batch_id")

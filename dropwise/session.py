@@ -17,7 +17,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Plans are built anew for every batch, and recording the call site of each expression doubles that time.
+        # Plans are built anew for every batch, so keep their compiled code and do not record their call sites.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = builder.config(map={**defaults, **(options or {})}).getOrCreate()

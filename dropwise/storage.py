@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = (".", "_")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,13 +32,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, without hidden ones. A missing folder has none."""
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """All names in a folder, as they are needed. A missing folder has none."""
     files, location = _locate(spark, path)
-    if not files.exists(location):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    if files.exists(location):
+        listing = files.listStatusIterator(location)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder that are not hidden, in order."""
+    return sorted(name for name in entries(spark, path) if not name.startswith(_HIDDEN))
+
+
+def has_children(spark: SparkSession, path: str) -> bool:
+    return any(not name.startswith(_HIDDEN) for name in entries(spark, path))
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -91,7 +91,7 @@ class Run:
 
     def has_begun(self, spark: SparkSession) -> bool:
         """Whether a batch has ever been started on this checkpoint."""
-        return bool(storage.children(spark, f"{self.checkpoint}/offsets"))
+        return storage.has_children(spark, f"{self.checkpoint}/offsets")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It takes a copy of the session's settings, so the session is left as it was."""

@@ -25,7 +25,9 @@ from dropwise.session import cached, settings
 from dropwise.sources import csv_format
 
 _DESCRIPTION = "_output.json"
+_DRAFT = "_draft"
 _VERSION_NAME = re.compile(r"[0-9]{10}(-[0-9]+)?")
+_WHOLE_VERSION = ""
 
 WRITE_OPTIONS = {"csv": csv_format.WRITE}
 _READ_OPTIONS = {"csv": csv_format.READ_BACK}
@@ -82,12 +84,17 @@ class Output:
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not storage.children(self.spark, self.root)
+        return not storage.has_children(self.spark, self.root)
 
     def read(self) -> DataFrame:
         """The committed rows, in the declared order if there is one."""
         return self.order.sort(self._load(self._current_folders()))
 
+    def leftovers(self) -> list[str]:
+        """The folders that are no longer read. Ask while nothing writes, or a draft in progress is among them."""
+        names = storage.entries(self.spark, self.root)
+        return sorted(f"{self.root}/{name}" for name in names if name.startswith(_DRAFT))
+
     def _current_folders(self) -> list[str]:
         return [] if self.is_empty() else [self.root]
 
@@ -103,7 +110,7 @@ class Output:
         return self._reader(schema).load(list(folders)).select(*(f"`{name}`" for name in schema.names))
 
     def _draft(self, rows: DataFrame, *partition_by: str) -> storage.OwnFolder:
-        draft = storage.OwnFolder(self.spark, self.root, "_draft")
+        draft = storage.OwnFolder(self.spark, self.root, _DRAFT)
         format = self._description["format"]
         rows.write.partitionBy(*partition_by).save(draft.path, format, **WRITE_OPTIONS.get(format, {}))
         return draft
@@ -158,6 +165,12 @@ class _VersionedTable(Output):
         super().__init__(spark, root)
         self._own: list[storage.OwnFolder] = []
 
+    def leftovers(self) -> list[str]:
+        in_use = set(self._current_folders())
+        versions = [f"{self.root}/{name}" for name in self._versions()]
+        superseded = [f"{version}/{part}" for version in versions for part in self._unused(version, in_use)]
+        return [*(folder.rstrip("/") for folder in superseded), *super().leftovers()]
+
     def _versions(self) -> list[str]:
         return [name for name in storage.children(self.spark, self.root) if _VERSION_NAME.fullmatch(name)]
 
@@ -168,13 +181,16 @@ class _VersionedTable(Output):
         versions, in_use = self._versions(), set(self._current_folders())
         sequence = int(versions[-1].partition("-")[0]) + 1 if versions else 0
         draft.publish(f"{self.root}/{sequence:010d}" + ("" if epoch is None else f"-{epoch}"))
-        self._own = [folder for folder in self._own if self._prune(folder, in_use)] + [draft]
+        for version in list(self._own):
+            for part in self._unused(version.path, in_use):
+                version.remove(part)
+                if part == _WHOLE_VERSION:
+                    self._own.remove(version)
+        self._own.append(draft)
 
-    def _prune(self, version: storage.OwnFolder, in_use: set[str]) -> bool:
-        """Remove what is no longer in use of a version, and tell whether any of it is left."""
-        if version.path not in in_use:
-            version.remove()
-        return version.path in in_use
+    def _unused(self, version: str, in_use: set[str]) -> list[str]:
+        """What of a version is not in use: the names of some of its parts, or all of it."""
+        return [] if version in in_use else [_WHOLE_VERSION]
 
 
 class SnapshotTable(_VersionedTable):
@@ -276,15 +292,10 @@ class KeyedTable(_VersionedTable):
             newest.update({part: f"{folder}/{part}" for part in storage.children(self.spark, folder)})
         return list(newest.values())
 
-    def _prune(self, version: storage.OwnFolder, in_use: set[str]) -> bool:
-        parts = storage.children(self.spark, version.path)
-        unused = [part for part in parts if f"{version.path}/{part}" not in in_use]
-        if unused == parts:
-            version.remove()
-            return False
-        for part in unused:
-            version.remove(part)
-        return True
+    def _unused(self, version: str, in_use: set[str]) -> list[str]:
+        parts = storage.children(self.spark, version)
+        unused = [part for part in parts if f"{version}/{part}" not in in_use]
+        return [_WHOLE_VERSION] if unused == parts else unused
 
 
 def weeks_of_date(name: str, weeks: int = 4) -> str:
@@ -304,5 +315,16 @@ def hash_buckets(keys: Sequence[str], buckets: int = 8) -> str:
 
 def read_output(spark: SparkSession, root: str) -> DataFrame:
     """What a job has committed to one of its output folders."""
+    return _open(spark, root).read()
+
+
+def list_leftovers(spark: SparkSession, root: str) -> list[str]:
+    """The superseded versions and abandoned drafts in the output of a stopped job, for a retention policy to clear."""
+    return _open(spark, root).leftovers()
+
+
+def _open(spark: SparkSession, root: str) -> Output:
+    if not storage.exists(spark, f"{root}/{_DESCRIPTION}"):
+        raise FileNotFoundError(f"{root} is not an output. A job with several results keeps each in a sub-folder.")
     kinds = {kind.__name__: kind for kind in (Output, EpochTable, RoutedTable, SnapshotTable, KeyedTable)}
-    return kinds[Output(spark, root)._description["kind"]](spark, root).read()
+    return kinds[Output(spark, root)._description["kind"]](spark, root)

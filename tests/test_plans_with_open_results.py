@@ -198,5 +198,6 @@ def test_every_trigger_reads_the_whole_backlog_on_its_own_clock(spark, data_dir)
     }
     assert all(sum(batch.input_rows for batch in batches) == rows for batches in trials.values())
     assert all(batch.idle_ms == batch.overrun_ms == 0 for batch in trials["immediate"])
+    assert trials["every-60-seconds"][0].expected_delay_ms >= 30_000
     first, second = trials["every-5-seconds"]
     assert second.wait_ms >= first.duration_ms + first.idle_ms

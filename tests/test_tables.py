@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import Order
 from dropwise.session import settings
-from dropwise.streaming.tables import EpochTable, KeyedTable, RoutedTable, SnapshotTable, hash_buckets
+from dropwise.streaming.tables import EpochTable, KeyedTable, RoutedTable, SnapshotTable, hash_buckets, list_leftovers
 from tests.comparison import assert_rows, rows_of
 from tests.odd_rows import LINE_BREAKS, TEXTS
 
@@ -121,6 +121,17 @@ def test_replayed_fold_adds_nothing_even_after_a_repair(bench, pairs):
     assert_rows(bench.rows(), [("a", 12), ("b", 5)])
 
 
+def test_leftovers_of_earlier_runs_are_listed_but_not_removed(spark, bench, pairs):
+    for rows in [("a", 1), ("long", 1)], [("a", 2)], [("a", 3)]:
+        KeyedTable.declare(bench.output, pairs(), part="length(key)").upsert(pairs(*rows), ["key"])
+    Path(bench.output, "_draft-abandoned").mkdir()
+
+    leftovers = list_leftovers(spark, bench.output)
+
+    assert leftovers == [f"{bench.output}/{name}" for name in ("0000000000/part=1", "0000000001", "_draft-abandoned")]
+    assert all(Path(folder).exists() for folder in leftovers)
+
+
 def test_half_routed_batch_is_completed(bench, pairs):
     rows = pairs(("AT", 1), ("FR", 2)).withColumn("route", F.col("key"))
     table = RoutedTable.declare(bench.output, rows, "csv")
