@@ -1,5 +1,6 @@
 """Joins in which streamed reports wait for partners that have not arrived yet."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,12 @@ from dropwise.jobs.country_lookups import PAIR_COLUMNS, REPORT_KEYS, load_gdp
 from dropwise.operators.joins import StatefulJoin
 from dropwise.operators.relational import project
 from dropwise.operators.skew import ROWS_PER_CELL
-from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream, read_table
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY, Feed
 from dropwise.streaming.clock import with_clocked_watermark
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import Preview, for_each_batch, to_epoch_folders
-from dropwise.streaming.tables import EpochTable, consume
+from dropwise.streaming.tables import EpochTable
 
 
 def _fitted_join(name: str, left: DataFrame, right: DataFrame, run: Run, rows_per_cell: int) -> StatefulJoin:
@@ -110,10 +110,8 @@ def match_streams_within(
     table = EpochTable.declare(output, join.settle(joined, "gdp_arrived_at"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(batch):
-            if join.right_splits:
-                # Settling then reads the batch twice at once, and each state partition must run only once.
-                consume(batch)
-            table.append(join.settle(batch, "gdp_arrived_at"), epoch)
+        # With hot keys on the GDP side, settling reads the batch twice, and the join must run only once.
+        with storage.spilled(batch) if join.right_splits else nullcontext(batch) as rows:
+            table.append(join.settle(rows, "gdp_arrived_at"), epoch)
 
     return for_each_batch(joined, write, run.with_large_state(), outputs=[table])

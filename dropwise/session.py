@@ -59,7 +59,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so a lost executor only costs time."""
+    """Cache rows for the length of a block. Lineage is kept, so a lost executor only costs time.
+
+    Spark misses the cache for a stateful batch that occurs twice in one plan; use `storage.spilled` for that.
+    """
     if rows.is_cached:
         yield rows
         return

@@ -119,8 +119,9 @@ def _with_columns(rows: DataFrame, folder: DropFolder, feed: Feed, delivery: boo
         return rows.select(*feed.columns)
     if folder.stamped:
         return rows
+    number = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), r"\Adrop=(-?[0-9]{1,9})/", 1)
     return rows.select(
         "*",
-        F.regexp_extract("_metadata.file_path", r"/drop=(-?[0-9]+)/[^/]*\z", 1).try_cast("int").alias("drop_no"),
+        F.nullif(number, F.lit("")).cast("int").alias("drop_no"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,7 +132,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also gives the planner the true size,
     so the result is broadcast when it is under the session's threshold and shuffled when it is not.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, label).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, as suits a step that runs for every batch."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "dropwise-batch")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from dropwise import storage
 from dropwise.functions.times import SECONDS_PER_DAY
+from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import Order
 from dropwise.session import cached, settings
 from dropwise.sources import csv_format
@@ -244,8 +245,9 @@ class KeyedTable(_VersionedTable):
         """Insert rows, which must be unique by key, in place of stored ones. Null keys are equal."""
 
         def combine(stored: DataFrame) -> DataFrame:
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            return rows.unionByName(stored.alias("stored").join(rows.alias("new"), same_key, "left_anti"))
+            both = rows.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
+            values = F.struct(*(name for name in rows.columns if name not in keys))
+            return aggregate(both, keys, _values=F.max_by(values, "_is_new")).select(*keys, "_values.*")
 
         self._merge(rows, combine, epoch)
 

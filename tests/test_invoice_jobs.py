@@ -61,3 +61,13 @@ def test_every_invoice_is_accepted_with_its_time_or_quarantined(bench):
 
     assert [row[-1] for row in bench.rows("accepted")] == 2 * [datetime(2019, 1, 5, 13, 8)]
     assert sorted(row[-1] for row in bench.rows("quarantine")) == ["bad_rating", "tax_mismatch"]
+
+
+def test_scorecard_upserts_only_the_changed_day_and_computes_it_once(bench):
+    for days in (["1/5/2019", "1/6/2019"], ["1/6/2019"]):
+        bench.drop(INVOICES, [SOUND | {"sale_date": day} for day in days])
+        query = bench.finish(invoice_ratings.score_branches, INVOICES)
+
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 2)
+    assert_rows([(row[0].day, *row[3:5]) for row in bench.rows()], [(5, 1, 21.0), (6, 2, 42.0)])
