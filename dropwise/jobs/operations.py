@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,24 +70,33 @@ def compare_triggers(
     mean time from a file's landing to its result, if batches like this one followed each other. Choose the longest
     interval with an acceptable delay and no overruns, since it does the same work in the fewest batches.
     """
-    if len(set(intervals)) < len(intervals):
-        raise ValueError("Each interval can be tried only once")
     files = count_files(spark, source)
-    names, trials = {}, []
-    with ProgressLog(spark, f"{output}/progress") as progress, ExitStack() as queries:
-        for interval in intervals:
-            ticks = max(1, trial_seconds // interval) if interval else max(1, files)
-            max_files = max(1, math.ceil(files / ticks))
-            label = f"every-{interval}-seconds" if interval else IMMEDIATE
-            trial = replace(run.branch(label), trigger=f"{interval} seconds")
-            if trial.has_begun(spark):
-                raise ValueError(f"{trial.checkpoint} has been used before")
-            query = average_body_prices(spark, source, f"{output}/{label}", trial, max_files=max_files)
-            trials.append((queries.enter_context(running(query)), math.ceil(files / max_files)))
-            names[trial.name] = 1000 * interval
-        for query, batches in trials:
-            _await_batches(query, batches)
-    return _cadence(progress.read(*(query for query, _ in trials)), names)
+    trials = []
+    with ProgressLog(spark, f"{output}/progress") as progress, ExitStack() as started:
+        for interval in sorted(set(intervals)):
+            ticks = trial_seconds // interval if interval else files
+            max_files = max(1, math.ceil(files / max(1, ticks)))
+            query = started.enter_context(running(_start_trial(spark, source, output, run, interval, max_files)))
+            trials.append(_Trial(query, interval, batches=math.ceil(files / max_files)))
+        for trial in trials:
+            _await_batches(trial.query, trial.batches)
+    return _cadence(progress, trials)
+
+
+class _Trial(NamedTuple):
+    query: StreamingQuery
+    interval: int
+    batches: int
+
+
+def _start_trial(
+    spark: SparkSession, source: DropFolder, output: str, run: Run, interval: int, max_files: int
+) -> StreamingQuery:
+    label = f"every-{interval}-seconds" if interval else IMMEDIATE
+    run = replace(run.branch(label), trigger=f"{interval} seconds")
+    if run.has_begun(spark):
+        raise ValueError(f"{run.checkpoint} has been used before")
+    return average_body_prices(spark, source, f"{output}/{label}", run, max_files=max_files)
 
 
 def _await_batches(query: StreamingQuery, count: int) -> None:
@@ -97,13 +107,13 @@ def _await_batches(query: StreamingQuery, count: int) -> None:
         time.sleep(0.1)
 
 
-def _cadence(batches: DataFrame, intervals_ms: Mapping[str, int]) -> DataFrame:
-    interval = F.create_map(*(F.lit(value) for entry in intervals_ms.items() for value in entry))[F.col("query_name")]
+def _cadence(progress: ProgressLog, trials: Sequence[_Trial]) -> DataFrame:
+    interval = F.coalesce(*(F.when(F.col("run_id") == trial.query.runId, 1000 * trial.interval) for trial in trials))
     start, duration, none = F.unix_millis("started_at"), F.col("duration_ms"), F.lit(0).cast("bigint")
     # Spark's clock ticks at whole multiples of the interval.
     until_next_tick = interval - F.try_mod(start, interval)
     return project(
-        batches,
+        progress.read(*(trial.query for trial in trials)),
         trigger="query_name",
         batch_id="batch_id",
         started_at="started_at",

@@ -19,8 +19,10 @@ def watermark_behind(latest: Column, lateness: timedelta) -> Column:
 def windows_by_drop(rows: DataFrame, time: str, size: str, keys: Sequence[str], value: str) -> DataFrame:
     """Sums per tumbling window, key and `drop_no`, from which the effect of any lateness follows.
 
-    Each has `seen_before`, the latest time in all earlier drops, and `seen_at_end`, the latest time of all.
+    Each has `seen_before`, the latest time in all earlier drops, and `seen_at_end`, the latest time of all. Rows
+    without a drop number count as the earliest drop.
     """
+    rows = rows.fillna({"drop_no": -(2**31)})
     measures = {"row_count": F.count("*"), "value_count": F.count(value), "value_sum": F.sum(value)}
     sums = materialize(windowed(rows, time, size, [*keys, "drop_no"], latest=F.max(time), **measures), "lateness")
     # These window functions see a single row per drop.

@@ -1,11 +1,12 @@
 import inspect
 import pkgutil
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
 from dropwise import Run, jobs
-from dropwise.cli import COMMANDS, build_parser, parse_command, run_command
+from dropwise.cli import COMMANDS, build_parser, find_plans, parse_command, run_command
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, FEEDS, INVOICES, STOCK_PRICES
 from tests.comparison import assert_rows
 
@@ -29,6 +30,13 @@ def test_every_streaming_job_is_a_command():
     assert "archive-sales" in build_parser().format_help()
 
 
+def test_readme_lists_every_command_and_plan():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+
+    names = [*(job.__name__.replace("_", "-") for job in COMMANDS), *find_plans()]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_output_needs_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         parse_command(["archive-sales", "--source", "in", "--output", "out"])

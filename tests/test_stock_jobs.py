@@ -63,6 +63,14 @@ def test_published_week_is_repaired_once_and_others_stay(spark, bench):
         assert_rows([row[2:] for row in bench.rows()], [("T", 2, 5.0), (None, 1, 3.0), ("T", 1, 7.0), ("U", 1, 7.0)])
 
 
+def test_bars_outside_any_drop_count_as_the_earliest(spark, bench):
+    bench.drop(STOCK_PRICES, [bar(JANUARY, 1.0), bar(MARCH, 2.0)])
+    bench.drop_text(STOCK_PRICES, "drop=1/late.csv", "header\n2020-01-02,9,9,9,9,9,9,T")
+    bars = read_table(spark, bench.folder(STOCK_PRICES), STOCK_PRICES, delivery=True)
+
+    assert_rows(stock_lateness.restate_weekly_closes(bars, bench.output), [(JANUARY, "T", 1, 1.0, 5.0)])
+
+
 def test_backfill_gives_what_the_stream_publishes(spark, data_dir):
     with Replay(spark, data_dir) as replay:
         stock_lateness.WeeklyCloses(recorded_rows(spark, data_dir, STOCK_PRICES)).backfill(replay.output)
