@@ -78,8 +78,8 @@ def add_gdp_from_checked_files(
 ) -> StreamingQuery:
     """Join only files that start with their own feed's header, and append the pairs to `output/pairs`.
 
-    Every file's verdict is kept in `output/gdp_files` or `output/life_files`. Refused files are shown on the
-    console and do not stop the job. Nothing is ever revised, so `mode="update"` emits the same rows.
+    The verdict on each file that is not blank is kept in `output/gdp_files` or `output/life_files`. Refused files
+    are shown on the console and do not stop the job. Nothing is revised, so `mode="update"` emits the same rows.
     """
 
     def report_refused(headers: DataFrame) -> None:

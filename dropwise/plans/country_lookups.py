@@ -64,15 +64,18 @@ def life_gdp_left_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_country_feeds(spark, data_dir, partial(jobs.add_gdp, how="left"))
 
 
-MISSING_GDP_SQL = r"""
+_PLAIN_COUNTRY = "lower(trim(country, ' '))"
+_PLAIN_YEAR = r"regexp_replace(trim(report_year, ' '), '\.0$', '')"
+
+MISSING_GDP_SQL = f"""
     WITH known AS (
-        SELECT lower(trim(country)) AS plain_country, regexp_replace(trim(report_year), '\.0$', '') AS plain_year
+        SELECT {_PLAIN_COUNTRY} AS plain_country, {_PLAIN_YEAR} AS plain_year
         FROM gdp_population WHERE country IS NOT NULL AND report_year IS NOT NULL
     )
     SELECT country, report_year, count(*) AS report_count, CASE
         WHEN country IS NULL OR report_year IS NULL THEN 'no_key'
-        WHEN (lower(trim(country)), regexp_replace(trim(report_year), '\.0$', '')) IN (FROM known) THEN 'spelling'
-        WHEN lower(trim(country)) IN (SELECT plain_country FROM known) THEN 'year_missing'
+        WHEN ({_PLAIN_COUNTRY}, {_PLAIN_YEAR}) IN (FROM known) THEN 'spelling'
+        WHEN {_PLAIN_COUNTRY} IN (SELECT plain_country FROM known) THEN 'year_missing'
         ELSE 'country_missing'
     END AS reason
     FROM life_expectancy ANTI JOIN gdp_population USING (country, report_year) GROUP BY country, report_year

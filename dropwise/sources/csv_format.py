@@ -5,15 +5,19 @@ NONCHARACTER = chr(0xFDD0)
 
 TIME_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"
 
-# Quotes are doubled, as in RFC 4180, and times are UTC.
-_DIALECT = {"escape": '"', "timeZone": "UTC"}
+# Quotes are doubled, as in RFC 4180, and times are UTC. Without the second option, NUL acts as an escape too.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
+
+# When the tokenizer skips unused columns, a "" followed by a quoted comma shifts the rest of the line. So all cells
+# are cut out, which costs about 5%. Only those that a query needs are converted.
+_READING = _DIALECT | {"columnPruning": "false"}
 
 # For senders' files. Anything but a full date is refused: left to itself, Spark reads a stray "202308" as a year.
-READ = _DIALECT | {"timestampFormat": TIME_PATTERN, "enableDateTimeParsingFallback": "false"}
+READ = _READING | {"timestampFormat": TIME_PATTERN, "enableDateTimeParsingFallback": "false"}
 
 # For files exported from typed values. With a null marker that never occurs, only a bare empty cell is null and ""
 # is empty text. Their times need no check, and Spark's own parser is five times as fast.
-READ_EXPORT = _DIALECT | {"nullValue": NONCHARACTER}
+READ_EXPORT = _READING | {"nullValue": NONCHARACTER}
 
 # Spark trims text on writing unless it is told not to.
 WRITE = _DIALECT | {

@@ -6,7 +6,7 @@ from math import inf, nan
 # Text that CSV, JSON, file names or a careless comparison could each get wrong.
 TEXTS = [
     None, "", " ", "FR", "fr", "FR ", "\tFR", "..", "../up", "N/A", "a, b", 'say "so"', "back\\slash", "\\N", "null",
-    "null-key", "#1", "007", "x=1%2F", "_x", "\u00d6", "O\u0308", "\uff5e", "\U0001f697", "long " * 400,
+    "null-key", "#1", "007", "x=1%2F", "_x", "\u00d6", "O\u0308", "\uff5e", "\U0001f697", "long " * 400, '\0"', "a,\0",
 ]
 LINE_BREAKS = ["two\nlines", "two\r\nlines", "end\r"]
 NUMBERS = [None, nan, inf, -inf, 0.0, -1.0, 1e-7, 0.1 + 0.2, 70_000.0, 70_000.01]

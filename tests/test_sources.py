@@ -67,7 +67,7 @@ def test_late_file_with_an_old_date_is_read_and_tells_its_delivery(bench):
     assert old == ("old", None, None, None, 7, datetime(1970, 1, 2))
 
 
-def test_scan_parses_only_what_a_query_needs(spark, bench, capsys):
+def test_scan_converts_only_what_a_query_needs(spark, bench, capsys):
     bench.drop(CAR_ADS, [{"car": "A"}])
 
     read_table(spark, bench.folder(CAR_ADS), CAR_ADS).where("model_year > 2014").select("car").explain("formatted")
@@ -76,6 +76,14 @@ def test_scan_parses_only_what_a_query_needs(spark, bench, capsys):
     assert "ReadSchema: struct<car:string,year:int>" in plan and "GreaterThan(year,2014)" in plan
 
 
+def test_unused_quoted_cells_do_not_shift_the_others(spark, bench):
+    bench.drop_text(ARTICLE_SALES, "quoted.csv", 'header\n"","1,2",FR,3')
+
+    sales = read_table(spark, bench.folder(ARTICLE_SALES), ARTICLE_SALES)
+
+    assert rows_of(sales.select("country_code", "sold_units")) == [("FR", 3)]
+
+
 def test_header_is_found_in_a_file_that_many_tasks_share(spark, bench):
     header = GDP_POPULATION.headers[0]
     bench.drop_text(GDP_POPULATION, "sound.csv", "\n" * 300 + f"{header}\n" + f"A,2015,1,2\n{header}\n" * 50)
