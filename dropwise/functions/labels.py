@@ -38,10 +38,12 @@ def first_broken_rule(**broken: Column) -> Column:
 
 
 def price_tier(price: Column, threshold: float = PREMIUM_PRICE) -> Column:
+    """`premium` or `regular`. A price exactly at the threshold is regular."""
     return tier(price, threshold, "premium", "regular")
 
 
 def rating_label(rating: Column) -> Column:
+    """A customer rating in words. Ratings outside 1 to 10 follow the same scale."""
     return bucket(rating, RATING_FLOORS, LOWEST_RATING_LABEL)
 
 

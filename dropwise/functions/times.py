@@ -34,10 +34,12 @@ def parse_compact_date(text: Column) -> Column:
 
 
 def day_of(moment: Column) -> Column:
+    """The UTC date of a moment. A plain cast would give the date in the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
 def midnight_of(day: Column) -> Column:
+    """The moment at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 

@@ -14,6 +14,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **measures: Colu
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows per key, as the column `name`."""
     return aggregate(rows, keys, **{name: F.count("*")})
 
 

@@ -13,6 +13,7 @@ from dropwise.storage import materialize
 
 
 def watermark_behind(latest: Column, lateness: timedelta) -> Column:
+    """The watermark that follows from the latest time seen."""
     return F.timestamp_micros(F.unix_micros(latest) - _micros(lateness))
 
 

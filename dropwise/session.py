@@ -30,8 +30,8 @@ def build_session(
 def small_file_tuning(spark: SparkSession) -> dict[str, object]:
     """Settings for folders of many small files. File sources take them from the session, not from the query."""
     return {
-        # The files of a batch are otherwise looked up with one task each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # The files of a batch are otherwise looked up with one task each. A cluster may start with few cores and grow.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": 512 * 2**10,
     }
 

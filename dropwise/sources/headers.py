@@ -16,9 +16,8 @@ _FIRST_LINE = r"\A\uFEFF?(?:[\x00-\x20]*[\r\n])?\uFEFF?([^\r\n]*)"
 
 def header_line(text: Column) -> Column:
     """The first line of a text that is not blank, without byte order mark and line end; null if none is."""
-    return F.nullif(
-        F.regexp_replace(F.regexp_extract(text, _FIRST_LINE, 1), r"\A[\x00-\x20]+\z", ""), F.lit("")
-    )
+    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    return F.when(line.rlike(_NOT_BLANK), line)
 
 
 def body_lines(text: Column) -> Column:
@@ -33,7 +32,7 @@ def feed_of_header(header: Column) -> Column:
 
 
 def with_verdict(files: DataFrame, expected_feed: Column) -> DataFrame:
-    """Class each `header_line` as `empty`, `ok`, `misfiled` or `mismatch`, and name its `matched_feed`."""
+    """Mark each `header_line` as `empty`, `ok`, `misfiled` or `mismatch`, and name its `matched_feed`."""
     matched = feed_of_header(F.col("header_line"))
     verdict = (
         F.when(F.col("header_line").isNull(), "empty")

@@ -1,8 +1,10 @@
 """Reading drop folders. The broken files are made up for the tests."""
 
+import itertools
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropwise.jobs.file_checks import check_headers, find_redeliveries
@@ -16,6 +18,7 @@ from dropwise.sources.recorded import recorded_rows
 from dropwise.streaming.monitoring import finished_batches
 from dropwise.streaming.sinks import to_epoch_folders
 from tests.comparison import assert_rows, rows_of
+from tests.odd_rows import EARLY
 
 SALE = ("20240101", "1", "FR", 2)
 
@@ -142,3 +145,15 @@ def test_replayed_files_give_back_exactly_the_recorded_rows(spark, data_dir):
         for feed, folder in zip(FEEDS, replay.backlogs(*FEEDS, stamped=True)):
             replayed = read_table(spark, folder, feed, delivery=True)
             assert exactly(replayed) == exactly(recorded_rows(spark, data_dir, feed))
+
+
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_every_short_mix_of_special_characters_survives_a_replay(spark, record, line_breaks):
+    texts = [None, *("".join(mix) for n in range(3) for mix in itertools.product('",\\ \0a' + line_breaks, repeat=n))]
+    sales = [(first, second, first, n) for n, (first, second) in enumerate(itertools.product(texts, repeat=2))]
+
+    with Replay(spark, record(article_sales=[(*sale, *EARLY) for sale in sales])) as replay:
+        replayed = read_table(spark, replay.backlog(ARTICLE_SALES), ARTICLE_SALES)
+
+        assert_rows(replayed, sales)
+        assert_rows(replayed.select("country_code", "sold_units"), [sale[2:] for sale in sales])
