@@ -10,6 +10,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Row
 
 
+def open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names by a URI, and the folder's path on it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+
+
 class NamedFileWriter:
     """A row writer that stores each row's `text` as the file `name` in a folder on shared storage.
 
@@ -18,10 +23,10 @@ class NamedFileWriter:
     """
 
     def __init__(self, folder_uri: str):
-        self._uri = re.sub(r"^s3[an]:", "s3:", folder_uri)
+        self._uri = folder_uri
 
     def open(self, partition_id: int = 0, epoch_id: int = 0) -> bool:
-        self._files, self._folder = fs.FileSystem.from_uri(self._uri)
+        self._files, self._folder = open_folder(self._uri)
         return True
 
     def process(self, row: Row) -> None:
@@ -38,5 +43,5 @@ class NamedFileWriter:
             self.process(row)
 
 
-# This is the only module that runs on executors. It travels with the task, so they need no installation.
+# This module runs on executors. It travels with the task, so they need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
