@@ -31,6 +31,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def count_within(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each segment's distinct values (below 2**32) in order: their offsets, the values, and how often each occurs."""
+    keys, counts = np.unique(owners_of(offsets) << 32 | values, return_counts=True)
+    return np.searchsorted(keys, np.arange(len(offsets)) << 32), keys & 0xFFFFFFFF, counts
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The position of each key among sorted keys, or -1."""
     if not len(sorted_keys):
@@ -67,6 +73,15 @@ def fingerprint(columns) -> np.ndarray:
     return hashed
 
 
+def window_fingerprints(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every `width` consecutive hashes, in about log2(width) passes over them."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = fingerprint([hashes[:-step], hashes[step:]]), covered + step
+    return hashes
+
+
 def to_lists(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from dropwise.llm.arrays import find, from_lists, offsets_of, owners_of, ranges, run_heads, to_lists
-from dropwise.llm.text import batch_function, cut_words, flat_bytes
+from dropwise.llm.text import batch_function, code_points, cut_words, flat_bytes
 
 SPACE_MARK = "▁"
 
@@ -118,9 +118,7 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     data, offsets = flat_bytes(texts)
     words = cut_words(data, offsets, np.flatnonzero((data[1:] == _SPACE) & (data[:-1] != _SPACE)) + 1)
 
-    spelled, byte_offsets = flat_bytes(words.distinct)
-    points = np.frombuffer(spelled.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
-    word_offsets = offsets_of(spelled & 0xC0 != 0x80)[byte_offsets]
+    points, word_offsets = code_points(words.distinct)
     places, symbols = _merge(_first_symbols(points, model), _stretches(points, word_offsets, model), model)
     id_offsets, ids = _with_byte_fallback(symbols, model)
     return words.expand(to_lists(id_offsets[np.searchsorted(places, word_offsets)], ids))

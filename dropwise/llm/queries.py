@@ -7,8 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import decontamination, piece_encoding, sharding, token_files
+from dropwise.llm import (
+    decontamination,
+    near_duplicates,
+    piece_encoding,
+    quality,
+    repeated_text,
+    sharding,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from dropwise.llm.arrays import from_lists
+from dropwise.llm.examples import fold
 from dropwise.llm.tables import Workspace
 from dropwise.llm.text import batch_function
 
@@ -28,6 +39,50 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of four fifths of the documents. The others are held out to measure the classifiers."""
+    return read_table(spark, data_dir, "labels").where(fold(5) != 0)
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    held_out, predicted = fold(5) == 0, (F.col("score") >= threshold).cast("int")
+    evidence = [name for name in scores.columns if name not in ("doc_id", "score")]
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *evidence)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need three quarters of the five-word shingles in common."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with the terms and examples behind it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    return _predictions(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. The low threshold keeps documents in doubt."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, training_labels(spark, data_dir))
+    return _predictions(quality.score_quality(docs, model), 0.3)
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines and passages that occurred earlier, with the spans removed and their characters."""
+    cleaned = repeated_text.find_repeated_text(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.withColumn("n_removed_chars", removed)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best rows by integer inner product for every fiftieth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.to_integers(F.col("embedding"), 256).alias("vector"))
+    return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     model = piece_encoding.PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -58,7 +113,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes, counting one separator per document. Equal texts stay together."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     checksum = F.crc32(text.cast("binary")).alias("text_crc32")
-    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), 16, F.octet_length(text) + 1, text, checksum)
+    docs = read_table(spark, data_dir, "documents")
+    placed = sharding.assign_shards(docs, 16, F.octet_length(text) + 1, text, checksum)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 

@@ -64,6 +64,23 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the column `text`, with null as the empty text."""
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that is longer than any that the rows have."""
+    return "_" * max(map(len, rows.columns)) + name
+
+
+def one_row_per_id(rows: DataFrame, order: Column) -> DataFrame:
+    """Of the rows that share a `doc_id`, the first in some order. Spark drops most others before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(order))
+    name = unused_name(rows, "place")
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

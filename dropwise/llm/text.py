@@ -27,6 +27,7 @@ class Words:
     distinct: pa.LargeBinaryArray
     ids: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray  # Where each word begins among the bytes of all texts.
 
     def fingerprints(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every task."""
@@ -56,7 +57,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    return _words(raw.translate(None, separators), offsets_of(lasts - starts + 1), np.searchsorted(starts, offsets))
+    distinct, ids = _number(raw.translate(None, separators), offsets_of(lasts - starts + 1))
+    return Words(distinct, ids, np.searchsorted(starts, offsets), starts)
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
@@ -64,13 +66,20 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[cuts] = is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    return _words(data, bounds, np.searchsorted(bounds, offsets))
+    return Words(*_number(data, bounds), np.searchsorted(bounds, offsets), bounds[:-1])
 
 
-def _words(data, bounds: np.ndarray, offsets: np.ndarray) -> Words:
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, which must be valid UTF-8, and the offsets of each."""
+    data, offsets = flat_bytes(texts)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+    return points, offsets_of(data & 0xC0 != 0x80)[offsets]
+
+
+def _number(data, bounds: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    return encoded.dictionary, encoded.indices.to_numpy()
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
