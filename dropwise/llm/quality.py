@@ -24,6 +24,7 @@ from dropwise.llm.text import Words, batch_function, bounded, code_points, split
 
 MAX_EXAMPLES = 20_000
 
+_REPEAT = 0
 _WORKER_BYTES = 8 * 2**20
 _FEATURE_BYTES = 2**19
 
@@ -40,9 +41,9 @@ class Settings:
     shortest_gram: int = 2
     longest_gram: int = 4
     averagings: int = 2
-    epochs: int = 3
-    min_steps: int = 3_000
-    learning_rate: float = 0.2
+    epochs: int = 2
+    min_steps: int = 1_500
+    learning_rate: float = 3.0
     seed: int = 0
 
     def word_features(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +63,15 @@ class Settings:
         return np.searchsorted(places, offsets * table.shape[1]), table.ravel()[places]
 
     def pair_features(self, words: Words) -> np.ndarray:
-        """The bucket of each word together with the one before it. All pairs of one word twice share a bucket."""
+        """The bucket of each word together with the one before it.
+
+        A word that repeats the one before it has one fixed bucket as its only feature, so that the model learns
+        about repetition and not about the words that happened to be repeated.
+        """
         hashes = words.fingerprints()[words.ids]
         before = np.roll(hashes, 1)
         before[words.offsets[:-1][np.diff(words.offsets) > 0]] = 0
-        return np.where(hashes == before, np.int32(0), self._bucket(fingerprint([before, hashes])))
+        return np.where(hashes == before, np.int32(_REPEAT), self._bucket(fingerprint([before, hashes])))
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
@@ -90,13 +95,14 @@ class QualityModel:
         words = split_words(texts, lower=False)
         offsets, features = self.settings.word_features(words)
         pairs, docs = self.settings.pair_features(words), owners_of(words.offsets)
-        sizes = np.maximum(np.bincount(docs, np.diff(offsets)[words.ids] + 1, len(texts)), 1)
+        fresh = pairs != _REPEAT
+        sizes = np.maximum(np.bincount(docs, fresh * np.diff(offsets)[words.ids] + 1, len(texts)), 1)
         # The output layer is linear, so it can be applied to the table once instead of to every mean.
         logits = np.empty((len(texts), len(bias)))
         for label, effects in enumerate((output @ embeddings.T).astype(float)):
             of_word = np.add.reduceat(effects[features], offsets[:-1])
-            logits[:, label] = np.bincount(docs, of_word[words.ids] + effects[pairs], len(texts)) / sizes + bias[label]
-        return to_lists(np.arange(len(texts) + 1) * len(bias), _softmax(logits).ravel())
+            logits[:, label] = np.bincount(docs, fresh * of_word[words.ids] + effects[pairs], len(texts)) / sizes
+        return to_lists(np.arange(len(texts) + 1) * len(bias), _softmax(logits + bias).ravel())
 
 
 def fit_quality(
@@ -165,30 +171,35 @@ def _bags(examples: pa.Table, settings: Settings) -> Iterator[tuple[np.ndarray,
     """Each example's distinct buckets, and the share of its features that falls into each."""
     for batch in bounded(examples.to_batches(), _FEATURE_BYTES):
         words = split_words(batch["text"], lower=False)
-        offsets, features = from_lists(words.expand(to_lists(*settings.word_features(words))))
-        pairs = np.split(settings.pair_features(words), words.offsets[1:-1])
-        for own in zip(np.split(features, offsets[1:-1]), pairs):
+        pairs = settings.pair_features(words)
+        offsets, features = from_lists(words.where(pairs != _REPEAT).expand(to_lists(*settings.word_features(words))))
+        for own in zip(np.split(features, offsets[1:-1]), np.split(pairs, words.offsets[1:-1])):
             buckets, counts = np.unique(np.concatenate(own), return_counts=True)
             yield buckets, (counts / counts.sum()).astype(np.float32)
 
 
 def _descend(weights: list[np.ndarray], bags: list, targets: np.ndarray, settings: Settings, stage: int) -> None:
-    """Stochastic gradient descent on the cross-entropy, with a rate that falls to zero over all stages."""
+    """Stochastic gradient descent on the cross-entropy, one example at a time.
+
+    Each vector has its own AdaGrad step size. With one size for all, common features would drown the telling ones.
+    """
     embeddings, output, bias = weights
-    random = np.random.default_rng([settings.seed, stage])
-    epochs = max(settings.epochs, math.ceil(settings.min_steps / len(bags)))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    rates = settings.learning_rate * (1 - (stage + np.arange(len(order)) / len(order)) / settings.averagings)
-    for example, rate in zip(order.tolist(), rates.tolist()):
-        buckets, shares = bags[example]
-        vectors = embeddings.take(buckets, axis=0)
-        mean = shares @ vectors
-        error = _softmax(output @ mean + bias)
-        error[targets[example]] -= 1
-        # Scaled so that the mean moves equally far for long and short documents.
-        embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), rate * (error @ output))
-        output -= np.outer(rate * error, mean) / (1 + mean @ mean)
-        bias -= rate * error
+    random, rate = np.random.default_rng([settings.seed, stage]), settings.learning_rate / (1 + stage)
+    squares, output_squares = np.full(len(embeddings), 1e-4, np.float32), 1.0
+    for _ in range(max(settings.epochs, math.ceil(settings.min_steps / len(bags)))):
+        for example in random.permutation(len(bags)).tolist():
+            buckets, shares = bags[example]
+            vectors = embeddings.take(buckets, axis=0)
+            mean = shares @ vectors
+            error = _softmax(output @ mean + bias)
+            error[targets[example]] -= 1
+            pull = error @ output
+            squares[buckets] = seen = squares.take(buckets) + shares**2 * (pull @ pull)
+            embeddings[buckets] = vectors - np.outer(shares / np.sqrt(seen), rate * pull)
+            output_squares += float(error @ error * (1 + mean @ mean))
+            step = error * (rate / math.sqrt(output_squares))
+            output -= np.outer(step, mean)
+            bias -= step
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

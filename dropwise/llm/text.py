@@ -34,6 +34,9 @@ class Words:
         words = self.distinct.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
+    def where(self, keep: np.ndarray) -> "Words":
+        return Words(self.distinct, self.ids[keep], offsets_of(keep)[self.offsets], self.starts[keep])
+
     def expand(self, per_word: pa.ListArray) -> pa.ListArray:
         """Given a list for each distinct word, the lists of each text's words joined together."""
         taken = per_word.take(self.ids)
