@@ -31,14 +31,16 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
 _ENCODING_BYTES = 16 * 2**20
 _WORDS_AT_ONCE = 2048
 _TOKENS_AT_ONCE = 2**21
-# The bytes with which a white-space character can begin in UTF-8.
+# The bytes with which a white-space character can begin in UTF-8, the visible ASCII signs, and the ASCII letters.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class TextEncoder:
     """The ids that the tokenizers library gives for whole texts, without special tokens added.
 
-    A plain byte-level tokenizer always starts anew at the space before a word. Texts are then cut there, and each
+    A plain byte-level tokenizer never merges across the bounds of words. Texts are then cut there, and each
     distinct word of a batch is encoded once, which gives the same ids in a fraction of the time.
     """
 
@@ -49,18 +51,18 @@ class TextEncoder:
         self.highest_id = max(self._tokenizer.get_vocab().values())
         spec = json.loads(definition)
         splitter = spec["pre_tokenizer"] or {}
-        self._cuts_at_spaces = (
+        self._splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not spec["normalizer"]
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+            and not any(set(token["content"]) & set(" \n.,") for token in spec["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        words = cut_words(data, offsets, spaces[self._cuts_at_spaces & ~_MAY_BEGIN_BLANK[data[spaces + 1]]])
+        words = cut_words(data, offsets, _word_bounds(data) if self._splits_words else offsets)
         distinct = words.distinct.cast(pa.large_string())
         ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for start in range(0, len(distinct), _WORDS_AT_ONCE):
@@ -71,6 +73,15 @@ class TextEncoder:
         return words.expand(to_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids)))
 
 
+def _word_bounds(data: np.ndarray) -> np.ndarray:
+    """The places before a word's leading space, around a lone line end, and between a letter and a stop or comma."""
+    inner = data[1:-1]
+    spaces, breaks, stops, commas = (np.flatnonzero(inner == byte) + 1 for byte in b" \n.,")
+    breaks, marks = breaks[_VISIBLE[data[breaks - 1]]], np.append(stops, commas)
+    spaces, lone_breaks = (places[~_MAY_BEGIN_BLANK[data[places + 1]]] for places in (spaces, breaks))
+    return np.concatenate([spaces, breaks, lone_breaks + 1, marks[_LETTER[data[marks - 1]]]])
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
