@@ -4,9 +4,9 @@ A table of documents has an integer `doc_id` and a `text`. The operators read no
 one, so further columns may have any names.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import dropwise
+
 # The code that tasks run travels with them, so executors need no installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(dropwise)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropwise.llm import (
     decontamination,
+    language_model,
     near_duplicates,
     piece_encoding,
     quality,
@@ -50,6 +51,22 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *evidence)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability and perplexity under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(7) == 2
+    model = language_model.fit_language_model(docs.where(~held_out), Workspace(spark, "language-model").new_path())
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.discounts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need three quarters of the five-word shingles in common."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
