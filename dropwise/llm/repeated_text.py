@@ -150,19 +150,20 @@ def _lines_and_anchors(batches: Iterable[pa.RecordBatch], units: Units) -> Itera
 
         if units.passage_words:
             starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - units.passage_words + 1, 0))
-            anchors = _anchors(hashes, units.passage_words)[starts]
-            heads = run_heads(anchors) | run_heads(starts - np.arange(len(starts)))
+            anchors, at_front = (column[starts] for column in _anchors(hashes, units.passage_words))
+            # One row per occurrence of an anchor, so that text which loops shows as repeated too.
+            heads = run_heads(anchors) | run_heads(starts - np.arange(len(starts))) | np.roll(at_front, 1)
             yield _unit_rows(batch, words, starts[heads], starts[np.roll(heads, -1)], anchors[heads])
 
 
-def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` consecutive words, the smallest hash among their runs of half that length."""
+def _anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every `width` consecutive words, the smallest hash of a half-length run, and whether the first has it."""
     covered = width // 2
-    smallest = window_fingerprints(hashes, covered)
+    smallest = halves = window_fingerprints(hashes, covered)
     while covered < width:
         step = min(covered - width // 2 + 1, width - covered)
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return smallest
+    return smallest, smallest == halves[: len(smallest)]
 
 
 def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -172,7 +173,7 @@ def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         hashes = _normal_hashes(words)
         firsts, lasts = _unpack(batch["spans"], words)
         starts = ranges(firsts, lasts - firsts + 1)
-        digest = _anchors(hashes, width)[starts], window_fingerprints(hashes, width)[starts]
+        digest = _anchors(hashes, width)[0][starts], window_fingerprints(hashes, width)[starts]
         yield _unit_rows(batch, words, starts, starts + width - 1, *digest)
 
 
