@@ -2,11 +2,14 @@
 
 Every indivisible group starts as a partial partition with one filled subset. The two partial partitions with the
 largest spread are combined, the heaviest subset of one with the lightest of the other, until one is left. Tasks do
-this for bounded blocks of groups, and their results are combined in the same way, level by level.
+this for bounded blocks of groups, and their results are combined in the same way, level by level. Blocks that
+were each balanced by themselves could not make up for a huge group, so the widest partial partitions are combined
+first, and every other block is given its share of the imbalance that they leave.
 """
 
 import heapq
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from dropwise.llm.tables import Workspace, with_running_total
 
 BLOCK_SUBSETS = 50_000
 
+_WIDEST = b"widest"
+
 
 def assign_shards(
     docs: DataFrame, shards: int, size: Column, group: Column, *carried: Column, block_subsets: int = BLOCK_SUBSETS
@@ -44,23 +49,42 @@ def assign_shards(
 
 def _place(subsets: DataFrame, shards: int, block_subsets: int, workspace: Workspace) -> DataFrame:
     """The final `shard` of each (`part`, `subset`), given the weights of the subsets of some partial partitions."""
-    blocks = max(1, math.ceil(subsets.count() / block_subsets))
+    count, total = subsets.agg(F.count("*"), F.sum("weight")).first()
+    if count <= block_subsets:
+        combined = workspace.store(_combined(subsets.withColumn("block", F.lit(_WIDEST)), shards))
+        return combined.select("part", "subset", F.col("target").alias("shard"))
 
-    def combine(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("part", "ascending"), ("subset", "ascending")])
-        parts = block["part"].combine_chunks().dictionary_encode().indices.to_pylist()
-        return block.append_column("target", pa.array(difference(parts, block["weight"].to_pylist(), shards)))
+    spread = F.max("weight") - F.when(F.count("*") == shards, F.min("weight")).otherwise(0)
+    spreads = subsets.groupBy("part").agg(spread.alias("spread"))
+    widest = spreads.orderBy(F.desc("spread"), "part").limit(block_subsets // shards)
+    widest = F.broadcast(workspace.store(widest.select("part", F.lit(_WIDEST).alias("block"))))
+    first = _with_targets(subsets.join(widest, "part").toArrow(), shards)
+    loads = np.bincount(first["target"], first["weight"], shards)
 
-    blocked = subsets.withColumn("block", F.pmod(F.xxhash64("part"), F.lit(blocks)).cast("string").cast("binary"))
-    schema = "part binary, subset int, weight long, block binary, target int"
-    combined = workspace.store(blocked.groupBy("block").applyInArrow(combine, schema))
-    if blocks == 1:
-        return combined.select("part", "subset", F.col("target").alias("shard"))
+    number = F.pmod(F.xxhash64("part"), F.lit(math.ceil(count / block_subsets))).cast("string").cast("binary")
+    blocked = subsets.join(widest, "part", "left").withColumn("block", F.coalesce("block", number))
+    combined = workspace.store(_combined(blocked, shards, loads / max(1, total - loads.sum())))
     upper = combined.groupBy("block", "target").agg(F.sum("weight")).toDF("part", "subset", "weight")
     placed = _place(upper, shards, block_subsets, workspace).toDF("block", "target", "shard")
     return combined.join(placed, ["block", "target"]).select("part", "subset", "shard")
 
 
+def _combined(blocked: DataFrame, shards: int, imbalance: Sequence[float] = ()) -> DataFrame:
+    def combine(block: pa.Table) -> pa.Table:
+        return _with_targets(block, shards, () if block["block"][0].as_py() == _WIDEST else imbalance)
+
+    schema = "part binary, subset int, weight long, block binary, target int"
+    return blocked.groupBy("block").applyInArrow(combine, schema)
+
+
+def _with_targets(block: pa.Table, shards: int, imbalance: Sequence[float] = ()) -> pa.Table:
+    """Combine a block into one partial partition, as if the shards already held `imbalance` times its weight."""
+    block = block.sort_by([("part", "ascending"), ("subset", "ascending")])
+    parts, weights = block["part"].combine_chunks().dictionary_encode().indices.to_pylist(), block["weight"].to_pylist()
+    held = np.rint(np.multiply(imbalance, sum(weights))).astype(np.int64).tolist()
+    return block.append_column("target", [difference([-1] * len(held) + parts, held + weights, shards)[len(held) :]])
+
+
 def difference(parts: list[int], weights: list[int], shards: int) -> np.ndarray:
     """The shard of each weight, heaviest shard first. Weights of one part are the subsets of a partial partition."""
     empty = (0, -1)
