@@ -26,6 +26,7 @@ from dropwise.jobs import (
     invoice_intake,
     invoice_ratings,
     operations,
+    own_logic,
     raw_files,
     sales_archive,
     sales_insights,
@@ -36,7 +37,7 @@ from dropwise.jobs import (
 )
 from dropwise.session import build_session
 from dropwise.sources import feeds
-from dropwise.sources.drop_folder import DropFolder, read_files, read_table
+from dropwise.sources.drop_folder import MAX_CELLS, DropFolder, read_files, read_table
 from dropwise.streaming.clock import advance_clock
 from dropwise.streaming.monitoring import ProgressLog, read_progress, read_state
 from dropwise.streaming.run import Run, await_end
@@ -85,12 +86,10 @@ COMMANDS = (
     car_listings.list_recent_adverts,
     car_listings.list_price_tiers,
     car_listings.filter_adverts,
-    car_listings.select_adverts,
     car_statistics.log_make_counts,
     car_statistics.count_makes,
     car_statistics.count_model_years,
     car_statistics.average_year_make_prices,
-    car_statistics.summarize_priced_adverts,
     car_statistics.average_body_prices,
     car_statistics.average_body_prices_once,
     car_statistics.average_make_mileage,
@@ -103,7 +102,6 @@ COMMANDS = (
     stock_means.average_closes,
     stock_means.resume_average_closes,
     stock_means.average_closes_once,
-    stock_means.summarize_bars,
     stock_means.average_window_closes,
     stock_means.average_window_highs,
     stock_means.smooth_daily_closes,
@@ -117,7 +115,6 @@ COMMANDS = (
     stock_quotes.alert_record_highs,
     stock_quotes.roll_up_weeks,
     invoice_ratings.label_invoices,
-    invoice_ratings.select_invoices,
     invoice_ratings.average_daily_prices,
     invoice_ratings.average_recent_ratings,
     invoice_ratings.score_branches,
@@ -143,6 +140,8 @@ COMMANDS = (
     file_checks.check_headers,
     file_checks.find_redeliveries,
     file_checks.count_line_faults,
+    own_logic.run_sql,
+    own_logic.hand_over_sales,
     operations.report_deliveries,
     operations.compare_triggers,
     advance_clock,
@@ -199,6 +198,7 @@ def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature)
         command.add_argument("--stamped", action="store_true", help="lines end with drop_no and arrived_at")
         command.add_argument("--exported", action="store_true", help='written from typed values: "" is empty text')
         command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
+        command.add_argument("--max-cells", type=int, default=MAX_CELLS, help="the most cells in one line")
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", help="a folder to store the whole result in")
 
@@ -221,7 +221,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     def folder(path: str) -> DropFolder:
-        return DropFolder(path, options.stamped, options.exported, options.multiline)
+        return DropFolder(path, options.stamped, options.exported, options.multiline, options.max_cells)
 
     if parameter.annotation is SparkSession:
         return spark
@@ -243,7 +243,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
 def parse_command(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if "checkpoint" in options and options.output and not options.checkpoint:
+    if "checkpoint" in options and vars(options).get("output") and not options.checkpoint:
         parser.error("a job with an --output needs a --checkpoint")
     return options
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# Spark's watermark starts at 1970 and takes all earlier rows as late. Moved ahead by this, no date is earlier.
+WATERMARK_LEAD_MICROS = 2000 * 365 * SECONDS_PER_DAY * 10**6
+
 # How tills write the day and the time of a sale.
 TILL_TIME_PATTERN = "M/d/yyyy H:mm"
 
@@ -51,3 +54,8 @@ def week_of(day: Column) -> Column:
 def batch_time() -> Column:
     """The wall-clock time of the current micro-batch. It is checkpointed, so a replayed batch keeps it."""
     return F.current_timestamp()
+
+
+def shifted(moment: Column | str, micros: Column | int) -> Column:
+    """A moment moved by an exact span. Adding an interval would follow the session's calendar."""
+    return F.timestamp_micros(F.unix_micros(moment) + micros)

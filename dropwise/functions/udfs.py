@@ -28,6 +28,17 @@ def from_python(function: Callable, return_type: str = "string") -> Callable[...
     return F.udf(unless_null, return_type, useArrow=True)
 
 
+def column_function(function: Callable, takes: str, return_type: str = "string") -> Callable[..., Column]:
+    """A function of columns, from one that takes a `column`, a pandas `series` or a single `value`.
+
+    The first stays in the JVM, the second calls Python once per batch of rows, and the third once per row.
+    """
+    wrappers = {"column": lambda own, _: own, "series": F.pandas_udf, "value": from_python}
+    if takes not in wrappers:
+        raise ValueError(f"A function takes one of {', '.join(wrappers)}, not {takes!r}")
+    return wrappers[takes](function, return_type)
+
+
 def register(spark: SparkSession, name: str, function: SqlFunction | Callable, return_type: str = "string") -> None:
     """Make a SQL or Python function callable by name for the rest of the session."""
     if not name.isidentifier():

@@ -24,9 +24,6 @@ from dropwise.streaming.tables import SnapshotTable, read_output
 
 MARKET_KEYS = ["car", "model", "model_year"]
 
-# The most frequent traits get a weight each. That bounds the model, which is then solved exactly in one pass.
-_MODEL_TRAITS = 1024
-
 # The share of prices at each end that is pulled in before learning, to disarm placeholders such as 1.
 _EXTREME_SHARE = 0.01
 
@@ -86,6 +83,8 @@ def _measures() -> dict[str, Column]:
 def train_price_model(adverts: DataFrame, model: str) -> int:
     """Fit a ridge regression of the logarithm of the price, and save it in the new folder `model`.
 
+    Every make, model and other trait that occurs gets a weight of its own.
+
     Returns the number of priced adverts it learnt from. If there are none, the folder is left empty.
     """
     measures = _measures()
@@ -97,10 +96,10 @@ def train_price_model(adverts: DataFrame, model: str) -> int:
             storage.make_folder(adverts.sparkSession, model)
             return 0
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MODEL_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=2**31 - 1),
             VectorAssembler(inputCols=["trait_flags", *measures], outputCol="features"),
             # The penalty weighs about as much as one advert, so a rare model of car stays close to its make.
-            LinearRegression(regParam=1 / count, standardization=False, solver="normal"),
+            LinearRegression(regParam=1 / count, standardization=False, solver="l-bfgs", tol=1e-4),
         ]
         target = F.least(F.greatest("log_price", F.lit(bounds[0])), F.lit(bounds[1]))
         Pipeline(stages=stages).fit(examples.withColumn("label", target)).save(model)

@@ -2,17 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.functions.numbers import is_positive
 from dropwise.functions.times import batch_time
 from dropwise.operators.aggregates import aggregate, count_by
-from dropwise.operators.relational import Order, keep, project, sql
+from dropwise.operators.relational import Order, keep, project
 from dropwise.operators.sketches import quantile_estimates
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import CAR_ADS
+from dropwise.streaming.monitoring import watch_waits
 from dropwise.streaming.run import ONCE, Run
 from dropwise.streaming.sinks import Preview, to_epoch_folders, to_snapshot
 
@@ -52,30 +53,6 @@ def average_year_make_prices(spark: SparkSession, source: DropFolder, output: st
     return to_snapshot(means, output, run, preview=Preview(10), order=Order(*keys, descending=True))
 
 
-def summarize_priced_adverts(
-    spark: SparkSession,
-    source: DropFolder,
-    output: str | None,
-    run: Run,
-    *,
-    statement: str,
-    view: str = "priced_adverts",
-    own_headings: bool = False,
-) -> StreamingQuery:
-    """Keep the result of a SQL aggregation over the adverts that state a price, which it sees as `view`.
-
-    With `own_headings`, the view's columns are named as in the files.
-    """
-    feed = CAR_ADS.as_headed() if own_headings else CAR_ADS
-    priced = keep(read_stream(spark, source, feed), F.col("price") != 0)
-    return to_snapshot(sql(spark, statement, **{view: priced}), output, run, preview=Preview(10))
-
-
-def body_prices(adverts: DataFrame, seen_at: Column) -> DataFrame:
-    stamped = adverts.withColumn("seen_at", seen_at)
-    return aggregate(stamped, ["body"], avg_price=F.avg("price"), max_timestamp=F.max("seen_at"))
-
-
 def average_body_prices(
     spark: SparkSession,
     source: DropFolder,
@@ -91,7 +68,8 @@ def average_body_prices(
     with the time of their batch.
     """
     adverts = read_stream(spark, source, CAR_ADS, max_files=max_files, delivery=True)
-    prices = body_prices(adverts, F.col(clock) if clock else batch_time())
+    stamped = project(adverts, "body", "price", "arrived_at", seen_at=F.col(clock) if clock else batch_time())
+    prices = aggregate(watch_waits(stamped), ["body"], avg_price=F.avg("price"), max_timestamp=F.max("seen_at"))
     return to_snapshot(prices, output, run, preview=Preview(15, truncate=False), order=Order("avg_price"))
 
 

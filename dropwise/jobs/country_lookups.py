@@ -15,10 +15,10 @@ from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, existing_files, new_files, read_stream, read_table
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
-from dropwise.storage import materialize
+from dropwise.storage import materialize, spilled
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import Preview, for_each_batch, to_epoch_folders
-from dropwise.streaming.tables import EpochTable, KeyedTable, SnapshotTable, hash_buckets
+from dropwise.streaming.tables import ChangeLog, EpochTable, SnapshotTable
 
 REPORT_KEYS = ["country", "report_year"]
 PAIR_COLUMNS = (*REPORT_KEYS, "gdp", "life_years")
@@ -108,12 +108,12 @@ def add_gdp_from_checked_files(
 
 
 def add_gdp_known_at_the_time(
-    spark: SparkSession, source: DropFolder, revisions: DropFolder, output: str, run: Run, *, buckets: int = 8
+    spark: SparkSession, source: DropFolder, revisions: DropFolder, output: str, run: Run
 ) -> StreamingQuery:
     """Append each report to `output/enriched` with the newest GDP figure in `output/lookup`, if there is one.
 
     One query reads both folders and takes a batch's revisions in before its reports. So the checkpoint settles
-    what was known when, and a replayed batch sees the same figures.
+    what was known when, and a replayed batch sees the same figures. A batch writes only the figures that it revises.
     """
     reports = read_stream(spark, source, LIFE_EXPECTANCY, delivery=True).select(*REPORT_KEYS, "life_years", "drop_no")
     ranking = ["drop_no", "arrived_at", "gdp"]
@@ -127,13 +127,17 @@ def add_gdp_known_at_the_time(
     def with_gdp(rows: DataFrame, known: DataFrame) -> DataFrame:
         return enrich(rows, project(known, *REPORT_KEYS, "gdp", gdp_drop_no="drop_no"), REPORT_KEYS, "left")
 
-    lookup = KeyedTable.declare(f"{output}/lookup", figures, part=hash_buckets(REPORT_KEYS, buckets))
+    lookup = ChangeLog.declare(f"{output}/lookup", figures, keys=REPORT_KEYS, unique=REPORT_KEYS)
     enriched = EpochTable.declare(f"{output}/enriched", with_gdp(reports, figures))
 
     def write(batch: DataFrame, epoch: int) -> None:
         with cached(batch):
-            lookup.fold(batch.where("is_revision").select(*figures.columns), newest, epoch)
-            enriched.append(with_gdp(batch.where("NOT is_revision").select(*reports.columns), lookup.read()), epoch)
+            revised = newest(batch.where("is_revision"))
+            lookup.append(newest(revised.unionByName(lookup.matching(revised, epoch))), epoch)
+            new_reports = batch.where("NOT is_revision").select(*reports.columns)
+            # Spark does not split a hot key in a join that directly follows an aggregation by that key.
+            with spilled(lookup.matching(new_reports.select(*REPORT_KEYS).distinct(), epoch + 1)) as known:
+                enriched.append(with_gdp(new_reports, known), epoch)
 
     return for_each_batch(both, write, run, outputs=[lookup, enriched])
 

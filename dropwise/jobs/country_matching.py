@@ -1,80 +1,54 @@
 """Joins in which streamed reports wait for partners that have not arrived yet."""
 
-from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropwise import storage
-from dropwise.jobs.country_lookups import PAIR_COLUMNS, REPORT_KEYS, load_gdp
-from dropwise.operators.joins import StatefulJoin
-from dropwise.operators.relational import project
-from dropwise.operators.skew import ROWS_PER_CELL
-from dropwise.sources.drop_folder import DropFolder, read_stream, read_table
+from dropwise.functions.times import WATERMARK_LEAD_MICROS, shifted
+from dropwise.jobs.country_lookups import REPORT_KEYS, load_gdp
+from dropwise.operators.joins import TimedJoin
+from dropwise.operators.relational import present, project
+from dropwise.operators.windows import report_lead
+from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY, Feed
 from dropwise.streaming.clock import with_clocked_watermark
 from dropwise.streaming.run import Run
-from dropwise.streaming.sinks import Preview, for_each_batch, to_epoch_folders
+from dropwise.streaming.sinks import Preview, for_each_batch, to_pairs
 from dropwise.streaming.tables import EpochTable
 
 
-def _fitted_join(name: str, left: DataFrame, right: DataFrame, run: Run, rows_per_cell: int) -> StatefulJoin:
-    """A join by country and year that spreads the keys which are hot in two tables, the inputs so far.
-
-    The keys are found at the first start and kept with the checkpoint.
-    """
-    spark, path = left.sparkSession, f"{run.checkpoint}/hot-keys/{name}.json"
-    if not storage.exists(spark, path):
-        storage.write_text(spark, path, StatefulJoin.fit(left, right, REPORT_KEYS, rows_per_cell).to_json())
-    return StatefulJoin.from_json(storage.read_text(spark, path))
-
-
-def _backlogs(spark: SparkSession, life: DropFolder, gdp: DropFolder) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, life, LIFE_EXPECTANCY, "*"), read_table(spark, gdp, GDP_POPULATION, "*")
-
-
 def match_streams(
-    spark: SparkSession,
-    source: DropFolder,
-    gdp_source: DropFolder,
-    output: str | None,
-    run: Run,
-    *,
-    rows_per_cell: int = ROWS_PER_CELL,
+    spark: SparkSession, source: DropFolder, gdp_source: DropFolder, output: str | None, run: Run
 ) -> StreamingQuery:
     """Match life expectancy and GDP reports by country and year, however far apart they arrive."""
-    join = _fitted_join("pairs", *_backlogs(spark, source, gdp_source), run, rows_per_cell)
-    pairs = join.inner(
-        read_stream(spark, source, LIFE_EXPECTANCY).select(*REPORT_KEYS, "life_years"),
-        read_stream(spark, gdp_source, GDP_POPULATION).select(*REPORT_KEYS, "gdp"),
-    )
-    return to_epoch_folders(pairs.select(*PAIR_COLUMNS), output, run.with_large_state(), preview=Preview(20))
+    figures, reports = read_stream(spark, gdp_source, GDP_POPULATION), read_stream(spark, source, LIFE_EXPECTANCY)
+    figures = project(figures, *REPORT_KEYS, value="gdp", is_gdp=F.lit(True))
+    reports = project(reports, *REPORT_KEYS, value="life_years", is_gdp=F.lit(False))
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        gdp, life = rows.where("is_gdp"), rows.where("NOT is_gdp")
+        return project(gdp, *REPORT_KEYS, gdp="value"), project(life, *REPORT_KEYS, life_years="value")
+
+    return to_pairs(figures.union(reports), sides, REPORT_KEYS, output, run, preview=Preview(20))
 
 
 def match_years_with_status(
-    spark: SparkSession,
-    source: DropFolder,
-    lookup: DropFolder,
-    output: str | None,
-    run: Run,
-    *,
-    rows_per_cell: int = ROWS_PER_CELL,
+    spark: SparkSession, source: DropFolder, lookup: DropFolder, output: str | None, run: Run
 ) -> StreamingQuery:
     """Join the GDP table with two views of the report stream: the years lived, and the development status.
 
     Each figure meets every status ever reported for its country and year, so revisions multiply.
     """
     gdp = load_gdp(spark, lookup).select(*REPORT_KEYS, "gdp")
-    backlog = read_table(spark, source, LIFE_EXPECTANCY, "*")
-    with_gdp = _fitted_join("figures", backlog, gdp, run, rows_per_cell)
-    with_status = _fitted_join("statuses", with_gdp.inner(backlog, gdp), backlog, run, rows_per_cell)
 
-    reports = read_stream(spark, source, LIFE_EXPECTANCY)
-    figures = with_gdp.inner(reports.select(*REPORT_KEYS, "life_years"), gdp)
-    triples = with_status.inner(figures, reports.select(*REPORT_KEYS, "dev_status"))
-    result = triples.select(*PAIR_COLUMNS, "dev_status")
-    return to_epoch_folders(result, output, run.with_large_state(), preview=Preview(20))
+    def sides(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+        figures = reports.join(gdp, REPORT_KEYS).select(*REPORT_KEYS, "gdp", "life_years")
+        return figures, reports.select(*REPORT_KEYS, "dev_status")
+
+    return to_pairs(read_stream(spark, source, LIFE_EXPECTANCY), sides, REPORT_KEYS, output, run, preview=Preview(20))
 
 
 def match_streams_within(
@@ -87,31 +61,35 @@ def match_streams_within(
     clock: str,
     wait_days: int = 70,
     lateness: str = "1 hour",
-    rows_per_cell: int = ROWS_PER_CELL,
+    cells: int = 4,
 ) -> StreamingQuery:
     """Match reports that arrive within `wait_days` of each other, and emit those that found no GDP in time.
 
-    State holds only the rows of one waiting period. Rows may come out of order by less than `lateness`. While a
-    feed is quiet, or when the input has ended, `advance_clock` on the folder `clock` lets the waits run out.
+    State holds only the rows of one waiting period, and a report that lacks a key or a time is emitted at once. Rows
+    may come out of order by less than `lateness`. While a feed is quiet, or when the input has ended, `advance_clock`
+    on the folder `clock` lets the waits run out. Each key's rows are shared among `cells` squared tasks.
     """
+    join = TimedJoin(REPORT_KEYS, "life_arrived_at", "gdp_arrived_at", timedelta(days=wait_days), cells)
+    run.pin(spark, "cells", cells)
 
     def side(folder: DropFolder, feed: Feed, value: str, time: str) -> DataFrame:
-        rows = project(read_stream(spark, folder, feed, delivery=True), *REPORT_KEYS, value, **{time: "arrived_at"})
-        return with_clocked_watermark(rows, time, lateness, clock)
-
-    join = _fitted_join("pairs", *_backlogs(spark, source, gdp_source), run, rows_per_cell)
-    joined = join.left_within(
-        side(source, LIFE_EXPECTANCY, "life_years", "life_arrived_at"),
-        side(gdp_source, GDP_POPULATION, "gdp", "gdp_arrived_at"),
-        "life_arrived_at",
-        "gdp_arrived_at",
-        timedelta(days=wait_days),
-    )
-    table = EpochTable.declare(output, join.settle(joined, "gdp_arrived_at"))
+        return project(read_stream(spark, folder, feed, delivery=True), *REPORT_KEYS, value, **{time: "arrived_at"})
+
+    def waiting(rows: DataFrame, time: str) -> DataFrame:
+        return with_clocked_watermark(rows.where(present(*REPORT_KEYS, time)), time, lateness, clock)
+
+    reports = side(source, LIFE_EXPECTANCY, "life_years", join.left_time)
+    figures = side(gdp_source, GDP_POPULATION, "gdp", join.right_time)
+    joined = join.start(waiting(reports, join.left_time), waiting(figures, join.right_time))
+    true_times = {time: shifted(time, -WATERMARK_LEAD_MICROS) for time in (join.left_time, join.right_time)}
+    hopeless = reports.where(~present(*REPORT_KEYS, join.left_time))
+    results = joined.withColumns(true_times).unionByName(hopeless, allowMissingColumns=True)
+    table = EpochTable.declare(output, join.settle(results))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        # With hot keys on the GDP side, settling reads the batch twice, and the join must run only once.
-        with storage.spilled(batch) if join.right_splits else nullcontext(batch) as rows:
-            table.append(join.settle(rows, "gdp_arrived_at"), epoch)
+        # Settling reads the batch twice, and the join must run only once.
+        with storage.spilled(batch) as rows:
+            table.append(join.settle(rows), epoch)
 
-    return for_each_batch(joined, write, run.with_large_state(), outputs=[table])
+    results = report_lead(results, F.lit(WATERMARK_LEAD_MICROS))
+    return for_each_batch(results, write, run.with_large_state(), outputs=[table])

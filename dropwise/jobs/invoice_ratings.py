@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dropwise.functions.labels import (
-    LOWEST_RATING_LABEL,
-    RATING_FLOORS,
-    RATING_LABELS,
-    bucket_function,
-    rating_label,
-)
+from dropwise.functions.labels import RATING_LABELS, rating_label
 from dropwise.functions.numbers import finite
 from dropwise.functions.times import batch_time, day_of, parse_event_time
-from dropwise.functions.udfs import SqlFunction, from_python, register
+from dropwise.functions.udfs import column_function
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import Order, present, project, sql
+from dropwise.operators.relational import Order, present, project
 from dropwise.operators.windows import windowed
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import INVOICES
@@ -25,10 +19,6 @@ from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import Preview, to_epoch_folders, to_snapshot, to_upserts
 from dropwise.streaming.tables import weeks_of_date
 
-Labeller = Callable[[float], str]
-
-RATING_LABEL_FUNCTION = bucket_function(RATING_FLOORS, LOWEST_RATING_LABEL)
-
 _PREVIEW = Preview(20, truncate=False)
 
 
@@ -38,36 +28,22 @@ def with_sale_time(invoices: DataFrame) -> DataFrame:
 
 
 def label_invoices(
-    spark: SparkSession, source: DropFolder, output: str | None, run: Run, *, labeller: Labeller | None = None
-) -> StreamingQuery:
-    """Put each invoice's rating into words, by the usual scale or by the caller's own Python function."""
-    label = from_python(labeller) if labeller else rating_label
-    invoices = read_stream(spark, source, INVOICES)
-    labelled = project(invoices, "branch", "city", "product_line", "rating", rating_label=label(F.col("rating")))
-    return to_epoch_folders(labelled, output, run, preview=_PREVIEW)
-
-
-def select_invoices(
     spark: SparkSession,
     source: DropFolder,
     output: str | None,
     run: Run,
     *,
-    statement: str,
-    view: str = "invoices",
-    own_headings: bool = False,
-    function_name: str = "label_rating",
-    function: SqlFunction | Labeller = RATING_LABEL_FUNCTION,
+    labeller: Callable[..., object] = rating_label,
+    takes: str = "column",
 ) -> StreamingQuery:
-    """Pass on what a SQL statement selects from the stream, which it sees as `view`.
+    """Put each invoice's rating into words, by the usual scale or by the caller's own function.
 
-    The statement can call `function` as `function_name`. With `own_headings`, the view's columns are named as in
-    the files.
+    That function takes a `column`, which is fastest, a pandas `series`, or a single `value`.
     """
-    register(spark, function_name, function)
-    feed = INVOICES.as_headed() if own_headings else INVOICES
-    selected = sql(spark, statement, **{view: read_stream(spark, source, feed)})
-    return to_epoch_folders(selected, output, run, preview=_PREVIEW)
+    label = column_function(labeller, takes)
+    invoices = read_stream(spark, source, INVOICES)
+    labelled = project(invoices, "branch", "city", "product_line", "rating", rating_label=label(F.col("rating")))
+    return to_epoch_folders(labelled, output, run, preview=_PREVIEW)
 
 
 def average_daily_prices(spark: SparkSession, source: DropFolder, output: str | None, run: Run) -> StreamingQuery:

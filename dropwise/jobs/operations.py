@@ -1,27 +1,30 @@
 """Looking after the feeds and the jobs themselves."""
 
-import math
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.jobs.car_statistics import average_body_prices
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import present, project
-from dropwise.sources.drop_folder import DropFolder, count_files, read_stream
+from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import FEEDS, Feed
-from dropwise.streaming.monitoring import ProgressLog, finished_batches
+from dropwise.streaming.monitoring import ProgressLog
 from dropwise.streaming.run import IMMEDIATE, Run, running, supervise
 from dropwise.streaming.sinks import to_snapshot
 from dropwise.streaming.tables import read_output
 
+TRIAL_INTERVALS = (0, 5, 60)
+
+_REPORT_IDLE_TICKS = {"spark.sql.streaming.noDataProgressEventInterval": "500ms"}
+
 
 def _track_deliveries(spark: SparkSession, feed: Feed, source: DropFolder, output: str, run: Run) -> StreamingQuery:
     """Keep, per drop of one feed, its rows, how many of them have gaps, and when the first and last arrived."""
@@ -56,71 +59,53 @@ def compare_triggers(
     output: str,
     run: Run,
     *,
-    intervals: Sequence[int] = (0, 5, 60),
-    trial_seconds: int = 10,
+    intervals: Sequence[int] = TRIAL_INTERVALS,
+    max_files: int | None = None,
+    trial_seconds: int = 300,
+    deliver: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Run the body price job over one backlog under several triggers at once, and return every batch's timing.
+    """Run the body price job on one live folder under several triggers, and return every batch's measured timing.
 
-    `intervals` are in seconds, and 0 stands for no clock. Each trial reads the whole backlog in about
-    `trial_seconds`, so a slower clock takes more files per batch, as it would in production. The run's
-    checkpoint has to be new.
+    `intervals` are in seconds, and 0 stands for no clock. All trials see the same files land at the same moments and
+    have the same file limit. After their first batch they watch for `trial_seconds`, or while `deliver` runs, and
+    each ends with its next tick after that. The run's checkpoint has to be new.
 
-    `wait_ms` is how long a batch's files waited after the trial's first batch began, and `idle_ms` the pause
-    from its end to the next tick. `overrun_ms` is by how much it outlasted the interval. `expected_delay_ms` is the
-    mean time from a file's landing to its result, if batches like this one followed each other. Choose the longest
-    interval with an acceptable delay and no overruns, since it does the same work in the fewest batches.
+    The waits run from a row's `arrived_at` to the start of its batch. `overrun_ms` is by how much a batch outlasted
+    the interval. Choose the longest interval with acceptable waits and no overruns: it needs the fewest batches.
     """
-    files = count_files(spark, source)
-    trials = []
     with ProgressLog(spark, f"{output}/progress") as progress, ExitStack() as started:
-        for interval in sorted(set(intervals)):
-            ticks = trial_seconds // interval if interval else files
-            max_files = max(1, math.ceil(files / max(1, ticks)))
-            query = started.enter_context(running(_start_trial(spark, source, output, run, interval, max_files)))
-            trials.append(_Trial(query, interval, batches=math.ceil(files / max_files)))
-        for trial in trials:
-            _await_batches(trial.query, trial.batches)
-    return _cadence(progress, trials)
-
-
-class _Trial(NamedTuple):
-    query: StreamingQuery
-    interval: int
-    batches: int
+        trials = {
+            interval: started.enter_context(running(_start_trial(spark, source, output, run, interval, max_files)))
+            for interval in sorted(set(intervals))
+        }
+        _await_ticks(trials.values(), since=0)
+        if deliver:
+            deliver()
+        else:
+            time.sleep(trial_seconds)
+        _await_ticks(trials.values(), since=time.time())
+
+    clock_ms = F.coalesce(*(F.when(F.col("run_id") == query.runId, 1000 * each) for each, query in trials.items()))
+    overrun = F.when((clock_ms > 0) & (F.col("duration_ms") > clock_ms), F.col("duration_ms") - clock_ms).otherwise(0)
+    measured = "batch_id", "started_at", "input_rows", "duration_ms", "mean_wait_ms", "longest_wait_ms"
+    batches = progress.read(*trials.values()).withColumnRenamed("query_name", "trigger")
+    return project(batches, "trigger", *measured, overrun_ms=overrun).orderBy("trigger", "batch_id")
 
 
 def _start_trial(
-    spark: SparkSession, source: DropFolder, output: str, run: Run, interval: int, max_files: int
+    spark: SparkSession, source: DropFolder, output: str, run: Run, interval: int, max_files: int | None
 ) -> StreamingQuery:
     label = f"every-{interval}-seconds" if interval else IMMEDIATE
-    run = replace(run.branch(label), trigger=f"{interval} seconds")
+    run = replace(run.branch(label), trigger=f"{interval} seconds").with_options(_REPORT_IDLE_TICKS)
     if run.has_begun(spark):
         raise ValueError(f"{run.checkpoint} has been used before")
     return average_body_prices(spark, source, f"{output}/{label}", run, max_files=max_files)
 
 
-def _await_batches(query: StreamingQuery, count: int) -> None:
-    """Wait for a number of batches. `processAllAvailable` would wait for one more tick to see an empty folder."""
-    while count and not any(batch["batchId"] >= count - 1 for batch in finished_batches(query)):
-        if not query.isActive:
-            raise query.exception() or RuntimeError(f"{query.name} was stopped before its trial ended")
-        time.sleep(0.1)
-
-
-def _cadence(progress: ProgressLog, trials: Sequence[_Trial]) -> DataFrame:
-    interval = F.coalesce(*(F.when(F.col("run_id") == trial.query.runId, 1000 * trial.interval) for trial in trials))
-    start, duration, none = F.unix_millis("started_at"), F.col("duration_ms"), F.lit(0).cast("bigint")
-    # Spark's clock ticks at whole multiples of the interval.
-    until_next_tick = interval - F.try_mod(start, interval)
-    return project(
-        progress.read(*(trial.query for trial in trials)),
-        trigger="query_name",
-        batch_id="batch_id",
-        started_at="started_at",
-        input_rows="input_rows",
-        duration_ms="duration_ms",
-        wait_ms=start - F.min(start).over(Window.partitionBy("query_name")),
-        idle_ms=F.greatest(until_next_tick - duration, none),
-        overrun_ms=F.when(interval > 0, F.greatest(duration - interval, none)).otherwise(none),
-        expected_delay_ms=F.floor(F.greatest(interval, duration) / 2) + duration,
-    ).orderBy("trigger", "batch_id")
+def _await_ticks(queries: Iterable[StreamingQuery], since: float) -> None:
+    """Wait until each query has finished a tick that began after a moment. `processAllAvailable` takes one more."""
+    for query in queries:
+        while not (last := query.lastProgress) or datetime.fromisoformat(last.timestamp).timestamp() < since:
+            if not query.isActive:
+                raise query.exception() or RuntimeError(f"{query.name} was stopped before its trial ended")
+            time.sleep(0.1)

@@ -13,7 +13,8 @@ from dropwise.operators.relational import present, project
 from dropwise.session import cached
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES
-from dropwise.streaming.monitoring import finished_batches, watch_files
+from dropwise.storage import work_folder
+from dropwise.streaming.monitoring import ProgressLog, watch_files
 from dropwise.streaming.run import AVAILABLE_NOW, Run, await_end
 from dropwise.streaming.sinks import Preview, for_each_batch, to_epoch_folders, to_files
 from dropwise.streaming.tables import EpochTable, KeyedTable, SnapshotTable, read_output, weeks_of_date
@@ -85,14 +86,10 @@ def catch_up_sales(spark: SparkSession, source: DropFolder, output: str, run: Ru
     """Append the files that are new since the last run to a table, a few per batch, then stop and report."""
     sales = watch_files(read_stream(spark, source, ARTICLE_SALES, max_files=max_files))
     # The report adds up all batches of the run, and by default Spark remembers only the last hundred.
-    run = replace(run, trigger=AVAILABLE_NOW).with_options({"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1})
-    batches = finished_batches(await_end(to_files(sales, output, run)))
-    return LoadReport(
-        rows_read=sum(batch["numInputRows"] for batch in batches),
-        rows_stored=read_output(spark, output).count(),
-        file_count=sum(batch["observedMetrics"]["files"]["file_count"] for batch in batches),
-        batch_count=len(batches),
-    )
+    with ProgressLog(spark, work_folder(spark, "progress").path) as progress:
+        query = await_end(to_files(sales, output, replace(run, trigger=AVAILABLE_NOW)))
+    rows, files, batches = progress.read(query).agg(F.sum("input_rows"), F.sum("file_count"), F.count("*")).first()
+    return LoadReport(rows or 0, read_output(spark, output).count(), files or 0, batches)
 
 
 def compact_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:

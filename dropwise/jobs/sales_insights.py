@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.functions.times import parse_compact_date, week_of
 from dropwise.operators.aggregates import aggregate, count_by, top_per_group
-from dropwise.operators.forecasting import forecast_counts
+from dropwise.operators.forecasting import HALF_LIFE_WEEKS, forecast_counts
 from dropwise.operators.relational import present, project
 from dropwise.operators.sketches import SKETCH_TUNING, FrequentItems, distinct_estimate
 from dropwise.operators.windows import merge_spells
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES
-from dropwise.storage import materialize
+from dropwise.storage import materialize, spilled
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import for_each_batch, to_report, to_upserts
-from dropwise.streaming.tables import KeyedTable, SnapshotTable, hash_buckets, weeks_of_date
+from dropwise.streaming.tables import ChangeLog, SnapshotTable, weeks_of_date
 
 
 def dated(sales: DataFrame) -> DataFrame:
@@ -26,12 +26,12 @@ def dated(sales: DataFrame) -> DataFrame:
 
 
 def find_selling_spells(
-    spark: SparkSession, source: DropFolder, output: str, run: Run, *, gap_days: int = 7, buckets: int = 8
+    spark: SparkSession, source: DropFolder, output: str, run: Run, *, gap_days: int = 7
 ) -> StreamingQuery:
     """Keep each article's spells of sales per country. A spell ends after more than `gap_days` without a sale.
 
     A late sale can reopen any spell, so a session window could never release its state. The stored spells serve
-    as the state instead, and each batch's days are merged into them.
+    as the state instead, and a batch reopens and rewrites only those that one of its days comes near.
     """
     keys = ["article_id", "country_code"]
     sales = dated(read_stream(spark, source, ARTICLE_SALES).where(present(*keys))).drop("sale_date")
@@ -40,10 +40,13 @@ def find_selling_spells(
         days = aggregate(rows, [*keys, "day"], sale_count=F.count("*"), total_units=F.sum("sold_units"))
         return project(days, *keys, first_day="day", last_day="day", sale_count="sale_count", total_units="total_units")
 
-    spells = KeyedTable.declare(output, days_of(sales), part=hash_buckets(keys, buckets))
+    spells = ChangeLog.declare(output, days_of(sales), keys=keys, unique=[*keys, "first_day"])
+    reach = F.date_sub("stored.first_day", gap_days), F.date_add("stored.last_day", gap_days)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        spells.fold(days_of(batch), lambda spans: merge_spells(spans, keys, gap_days), epoch)
+        with spilled(days_of(batch)) as days:
+            reopened = spells.matching(days, epoch, F.col("new.first_day").between(*reach))
+            spells.append(merge_spells(days.unionByName(reopened), keys, gap_days), epoch, withdrawn=reopened)
 
     return for_each_batch(sales, write, run, outputs=[spells])
 
@@ -53,16 +56,29 @@ def rank_articles(
 ) -> StreamingQuery:
     """Keep a leaderboard of the articles with the most units sold in each country.
 
-    Returns can bring any article back into the lead, so the totals of all articles are kept as state.
+    Returns can bring any article back into the lead, so the totals of all articles are kept as state. A batch
+    ranks only the totals that it changed and the stored leaders. It reads a country's other totals only when returns
+    have lowered one of its leaders.
     """
     sales = read_stream(spark, source, ARTICLE_SALES).where(present("country_code", "article_id", "sold_units"))
-    totals = aggregate(sales, ["country_code", "article_id"], total_units=F.sum("sold_units"))
+    keys = ["country_code", "article_id"]
+    totals = aggregate(sales, keys, total_units=F.sum("sold_units"))
 
     def leaderboard(rows: DataFrame) -> DataFrame:
         ranked = top_per_group(rows, ["country_code"], [F.desc("total_units"), F.asc("article_id")], places)
         return ranked.select("country_code", "place", "article_id", "total_units")
 
-    return to_report(totals, leaderboard, output, run.with_large_state())
+    all_totals = ChangeLog.declare(f"{run.checkpoint}/totals", totals, keys=["country_code"], unique=keys)
+    board = SnapshotTable.declare(output, leaderboard(totals))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        all_totals.append(batch, epoch)
+        changed, leaders = all_totals.read_epoch(epoch), board.read().drop("place")
+        lowered = leaders.join(project(changed, *keys, new_units="total_units"), keys).where("new_units < total_units")
+        standing = leaders.unionByName(all_totals.near(lowered, epoch)).distinct()
+        board.replace(leaderboard(changed.unionByName(standing.join(changed, keys, "left_anti"))), epoch)
+
+    return for_each_batch(totals, write, run.with_large_state(), mode="update", outputs=[board])
 
 
 def count_weekly_articles(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
@@ -86,7 +102,9 @@ def find_frequent_articles(
     return to_report(finder.summarize(read_stream(spark, source, ARTICLE_SALES)), finder.report, output, run)
 
 
-def forecast_demand(sales: DataFrame, output: str, *, first_day: date, days: int = 28) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, output: str, *, first_day: date, days: int = 28, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast each country's daily number of sales from what was sold before `first_day`, and store it.
 
     Beside each forecast stand a naive one and the actual sales so far, to measure it against.
@@ -94,8 +112,9 @@ def forecast_demand(sales: DataFrame, output: str, *, first_day: date, days: int
     # Counted by the text of the date first, so that each text is parsed once per country instead of per sale.
     counts = count_by(sales.where(present("country_code")), ["country_code", "sale_date"], "count")
     daily = dated(materialize(counts, "demand")).drop("sale_date")
+    expected = forecast_counts(daily, "country_code", first_day, days, half_life_weeks)
     forecasts = project(
-        forecast_counts(daily, "country_code", first_day, days).join(daily, ["country_code", "day"], "left"),
+        expected.join(daily, ["country_code", "day"], "left"),
         "country_code",
         sale_day="day",
         actual_sales=F.coalesce("count", F.lit(0)),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dropwise.functions.numbers import is_positive
 from dropwise.functions.times import day_of
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import Order, keep, present, sql
+from dropwise.operators.relational import Order, keep, present
 from dropwise.operators.smoothing import smooth
 from dropwise.operators.windows import windowed
 from dropwise.sources.drop_folder import DropFolder, read_stream
@@ -45,26 +45,6 @@ def average_closes_once(spark: SparkSession, source: DropFolder, output: str | N
     return progress_table(spark, query)
 
 
-def summarize_bars(
-    spark: SparkSession,
-    source: DropFolder,
-    output: str | None,
-    run: Run,
-    *,
-    statement: str,
-    view: str = "bars",
-    own_headings: bool = False,
-    max_files: int = 2,
-) -> StreamingQuery:
-    """Keep the result of a SQL aggregation over the price bars, which it sees as `view`.
-
-    With `own_headings`, the view's columns are named as in the files.
-    """
-    feed = STOCK_PRICES.as_headed() if own_headings else STOCK_PRICES
-    summary = sql(spark, statement, **{view: read_stream(spark, source, feed, max_files=max_files)})
-    return to_snapshot(summary, output, run, preview=Preview(30, truncate=False))
-
-
 def average_window_closes(
     spark: SparkSession,
     source: DropFolder,

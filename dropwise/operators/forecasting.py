@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dropwise.operators.aggregates import aggregate
 from dropwise.storage import materialize
 
+HALF_LIFE_WEEKS = 3.0
+
 # A thin series borrows its pattern and trend from all series together. These weights say how much evidence
 # of its own it takes to count as much as what is borrowed: in events for the weekday pattern, and as one over
 # the expected variance for weekly growth (0.3% between series, 1% overall).
@@ -16,14 +18,16 @@ _GROWTH_PRIOR = 1 / 0.003**2
 _POOLED_GROWTH_PRIOR = 1 / 0.01**2
 
 
-def forecast_counts(daily: DataFrame, key: str, first_day: date, days: int, recent_weeks: int = 8) -> DataFrame:
+def forecast_counts(
+    daily: DataFrame, key: str, first_day: date, days: int, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast each series in `daily` (`key`, `day`, `count`) for `days` days, from earlier days only.
 
-    Level and trend are a least-squares line through the last `recent_weeks` weekly totals, so they follow a
-    series that has started, ended or shifted. The weekday pattern comes from the whole history. Returns `key`,
-    `day`, `forecast`, and as a yardstick `naive`: the count on the same weekday of the last known week.
+    Level and trend are a least-squares line through all weekly totals, whose weight halves every `half_life_weeks`,
+    so they follow a series that has started, ended or shifted. In the weekday pattern all weeks count alike. Returns
+    `key`, `day`, `forecast`, and as a yardstick `naive`: the count on the same weekday of the last known week.
     """
-    series = materialize(_summarize(daily, key, first_day, recent_weeks), "forecast")
+    series = materialize(_summarize(daily, key, first_day, half_life_weeks), "forecast")
     pooled = series.agg(
         F.array(*(F.try_divide(F.sum(F.col("weekdays")[d]), F.sum("total")) for d in range(7))).alias("pattern"),
         (F.sum("rise") / (F.sum("evidence") + _POOLED_GROWTH_PRIOR)).alias("growth"),
@@ -34,7 +38,7 @@ def forecast_counts(daily: DataFrame, key: str, first_day: date, days: int, rece
     pooled_share = F.lit(pooled.pattern).cast("array<double>")[weekday]
     share = (F.col("weekdays")[weekday] + _PATTERN_PRIOR * pooled_share) / (F.col("total") + _PATTERN_PRIOR)
     growth = (F.col("rise") + _GROWTH_PRIOR * F.lit(pooled.growth)) / (F.col("evidence") + _GROWTH_PRIOR)
-    weeks_from_centre = (F.col("weeks") + 1) / 2 + F.floor(ahead / 7)
+    weeks_from_centre = F.col("mean_age") + 1 + F.floor(ahead / 7)
     week_total = F.col("level") * F.greatest(1 + growth * weeks_from_centre, F.lit(0.0))
     return series.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         key,
@@ -44,14 +48,20 @@ def forecast_counts(daily: DataFrame, key: str, first_day: date, days: int, rece
     )
 
 
-def _summarize(daily: DataFrame, key: str, first_day: date, recent_weeks: int) -> DataFrame:
+def _summarize(daily: DataFrame, key: str, first_day: date, half_life_weeks: float) -> DataFrame:
     """One row of sums per series. Its relative growth per week is `rise / evidence`."""
     offset = F.datediff("day", F.lit(first_day))
     weekday, weeks_back = F.pmod(offset, 7), F.floor((-offset - 1) / 7)
-    is_recent = weeks_back < recent_weeks
 
-    def count_where(condition: Column, factor: Column | int = 1) -> Column:
-        return F.sum(F.when(condition, factor * F.col("count")).otherwise(0))
+    def weight(age: Column) -> Column:
+        return F.pow(0.5, age / half_life_weeks)
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def weighted_ages(power: int) -> Column:
+        """Summed over all weeks since the series began, also those without events."""
+        return F.aggregate(F.sequence(F.lit(0), "oldest"), F.lit(0.0), lambda sum, age: sum + weight(age) * age**power)
 
     sums = aggregate(
         daily.where(offset < 0),
@@ -59,15 +69,17 @@ def _summarize(daily: DataFrame, key: str, first_day: date, recent_weeks: int) -
         total=F.sum("count"),
         weekdays=F.array(*(count_where(weekday == d) for d in range(7))),
         last_week=F.array(*(count_where(offset == d - 7) for d in range(7))),
-        weeks=F.least(F.max(weeks_back) + 1, F.lit(recent_weeks)),
-        recent=count_where(is_recent),
-        moment=count_where(is_recent, weeks_back),
+        oldest=F.max(weeks_back),
+        weighted=F.sum(weight(weeks_back) * F.col("count")),
+        moment=F.sum(weight(weeks_back) * weeks_back * F.col("count")),
     )
-    weeks, recent = F.col("weeks"), F.col("recent")
+    weights, weighted = weighted_ages(0), F.col("weighted")
+    mean_age = weighted_ages(1) / weights
     return sums.withColumns(
         {
-            "level": recent / weeks,
-            "rise": recent * (weeks - 1) / 2 - F.col("moment"),
-            "evidence": recent * (weeks * weeks - 1) / 12,
+            "mean_age": mean_age,
+            "level": weighted / weights,
+            "rise": weighted * mean_age - F.col("moment"),
+            "evidence": weighted * (weighted_ages(2) / weights - mean_age**2),
         }
     )

@@ -1,17 +1,15 @@
 """Joins of a stream with a table or with another stream. Null keys never match, and repeated keys multiply."""
 
-import json
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import present
-from dropwise.operators.skew import ROWS_PER_CELL, Splits, cell_count, hot_keys, spread
+from dropwise.operators.skew import spread
 from dropwise.session import settings
 
 _LEFT_CELL, _RIGHT_CELL = "_left_cell", "_right_cell"
@@ -27,7 +25,8 @@ def enrich(
     """Join a stream to a table. With `how="left"`, stream rows without a partner are kept.
 
     Joined on names, the keys appear once and the table's other clashing columns get `suffix`. Joined on
-    conditions, all columns stay, and can be told apart as `stream.<name>` and `lookup.<name>`.
+    conditions, all columns stay, and can be told apart as `stream.<name>` and `lookup.<name>`. One condition has
+    to be an equality between the sides, or every row would be compared with every other.
 
     Nothing is broadcast on trust: Spark does that for a table under the session's size threshold, and
     otherwise shuffles both sides and splits skewed partitions.
@@ -37,79 +36,66 @@ def enrich(
     if isinstance(on[0], str):
         clashing = set(table.columns).intersection(stream.columns).difference(on)
         table = table.withColumnsRenamed({name: name + suffix for name in clashing})
+    elif _compares_all_pairs(stream, table, on):
+        raise ValueError("A join needs at least one equality between its two sides")
     return stream.alias("stream").join(table.alias("lookup"), list(on), how)
 
 
+def _compares_all_pairs(stream: DataFrame, table: DataFrame, conditions: Sequence[Column]) -> bool:
+    """Whether Spark finds no key for such a join. It is asked about stand-ins, since a stream has no plan yet."""
+    left, right = (side.sparkSession.createDataFrame([], side.schema) for side in (stream, table))
+    joined = left.alias("stream").join(right.alias("lookup"), list(conditions))
+    return bool(re.match("BroadcastNestedLoop|Cartesian", joined._jdf.queryExecution().sparkPlan().nodeName()))
+
+
+def new_pairs(
+    new: tuple[DataFrame, DataFrame], earlier: tuple[DataFrame, DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Given the new and the earlier rows of two sides, the pairs of which at least one half is new."""
+    (new_left, new_right), (earlier_left, earlier_right) = new, earlier
+    return new_left.join(new_right.union(earlier_right), list(keys)).union(earlier_left.join(new_right, list(keys)))
+
+
 @dataclass(frozen=True)
-class StatefulJoin:
-    """An equi-join for queries that keep state, with the hot keys of each side spread over many tasks.
+class TimedJoin:
+    """A left join of two streams whose rows wait for each other for a limited time.
 
-    The splits shape the state, so they have to stay the same for as long as a checkpoint is used.
+    Every key is spread over a grid of `cells` by `cells`, so a key that turns hot on either side, at any time, is
+    shared among tasks. That multiplies the state by `cells`, which has to stay the same for a checkpoint's life.
     """
 
     keys: Sequence[str]
-    left_splits: Splits = field(default_factory=dict)
-    right_splits: Splits = field(default_factory=dict)
-
-    @classmethod
-    def fit(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL) -> Self:
-        """A join with the splits that suit two tables which are like its inputs."""
-        return cls(keys, *hot_keys(left, right.where(present(*keys)), keys, rows_per_cell))
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        keys, left_splits, right_splits = json.loads(text)
-        return cls(keys, dict(left_splits), dict(right_splits))
-
-    def to_json(self) -> str:
-        return json.dumps([self.keys, list(self.left_splits.items()), list(self.right_splits.items())])
-
-    def inner(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """All pairs, whichever side comes first. Stream rows wait forever, so state grows with the input."""
-        left, right, on = self._spread(left.where(present(*self.keys)), right)
-        return left.join(right, on).drop(_LEFT_CELL, _RIGHT_CELL)
-
-    def left_within(
-        self, left: DataFrame, right: DataFrame, left_time: str, right_time: str, wait: timedelta
-    ) -> DataFrame:
+    left_time: str
+    right_time: str
+    wait: timedelta
+    cells: int
+
+    def start(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs whose times are at most `wait` apart, and left rows whose wait ran out without one.
 
         Both times need a watermark, which releases rows that can no longer match. Pass each batch of the
         result through `settle`.
         """
-        left, right, on = self._spread(left, right)
-        span = F.expr(f"INTERVAL '{wait.total_seconds():f}' SECOND")
-        in_time = F.col(right_time).between(F.col(left_time) - span, F.col(left_time) + span)
+        left, right = spread(left, right, self.cells, _LEFT_CELL)
+        right, left = spread(right, left, self.cells, _RIGHT_CELL)
+        on = [*self.keys, _LEFT_CELL, _RIGHT_CELL]
+        span = F.expr(f"INTERVAL '{self.wait.total_seconds():f}' SECOND")
+        in_time = F.col(self.right_time).between(F.col(self.left_time) - span, F.col(self.left_time) + span)
         same_key = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in on]
         # Spark adds intervals on the session's calendar, where a day may have 23 hours.
         with settings(left.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
             joined = left.alias("left").join(right.alias("right"), [*same_key, in_time], "left")
         return joined.select("left.*", *(f"right.{name}" for name in right.columns if name not in on))
 
-    def settle(self, batch: DataFrame, right_time: str) -> DataFrame:
-        """Finish a batch of `left_within`.
+    def settle(self, batch: DataFrame) -> DataFrame:
+        """Finish a batch. Rows that did not go through the join pass unchanged.
 
-        A left row that was copied into several cells is unmatched only if all its copies are. They share one
-        time, so their waits run out in the same batch.
+        A left row is unmatched only if all its copies are. They share one time, so their waits run out together.
         """
-        if not self.right_splits:
-            return batch.drop(_LEFT_CELL)
-        cells = cell_count(self.keys, self.right_splits)
-        in_doubt = F.col(right_time).isNull() & (cells > 1)
+        in_doubt = F.col(self.right_time).isNull() & F.col(_RIGHT_CELL).isNotNull()
         row = [name for name in batch.columns if name != _RIGHT_CELL]
         per_cell = aggregate(batch.where(in_doubt), [*row, _RIGHT_CELL], _copies=F.count("*"))
         per_row = aggregate(per_cell, row, _copies=F.min("_copies"), _empty_cells=F.count("*"))
-        unmatched = per_row.where(F.col("_empty_cells") == cells)
+        unmatched = per_row.where(F.col("_empty_cells") == self.cells)
         repeated = unmatched.select(*row, F.explode(F.sequence(F.lit(1), "_copies"))).select(*row)
         return batch.where(~in_doubt).select(*row).unionByName(repeated).drop(_LEFT_CELL)
-
-    def _spread(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        on = list(self.keys)
-        right = right.where(present(*on))
-        if self.left_splits:
-            left, right = spread(left, right, self.keys, self.left_splits, _LEFT_CELL)
-            on.append(_LEFT_CELL)
-        if self.right_splits:
-            right, left = spread(right, left, self.keys, self.right_splits, _RIGHT_CELL)
-            on.append(_RIGHT_CELL)
-        return left, right, on

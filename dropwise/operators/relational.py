@@ -23,7 +23,7 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
-def sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
+def sql(spark: SparkSession, statement: str, /, **views: DataFrame) -> DataFrame:
     """Run a statement over tables or streams, each registered as a temporary view under its keyword."""
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -1,62 +1,19 @@
-"""Spreading hot join keys over many tasks.
+"""Spreading join keys over many tasks.
 
 Spark splits skewed partitions by itself in batch and stateless queries. It cannot in a stateful one, where a
-key's state lives in one partition. There the rows of a hot key are dealt into cells, and the other side's
-rows of that key are copied into each cell. Every pair still meets exactly once; other keys are not copied.
+key's state lives in one partition. There one side's rows are dealt into cells, and the other side's rows are
+copied into each cell. Every pair still meets exactly once.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.operators.aggregates import aggregate
-from dropwise.operators.relational import project
-
-# The number of cells for each hot key, by the key's hash. A collision only spreads one more key.
-Splits = Mapping[int, int]
-
-# Low, because a task may have to pair this many rows with as many from the other side.
-ROWS_PER_CELL = 10_000
-
-
-def hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    rows_per_cell: int = ROWS_PER_CELL,
-    max_keys: int = 100,
-    max_cells: int = 4096,
-) -> tuple[Splits, Splits]:
-    """Each side's splits for the most frequent keys. All other keys are joined unsplit, and just as exactly."""
-    key = F.xxhash64(*keys)
-    both = project(left, key=key, is_left=F.lit(True)).union(project(right, key=key, is_left=F.lit(False)))
-    counts = aggregate(both, ["key"], left=F.count_if("is_left"), right=F.count_if(~F.col("is_left")))
-    heat = F.greatest("left", "right")
-    hottest = counts.where(heat > rows_per_cell).orderBy(heat.desc(), "key").take(max_keys)
-
-    def splits(side: str) -> Splits:
-        cells = {row.key: min(math.ceil(row[side] / rows_per_cell), max_cells) for row in hottest}
-        return {key: count for key, count in cells.items() if count > 1}
-
-    return splits("left"), splits("right")
-
-
-def cell_count(keys: Sequence[str], splits: Splits) -> Column:
-    """The number of cells of each row's key."""
-    table = F.create_map(*(F.lit(number).cast("bigint") for entry in splits.items() for number in entry))
-    return F.coalesce(F.try_element_at(table, F.xxhash64(*keys)), F.lit(1))
-
 
-def spread(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], splits: Splits, cell: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add the join column `cell` to two sides: one cell for each `dealt` row, all for each `copied` row."""
-    cells = cell_count(keys, splits)
+def spread(dealt: DataFrame, copied: DataFrame, cells: int, cell: str) -> tuple[DataFrame, DataFrame]:
+    """Add the join column `cell` to two sides: one of `cells` for each `dealt` row, all for each `copied` row."""
     # The partition is part of the hash so that identical rows are spread as well.
     draw = F.xxhash64(*dealt.columns, F.spark_partition_id())
     return (
-        dealt.withColumn(cell, F.pmod(draw, cells)),
-        copied.withColumn(cell, F.explode(F.sequence(F.lit(0), cells - 1))),
+        dealt.withColumn(cell, F.pmod(draw, F.lit(cells)).cast("int")),
+        copied.withColumn(cell, F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropwise.functions.times import WATERMARK_LEAD_MICROS, shifted
 from dropwise.operators.aggregates import aggregate
 
 
@@ -25,16 +26,25 @@ def windowed(
     time are in none.
 
     `lateness` sets a watermark that far behind the latest time seen. In update and append mode, windows that
-    end at or before it are closed: their state is released and further rows for them are dropped. Spark's
-    watermark starts at 1970-01-01. In complete mode no window ever closes.
+    end at or before it are closed: their state is released and further rows for them are dropped. Until a time
+    has been seen nothing is late, however old. In complete mode no window ever closes.
     """
+    lead = F.lit(0)
     if lateness:
-        rows = rows.withWatermark(time, lateness)
+        step_seconds = F.expr(f"INTERVAL '{slide or size}'").cast("interval second").cast("decimal(18, 6)")
+        lead = WATERMARK_LEAD_MICROS + F.pmod(F.lit(-WATERMARK_LEAD_MICROS), (step_seconds * 10**6).cast("long"))
+        rows, time = rows.withColumn("_led_time", shifted(time, lead)), "_led_time"
+        rows = report_lead(rows, lead).withWatermark(time, lateness)
     groups = aggregate(rows, [F.window(time, size, slide), *keys], **measures)
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    bounds = (shifted(f"window.{bound}", -lead).alias(f"window_{bound}") for bound in ("start", "end"))
     return groups.select(*bounds, *keys, *measures)
 
 
+def report_lead(rows: DataFrame, micros: Column) -> DataFrame:
+    """Say in a stream's progress how far its watermark runs ahead, so that progress tables show the true one."""
+    return rows.observe("lead", micros.alias("micros")) if rows.isStreaming else rows
+
+
 def merge_spells(spans: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:
     """Join a key's spans, from `first_day` to `last_day`, that overlap or are at most `gap_days` apart.
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.jobs import car_listings as jobs
+from dropwise.jobs.own_logic import run_sql
 from dropwise.plans.replay import over_backlog
 from dropwise.sources.feeds import CAR_ADS
 
@@ -49,7 +50,8 @@ def car_ads_full_drive_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT car AS make, model, price, model_year, drive
         FROM adverts WHERE model_year > 2013 AND price > 0 AND drive = 'full'
     """
-    return over_backlog(spark, data_dir, CAR_ADS, partial(jobs.select_adverts, statement=statement))
+    job = partial(run_sql, schema=CAR_ADS.name, view="adverts", statement=statement, max_files=1, preview_rows=10)
+    return over_backlog(spark, data_dir, CAR_ADS, job)
 
 
 LISTING_OF_YEAR_SQL = "SELECT car, price, mileage, model_year, model FROM car_ads WHERE model_year = 2010"
@@ -66,5 +68,5 @@ ADVERTS_OF_YEAR_SQL = "SELECT * EXCLUDE (drop_no, arrived_at) FROM car_ads WHERE
 def car_ads_of_year_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole adverts for 2010 models, selected from the stream with SQL, two files at a time."""
     statement = "SELECT * FROM adverts WHERE model_year = 2010"
-    job = partial(jobs.select_adverts, statement=statement, max_files=2, preview_rows=20)
+    job = partial(run_sql, schema=CAR_ADS.name, view="adverts", statement=statement, max_files=2, preview_rows=20)
     return over_backlog(spark, data_dir, CAR_ADS, job)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.jobs import car_statistics as jobs
+from dropwise.jobs.own_logic import run_sql
 from dropwise.plans.replay import Replay, drop_by_drop, over_backlog
 from dropwise.sources.feeds import CAR_ADS
 from dropwise.streaming.run import drain
@@ -59,7 +60,8 @@ def car_make_price_range_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT car AS make, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
         FROM priced_adverts WHERE model_year > 2013 GROUP BY make
     """
-    return over_backlog(spark, data_dir, CAR_ADS, partial(jobs.summarize_priced_adverts, statement=statement))
+    priced = partial(run_sql, schema=CAR_ADS.name, view="priced_adverts", condition="price != 0", preview_rows=10)
+    return over_backlog(spark, data_dir, CAR_ADS, partial(priced, statement=statement, mode="complete"))
 
 
 BODY_PRICES_SQL = """

@@ -1,13 +1,17 @@
 """Plans for joins in which reports wait for their partners."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dropwise.functions.times import SECONDS_PER_DAY
 from dropwise.jobs import country_matching as jobs
 from dropwise.plans.country_lookups import YEAR_PAIRS_SQL, over_country_feeds
 from dropwise.plans.replay import Replay
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
-from dropwise.streaming.run import await_end
+from dropwise.streaming.run import IMMEDIATE, running
+
+_PERIOD_DAYS = 60
 
 # Rows wait without expiry, so two streams give the same pairs as a stream and a table.
 STREAM_PAIRS_SQL = YEAR_PAIRS_SQL
@@ -42,9 +46,16 @@ PAIRS_IN_TIME_SQL = """
 def life_gdp_streams_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the GDP figures that came within 70 days of it, or alone if its wait ran out."""
     with Replay(spark, data_dir) as replay:
-        life, gdp = replay.backlogs(LIFE_EXPECTANCY, GDP_POPULATION, stamped=True)
-        clock = replay.path("clock")
-        # The job takes the backlog in its first batch, and the watermark moves only after that.
-        advance_clock(spark, clock, END_OF_INPUT)
-        await_end(jobs.match_streams_within(spark, life, gdp, replay.output, replay.run(), clock=clock))
+        # The feeds have to come in order of arrival, which their drop numbers need not follow.
+        period = F.floor(F.unix_seconds("arrived_at") / (_PERIOD_DAYS * SECONDS_PER_DAY))
+        life, gdp = (replay.hold(feed, stamped=True, by=period) for feed in (LIFE_EXPECTANCY, GDP_POPULATION))
+        clock, run = replay.path("clock"), replay.run(IMMEDIATE)
+        query = jobs.match_streams_within(spark, life.folder, gdp.folder, replay.output, run, clock=clock)
+        with running(query):
+            for number in sorted({*life.numbers, *gdp.numbers}):
+                life.land(number)
+                gdp.land(number)
+                query.processAllAvailable()
+            advance_clock(spark, clock, END_OF_INPUT)
+            query.processAllAvailable()
         return replay.read()

@@ -1,11 +1,13 @@
 """Plans for what customers say and spend."""
 
-from bisect import bisect
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dropwise.functions.labels import RATING_LABEL_FUNCTION, bucket
 from dropwise.jobs import invoice_ratings as jobs
+from dropwise.jobs.own_logic import run_sql
 from dropwise.plans.replay import drop_by_drop, over_backlog
 from dropwise.plans.sql_parts import RATING_LABEL, TIMED_INVOICES, in_windows
 from dropwise.sources.feeds import INVOICES
@@ -26,9 +28,8 @@ INVOICE_LABELS_SQL = f"SELECT invoice_id, rating, {RATING_LABEL} AS rating_label
 def invoice_rating_labels_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's rating in words, from a function that SQL calls by name."""
     statement = "SELECT invoice_id, rating, label_rating(rating) AS rating_label FROM invoices"
-    job = partial(
-        jobs.select_invoices, statement=statement, function_name="label_rating", function=jobs.RATING_LABEL_FUNCTION
-    )
+    invoices = partial(run_sql, schema=INVOICES.name, view="invoices", truncate=False)
+    job = partial(invoices, statement=statement, function_name="label_rating", function=RATING_LABEL_FUNCTION)
     return over_backlog(spark, data_dir, INVOICES, job)
 
 
@@ -42,12 +43,11 @@ PROMOTER_LABELS_SQL = """
 
 
 def invoice_promoter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's customer as promoter, passive or detractor, by a Python function in place of the usual scale."""
+    """Each invoice's customer as promoter, passive or detractor, by a function in place of the usual scale."""
 
-    def segment(rating: float) -> str:
-        if not 1 <= rating <= 10:
-            return "Invalid"
-        return ("Detractor", "Passive", "Promoter")[bisect((7, 9), rating)]
+    def segment(rating: Column) -> Column:
+        on_scale = bucket(rating, {"Promoter": 9, "Passive": 7}, "Detractor")
+        return F.when(~rating.between(1, 10), "Invalid").otherwise(on_scale)
 
     return over_backlog(spark, data_dir, INVOICES, partial(jobs.label_invoices, labeller=segment))
 

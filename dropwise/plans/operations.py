@@ -1,7 +1,12 @@
 """Plans for looking after the feeds and the jobs themselves."""
 
+import time
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dropwise import storage
 from dropwise.jobs import operations as jobs
 from dropwise.plans.replay import Replay
 from dropwise.sources.feeds import CAR_ADS, FEEDS
@@ -24,7 +29,24 @@ def all_feeds_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return jobs.report_deliveries(spark, sources, replay.output, replay.run())
 
 
-def trigger_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start, duration, wait and overrun of the body price job's batches, without a clock and on two clocks."""
+def trigger_cadence_report(
+    spark: SparkSession, data_dir: str, *, intervals: Sequence[int] = jobs.TRIAL_INTERVALS, pause_seconds: float = 2
+) -> DataFrame:
+    """Start, duration, waits and overrun of the body price job's batches, without a clock and on two clocks.
+
+    The first drop is there at the start, and the others land with a pause before each. The clocks are real, so this
+    takes up to a minute longer than the landings.
+    """
     with Replay(spark, data_dir) as replay:
-        return jobs.compare_triggers(spark, replay.backlog(CAR_ADS), replay.output, replay.run())
+        drops = replay.hold(CAR_ADS)
+
+        def land(numbers: Sequence[int], pause: float) -> None:
+            for number in numbers:
+                time.sleep(pause)
+                storage.touch(spark, f"{drops.waiting}/drop={number}")
+                drops.land(number)
+
+        land(drops.numbers[:1], 0)
+        rest = partial(land, drops.numbers[1:], pause_seconds)
+        run = replay.run()
+        return jobs.compare_triggers(spark, drops.folder, replay.output, run, intervals=intervals, deliver=rest)

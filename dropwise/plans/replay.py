@@ -18,7 +18,7 @@ from dropwise.session import settings, small_file_tuning, unless_set
 from dropwise.sources import csv_format
 from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import TEXT, Feed
-from dropwise.sources.recorded import recorded_files, recorded_rows, table_path
+from dropwise.sources.recorded import recorded_files, recorded_rows
 from dropwise.streaming.run import AVAILABLE_NOW, IMMEDIATE, Run, await_end, running
 from dropwise.streaming.tables import read_output
 from dropwise.task_files import NamedFileWriter
@@ -29,16 +29,16 @@ Job = Callable[[SparkSession, DropFolder, str, Run], StreamingQuery]
 _LEAST_PARTITION_BYTES = 2 * 2**20
 _MOST_PARTITION_BYTES = 256 * 2**20
 
-# A Parquet table under this size is read by a single task, which would then format all of the text alone.
-_SMALL_TABLE_BYTES = 8 * 2**20
+# A file with line breaks in its cells is read by a single task, so no file may be large.
+ROWS_PER_FILE = 500_000
 
 
 class HeldDrops:
-    """A feed's drops as CSV files that wait outside its drop `folder`. `numbers` lists them in order."""
+    """A feed's drops as CSV files in `waiting`, outside its drop `folder`. `numbers` lists them in order."""
 
     def __init__(self, spark: SparkSession, waiting: str, folder: DropFolder):
         self._spark = spark
-        self._waiting = waiting
+        self.waiting = waiting
         self.folder = folder
         self.numbers = sorted(int(name.removeprefix("drop=")) for name in storage.children(spark, waiting))
         self._held = deque(self.numbers)
@@ -47,7 +47,7 @@ class HeldDrops:
         """Land the drops up to a number, or all. A drop appears all at once, so no batch sees a part of it."""
         while self._held and self._held[0] <= through:
             name = f"drop={self._held.popleft()}"
-            storage.move(self._spark, f"{self._waiting}/{name}", f"{self.folder.path}/{name}")
+            storage.move(self._spark, f"{self.waiting}/{name}", f"{self.folder.path}/{name}")
         return self.folder
 
     def feed_in_turn(self, query: StreamingQuery) -> None:
@@ -94,21 +94,22 @@ class Replay:
         partitions = max(2, min(cores, size // _LEAST_PARTITION_BYTES), min(most, size // _MOST_PARTITION_BYTES))
         return Run(self.path("checkpoint"), trigger, partitions=partitions)
 
-    def hold(self, feed: Feed, *, stamped: bool = False, where: Column | None = None) -> HeldDrops:
-        """Write a feed's recorded rows as headed CSV files, drop by drop. A large table is not shuffled."""
+    def hold(
+        self, feed: Feed, *, stamped: bool = False, where: Column | None = None, by: Column | str = "drop_no"
+    ) -> HeldDrops:
+        """Write a feed's recorded rows as headed CSV files, in one drop for each number that `by` gives."""
         layout = feed.with_delivery() if stamped else feed
         rows = recorded_rows(self._spark, self._data_dir, feed)
         if where is not None:
             rows = rows.where(where)
-        if storage.size(self._spark, table_path(self._data_dir, feed.name)) < _SMALL_TABLE_BYTES:
-            rows = rows.repartitionById(8, "drop_no")
+        rows = rows.withColumn("drop", F.coalesce(by, F.lit(0))).hint("rebalance", "drop")
         texts = F.concat_ws("", *(field.name for field in feed.fields if field.type == TEXT))
         seen = Observation()
         rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
         cells = [F.col(field.name).alias(field.heading) for field in layout.fields]
         waiting = self.path(f"input/waiting/{feed.name}")
-        writer = rows.select(*cells, F.col("drop_no").alias("drop")).write.partitionBy("drop")
-        writer.options(header=True, **csv_format.WRITE).csv(waiting)
+        writer = rows.select(*cells, "drop").write.partitionBy("drop")
+        writer.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **csv_format.WRITE).csv(waiting)
         self._input_bytes[feed.name] = storage.size(self._spark, waiting)
         folder = DropFolder(self._drop_folder(feed), stamped, exported=True, multiline=bool(seen.get["line_breaks"]))
         return HeldDrops(self._spark, waiting, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropwise.functions.times import SECONDS_PER_DAY
 from dropwise.jobs import stock_means as jobs
+from dropwise.jobs.own_logic import run_sql
 from dropwise.operators.relational import project
 from dropwise.plans.replay import Replay, over_backlog
 from dropwise.plans.sql_parts import in_windows
@@ -26,7 +27,8 @@ def ticker_avg_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_avg_close_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean closing price per ticker, kept with SQL, two files at a time."""
     statement = "SELECT ticker, avg(close_price) AS avg_close FROM bars GROUP BY ticker"
-    return over_backlog(spark, data_dir, STOCK_PRICES, partial(jobs.summarize_bars, statement=statement))
+    bars = partial(run_sql, schema=STOCK_PRICES.name, view="bars", max_files=2, preview_rows=30, truncate=False)
+    return over_backlog(spark, data_dir, STOCK_PRICES, partial(bars, statement=statement, mode="complete"))
 
 
 COUNTED_MEAN_CLOSES_SQL = """

@@ -1,8 +1,14 @@
 """Spark's CSV options for the files that the library reads and writes."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A Unicode noncharacter, which is reserved for internal use and so does not occur in exchanged text.
 NONCHARACTER = chr(0xFDD0)
 
+# No cell holds this by chance.
+_NULL_MARKER = f"{NONCHARACTER}null-4f1c9a7e52d8b036{NONCHARACTER}"
+
 TIME_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"
 
 # Quotes are doubled, as in RFC 4180, and times are UTC. Without the second option, NUL acts as an escape too.
@@ -17,10 +23,12 @@ READ = _READING | {"timestampFormat": TIME_PATTERN, "enableDateTimeParsingFallba
 
 # For files exported from typed values. With a null marker that never occurs, only a bare empty cell is null and ""
 # is empty text. Their times need no check, and Spark's own parser is five times as fast.
-READ_EXPORT = _READING | {"nullValue": NONCHARACTER}
+READ_EXPORT = _READING | {"nullValue": _NULL_MARKER}
 
-# Spark trims text on writing unless it is told not to.
+# Spark trims text on writing unless it is told not to. Readers drop a byte order mark that opens a line; naming it
+# as the comment sign makes the writer quote such a cell.
 WRITE = _DIALECT | {
+    "comment": "\ufeff",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,3 +36,9 @@ WRITE = _DIALECT | {
 
 # Gives back exactly the values that were written with WRITE. The line end is not guessed from a quoted cell.
 READ_BACK = READ_EXPORT | {"multiLine": "true", "lineSep": "\n"}
+
+
+def without_surplus(line: Column, cells: int) -> Column:
+    """A line with all that follows its first cells reduced to one empty cell. Spark fails on too many cells."""
+    cell = r'(?:"[^"]*+")*+[^,]*+'
+    return F.regexp_replace(line, rf"(?s)\A((?:{cell},){{{cells}}}).+", "$1")

@@ -11,6 +11,8 @@ from dropwise.functions.names import is_hidden
 from dropwise.sources import csv_format
 from dropwise.sources.feeds import TEXT, Feed
 
+MAX_CELLS = 2**18
+
 _VISIBLE = "[!._]*"
 
 
@@ -27,17 +29,20 @@ class DropFolder:
             is taken from a file's folder if that is named `drop=<number>`, and the arrival from the file's time.
         exported: The files were written from typed values, so `""` is empty text and times need no check.
         multiline: Quoted cells may hold line breaks. Each file is then read by a single task.
+        max_cells: A line with more cells stops the job, which can be restarted with a higher number. Every open
+            file takes a few bytes of memory per cell allowed.
     """
 
     path: str
     stamped: bool = False
     exported: bool = False
     multiline: bool = False
+    max_cells: int = MAX_CELLS
 
     @property
     def csv_options(self) -> dict[str, str]:
         dialect = csv_format.READ_EXPORT if self.exported else csv_format.READ
-        return dialect | {"header": "true", "multiLine": str(self.multiline)}
+        return dialect | {"header": "true", "multiLine": str(self.multiline), "maxColumns": str(self.max_cells)}
 
 
 def new_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -97,11 +102,6 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def count_files(spark: SparkSession, folder: DropFolder) -> int:
-    """How many files a new stream would find in the folder."""
-    return len(existing_files(spark, _VISIBLE).text(folder.path).inputFiles())
-
-
 def _file_name() -> Column:
     """The name of a row's file. Spark gives it as in a URI, where a plus sign stands for itself."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
@@ -116,7 +116,7 @@ def _parse(reader: DataFrameReader | DataStreamReader, folder: DropFolder, feed:
 
 def _with_columns(rows: DataFrame, folder: DropFolder, feed: Feed, delivery: bool) -> DataFrame:
     if not delivery:
-        return rows.select(*feed.columns)
+        return rows.drop("drop_no", "arrived_at") if folder.stamped else rows
     if folder.stamped:
         return rows
     number = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), r"\Adrop=(-?[0-9]{1,9})/", 1)

@@ -145,3 +145,11 @@ LIFE_EXPECTANCY = Feed(
 )
 
 FEEDS = (ARTICLE_SALES, CAR_ADS, STOCK_PRICES, INVOICES, GDP_POPULATION, LIFE_EXPECTANCY)
+
+
+def feed_for(schema: str, name: str = "own") -> Feed:
+    """The feed called `schema`, or else a new one with the columns that it declares, as in `id INT, note STRING`."""
+    for feed in FEEDS:
+        if feed.name == schema:
+            return feed
+    return Feed(name, tuple(Field(field.name, field.name, field.dataType) for field in StructType.fromDDL(schema)))

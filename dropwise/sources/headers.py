@@ -72,4 +72,5 @@ def accepted_rows(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame
     own = lines.join(accepted, "file_path", "left_semi").select("file_path", "line")
     like_header = feed_of_header(F.col("line")).isNotNull()
     body = own.where(~like_header).union(own.where(like_header).exceptAll(accepted))
-    return body.select(F.inline(F.array(F.from_csv("line", feed.schema.toDDL(), csv_format.READ))))
+    line = csv_format.without_surplus(F.col("line"), len(feed.fields))
+    return body.select(F.inline(F.array(F.from_csv(line, feed.schema.toDDL(), csv_format.READ))))

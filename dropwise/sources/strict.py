@@ -19,7 +19,8 @@ def parse_strictly(lines: DataFrame, feed: Feed) -> DataFrame:
     The reason is `cell_count`, or else the name of the first column whose number or time cannot be read.
     """
     layout = ", ".join(f"{name} string" for name in [*feed.columns, "misfit"])
-    cells = F.from_csv("line_text", layout, csv_format.READ | {"columnNameOfCorruptRecord": "misfit"})
+    line = csv_format.without_surplus(F.col("line_text"), len(feed.fields))
+    cells = F.from_csv(line, layout, csv_format.READ | {"columnNameOfCorruptRecord": "misfit"})
     # As a generator, the parse happens once per line and not once for each column that is used.
     split = lines.select("*", F.inline(F.array(cells)))
     values = {field.name: _typed(field) for field in feed.fields if field.type != TEXT}

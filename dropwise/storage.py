@@ -1,9 +1,11 @@
 """Folder handling on whichever file system Spark reads and writes."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def touch(spark: SparkSession, folder: str) -> None:
+    """Date the files in a folder now."""
+    for name in children(spark, folder):
+        files, location = _locate(spark, f"{folder}/{name}")
+        files.setTimes(location, time.time_ns() // 10**6, -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
@@ -121,8 +130,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dropwise-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="dropwise-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise import storage
+from dropwise.functions.times import WATERMARK_LEAD_MICROS, shifted
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import TIME, Feed, Field
 
@@ -22,12 +23,17 @@ def advance_clock(spark: SparkSession, clock: str, complete_until: datetime) ->
 
 
 def with_clocked_watermark(stream: DataFrame, time: str, lateness: str, clock: str) -> DataFrame:
-    """Set a watermark that follows both the rows' own `time` and the ticks in the folder `clock`."""
+    """Set a watermark that follows both the rows' own `time` and the ticks in the folder `clock`.
+
+    `time` is moved ahead by `WATERMARK_LEAD_MICROS`, and has to be moved back after the stateful step.
+    """
     spark = stream.sparkSession
     storage.make_folder(spark, clock)
     ticks = read_stream(spark, DropFolder(clock), _TICKS).toDF(time).withColumn("_tick", F.lit(True))
     # Spark moves filters in front of a watermark unless they involve its column. So the ticks are removed by
     # one that does, and they carry text in place of nulls to get past the null checks on join keys.
-    texts = {name: F.lit("") for name, data_type in stream.dtypes if data_type == "string"}
-    marked = stream.unionByName(ticks.withColumns(texts), allowMissingColumns=True).withWatermark(time, lateness)
+    # The text must be nullable: in a batch of ticks alone, Spark would otherwise read stored nulls as text.
+    texts = {name: F.col(time).cast("string") for name, data_type in stream.dtypes if data_type == "string"}
+    both = stream.unionByName(ticks.withColumns(texts), allowMissingColumns=True)
+    marked = both.withColumn(time, shifted(time, WATERMARK_LEAD_MICROS)).withWatermark(time, lateness)
     return marked.where(F.col("_tick").isNull() | F.col(time).isNull()).drop("_tick")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dropwise import storage
+from dropwise.functions.times import shifted
 
 _REPORT_SCHEMA = """
     name string, id string, runId string, batchId bigint, timestamp timestamp, batchDuration bigint,
@@ -16,7 +17,9 @@ _REPORT_SCHEMA = """
     stateOperators array<struct<
         numRowsTotal: bigint, numRowsUpdated: bigint, numRowsRemoved: bigint, numRowsDroppedByWatermark: bigint
     >>,
-    observedMetrics struct<files: struct<file_count: bigint>>
+    observedMetrics struct<
+        files: struct<file_count: bigint>, lead: struct<micros: bigint>, landings: struct<first: bigint, mean: double>
+    >
 """
 
 
@@ -26,6 +29,12 @@ def watch_files(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_file", F.col("_metadata.file_path")).observe("files", file_count).drop("_file")
 
 
+def watch_waits(rows: DataFrame) -> DataFrame:
+    """Add to a query's progress how long each batch's rows had waited for it since their `arrived_at`."""
+    landed = F.unix_millis("arrived_at")
+    return rows.observe("landings", F.min(landed).alias("first"), F.avg(landed).alias("mean"))
+
+
 def announce(query: StreamingQuery) -> StreamingQuery:
     """Print who a query is. Its id belongs to the checkpoint; the run id is new at every start."""
     print(json.dumps({"name": query.name, "query_id": query.id, "run_id": query.runId}))
@@ -44,7 +53,9 @@ def status_report(query: StreamingQuery) -> dict:
 
 
 def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent batch. Spark remembers about a hundred; a `ProgressLog` keeps them all."""
+    """One row per batch of a run. Fails once Spark may have forgotten some; a `ProgressLog` keeps them all."""
+    if len(query.recentProgress) >= int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")) - 1:
+        raise ValueError("Spark no longer holds all reports of this run. Record them with a ProgressLog.")
     texts = F.array(*(F.lit(json.dumps(batch)) for batch in finished_batches(query))).cast("array<string>")
     return _tabulate(spark.range(1, numPartitions=1).select(F.explode(texts).alias("value")))
 
@@ -68,6 +79,11 @@ def _tabulate(texts: DataFrame) -> DataFrame:
     def state_total(metric: str):
         return F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("bigint"), lambda total, n: total + n)
 
+    def waited(landing: str):
+        # A file can land between the start of a batch and its look into the folder.
+        wait = (F.unix_millis("timestamp") - F.col(f"observedMetrics.landings.{landing}")).cast("bigint")
+        return F.when(wait < 0, 0).otherwise(wait)
+
     reports = texts.select(F.inline(F.array(F.from_json("value", _REPORT_SCHEMA))))
     return reports.select(
         F.col("name").alias("query_name"),
@@ -78,12 +94,14 @@ def _tabulate(texts: DataFrame) -> DataFrame:
         F.col("batchDuration").alias("duration_ms"),
         F.col("numInputRows").alias("input_rows"),
         F.coalesce("processedRowsPerSecond", F.lit(0.0)).alias("rows_per_second"),
-        F.col("eventTime.watermark").alias("watermark_at"),
+        shifted("eventTime.watermark", -F.coalesce("observedMetrics.lead.micros", F.lit(0))).alias("watermark_at"),
         state_total("numRowsTotal").alias("state_rows"),
         state_total("numRowsUpdated").alias("updated_groups"),
         state_total("numRowsRemoved").alias("released_groups"),
         state_total("numRowsDroppedByWatermark").alias("late_groups"),
         F.col("observedMetrics.files.file_count"),
+        waited("first").alias("longest_wait_ms"),
+        waited("mean").alias("mean_wait_ms"),
     )
 
 

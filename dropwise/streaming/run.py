@@ -93,6 +93,14 @@ class Run:
         """Whether a batch has ever been started on this checkpoint."""
         return storage.has_children(spark, f"{self.checkpoint}/offsets")
 
+    def pin(self, spark: SparkSession, name: str, value: object) -> None:
+        """Note a parameter that shapes the state, and refuse a restart with another value."""
+        path = f"{self.checkpoint}/pinned/{name}"
+        if not storage.exists(spark, path):
+            storage.write_text(spark, path, str(value))
+        elif (first := storage.read_text(spark, path)) != str(value):
+            raise ValueError(f"{self.checkpoint} was started with {name}={first}")
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It takes a copy of the session's settings, so the session is left as it was."""
         trigger = self.trigger or IMMEDIATE

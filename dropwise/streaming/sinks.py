@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise import storage
 from dropwise.functions.names import NULL_KEY_NAME, safe_name
-from dropwise.operators.relational import Order
+from dropwise.operators.joins import new_pairs
+from dropwise.operators.relational import Order, present
 from dropwise.session import cached, settings
 from dropwise.streaming.run import Run
-from dropwise.streaming.tables import WRITE_OPTIONS, EpochTable, KeyedTable, Output, SnapshotTable, consume
+from dropwise.streaming.tables import WRITE_OPTIONS, ChangeLog, EpochTable, KeyedTable, Output, SnapshotTable, consume
 from dropwise.task_files import NamedFileWriter
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -137,6 +138,44 @@ def to_upserts(stream: DataFrame, output: str, run: Run, *, keys: Sequence[str],
     )
 
 
+def to_pairs(
+    stream: DataFrame,
+    sides: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    keys: Sequence[str],
+    output: str | None,
+    run: Run,
+    *,
+    preview: Preview = Preview(),
+) -> StreamingQuery:
+    """Join the two `sides` that each batch is split into with all that came before, and store each pair once.
+
+    Rows wait without expiry in a table beside the checkpoint. Each batch is an ordinary join with the stored rows of
+    its keys, so Spark splits whichever key is hot by then; its own state store keeps a key in one task for good.
+    """
+    left, right = sides(stream)
+
+    def stacked(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)), True)
+        return both.where(present(*keys))
+
+    def apart(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return both.where("_is_left").select(left.columns), both.where("NOT _is_left").select(right.columns)
+
+    waiting = ChangeLog.declare(f"{run.checkpoint}/waiting", stacked(left, right), keys=list(keys))
+    pairs = output and EpochTable.declare(output, left.join(right, list(keys)))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        with cached(batch):
+            waiting.append(stacked(*sides(batch)), epoch)
+        new = waiting.read_epoch(epoch)
+        found = new_pairs(apart(new), apart(waiting.near(new, epoch)), keys)
+        if pairs:
+            pairs.append(found, epoch)
+        preview.show(pairs.read_epoch(epoch) if pairs else found, epoch)
+
+    return for_each_batch(stream, write, run, outputs=[pairs] if pairs else [])
+
+
 def to_table_or_quarantine(
     stream: DataFrame, output: str, run: Run, *, accepted: Sequence[str], quarantined: Sequence[str]
 ) -> StreamingQuery:

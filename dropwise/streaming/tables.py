@@ -30,6 +30,10 @@ _DRAFT = "_draft"
 _VERSION_NAME = re.compile(r"[0-9]{10}(-[0-9]+)?")
 _WHOLE_VERSION = ""
 
+_SPAN_NAME = re.compile(r"epochs-([0-9]+)-([0-9]+)")
+_LOG_BUCKETS = 1024
+_FOLDERS_PER_MERGE = 8
+
 WRITE_OPTIONS = {"csv": csv_format.WRITE}
 _READ_OPTIONS = {"csv": csv_format.READ_BACK}
 
@@ -51,7 +55,14 @@ class Output:
 
     @classmethod
     def declare(
-        cls, root: str, like: DataFrame, format: str = "parquet", *, order: Order = Order(), part: str | None = None
+        cls,
+        root: str,
+        like: DataFrame,
+        format: str = "parquet",
+        *,
+        order: Order = Order(),
+        part: str | None = None,
+        **layout: list[str],
     ) -> Self:
         """Open the output at `root` for rows shaped `like` these. It is created, or must have been declared alike."""
         output = cls(like.sparkSession, root)
@@ -63,6 +74,7 @@ class Output:
             "order": list(order.columns),
             "descending": order.descending,
             "part": part,
+            **layout,
         }
         path = f"{output.root}/{_DESCRIPTION}"
         if not storage.exists(output.spark, path):
@@ -153,6 +165,105 @@ class RoutedTable(Output):
         draft.remove()
 
 
+class ChangeLog(Output):
+    """A table to which a batch adds only its own rows, and in which later batches look rows up.
+
+    It is declared with `keys` to look up by. If it also has `unique` columns, a row replaces earlier ones that agree
+    in those. Files are sorted by a hash of the keys, so a small batch skips most of their pages. Every eight folders
+    are merged into one, so a row is rewritten only about log8(batches) times.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._own: dict[str, storage.OwnFolder] = {}
+
+    def append(self, rows: DataFrame, epoch: int, withdrawn: DataFrame | None = None) -> None:
+        """Add a batch's rows. Stored rows that are `withdrawn` go, unless one of the new rows replaces them."""
+        if any(last >= epoch for _, last in self._spans()):
+            consume(rows)
+            return
+        self._merge_before(epoch)
+        changes = rows.withColumn("_step", F.lit(2 * epoch + 1).cast("long"))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn("_step", F.lit(2 * epoch).cast("long")))
+        self._write(changes.withColumn("_bucket", self._bucket), epoch, epoch)
+
+    def read(self) -> DataFrame:
+        return self._visible(self._changes(self._current_folders()))
+
+    def read_epoch(self, epoch: int) -> DataFrame:
+        """The rows that the latest batch added."""
+        return self._changes([self._folder(epoch, epoch)]).where("_step % 2 = 1").select(self.schema.names)
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """What the table held before an epoch under the keys of some rows, and under other keys of the same hash."""
+        return self._visible(self._changes_near(rows, before))
+
+    def matching(self, rows: DataFrame, before: int, *conditions: Column) -> DataFrame:
+        """Like `near`, but only the stored rows that share their keys with a new one and meet the conditions.
+
+        These name the sides `stored` and `new`, and must hold for a stored row if they hold for one that it replaced.
+        """
+        same_keys = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self._description["keys"]]
+        stored = self._changes_near(rows, before).alias("stored")
+        return self._visible(stored.join(rows.alias("new"), [*same_keys, *conditions], "left_semi"))
+
+    def leftovers(self) -> list[str]:
+        names = filter(_SPAN_NAME.fullmatch, storage.children(self.spark, self.root))
+        return sorted({f"{self.root}/{name}" for name in names} - set(self._current_folders())) + super().leftovers()
+
+    @property
+    def _bucket(self) -> Column:
+        return F.expr(hash_buckets(self._description["keys"], _LOG_BUCKETS))
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.root}/epochs-{first}-{last}"
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last epoch of each folder that has not been merged into another."""
+        names = filter(None, map(_SPAN_NAME.fullmatch, storage.children(self.spark, self.root)))
+        spans = []
+        for first, last in sorted(((int(name[1]), int(name[2])) for name in names), key=lambda s: (s[0], -s[1])):
+            if not spans or last > spans[-1][1]:
+                spans.append((first, last))
+        return spans
+
+    def _current_folders(self) -> list[str]:
+        return [self._folder(*span) for span in self._spans()]
+
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        """Rows with their `_bucket` and their `_step`, which rises with the epoch and is even for a withdrawal."""
+        return self._load(folders, StructType(list(self.schema)).add("_step", "long").add("_bucket", "long"))
+
+    def _changes_near(self, rows: DataFrame, before: int) -> DataFrame:
+        folders = [self._folder(*span) for span in self._spans() if span[1] < before]
+        buckets = folders and [str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return self._changes(folders).where(f"_bucket IN ({', '.join(buckets)})") if buckets else self._changes([])
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if unique := self._description.get("unique"):
+            return aggregate(changes, unique, _row=F.max_by(F.struct(*changes.columns), "_step")).select("_row.*")
+        return changes
+
+    def _visible(self, changes: DataFrame) -> DataFrame:
+        return self._newest(changes).where("_step % 2 = 1").select(self.schema.names)
+
+    def _merge_before(self, epoch: int) -> None:
+        length = 1
+        while epoch and epoch % (length * _FOLDERS_PER_MERGE) == 0:
+            length *= _FOLDERS_PER_MERGE
+        folders = [self._folder(*span) for span in self._spans() if span[0] >= epoch - length]
+        if len(folders) > 1:
+            self._write(self._newest(self._changes(folders)), epoch - length, epoch - 1)
+            for folder in self._own.keys() & folders:
+                self._own.pop(folder).remove()
+
+    def _write(self, changes: DataFrame, first: int, last: int) -> None:
+        draft = self._draft(changes.sortWithinPartitions("_bucket"))
+        draft.publish(self._folder(first, last))
+        self._own[draft.path] = draft
+
+
 class _VersionedTable(Output):
     """A table whose writes become folders named `<sequence number>-<epoch>`.
 
@@ -328,5 +439,5 @@ def list_leftovers(spark: SparkSession, root: str) -> list[str]:
 def _open(spark: SparkSession, root: str) -> Output:
     if not storage.exists(spark, f"{root}/{_DESCRIPTION}"):
         raise FileNotFoundError(f"{root} is not an output. A job with several results keeps each in a sub-folder.")
-    kinds = {kind.__name__: kind for kind in (Output, EpochTable, RoutedTable, SnapshotTable, KeyedTable)}
+    kinds = {kind.__name__: kind for kind in (Output, EpochTable, RoutedTable, ChangeLog, SnapshotTable, KeyedTable)}
     return kinds[Output(spark, root)._description["kind"]](spark, root)

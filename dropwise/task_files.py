@@ -1,5 +1,6 @@
 """Writing single, named files from inside tasks, which Spark's own writers cannot do."""
 
+import json
 import re
 import sys
 import uuid
@@ -43,5 +44,26 @@ class NamedFileWriter:
             self.process(row)
 
 
+class RowRecorder:
+    """A row writer that keeps what it is handed as JSON lines. A repeated batch replaces its own files."""
+
+    def __init__(self, folder_uri: str):
+        self._uri = folder_uri
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self._files, folder = open_folder(self._uri)
+        self._draft, self._target = f"{folder}/.draft-{uuid.uuid4().hex}", f"{folder}/{epoch_id}-{partition_id}.json"
+        self._stream = self._files.open_output_stream(self._draft, compression=None, buffer_size=2**16)
+        return True
+
+    def process(self, row: Row) -> None:
+        self._stream.write(f"{json.dumps(row.asDict(), default=str)}\n".encode())
+
+    def close(self, error: Exception | None) -> None:
+        self._stream.close()
+        if error is None:
+            self._files.move(self._draft, self._target)
+
+
 # This module runs on executors. It travels with the task, so they need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

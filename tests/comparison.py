@@ -8,9 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from dropwise.sources.feeds import FEEDS
-from dropwise.sources.recorded import FILES_TABLE
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -27,9 +24,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, and the rows, that DuckDB gives for a statement over the recorded tables."""
     with duckdb.connect() as database:
-        for table in (*(feed.name for feed in FEEDS), FILES_TABLE):
-            path = Path(data_dir, f"{table}.parquet")
-            database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         relation = database.sql(statement)
         types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in relation.types]
         return list(zip(relation.columns, types)), relation.fetchall()

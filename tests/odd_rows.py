@@ -7,15 +7,20 @@ from math import inf, nan
 TEXTS = [
     None, "", " ", "FR", "fr", "FR ", "\tFR", "..", "../up", "N/A", "a, b", 'say "so"', "back\\slash", "\\N", "null",
     "null-key", "#1", "007", "x=1%2F", "_x", "\u00d6", "O\u0308", "\uff5e", "\U0001f697", "long " * 400, '\0"', "a,\0",
+    "\ufeffFR", "\ufdd0",
 ]
 LINE_BREAKS = ["two\nlines", "two\r\nlines", "end\r"]
 NUMBERS = [None, nan, inf, -inf, 0.0, -1.0, 1e-7, 0.1 + 0.2, 70_000.0, 70_000.01]
 
-# Deliveries: one within the sample's drops, and one that leaves a gap in the drop numbers.
+# Deliveries: the sample's first drop, one within its drops, and one that leaves a gap in the drop numbers.
+FIRST = (1, datetime(2023, 9, 1, 2))
 EARLY = (2, datetime(2023, 11, 1, 2, 0, 30))
 LATE = (9, datetime(2024, 9, 1, 2, 0, 59, 999_999))
 
+_OLD_TIMES = [datetime(1965, 3, 1), datetime(1966, 3, 1), datetime(1970, 1, 1), datetime(1975, 3, 1)]
+
 _SALE_DATES = ["20240229", "20230229", "2024022", "202402290", "2024-02-29", " 2024022", "00000101", "19691231", ""]
+_SALE_DATES += ["\ufeff20240104"]
 
 _SALES = [
     *(("20240104", text, text, 2, *delivery) for text in TEXTS + LINE_BREAKS for delivery in (EARLY, LATE)),
@@ -55,6 +60,7 @@ _BARS = [
     _bar(ticker="EDGE", at=datetime(2024, 3, 10, 2, 30, 0, 500), price=7.0),
     _bar(ticker="EDGE", at=datetime(2023, 9, 1), price=1.0, delivery=EARLY),
     _bar(at=None),
+    *(_bar(ticker="OLD", at=at, delivery=delivery) for at in _OLD_TIMES for delivery in (FIRST, LATE)),
 ]
 
 
@@ -86,6 +92,7 @@ _GDP = [
     *((text, text, 5.0, 1.0, *EARLY) for text in TEXTS + LINE_BREAKS),
     *(("Oddland", "2015", number, number, *EARLY) for number in NUMBERS),
     ("Oddland", "2015", 1.0, 1.0, 8, LATE[1]),
+    ("Oldland", "1964", 1.0, 1.0, 9, _OLD_TIMES[0]),
     ("Edgeland", "2015", 1.0, 1.0, 3, _SEVENTY_DAYS_ON),
     ("Edgeland", "2015", 2.0, 1.0, 3, _SEVENTY_DAYS_ON + timedelta(microseconds=1)),
     *((f"Flat {n}", "same life", 10.0 * n, 1.0, *EARLY) for n in (1, 2, 3)),
@@ -96,6 +103,7 @@ _LIFE = [
     *((text, text, text, 70.0, *LATE) for text in TEXTS + LINE_BREAKS),
     *(("Oddland", "2015", "Emerging", number, *delivery) for number in NUMBERS for delivery in (EARLY, LATE)),
     ("Edgeland", "2015", "Emerging", 60.0, *EARLY),
+    *(("Oldland", "1964", None, 60.0, 1, at) for at in _OLD_TIMES[::2]),
     *((f"Flat {n}", "same life", None, 70.0, *EARLY) for n in (1, 2, 3)),
     *((f"Flat {n}", "same gdp", None, 70.0 + n, *EARLY) for n in (1, 2, 3)),
 ]
@@ -113,6 +121,16 @@ _ADVERT_LINES = [
 ]
 _BAR_LINES = ["header", "2024-03-10 02:30:00,1,2,3,4,5,6, T ", "2024-02-30,1", "202403,1", "2024-03-10 25:00:00,1"]
 
+_HEADERS = {
+    "article_sales": "header",
+    "car_ads": "header",
+    "stock_prices": "header",
+    "supermarket_invoices": "header",
+    "gdp_population": "Country,Year,GDP,Population",
+    "life_expectancy": "Country,Year,Status,LifeExpectancy",
+}
+_WIDE_LINE = '"Wi,""de",2015,1,2' + "," * 30_000
+
 _FILES = [
     (-index, *file, *LATE)
     for index, file in enumerate(
@@ -123,6 +141,7 @@ _FILES = [
             *(("life_expectancy", "blank.csv", text) for text in ("", "", "\ufeff", " \n\t", " \n\t")),
             ("car_ads", "odd.csv", "\n".join(_ADVERT_LINES)),
             ("stock_prices", "odd.csv", "\n".join(_BAR_LINES)),
+            *((folder, "wide.csv", f"{header}\n{_WIDE_LINE}") for folder, header in _HEADERS.items()),
             ("no such feed", "odd.csv", _LIFE_FILE),
         ],
         start=1,
@@ -137,4 +156,5 @@ ODD_ROWS = {
     "gdp_population": _GDP,
     "life_expectancy": _LIFE,
     "csv_files": _FILES,
+    "events": [(-1, LATE[1], None, kind, nan, text) for text in TEXTS + LINE_BREAKS for kind in ("purchase", None)],
 }

@@ -55,11 +55,10 @@ def test_preview_needs_nothing_but_the_folder(command, bench, capsys):
 def test_sql_text_and_progress_log(command, stream_command, bench, capsys):
     bench.drop(STOCK_PRICES, [{"ticker": "T", "close_price": 2.0}, {"ticker": "T", "close_price": 4.0}])
     source, progress = bench.folder(STOCK_PRICES).path, bench.root / "progress"
-    statement = "SELECT ticker, avg(close_price), max(close_price) * 1.5 FROM bars GROUP BY ticker"
+    statement = "SELECT ticker, avg(close_price), max(close_price) * 1.5 FROM feed GROUP BY ticker"
 
-    stream_command(
-        "summarize-bars", "--source", source, "--statement", statement, "--name", "mine", "--progress", progress
-    )
+    query = "--schema", "stock_prices", "--mode", "complete", "--statement", statement
+    stream_command("run-sql", "--source", source, *query, "--name", "mine", "--progress", progress)
     command("read-progress", "--folder", progress)
 
     assert bench.rows() == [("T", 3.0, 6.0)]
@@ -68,9 +67,9 @@ def test_sql_text_and_progress_log(command, stream_command, bench, capsys):
 
 def test_sql_can_use_the_files_own_headings(stream_command, bench):
     bench.drop(INVOICES, [{"invoice_id": "1", "tax": 0.5, "rating": 8.0}])
-    source, statement = bench.folder(INVOICES).path, "SELECT `Invoice ID`, `Tax 5%`, label_rating(Rating) FROM invoices"
+    source, statement = bench.folder(INVOICES).path, "SELECT `Invoice ID`, `Tax 5%`, label_rating(Rating) FROM feed"
 
-    stream_command("select-invoices", "--source", source, "--statement", statement, "--own-headings")
+    stream_command("run-sql", "--source", source, "--schema", INVOICES.name, "--statement", statement, "--own-headings")
 
     assert bench.rows() == [("1", 0.5, "Good")]
 
@@ -78,7 +77,8 @@ def test_sql_can_use_the_files_own_headings(stream_command, bench):
 def test_own_function_is_given_by_its_import_path(stream_command, bench):
     bench.drop(INVOICES, [{"rating": 7.5}])
 
-    stream_command("label-invoices", "--source", bench.folder(INVOICES).path, "--labeller", "builtins:str")
+    own = "--labeller", "builtins:str", "--takes", "value"
+    stream_command("label-invoices", "--source", bench.folder(INVOICES).path, *own)
 
     assert bench.rows() == [(None, None, None, 7.5, "7.5")]
 

@@ -1,7 +1,8 @@
 import math
 from datetime import datetime
 
-from dropwise.jobs import invoice_intake, invoice_ratings
+from dropwise.jobs import invoice_intake, invoice_ratings, own_logic
+from dropwise.plans.invoice_ratings import invoice_promoter_labels
 from dropwise.sources.feeds import INVOICES
 from tests.comparison import assert_rows
 
@@ -20,8 +21,9 @@ def test_callers_python_function_is_called_from_sql(bench):
     bench.drop(INVOICES, [{"rating": rating} for rating in (9.5, 3.0, math.nan, None)])
 
     bench.finish(
-        invoice_ratings.select_invoices,
+        own_logic.run_sql,
         INVOICES,
+        schema=INVOICES.name,
         statement="SELECT mood(rating) AS mood FROM tills",
         view="tills",
         function_name="mood",
@@ -31,6 +33,29 @@ def test_callers_python_function_is_called_from_sql(bench):
     assert_rows(bench.rows(), [("glad",), ("sad",), ("sad",), (None,)])
 
 
+def test_callers_pandas_function_labels_whole_batches(bench):
+    bench.drop(INVOICES, [{"rating": 9.5}, {"rating": 3.0}])
+
+    bench.finish(invoice_ratings.label_invoices, INVOICES, labeller=lambda ratings: ratings.astype(str), takes="series")
+
+    assert sorted(row[-1] for row in bench.rows()) == ["3.0", "9.5"]
+
+
+def test_promoter_labels_need_no_python_on_the_executors(spark, sample_dir, monkeypatch, capsys):
+    job, queries = invoice_ratings.label_invoices, []
+
+    def watched(*arguments, **options):
+        queries.append(job(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(invoice_ratings, "label_invoices", watched)
+    invoice_promoter_labels(spark, sample_dir)
+
+    queries[0].explain()
+    plan = capsys.readouterr().out.partition("Physical Plan")[2]
+    assert "CASE WHEN" in plan and "Python" not in plan
+
+
 def test_restart_keeps_the_stamps_of_stored_invoices(bench):
     bench.drop(INVOICES, [SOUND])
     bench.finish(invoice_intake.stamp_invoices, INVOICES)

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
-from dropwise.operators.joins import StatefulJoin, enrich
-from dropwise.session import settings
+from dropwise.operators.joins import enrich
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
 from dropwise.streaming.tables import EpochTable
@@ -16,6 +15,11 @@ from tests.comparison import assert_rows
 BOTH = (LIFE_EXPECTANCY, GDP_POPULATION)
 START = datetime(2024, 1, 1)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+EARLY_SPLITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+}
 
 
 def life(country, years=70.0, day=0):
@@ -35,6 +39,8 @@ def test_clashing_columns_get_a_suffix_and_a_join_needs_keys(spark):
     assert_rows(joined, [("a", 1, 1), (None, 2, None)])
     with pytest.raises(ValueError, match="at least one"):
         enrich(rows, rows, [])
+    with pytest.raises(ValueError, match="equality"):
+        enrich(rows, rows, [F.expr("stream.year < lookup.year"), F.expr("stream.key = 'a'")])
 
 
 def test_conditions_keep_both_sides_keys(bench):
@@ -56,11 +62,7 @@ def test_spark_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(bench,
     bench.drop(LIFE_EXPECTANCY, [life(c, n / 7)[:4] for n, c in enumerate(countries + 3000 * ["C0"])])
     bench.drop(LIFE_EXPECTANCY, [life("C0", n / 7)[:4] for n in range(3000)])
     bench.drop(GDP_POPULATION, [gdp(country)[:4] for country in countries])
-    small = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-    }
-    bench.run = replace(bench.run, partitions=8).with_options(NO_BROADCAST | small)
+    bench.run = replace(bench.run, partitions=8).with_options(NO_BROADCAST | EARLY_SPLITS)
 
     query = bench.finish(country_lookups.add_gdp, *BOTH, how="left")
 
@@ -69,17 +71,42 @@ def test_spark_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(bench,
     assert len(bench.rows()) == 6200
 
 
-def test_copies_of_one_row_are_spread_evenly_over_the_join(spark):
-    left = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 > 0, id, 0) AS key")
-    right = spark.range(30_000).toDF("key")
-    join = StatefulJoin.fit(left, right, ["key"], rows_per_cell=100)
+@pytest.mark.parametrize("job", [country_matching.match_streams, country_matching.match_years_with_status])
+def test_key_that_turns_hot_after_the_start_is_shared_among_tasks(spark, bench, job):
+    countries = [f"C{n}" for n in range(60)]
+    bench.run = replace(bench.run, partitions=8).with_options(NO_BROADCAST | EARLY_SPLITS)
+    bench.finish(job, *BOTH)
+    bench.drop(GDP_POPULATION, [gdp(country)[:4] for country in ["hot", *countries]])
+    bench.drop(LIFE_EXPECTANCY, [life(country)[:4] for country in countries])
+    bench.finish(job, *BOTH)
+    for part in range(4):
+        hot = [life("hot", (100 * part + n) / 7)[:4] for n in range(100)]
+        bench.drop(LIFE_EXPECTANCY, hot + [life(f"new {part} {country}")[:4] for country in countries])
 
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = join.inner(left, right)
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    bench.finish(job, *BOTH)
 
-    assert list(join.left_splits.values()) == [100] and not join.right_splits
-    assert sum(sizes) == 30_000 and max(sizes) < 1.5 * 30_000 / len(sizes)
+    pairs = EpochTable(spark, bench.output).read_epoch(1)
+    per_task = [size for _, size in pairs.groupBy("_metadata.file_name").count().collect()]
+    statuses = 400 if job is country_matching.match_years_with_status else 1
+    assert_rows(pairs.groupBy("life_years").count(), [(n / 7, statuses) for n in range(400)])
+    assert max(per_task) <= sum(per_task) / 2
+
+
+def test_key_that_turns_hot_after_the_start_is_shared_among_the_timed_joins_state(spark, bench):
+    clock = str(bench.root / "clock")
+    bench.run = replace(bench.run, partitions=8)
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+    bench.drop(LIFE_EXPECTANCY, [life("hot", float(n)) for n in range(800)], stamped=True)
+    bench.drop(GDP_POPULATION, [gdp("hot")], stamped=True)
+
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+
+    state = spark.read.format("statestore").option("joinSide", "left").load(bench.run.checkpoint)
+    per_task = [size for _, size in state.groupBy("partition_id").count().collect()]
+    assert sorted(row[2] for row in bench.rows()) == list(range(800))
+    assert max(per_task) < sum(per_task) / 2
+    with pytest.raises(ValueError, match="cells=4"):
+        bench.finish(country_matching.match_streams_within, *BOTH, clock=clock, cells=5)
 
 
 def test_pair_is_emitted_when_its_second_half_arrives(spark, bench):
@@ -110,7 +137,7 @@ def run_over(bench, job, drops, **options):
     for life_rows, gdp_rows in drops:
         bench.drop(LIFE_EXPECTANCY, life_rows, stamped=True)
         bench.drop(GDP_POPULATION, gdp_rows, stamped=True)
-        bench.finish(job, *BOTH, rows_per_cell=2, **options)
+        bench.finish(job, *BOTH, **options)
     return [[row for drop in side for row in drop] for side in zip(*drops)]
 
 
@@ -153,6 +180,28 @@ def test_clock_lets_a_wait_run_out_while_the_feeds_are_quiet(spark, bench):
         assert bench.rows() == expected
 
 
+def test_report_without_a_key_is_emitted_at_once_and_survives_a_batch_of_ticks(spark, bench):
+    clock = str(bench.root / "clock")
+    bench.drop(LIFE_EXPECTANCY, [life(None)], stamped=True)
+    bench.drop(GDP_POPULATION, [gdp("A")], stamped=True)
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+    emitted = bench.rows()
+
+    advance_clock(spark, clock, END_OF_INPUT)
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+
+    assert bench.rows() == emitted == [(None, "2015", 70.0, START, None, None)]
+
+
+def test_small_batch_writes_only_the_figures_that_it_revises(spark, bench):
+    for figures in [gdp(f"C{n}", day=5) for n in range(500)], [gdp("C1", 2.0, day=9), gdp("C2", 3.0, day=1)]:
+        bench.drop(GDP_POPULATION, figures, stamped=True)
+        bench.finish(country_lookups.add_gdp_known_at_the_time, *BOTH)
+
+    assert bench.rows_per_folder("lookup") == [500, 2]
+    assert_rows([(row[0], row[-1]) for row in bench.rows("lookup")], [(f"C{n}", 1.0 + (n == 1)) for n in range(500)])
+
+
 def test_replayed_report_keeps_the_figure_known_at_the_time(bench):
     for number in (1, 2):
         bench.drop(GDP_POPULATION, [("A", "2015", 10.0 * number, None, number, START)], stamped=True)

@@ -122,5 +122,6 @@ def test_forecast_extends_trend_and_pattern_and_ignores_later_days(spark):
 
     assert {(key, (day - first_day).days): (forecast, naive) for key, day, forecast, naive in forecasts} == {
         **{("growing", n): (pytest.approx(growing(n), rel=1e-3), growing(n % 7 - 7)) for n in range(14)},
-        **{("ended", n): (0.0, 0) for n in range(14)},
+        **{("ended", n): (pytest.approx(0, abs=0.02), 0) for n in range(14)},
     }
+    assert all(forecast > 0 for key, _, forecast, _ in forecasts if key == "ended")

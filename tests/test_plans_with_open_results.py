@@ -5,6 +5,8 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from dropwise.plans import (
     car_pricing,
     car_statistics,
@@ -15,7 +17,9 @@ from dropwise.plans import (
     sales_insights,
     stock_means,
 )
+from dropwise.plans.replay import Replay
 from dropwise.plans.sql_parts import DATED_SALES, THURSDAY
+from dropwise.streaming.run import await_end
 from tests.comparison import assert_rows, rank, rows_of, sql_rows
 from tests.odd_rows import EARLY, LATE
 
@@ -24,6 +28,22 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+@pytest.fixture(params=["one run", "three runs"])
+def any_batching(request, monkeypatch):
+    """Lets a plan's job take its backlog at once, or stop and restart twice."""
+
+    def with_restarts(spark, data_dir, feed, job):
+        with Replay(spark, data_dir) as replay:
+            drops = replay.hold(feed)
+            for number in (1, 3, math.inf):
+                await_end(job(spark, drops.land(number), replay.output, replay.run()))
+            return replay.read()
+
+    if request.param == "three runs":
+        for plans in (sales_insights, car_statistics):
+            monkeypatch.setattr(plans, "over_backlog", with_restarts)
+
+
 def test_scheduled_runs_report_their_drops(spark, data_dir):
     runs = rows_of(sales_archive.article_sales_scheduled_catch_up(spark, data_dir))
 
@@ -44,7 +64,7 @@ def test_compaction_keeps_every_month_whole(spark, data_dir):
     assert {files for *_, files in months} == {1}
 
 
-def test_distinct_articles_are_close_to_the_true_number(spark, data_dir):
+def test_distinct_articles_are_close_to_the_true_number(spark, data_dir, any_batching):
     weeks = rows_of(sales_insights.country_weekly_distinct_articles(spark, data_dir))
 
     statement = f"""
@@ -56,7 +76,7 @@ def test_distinct_articles_are_close_to_the_true_number(spark, data_dir):
     assert all(week[3] >= 1 and abs(week[3] - exact[week[:3]]) <= max(3, 0.05 * exact[week[:3]]) for week in weeks)
 
 
-def test_frequent_articles_are_all_found(spark, data_dir):
+def test_frequent_articles_are_all_found(spark, data_dir, any_batching):
     found = rows_of(sales_insights.frequent_articles(spark, data_dir))
 
     counts = dict(sql_rows(data_dir, "SELECT article_id, count(article_id) FROM article_sales GROUP BY 1"))
@@ -93,7 +113,7 @@ def test_single_batch_stamps_all_bodies_alike(spark, data_dir):
     assert start <= stamp <= now()
 
 
-def test_quartiles_are_own_prices_of_nearly_the_right_rank(spark, data_dir):
+def test_quartiles_are_own_prices_of_nearly_the_right_rank(spark, data_dir, any_batching):
     makes = rows_of(car_statistics.car_make_price_quantiles(spark, data_dir))
 
     statement = "SELECT car, list(price) FROM car_ads WHERE price > 0 AND isfinite(price) GROUP BY 1"
@@ -137,6 +157,18 @@ def test_estimates_come_from_earlier_prices_alone(spark, record):
     assert_rows(trained.select("estimated_price"), [(500.0,), (500.0,)])
 
 
+def test_rare_traits_count_among_thousands(spark, record):
+    def advert(model, price, delivery):
+        return "Make", price, *[None] * 6, model, None, *delivery
+
+    common = [advert(f"common {n}", 1_000.0, EARLY) for n in range(4_200)]
+    rare = [advert(f"rare {n}", 9_000.0, EARLY) for n in range(300)]
+
+    scored = car_pricing.car_price_estimates(spark, record(car_ads=2 * common + rare + [advert("rare 7", None, LATE)]))
+
+    assert scored.first().estimated_price > 2_000
+
+
 def test_single_run_reports_its_rows_and_groups(spark, data_dir, record):
     (batch,) = rows_of(stock_means.ticker_run_once_progress(spark, data_dir))
 
@@ -185,19 +217,15 @@ def test_live_clock_puts_a_batch_in_two_windows(spark, record):
     assert start < first[1] and second[0] <= now()
 
 
-def test_every_trigger_reads_the_whole_backlog_on_its_own_clock(spark, data_dir):
+def test_slower_clock_waits_longer_for_the_same_arrivals(spark, sample_dir):
     trials = defaultdict(list)
-    for batch in operations.trigger_cadence_report(spark, data_dir).collect():
+    for batch in operations.trigger_cadence_report(spark, sample_dir, intervals=[0, 12]).collect():
         trials[batch.trigger].append(batch)
 
-    ((rows,),) = sql_rows(data_dir, "SELECT count(*) FROM car_ads")
-    assert {name: len(batches) for name, batches in trials.items()} == {
-        "immediate": 7,
-        "every-5-seconds": 2,
-        "every-60-seconds": 1,
-    }
+    ((rows,),) = sql_rows(sample_dir, "SELECT count(*) FROM car_ads")
+    quick, slow = trials["immediate"], trials["every-12-seconds"]
+    quick_wait, slow_wait = (sum(batch.mean_wait_ms * batch.input_rows for batch in own[1:]) for own in (quick, slow))
     assert all(sum(batch.input_rows for batch in batches) == rows for batches in trials.values())
-    assert all(batch.idle_ms == batch.overrun_ms == 0 for batch in trials["immediate"])
-    assert trials["every-60-seconds"][0].expected_delay_ms >= 30_000
-    first, second = trials["every-5-seconds"]
-    assert second.wait_ms >= first.duration_ms + first.idle_ms
+    assert 2 <= len(slow) <= len(quick) and slow_wait > quick_wait
+    assert all(batch.overrun_ms == 0 for batch in quick)
+    assert all(batch.overrun_ms == max(0, batch.duration_ms - 12_000) for batch in slow)

@@ -1,6 +1,7 @@
 """Jobs that stop, crash between a batch's writes and its commit, and restart, must end as if nothing had happened."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -20,7 +21,7 @@ from dropwise.jobs import (
 )
 from dropwise.plans.car_statistics import YEAR_MAKE_PRICES_SQL
 from dropwise.plans.country_lookups import STATUS_SUMMARY_SQL
-from dropwise.plans.country_matching import STATUS_TRIPLES_SQL, STREAM_PAIRS_SQL
+from dropwise.plans.country_matching import PAIRS_IN_TIME_SQL, STATUS_TRIPLES_SQL, STREAM_PAIRS_SQL
 from dropwise.plans.invoice_intake import DISTINCT_INVOICES_SQL, FAULTY_INVOICES_SQL
 from dropwise.plans.invoice_ratings import SCORECARD_SQL
 from dropwise.plans.replay import Replay
@@ -30,9 +31,10 @@ from dropwise.plans.stock_lateness import CLOSED_WEEKS_SQL, LATENESS_AUDIT_SQL,
 from dropwise.plans.stock_means import COUNTED_MEAN_CLOSES_SQL
 from dropwise.plans.stock_quotes import CURRENT_BARS_SQL, LATEST_QUOTES_SQL, RECORD_HIGHS_SQL, WEEKLY_BARS_SQL
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY, STOCK_PRICES
+from dropwise.streaming.clock import END_OF_INPUT, advance_clock
 from dropwise.streaming.run import await_end
 from dropwise.streaming.tables import EpochTable
-from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, run_sql, sql_rows
 
 ARCHIVE_SQL = """
     SELECT sale_date AS Date, article_id AS Article_ID, country_code AS Country_Code, sold_units AS Sold_Units
@@ -119,6 +121,22 @@ def test_joins_match_across_restarts(bench, replay, data_dir, job, gdp_is_stream
     assert_stored(bench, "", data_dir, statement)
 
 
+def test_timed_join_matches_across_restarts_and_releases_its_state(spark, bench, sample_dir):
+    clock = str(bench.root / "clock")
+    job = partial(country_matching.match_streams_within, clock=clock)
+    with Replay(spark, sample_dir) as replay:
+        life, gdp = (replay.hold(feed, stamped=True) for feed in (LIFE_EXPECTANCY, GDP_POPULATION))
+        run_with_crash(bench, job, [life, gdp], stops=[1, 3, 9])
+        advance_clock(spark, clock, END_OF_INPUT)
+
+        query = await_end(job(spark, life.folder, gdp.folder, bench.output, bench.run))
+
+    delivered = len(sql_rows(sample_dir, "SELECT 1 FROM gdp_population UNION ALL SELECT 1 FROM life_expectancy"))
+    held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
+    assert_stored(bench, "", sample_dir, PAIRS_IN_TIME_SQL)
+    assert 0 < held[0] / 4 < delivered / 2 and held[-1] == 0
+
+
 def test_three_outputs_agree_after_a_replay(bench, replay, data_dir):
     run_with_crash(bench, sales_routing.distribute_sales, [replay.hold(ARTICLE_SALES)], stops=[1, 3, 9])
 

@@ -10,6 +10,7 @@ import pytest
 from dropwise import DropFolder, storage
 from dropwise.jobs import car_listings, car_statistics, stock_means
 from dropwise.jobs.operations import report_deliveries
+from dropwise.session import settings
 from dropwise.sources.feeds import CAR_ADS, FEEDS, STOCK_PRICES
 from dropwise.streaming.monitoring import ProgressLog, progress_table, read_progress
 from dropwise.streaming.run import ONCE, StreamsFailed, await_end, drain, running
@@ -59,6 +60,22 @@ def test_clocked_batches_start_on_separate_ticks(spark, bench):
     assert len(set(ticks)) == 3
 
 
+def test_mileage_is_refreshed_every_minute_unless_told_otherwise(spark, bench):
+    run = bench.with_trigger(None)
+
+    with running(car_statistics.average_make_mileage(spark, bench.folder(CAR_ADS), None, run)) as query:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 60_000
+
+
+def test_progress_table_refuses_a_run_whose_first_reports_are_gone(spark, bench):
+    drop_makes(bench, "a", "b", "c")
+
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        query = bench.finish(car_listings.list_adverts, CAR_ADS)
+        with pytest.raises(ValueError, match="ProgressLog"):
+            progress_table(spark, query)
+
+
 def test_update_mode_emits_only_what_a_batch_changed(spark, bench):
     drop_makes(bench, "aab", "a")
     bench.finish(car_statistics.log_make_counts, CAR_ADS)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from dropwise.jobs import sales_archive, sales_insights, sales_routing
 from dropwise.sources.feeds import ARTICLE_SALES
 from dropwise.streaming.run import IMMEDIATE, await_end, running
+from dropwise.streaming.tables import ChangeLog
 from tests.comparison import assert_rows
 
 
@@ -129,3 +130,26 @@ def test_late_sale_joins_two_spells(bench):
 
     expected = [(date(2024, 1, 1), date(2024, 1, 15), 3, -2), (date(2024, 1, 23), date(2024, 1, 23), 1, None)]
     assert_rows([spell[2:] for spell in bench.rows()], expected)
+
+
+def test_small_batch_rewrites_only_the_spells_that_it_comes_near(bench):
+    days = [f"2024{month:02}10" for month in range(1, 13)]
+    for sales in [(day, str(n), "FR", 1) for n in range(50) for day in days], [("20240305", "7", "FR", 1)]:
+        bench.drop(ARTICLE_SALES, sales)
+        bench.finish(sales_insights.find_selling_spells, ARTICLE_SALES)
+
+    assert bench.rows_per_folder() == [600, 2]
+    assert len(bench.rows()) == 600 and ("7", "FR", date(2024, 3, 5), date(2024, 3, 10), 2, 2) in bench.rows()
+
+
+def test_other_totals_are_read_only_when_returns_lower_a_leader(bench, monkeypatch):
+    near, reread = ChangeLog.near, []
+    monkeypatch.setattr(ChangeLog, "near", lambda *given: reread.append(near(*given).count()) or near(*given))
+    first = [(str(n), code, n) for n in range(100) for code in ("FR", "AT")]
+
+    for sales in first, [("1", "AT", 200)], [("99", "FR", -90)]:
+        bench.drop(ARTICLE_SALES, [(None, *sale) for sale in sales])
+        bench.finish(sales_insights.rank_articles, ARTICLE_SALES, places=2)
+
+    assert reread == [0, 0, 100]
+    assert_rows(bench.rows(), [("AT", 1, "1", 201), ("AT", 2, "99", 99), ("FR", 1, "98", 98), ("FR", 2, "97", 97)])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dropwise.jobs.file_checks import check_headers, find_redeliveries
 from dropwise.jobs.raw_files import ingest_adverts, ingest_invoices
 from dropwise.plans.replay import Replay
+from dropwise.plans.sales_archive import article_sales_scheduled_catch_up
 from dropwise.session import settings
-from dropwise.sources.drop_folder import count_files, existing_files, read_files, read_stream, read_table
+from dropwise.sources.drop_folder import existing_files, read_files, read_stream, read_table
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, FEEDS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY
 from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
 from dropwise.sources.recorded import recorded_rows
@@ -45,7 +46,6 @@ def test_hidden_files_are_ignored_and_a_pattern_minds_case(spark, bench):
     bench.finish(copy_sales, ARTICLE_SALES)
 
     assert sorted(row[0] for row in bench.rows()) == ["a.csv", "b.CSV", "c.csv.bak"]
-    assert count_files(spark, folder) == 3
     assert_rows(read_table(spark, folder, ARTICLE_SALES).select("sale_date"), [("a.csv",)])
 
 
@@ -147,6 +147,14 @@ def test_replayed_files_give_back_exactly_the_recorded_rows(spark, data_dir):
             assert exactly(replayed) == exactly(recorded_rows(spark, data_dir, feed))
 
 
+def test_large_drops_are_staged_as_several_files(spark, record, monkeypatch):
+    monkeypatch.setattr("dropwise.plans.replay.ROWS_PER_FILE", 10)
+
+    runs = article_sales_scheduled_catch_up(spark, record(article_sales=45 * [(*SALE, *EARLY)]))
+
+    assert rows_of(runs) == [(EARLY[0], 45, 45, 5, 3)]
+
+
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
 def test_every_short_mix_of_special_characters_survives_a_replay(spark, record, line_breaks):
     texts = [None, *("".join(mix) for n in range(3) for mix in itertools.product('",\\ \0a' + line_breaks, repeat=n))]

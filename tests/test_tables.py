@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import Order
 from dropwise.session import settings
-from dropwise.streaming.tables import EpochTable, KeyedTable, RoutedTable, SnapshotTable, hash_buckets, list_leftovers
+from dropwise.streaming.tables import (
+    ChangeLog,
+    EpochTable,
+    KeyedTable,
+    RoutedTable,
+    SnapshotTable,
+    hash_buckets,
+    list_leftovers,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.odd_rows import LINE_BREAKS, TEXTS
 
@@ -132,6 +140,29 @@ def test_leftovers_of_earlier_runs_are_listed_but_not_removed(spark, bench, pair
     assert all(Path(folder).exists() for folder in leftovers)
 
 
+def test_byte_order_mark_that_opens_a_csv_file_comes_back(bench, pairs):
+    EpochTable.declare(bench.output, pairs(), "csv").append(pairs(("\ufeffFR", 1)), 0)
+
+    assert bench.rows() == [("\ufeffFR", 1)]
+
+
+def test_change_log_merges_its_folders_and_keeps_replacements_and_withdrawals(spark, bench, pairs, monkeypatch):
+    def reopened():
+        return ChangeLog.declare(bench.output, pairs(), keys=["key"], unique=["key"])
+
+    monkeypatch.setattr("dropwise.streaming.tables._FOLDERS_PER_MERGE", 2)
+    reopened().append(pairs(("gone", 0), ("kept", 0)), 0)
+    log = reopened()
+
+    for epoch in (1, 2, 3, 4, 4, 5, 6, 6):
+        log.append(pairs(("a", epoch)), epoch, withdrawn=pairs(("gone", 0), ("a", 4)) if epoch == 5 else None)
+
+    assert [path.name for path in bench.files("*")] == ["epochs-0-0", "epochs-0-3", "epochs-4-5", "epochs-6-6"]
+    assert list_leftovers(spark, bench.output) == [f"{bench.output}/epochs-0-0"]
+    assert_rows(bench.rows(), [("a", 6), ("kept", 0)])
+    assert_rows(log.matching(pairs(("a", None), ("gone", None)), before=6), [("a", 5)])
+
+
 def test_half_routed_batch_is_completed(bench, pairs):
     rows = pairs(("AT", 1), ("FR", 2)).withColumn("route", F.col("key"))
     table = RoutedTable.declare(bench.output, rows, "csv")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,5 +73,10 @@ class Workbench:
     def rows(self, result: str = "") -> list[tuple]:
         return rows_of(read_output(self.spark, f"{self.output}/{result}"))
 
+    def rows_per_folder(self, result: str = "") -> list[int]:
+        """How many rows were written into each sub-folder of a result."""
+        folders = self.files(f"{result}/*".lstrip("/"))
+        return [sum(pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")) for folder in folders]
+
     def files(self, pattern: str) -> list[Path]:
         return sorted(path for path in Path(self.output).glob(pattern) if not path.name.startswith((".", "_")))
