@@ -4,7 +4,8 @@ Every indivisible group starts as a partial partition with one filled subset. Th
 largest spread are combined, the heaviest subset of one with the lightest of the other, until one is left. Tasks do
 this for bounded blocks of groups, and their results are combined in the same way, level by level. Blocks that
 were each balanced by themselves could not make up for a huge group, so the widest partial partitions are combined
-first, and every other block is given its share of the imbalance that they leave.
+first, and every other block is given its share of the imbalance that they leave. The lightest groups come last, to
+even out what the blocks could not.
 """
 
 import heapq
@@ -20,7 +21,7 @@ from dropwise.llm.tables import Workspace, with_running_total
 
 BLOCK_SUBSETS = 50_000
 
-_WIDEST = b"widest"
+_WIDEST, _OTHERS = b"widest", b"others"
 
 
 def assign_shards(
@@ -42,17 +43,29 @@ def assign_shards(
     weight = F.coalesce(size.cast("long"), F.lit(0))
     rows = workspace.store(docs.select("doc_id", weight.alias("size"), *carried, key.alias("_group")))
     groups = rows.groupBy(F.col("_group").alias("part")).agg(F.lit(0).alias("subset"), F.sum("size").alias("weight"))
-    placed = _place(workspace.store(groups), shards, max(block_subsets, 4 * shards), workspace)
+    placed = _place_groups(workspace.store(groups), shards, max(block_subsets, 4 * shards), workspace)
     sharded = rows.join(placed.select(F.col("part").alias("_group"), "shard"), "_group").drop("_group")
     return with_running_total(sharded, "slot", F.lit(1), ["doc_id", "size"], ["shard"])
 
 
+def _place_groups(groups: DataFrame, shards: int, block_subsets: int, workspace: Workspace) -> DataFrame:
+    """The `shard` of each group (`part`): the lightest are combined with the one partition that all others make."""
+    lightest = workspace.store(groups.orderBy("weight", "part").limit(block_subsets))
+    others = workspace.store(groups.join(F.broadcast(lightest), "part", "left_anti"))
+    others = _place(others, shards, block_subsets, workspace).select("part", "weight", F.col("shard").alias("subset"))
+    loads = others.groupBy(F.lit(_OTHERS).alias("part"), "subset").agg(F.sum("weight").alias("weight"))
+    placed = _place(lightest.unionByName(loads), shards, block_subsets + shards, workspace)
+    is_load = F.col("part") == _OTHERS
+    others = others.join(F.broadcast(placed.where(is_load).select("subset", "shard")), "subset")
+    return others.select("part", "shard").union(placed.where(~is_load).select("part", "shard"))
+
+
 def _place(subsets: DataFrame, shards: int, block_subsets: int, workspace: Workspace) -> DataFrame:
     """The final `shard` of each (`part`, `subset`), given the weights of the subsets of some partial partitions."""
     count, total = subsets.agg(F.count("*"), F.sum("weight")).first()
     if count <= block_subsets:
         combined = workspace.store(_combined(subsets.withColumn("block", F.lit(_WIDEST)), shards))
-        return combined.select("part", "subset", F.col("target").alias("shard"))
+        return combined.select("part", "subset", "weight", F.col("target").alias("shard"))
 
     spread = F.max("weight") - F.when(F.count("*") == shards, F.min("weight")).otherwise(0)
     spreads = subsets.groupBy("part").agg(spread.alias("spread"))
@@ -65,8 +78,8 @@ def _place(subsets: DataFrame, shards: int, block_subsets: int, workspace: Works
     blocked = subsets.join(widest, "part", "left").withColumn("block", F.coalesce("block", number))
     combined = workspace.store(_combined(blocked, shards, loads / max(1, total - loads.sum())))
     upper = combined.groupBy("block", "target").agg(F.sum("weight")).toDF("part", "subset", "weight")
-    placed = _place(upper, shards, block_subsets, workspace).toDF("block", "target", "shard")
-    return combined.join(placed, ["block", "target"]).select("part", "subset", "shard")
+    placed = _place(upper, shards, block_subsets, workspace).drop("weight").toDF("block", "target", "shard")
+    return combined.join(placed, ["block", "target"]).select("part", "subset", "weight", "shard")
 
 
 def _combined(blocked: DataFrame, shards: int, imbalance: Sequence[float] = ()) -> DataFrame:
