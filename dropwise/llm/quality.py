@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.llm.arrays import fingerprint, from_lists, mix, offsets_of, owners_of, to_lists
+from dropwise.llm.arrays import fingerprint, from_lists, mix, owners_of, to_lists
 from dropwise.llm.examples import labelled_sample
 from dropwise.llm.tables import scratch
 from dropwise.llm.text import Words, batch_function, bounded, code_points, split_words

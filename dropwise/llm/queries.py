@@ -1,9 +1,8 @@
 """Each operator applied to a folder of Parquet tables, with its result reduced to ids, counts and digests."""
 
 import os
-import zlib
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +18,15 @@ from dropwise.llm import (
     toxicity,
     vector_search,
 )
-from dropwise.llm.arrays import from_lists
 from dropwise.llm.examples import fold
 from dropwise.llm.tables import Workspace
-from dropwise.llm.text import batch_function
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# The statements here are DuckDB SQL that gives the same results by brute force.
+_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -67,6 +67,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE words AS (
+        SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    ), shingles AS (
+        SELECT DISTINCT doc_id, unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+        FROM words WHERE len(words) > 0
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ), links AS (
+        SELECT one, other FROM (
+            SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+            FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+        ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        WHERE 100 * common >= 75 * (a.n + b.n - common)
+    ), reached AS (
+        SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+    )
+    SELECT doc_id, n AS n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need three quarters of the five-word shingles in common."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
@@ -93,6 +115,20 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed_chars", removed)
 
 
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+        vec_id, score
+    FROM scores QUALIFY rank <= 5
+"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best rows by integer inner product for every fiftieth embedding."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -116,14 +152,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     path = Workspace(spark, "tokens").new_path()
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=2)
-    checksum = batch_function(_crc32_of_ids, "long")(F.col("ids")).alias("ids_crc32")
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
-
-
-def _crc32_of_ids(lists: pa.ListArray) -> pa.Array:
-    offsets, ids = from_lists(lists)
-    ids = ids.astype("<u4")
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
+    written = token_files.read_token_files(spark, path, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +166,29 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+    WITH texts AS (
+        SELECT doc_id, item_id::VARCHAR AS item,
+            regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+    ), windows AS (
+        SELECT DISTINCT item, unnest([words[i + 1 : i + 10] FOR i IN range(greatest(len(words) - 9, 1))]) AS run
+        FROM texts WHERE doc_id IS NULL AND len(words) > 0
+    ), runs AS (
+        SELECT doc_id, n, unnest(range(len(words) - n + 1)) AS start,
+            unnest([words[i + 1 : i + n] FOR i IN range(len(words) - n + 1)]) AS run
+        FROM texts, (SELECT DISTINCT len(run) AS n FROM windows) WHERE doc_id IS NOT NULL
+    ), hits AS (
+        SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items
+        FROM (SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM runs JOIN windows USING (run))
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+    FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a ten-word window of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

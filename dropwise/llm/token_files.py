@@ -5,7 +5,6 @@ with one row per file. Every task attempt writes under fresh names and Spark com
 repeated task can leave unlisted files but never a wrong dataset.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -15,71 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from dropwise import storage
-from dropwise.llm.arrays import from_lists, offsets_of, slices_within, to_lists
+from dropwise.llm.arrays import from_lists, slices_within
 from dropwise.llm.seekable import FRAME_BYTES, TokenFileReader, TokenFileWriter
 from dropwise.llm.tables import id_and_text, stored, with_running_total
-from dropwise.llm.text import bounded, cut_words, flat_bytes
+from dropwise.llm.text import bounded
+from dropwise.llm.text_encoder import TextEncoder
 from dropwise.task_files import open_folder
 
 FILE_TOKENS = 2**27
 
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
 _ENCODING_BYTES = 16 * 2**20
-_WORDS_AT_ONCE = 2048
 _TOKENS_AT_ONCE = 2**21
-# The bytes with which a white-space character can begin in UTF-8, the visible ASCII signs, and the ASCII letters.
-_MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
-_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-
-
-class TextEncoder:
-    """The ids that the tokenizers library gives for whole texts, without special tokens added.
-
-    A plain byte-level tokenizer never merges across the bounds of words. Texts are then cut there, and each
-    distinct word of a batch is encoded once, which gives the same ids in a fraction of the time.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.highest_id = max(self._tokenizer.get_vocab().values())
-        spec = json.loads(definition)
-        splitter = spec["pre_tokenizer"] or {}
-        self._splits_words = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not spec["normalizer"]
-            and not any(set(token["content"]) & set(" \n.,") for token in spec["added_tokens"])
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
-        )
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = flat_bytes(texts)
-        words = cut_words(data, offsets, _word_bounds(data) if self._splits_words else offsets)
-        distinct = words.distinct.cast(pa.large_string())
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(distinct), _WORDS_AT_ONCE):
-            part = distinct[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        return words.expand(to_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids)))
-
-
-def _word_bounds(data: np.ndarray) -> np.ndarray:
-    """The places before a word's leading space, around a lone line end, and between a letter and a stop or comma."""
-    inner = data[1:-1]
-    spaces, breaks, stops, commas = (np.flatnonzero(inner == byte) + 1 for byte in b" \n.,")
-    breaks, marks = breaks[_VISIBLE[data[breaks - 1]]], np.append(stops, commas)
-    spaces, lone_breaks = (places[~_MAY_BEGIN_BLANK[data[places + 1]]] for places in (spaces, breaks))
-    return np.concatenate([spaces, breaks, lone_breaks + 1, marks[_LETTER[data[marks - 1]]]])
 
 
 def write_token_files(
@@ -101,13 +49,12 @@ def write_token_files(
         raise FileExistsError(f"{path} already holds a dataset")
     storage.make_folder(spark, f"{path}/data")
     folder_uri = storage.uri(spark, f"{path}/data")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = bounded(batches, _ENCODING_BYTES)
         for first in batches:
-            encoder, name = TextEncoder(definition.value), f"tokens-{uuid.uuid4().hex}.zst"
-            files, folder = open_folder(folder_uri)
+            (files, folder), name = open_folder(folder_uri), f"tokens-{uuid.uuid4().hex}.zst"
             n_documents = n_tokens = 0
             with files.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                 writer = TokenFileWriter(stream, 2 if max(encoder.highest_id, end_id) < 2**16 else 4, frame_bytes)
@@ -134,24 +81,28 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_MANIFEST}, start long").parquet(f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None, packed: bool = False
+) -> DataFrame:
     """`doc_id`, `start` (the tokens before it in the dataset), `n_tokens` and `ids` of all documents, or of some.
 
     With `doc_ids`, only the files whose range holds one are opened, and only those documents' frames are fetched.
-    Ids that the dataset lacks give no row. A frame that fails its checksum fails the read.
+    Ids that the dataset lacks give no row. A frame that fails its checksum fails the read. If `packed`,
+    `ids` is not a list but the bytes of little-endian 32-bit integers, ready to be viewed as a tensor.
     """
     folder_uri = storage.uri(spark, f"{path}/data")
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_file(folder_uri, entry, wanted)
+            yield from _read_file(folder_uri, entry, wanted, packed)
 
     manifest = read_manifest(spark, path)
-    return manifest.repartitionByRange(max(1, manifest.count()), "start").mapInArrow(read, _DOCUMENTS)
+    schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return manifest.repartitionByRange(max(1, manifest.count()), "start").mapInArrow(read, schema)
 
 
-def _read_file(folder_uri: str, entry: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _read_file(folder_uri: str, entry: dict, wanted: np.ndarray | None, packed: bool) -> Iterator[pa.RecordBatch]:
     if wanted is not None:
         wanted = wanted[(wanted >= entry["first_doc_id"]) & (wanted <= entry["last_doc_id"])]
         if not len(wanted):
@@ -162,11 +113,11 @@ def _read_file(folder_uri: str, entry: dict, wanted: np.ndarray | None) -> Itera
         places = np.arange(len(reader.documents)) if wanted is None else reader.places_of(wanted)
         lengths = reader.documents["n_tokens"][places].astype(np.int64)
         for part in slices_within(lengths, _TOKENS_AT_ONCE):
-            ids = np.concatenate(list(reader.read(places[part]))).astype(np.int32)
+            ids = [own.astype("<i4") for own in reader.read(places[part])]
             columns = {
                 "doc_id": reader.documents["doc_id"][places[part]],
                 "start": entry["start"] + reader.starts[places[part]],
                 "n_tokens": lengths[part],
-                "ids": to_lists(offsets_of(lengths[part]), ids),
+                "ids": [own.tobytes() for own in ids] if packed else ids,
             }
             yield pa.record_batch(columns)

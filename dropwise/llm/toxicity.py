@@ -123,7 +123,7 @@ def fit_toxicity(
 
         vector = batch_function(vectorise, _VECTOR_TYPE)(F.col("text")).alias("vector")
         vectors = workspace.store(sample.select("doc_id", "label", vector).select("doc_id", "label", "vector.*"))
-        size, toxic, postings = (n or 0 for n in vectors.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms"))).first())
+        size, toxic, postings = vectors.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms"))).fillna(0).first()
         indexed = vectors.where(F.pmod(F.xxhash64("doc_id"), F.lit(postings + 1)) <= max_postings)
         entries = indexed.where(F.size("terms") > 0).groupBy("terms", "weights")
         counts = F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.sum("label").alias("toxic")
@@ -147,7 +147,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _candidate_terms(words: Words) -> pa.ListArray:
     """For each distinct word, itself and its beginnings."""
     spelled = words.distinct.cast(pa.string())
-    forms = [spelled, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, n), "", "*") for n in _BEGINNINGS)]
+    beginnings = (pc.utf8_slice_codeunits(spelled, 0, length) for length in _BEGINNINGS)
+    forms = [spelled, *(pc.binary_join_element_wise(beginning, "", "*") for beginning in beginnings)]
     has_form = pc.utf8_length(spelled).to_numpy()[:, None] >= np.array([0, *_BEGINNINGS])
     word, form = np.nonzero(has_form)
     return to_lists(offsets_of(has_form.sum(axis=1)), pa.concat_arrays(forms).take(form * len(spelled) + word))
@@ -183,8 +184,8 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
         yield pa.record_batch({"term": np.arange(len(totals)), "documents": totals})
 
     texts = docs.select(F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    frequencies = np.zeros(len(terms) + 1)
-    for term, documents in texts.mapInArrow(count, "term long, documents long").groupBy("term").sum("documents").collect():
+    counts, frequencies = texts.mapInArrow(count, "term long, documents long"), np.zeros(len(terms) + 1)
+    for term, documents in counts.groupBy("term").sum("documents").collect():
         frequencies[term] = documents
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
@@ -207,7 +208,8 @@ def _select_terms(sample: DataFrame, max_terms: int, workspace: Workspace) -> pa
             sums = [np.bincount(places, weights).astype(float) for weights in (share, share * label)]
             yield pa.record_batch([numbered.dictionary, *sums], ["term", "seen", "toxic"])
 
-    counts = sample.join(F.broadcast(shares), ["doc_id", "label"]).mapInArrow(count, "term string, seen double, toxic double")
+    weighted = sample.join(F.broadcast(shares), ["doc_id", "label"])
+    counts = weighted.mapInArrow(count, "term string, seen double, toxic double")
     totals = [F.round(F.sum(name), 6).alias(name) for name in ("seen", "toxic")]
     counts = workspace.store(counts.groupBy("term").agg(*totals).where("seen > 1"))
 

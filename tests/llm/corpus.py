@@ -1,12 +1,13 @@
 """Small corpora for the tests. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Tie TIE tie", "nul\x00byte and no-break space", "ÄÖÜ 東京 😀 ▁mark", "a\r\nb\n\n"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Tie TIE tie"]
+ODD_TEXTS += ["nul\x00byte and\u00a0no-break space", "ÄÖÜ 東京 😀 ▁mark", "a\r\nb\n\n"]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("score", "digest", "rank", "size", "shard", "label", "component", "spans", "match", "ids", "part")
@@ -33,6 +34,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return spark.createDataFrame(pa.table(columns)).coalesce(partitions)
 
 
+def record_calls(monkeypatch, module, name: str, measure: Callable) -> list:
+    """Note a measure of the arguments of every call of a module's function."""
+    function, measures = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda *given: measures.append(measure(*given)) or function(*given))
+    return measures
+
+
 def by_id(result: DataFrame) -> dict[int, dict]:
     """The rows of a result that has one per document."""
     rows = result.toArrow().to_pylist()

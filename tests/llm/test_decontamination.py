@@ -5,7 +5,7 @@ import numpy as np
 
 from dropwise.llm import decontamination
 from dropwise.llm.decontamination import Patterns, drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence
+from tests.llm.corpus import ODD_TEXTS, documents, prose, record_calls, sentence
 
 ITEMS = [
     *((seed, sentence(seed, 25, 30)) for seed in (2, 9, 10)),
@@ -43,7 +43,8 @@ def test_matches_are_those_of_a_plain_search_over_several_slices(spark):
     for seed in range(100, 200):
         start = draw.randrange(16)
         copied = prose(draw.choice([2, 9, 10]), 25, 30)[start : start + draw.randrange(8, 14)]
-        texts.append(", ".join(prose(seed, draw.randrange(300), 30) + copied + ["an item without id"] * (seed % 9 == 0)))
+        copied += ["an item without id"] * (seed % 9 == 0)
+        texts.append(", ".join(prose(seed, draw.randrange(300), 30) + copied))
     docs = documents(spark, [*enumerate(texts), (10, texts[10]), (None, "東京")])
     expected = [plain_search(*row) for row in enumerate(texts)]
 
@@ -57,8 +58,7 @@ def test_matches_are_those_of_a_plain_search_over_several_slices(spark):
 
 def test_most_places_of_a_clean_text_are_skipped(monkeypatch):
     patterns = Patterns.build(np.arange(100), np.arange(91), np.zeros(91, int), 10)
-    looked_at, hashes = [], decontamination._block_hashes
-    monkeypatch.setattr(decontamination, "_block_hashes", lambda *given: looked_at.append(len(given[1])) or hashes(*given))
+    looked_at = record_calls(monkeypatch, decontamination, "_block_hashes", lambda _, ends, *rest: len(ends))
 
     found = list(patterns.search(np.random.default_rng(0).integers(0, 1000, 80_000)))
 

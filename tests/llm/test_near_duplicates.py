@@ -10,7 +10,7 @@ from dropwise.llm.components import connected_components
 from dropwise.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from dropwise.llm.similarity_sketch import Similarity
 from dropwise.llm.tables import scratch
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence
+from tests.llm.corpus import ODD_TEXTS, documents, prose, record_calls, sentence
 
 
 def shingles_of(text):
@@ -56,10 +56,8 @@ def test_groups_match_comparing_all_pairs(spark):
 def test_hot_buckets_cost_one_comparison_per_document(spark, monkeypatch):
     copies = [edited(prose(1, 200), 1, seed) for seed in range(600)] + [sentence(1, 200)] * 300
     sharing = [f"{sentence(2, 75)} {sentence(seed, 30)}" for seed in range(10, 610)]
-    verified, screened = [], []
-    verify, screen = near_duplicates._verified, near_duplicates._screened
-    monkeypatch.setattr(near_duplicates, "_verified", lambda rows, *rest: verified.append(rows.count()) or verify(rows, *rest))
-    monkeypatch.setattr(near_duplicates, "_screened", lambda rows, *rest: screened.append(rows.count()) or screen(rows, *rest))
+    verified = record_calls(monkeypatch, near_duplicates, "_verified", lambda rows, *rest: rows.count())
+    screened = record_calls(monkeypatch, near_duplicates, "_screened", lambda rows, *rest: rows.count())
 
     kept = find_near_duplicates(documents(spark, enumerate(copies + sharing))).where("kept")
 

@@ -47,13 +47,15 @@ def test_removal_matches_a_plain_scan_and_offsets_refer_to_the_original(spark):
 
 def test_layout_survives_and_odd_rows_have_a_defined_result(spark):
     line, passage = "all rights reserved by nobody", " ".join(prose(1, 60))
-    rows = [(1, f"{line}\nfirst {passage}"), (2, f"top\n  ALL rights  reserved by ｎobody\nbefore {passage} after\nend")]
+    respelled = "  ALL rights  reserved by \uff4eobody"
+    rows = [(1, f"{line}\nfirst {passage}"), (2, f"top\n{respelled}\nbefore {passage} after\nend")]
     docs = documents(spark, [*rows, rows[0], (3, None), (4, line), (None, line)])
 
     cleaned = drop_repeated_text(docs)
 
+    expected = [rows[0], (2, "top\nbefore after\nend"), (3, None), (4, "")]
     assert cleaned.dtypes == docs.dtypes
-    assert sorted(cleaned.select("doc_id", "text").collect()) == [rows[0], (2, "top\nbefore after\nend"), (3, None), (4, "")]
+    assert sorted(cleaned.select("doc_id", "text").collect()) == expected
 
 
 def test_paragraphs_and_a_rank_of_the_callers(spark):

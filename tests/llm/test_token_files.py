@@ -12,11 +12,12 @@ from tokenizers import Tokenizer
 
 from dropwise.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from dropwise.llm.seekable import TokenFileReader, TokenFileWriter
-from dropwise.llm.token_files import TextEncoder, read_token_files, write_token_files
+from dropwise.llm.text_encoder import TextEncoder
+from dropwise.llm.token_files import read_token_files, write_token_files
 from dropwise.session import settings as session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, sentence
 
-FRAGMENTS = [*" \n\t\r.,'!a1é\x1c\x85  　", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!a1é÷ÿ×Ö©\x1c\x85\u00a0\u2003\u3000", "  ", "'s", "word", "<|endoftext|>"]
 IDS = np.random.default_rng(0).integers(0, 100_000, 20_000)
 
 

@@ -23,8 +23,8 @@ def test_results_are_exact_with_ties_copies_and_odd_rows(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 12))
     vectors[::3] = vectors[0]
     usable = [*enumerate(vectors.tolist()), (600, [0.0] * 12), (610, []), (620, [3.0, -2.0]), (630, [1e6 + 0.3] * 13)]
-    odd = [(640, None), (650, [1.0, None]), (660, [math.nan]), (670, [math.inf]), (680, [1e30]), (None, [9.0]), usable[10]]
-    rows = table(spark, usable + odd)
+    odd = [(640, None), (650, [1.0, None]), (660, [math.nan]), (670, [math.inf]), (680, [1e30]), (None, [9.0])]
+    rows = table(spark, usable + odd + usable[10:11])
 
     found = search(build_index(rows, 3, block_components=1000), rows.where("vec_id % 10 = 0"), 5, query_components=700)
 
