@@ -2,9 +2,12 @@
 
 Units are normalised and hashed, equal digests are grouped over the whole corpus, and every occurrence but the first
 in rank is cut out. Besides lines or paragraphs, every run of `passage_words` words is a unit, because a passage that
-was pasted into the middle of a line changes that line's digest. To spare hashing all such runs, each is filed under
-its anchor, the half-length run inside it with the smallest hash. Neighbouring runs mostly share their anchor and
-equal runs always do, so only the runs of repeated anchors are hashed, and none is missed.
+was pasted into the middle of a line changes that line's digest.
+
+There is such a run at every word, which is too many to shuffle. So each has an anchor, the half-length run inside it
+with the smallest hash, and neighbouring runs with one anchor form a stretch, which is hashed like a line. Equal runs
+always share their anchor. Single runs are therefore needed only where an anchor has different stretches, as at the
+ends of a repeated passage, and none is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.arrays import (
+    fingerprint,
     from_lists,
     offsets_of,
     owners_of,
@@ -27,7 +31,7 @@ from dropwise.llm.arrays import (
     to_struct,
     window_fingerprints,
 )
-from dropwise.llm.tables import one_row_per_id, scratch, stored, text_digest, unused_name
+from dropwise.llm.tables import Workspace, scratch, stored, unused_name, with_unique_ids
 from dropwise.llm.text import Words, bounded, flat_bytes, split_words
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
@@ -76,20 +80,19 @@ def drop_repeated_text(docs: DataFrame, units: Units = Units(), rank: Column | N
 
 def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[DataFrame, Column]:
     """The documents joined with the spans of words to remove, and the column that removes them."""
-    docs = one_row_per_id(docs.where(F.col("doc_id").isNotNull()), text_digest())
+    docs = with_unique_ids(docs)
     text = F.make_valid_utf8(F.col("text").cast("string"))
     rank = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit(2**63 - 1))
     ranked = docs.select(F.col("doc_id").cast("long"), rank.alias("rank"), text.alias("text"))
 
     with scratch(docs.sparkSession, "repeated-text") as workspace:
-        found = workspace.store(ranked.mapInArrow(lambda batches: _lines_and_anchors(batches, units), _UNITS))
-        repeats = _later_occurrences(found.where("low IS NOT NULL"))
+        found = workspace.store(ranked.mapInArrow(lambda batches: _lines_and_stretches(batches, units), _UNITS))
+        repeats, firsts = _sort_out(found, workspace)
         if units.passage_words:
-            anchors = found.where("low IS NULL")
-            repeated = anchors.groupBy("high").count().where("count > 1")
-            suspects = ranked.join(workspace.store(_spans(anchors.join(repeated, "high", "left_semi"))), "doc_id")
+            varied = workspace.store(firsts.groupBy("high").count().where("count > 1"))
+            suspects = ranked.join(workspace.store(_spans(firsts.join(varied, "high", "left_semi"))), "doc_id")
             passages = suspects.mapInArrow(lambda batches: _passages(batches, units.passage_words), _UNITS)
-            repeats = repeats.union(_later_occurrences(workspace.store(passages)))
+            repeats = repeats.union(_sort_out(workspace.store(passages), workspace)[0])
         spans = stored(_spans(repeats), "repeated-text")
 
     name = unused_name(docs, "spans")
@@ -97,11 +100,14 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[Data
     return joined, F.arrow_udf(_cut_all, _CUT_TYPE)(text, F.col(name))
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    place = F.struct("rank", "doc_id", "first")
-    groups = units.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    repeats = units.join(groups.where("count > 1"), ["high", "low"]).where(place != F.col("earliest"))
-    return repeats.select("doc_id", "first", "last")
+def _sort_out(units: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Among the units whose digest's high half recurs: the later occurrences of each digest, and the first."""
+    recurring = workspace.store(units.groupBy("high").count().where("count > 1").select("high"))
+    units = workspace.store(units.join(recurring, "high", "left_semi"))
+    place = F.struct("rank", "doc_id", "first", "last")
+    groups = workspace.store(units.groupBy("high", "low").agg(F.min(place).alias("earliest")))
+    repeats = units.join(groups, ["high", "low"]).where(place != F.col("earliest"))
+    return repeats.select("doc_id", "first", "last"), groups.select("high", "earliest.*")
 
 
 def _spans(units: DataFrame) -> DataFrame:
@@ -122,8 +128,8 @@ def _normal_hashes(words: Words) -> np.ndarray:
     return replace(words, distinct=normal.cast(pa.large_binary())).fingerprints()[words.ids]
 
 
-def _unit_rows(batch: pa.RecordBatch, words: Words, firsts, lasts, high, low=None) -> pa.RecordBatch:
-    """Rows for units given by places in the batch. A digest has two halves, and an anchor only the high one."""
+def _unit_rows(batch: pa.RecordBatch, words: Words, firsts, lasts, high, low) -> pa.RecordBatch:
+    """Rows for units at places in the batch. A digest has two halves; a stretch's high one is its anchor."""
     docs = np.searchsorted(words.offsets, firsts, "right") - 1
     columns = {
         "doc_id": batch["doc_id"].take(docs),
@@ -131,12 +137,12 @@ def _unit_rows(batch: pa.RecordBatch, words: Words, firsts, lasts, high, low=Non
         "first": (firsts - words.offsets[docs]).astype(np.int32),
         "last": (lasts - words.offsets[docs]).astype(np.int32),
         "high": high.astype(np.int64),
-        "low": pa.nulls(len(high), pa.int64()) if low is None else low.astype(np.int64),
+        "low": low.astype(np.int64),
     }
     return pa.record_batch(columns)
 
 
-def _lines_and_anchors(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+def _lines_and_stretches(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         words = split_words(batch["text"])
         hashes = _normal_hashes(words)
@@ -149,32 +155,38 @@ def _lines_and_anchors(batches: Iterable[pa.RecordBatch], units: Units) -> Itera
         yield _unit_rows(batch, words, firsts, ends - 1, *np.frombuffer(digests, np.int64).reshape(-1, 2).T)
 
         if units.passage_words:
-            starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - units.passage_words + 1, 0))
-            anchors, at_front = (column[starts] for column in _anchors(hashes, units.passage_words))
-            # One row per occurrence of an anchor, so that text which loops shows as repeated too.
-            heads = run_heads(anchors) | run_heads(starts - np.arange(len(starts))) | np.roll(at_front, 1)
-            yield _unit_rows(batch, words, starts[heads], starts[np.roll(heads, -1)], anchors[heads])
+            yield _unit_rows(batch, words, *_stretches(hashes, words.offsets, units.passage_words))
+
 
+def _stretches(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The first and last word of each stretch, its anchor, and the sum of its runs' hashes."""
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+    anchors, runs, at_front = _runs(hashes, starts, width)
+    # A stretch ends with each occurrence of its anchor, so that text which loops shows as repeated too.
+    heads = run_heads(anchors) | run_heads(starts - np.arange(len(starts))) | np.roll(at_front, 1)
+    lasts = starts[np.roll(heads, -1)] + width - 1
+    return starts[heads], lasts, anchors[heads], np.add.reduceat(runs, np.flatnonzero(heads))
 
-def _anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every `width` consecutive words, the smallest hash of a half-length run, and whether the first has it."""
-    covered = width // 2
-    smallest = halves = window_fingerprints(hashes, covered)
+
+def _runs(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the runs of `width` words at some starts: the anchor, the hash, and whether the anchor comes first."""
+    half = covered = width // 2
+    smallest = halves = window_fingerprints(hashes, half)
     while covered < width:
-        step = min(covered - width // 2 + 1, width - covered)
+        step = min(covered - half + 1, width - covered)
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return smallest, smallest == halves[: len(smallest)]
+    anchors, parts = smallest[starts], [halves[starts + place] for place in sorted({0, half, width - half})]
+    return anchors, fingerprint(parts), anchors == parts[0]
 
 
 def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of `width` words that start in a document's `spans`."""
+    """The runs of `width` words within a document's `spans`."""
     for batch in bounded(batches):
         words = split_words(batch["text"])
-        hashes = _normal_hashes(words)
         firsts, lasts = _unpack(batch["spans"], words)
-        starts = ranges(firsts, lasts - firsts + 1)
-        digest = _anchors(hashes, width)[0][starts], window_fingerprints(hashes, width)[starts]
-        yield _unit_rows(batch, words, starts, starts + width - 1, *digest)
+        starts = ranges(firsts, lasts - firsts - width + 2)
+        anchors, runs, _ = _runs(_normal_hashes(words), starts, width)
+        yield _unit_rows(batch, words, starts, starts + width - 1, runs, anchors)
 
 
 def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:

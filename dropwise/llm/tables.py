@@ -18,7 +18,8 @@ class Workspace:
     """A fresh folder of tables under the session's checkpoint folder, removed when the application ends.
 
     Writing a table cuts lineage in a way that survives the loss of executors, and fixes whatever depended on how
-    rows were dealt to tasks.
+    rows were dealt to tasks. It also matters for hot keys: Spark splits them in a join with a stored aggregate, but
+    not in a join with one that it computes on the way.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -81,6 +82,16 @@ def one_row_per_id(rows: DataFrame, order: Column) -> DataFrame:
     return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, and of those that share one, the one whose text has the smallest digest.
+
+    Only the ids are read to see whether any repeats, so that a sound table is spared a shuffle of its texts.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    most = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0]
+    return one_row_per_id(docs, text_digest()) if most and most > 1 else docs
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
