@@ -23,6 +23,7 @@ from dropwise.jobs import (
     country_lookups,
     country_matching,
     file_checks,
+    inbox,
     invoice_intake,
     invoice_ratings,
     operations,
@@ -30,6 +31,7 @@ from dropwise.jobs import (
     raw_files,
     sales_archive,
     sales_insights,
+    sales_recall,
     sales_routing,
     stock_lateness,
     stock_means,
@@ -71,6 +73,8 @@ COMMANDS = (
     sales_archive.total_weekly_units,
     sales_archive.catch_up_sales,
     sales_archive.compact_archive,
+    sales_recall.load_recallable_sales,
+    sales_recall.recall_files,
     sales_routing.store_country_counts,
     sales_routing.log_country_counts,
     sales_routing.fan_out_sales,
@@ -137,6 +141,7 @@ COMMANDS = (
     raw_files.ingest_bars,
     raw_files.ingest_invoices,
     raw_files.ingest_adverts,
+    inbox.load_inbox,
     file_checks.check_headers,
     file_checks.find_redeliveries,
     file_checks.count_line_faults,

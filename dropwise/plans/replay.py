@@ -111,8 +111,8 @@ class Replay:
         writer = rows.select(*cells, "drop").write.partitionBy("drop")
         writer.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **csv_format.WRITE).csv(waiting)
         self._input_bytes[feed.name] = storage.size(self._spark, waiting)
-        folder = DropFolder(self._drop_folder(feed), stamped, exported=True, multiline=bool(seen.get["line_breaks"]))
-        return HeldDrops(self._spark, waiting, folder)
+        landed, multiline = self._drop_folder(feed.name), bool(seen.get["line_breaks"])
+        return HeldDrops(self._spark, waiting, DropFolder(landed, stamped, exported=True, multiline=multiline))
 
     def backlog(self, feed: Feed, *, stamped: bool = False, where: Column | None = None) -> DropFolder:
         """A drop folder in which all of a feed's drops have landed."""
@@ -124,13 +124,14 @@ class Replay:
         with ThreadPoolExecutor(len(feeds)) as pool:
             return list(pool.map(write, feeds))
 
-    def raw_files(self, feed: Feed) -> DropFolder:
-        """A drop folder with the feed's unparsed files, byte for byte.
+    def raw_files(self, feed: Feed | None) -> DropFolder:
+        """A drop folder with the unparsed files of one feed or of all, byte for byte.
 
         Recorded names are not trusted as paths. A file is named by its id, and keeps what decides whether it
         is read: a leading `.` or `_`, and the ending `.csv`.
         """
-        files = recorded_files(self._spark, self._data_dir).where(F.col("folder") == feed.name)
+        files = recorded_files(self._spark, self._data_dir)
+        files, label = (files.where(F.col("folder") == feed.name), feed.name) if feed else (files, "inbox")
         name = F.concat(
             F.regexp_extract("file_name", r"\A([._]?)", 1),
             F.col("file_id"),
@@ -138,14 +139,14 @@ class Replay:
             slug(F.col("file_name")),
             F.regexp_extract("file_name", r"(\.csv)\z", 1),
         )
-        path = self._drop_folder(feed)
+        path = self._drop_folder(label)
         writer = NamedFileWriter(storage.uri(self._spark, path))
         files.select(name.alias("name"), F.col("file_text").alias("text")).foreachPartition(writer.write_partition)
-        self._input_bytes[feed.name] = storage.size(self._spark, path)
+        self._input_bytes[label] = storage.size(self._spark, path)
         return DropFolder(path)
 
-    def _drop_folder(self, feed: Feed) -> str:
-        path = self.path(f"input/landed/{feed.name}")
+    def _drop_folder(self, name: str) -> str:
+        path = self.path(f"input/landed/{name}")
         storage.make_folder(self._spark, path)
         return path
 

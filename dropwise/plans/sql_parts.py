@@ -36,6 +36,12 @@ VISIBLE_FILES = r"""(
     )
 )"""
 
+# The cells of a `line_text`.
+CELLS = """list_transform(
+    regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+    lambda cell: nullif(CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
+)"""
+
 _CELL_PATTERNS = {
     INTEGER: (r"[+-]?[0-9]+", "INTEGER"),
     NUMBER: (r"NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", "DOUBLE"),
@@ -45,11 +51,8 @@ _CELL_PATTERNS = {
 
 def file_lines(feed: Feed, file_condition: str = "true") -> str:
     """The lines after the first of a feed's files, as `file_id`, `line_text` and a list of `cells`."""
-    return rf"""(
-        SELECT *, list_transform(
-            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-            lambda cell: nullif(CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
-        ) AS cells
+    return f"""(
+        SELECT *, {CELLS} AS cells
         FROM (
             SELECT file_id, unnest(lines[2:]) AS line_text
             FROM {VISIBLE_FILES} WHERE folder = '{feed.name}' AND {file_condition}

@@ -102,9 +102,18 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def file_path() -> Column:
+    """The path of a row's file, spelled as `storage.qualified` spells it."""
+    return _unescaped(F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")))
+
+
 def _file_name() -> Column:
-    """The name of a row's file. Spark gives it as in a URI, where a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return _unescaped(F.col("_metadata.file_name")).alias("file_name")
+
+
+def _unescaped(text: Column) -> Column:
+    """Spark gives paths as in a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _parse(reader: DataFrameReader | DataStreamReader, folder: DropFolder, feed: Feed) -> DataFrame:

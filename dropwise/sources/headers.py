@@ -52,15 +52,38 @@ def read_all_lines(reader: DataFrameReader | DataStreamReader, folder: DropFolde
     )
 
 
-def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file in a batch of `read_all_lines`, with its header line and the verdict.
+def without_marks(lines: DataFrame) -> DataFrame:
+    """The lines of `read_all_lines` without leading byte order marks, as files that were joined together have them."""
+    return lines.withColumn("line", F.ltrim("line", F.lit("\ufeff"))).where(F.col("line").rlike(_NOT_BLANK))
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file in a batch of `read_all_lines`, with its `header_line`.
 
     Each task reduces its own lines first, so a huge file is read in parallel and never held whole.
     """
     # The id only has to order the lines of one split, and a split is scanned in order, also by a repeated task.
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    headers = numbered.groupBy("file_path").agg(F.min_by("line", F.struct("split", "line_id")).alias("header_line"))
-    return with_verdict(headers, F.lit(feed.name))
+    return numbered.groupBy("file_path").agg(F.min_by("line", F.struct("split", "line_id")).alias("header_line"))
+
+
+def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The `first_lines` of some files that should be of one feed, each with the verdict."""
+    return with_verdict(first_lines(lines), F.lit(feed.name))
+
+
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add the `feed` that has the names of a `header_line` in any order and case, and its columns' `positions`."""
+    cells = F.split(F.lower("header_line"), ",")
+    named = files.withColumn("names", F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1")))
+
+    def layout(feed: Feed, headings: list[str]) -> Column:
+        positions = F.array(*(F.array_position("names", heading) - 1 for heading in headings))
+        found = F.struct(F.lit(feed.name).alias("feed"), positions.alias("positions"))
+        return F.when(F.sort_array("names") == F.lit(sorted(headings)), found)
+
+    layouts = (layout(feed, header.lower().split(",")) for feed in FEEDS for header in feed.headers)
+    return named.withColumn("layout", F.coalesce(*layouts)).select(*files.columns, "layout.*")
 
 
 def accepted_rows(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:

@@ -23,14 +23,26 @@ def parse_strictly(lines: DataFrame, feed: Feed) -> DataFrame:
     cells = F.from_csv(line, layout, csv_format.READ | {"columnNameOfCorruptRecord": "misfit"})
     # As a generator, the parse happens once per line and not once for each column that is used.
     split = lines.select("*", F.inline(F.array(cells)))
-    values = {field.name: _typed(field) for field in feed.fields if field.type != TEXT}
+    values = {field.name: _typed(F.col(field.name), field) for field in feed.fields if field.type != TEXT}
     unreadable = {name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()}
     reason = first_broken_rule(cell_count=F.col("misfit").isNotNull(), **unreadable)
     return split.withColumns({"reason": reason, **values}).drop("misfit")
 
 
-def _typed(field: Field) -> Column:
-    text = F.col(field.name)
+def parse_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed columns, each from the cell of `line` that the row's own `positions` name for it."""
+    names = [f"_cell_{number}" for number in range(len(feed.fields))]
+    line = csv_format.without_surplus(F.col("line"), len(names))
+    cells = F.from_csv(line, ", ".join(f"{name} string" for name in names), csv_format.READ)
+    split = lines.select("*", F.inline(F.array(cells))).withColumn("_cells", F.array(*names))
+    ordered = split.withColumns({name: F.col("_cells")[F.col("positions")[i]] for i, name in enumerate(feed.columns)})
+    typed = (_typed(F.col(field.name), field).alias(field.name) for field in feed.fields)
+    return ordered.select(*lines.columns, *typed)
+
+
+def _typed(text: Column, field: Field) -> Column:
+    if field.type == TEXT:
+        return text
     if field.type == TIME:
         return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{csv_format.TIME_PATTERN}X"))
     return F.when(text.rlike(_SPELLINGS[field.type]), text.try_cast(field.type))

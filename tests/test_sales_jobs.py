@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dropwise.jobs import sales_archive, sales_insights, sales_routing
+from dropwise.jobs import sales_archive, sales_insights, sales_recall, sales_routing
 from dropwise.sources.feeds import ARTICLE_SALES
 from dropwise.streaming.run import IMMEDIATE, await_end, running
 from dropwise.streaming.tables import ChangeLog
@@ -119,6 +119,22 @@ def test_restart_completes_a_half_written_batch(spark, bench):
     assert_rows(sales_routing.reconcile_sales(spark, bench.output), [("FR", 2, 2, 2), ("DE", 1, 1, 0)])
 
 
+def test_recalled_files_stay_out_through_repeats_replays_and_restarts(spark, bench):
+    drop_countries(bench, "FR")
+    mistake = bench.drop_text(ARTICLE_SALES, "by mistake 5%.csv", "header\n,,FR,\n,,AT,\n,,AT,")
+    bench.finish(sales_recall.load_recallable_sales, ARTICLE_SALES)
+    not_yet_loaded = bench.drop(ARTICLE_SALES, [{"country_code": "SE"}])
+
+    for _ in range(2):
+        sales_recall.recall_files(spark, bench.output, [str(mistake), str(not_yet_loaded)])
+        drop_countries(bench, "FR")
+        bench.finish(sales_recall.load_recallable_sales, ARTICLE_SALES)
+        bench.lose_last_commit()
+
+    assert [row[2] for row in bench.rows("sales")] == 3 * ["FR"]
+    assert_rows(bench.rows("counts"), [("FR", 3), ("AT", 0)])
+
+
 def test_late_sale_joins_two_spells(bench):
     units_by_day = {"20240101": 1, "20240115": None, "20240123": None}
     bench.drop(ARTICLE_SALES, [(day, "1", "FR", units) for day, units in units_by_day.items()])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.jobs.file_checks import check_headers, find_redeliveries
+from dropwise.jobs.inbox import load_inbox
 from dropwise.jobs.raw_files import ingest_adverts, ingest_invoices
 from dropwise.plans.replay import Replay
 from dropwise.plans.sales_archive import article_sales_scheduled_catch_up
@@ -113,6 +114,19 @@ def test_every_advert_line_is_loaded_or_quarantined_once(bench):
     assert_rows(bench.rows("quarantine"), [("ads.csv", " A,cheap,,,,,,,, ", "price"), ("ads.csv", "A,1", "cell_count")])
 
 
+def test_inbox_binds_by_name_and_loads_each_file_once(bench, capsys):
+    bench.drop_text(CAR_ADS, "swapped.csv", '\ufeffGDP,"year",Country,population\n1.5,2015,"A, B"\nx,2016,C,2,extra')
+    bench.drop_text(CAR_ADS, "unknown.csv", "Country,Year\nA,2015")
+    bench.finish(load_inbox, CAR_ADS)
+    bench.lose_last_commit()
+
+    bench.finish(load_inbox, CAR_ADS)
+
+    expected = [("A, B", "2015", 1.5, None), ("C", "2016", None, 2.0)]
+    assert_rows([row[1:] for row in bench.rows(GDP_POPULATION.name)], expected)
+    assert bench.rows(CAR_ADS.name) == [] and "unknown.csv" in capsys.readouterr().out
+
+
 def test_till_headings_can_be_used_from_sql(spark, bench):
     bench.drop(INVOICES, [{"invoice_id": "1", "tax": 0.5}])
 
