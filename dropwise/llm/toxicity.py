@@ -9,7 +9,7 @@ from the others, turns the vote into a probability.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -203,15 +203,19 @@ def _select_terms(sample: DataFrame, max_terms: int, workspace: Workspace) -> pa
             words = split_words(batch["text"], NOT_ALPHANUMERIC)
             candidates = _candidate_terms(words)
             numbered = candidates.values.dictionary_encode()
-            offsets, places, _ = count_within(*from_lists(words.expand(to_lists(candidates.offsets, numbered.indices))))
+            offsets, ids, _ = count_within(words.offsets, words.ids)
+            terms = replace(words, ids=ids, offsets=offsets).expand(to_lists(candidates.offsets, numbered.indices))
+            offsets, places, variants = count_within(*from_lists(terms))
             share, label = (batch[name].to_numpy()[owners_of(offsets)] for name in ("share", "label"))
-            sums = [np.bincount(places, weights).astype(float) for weights in (share, share * label)]
-            yield pa.record_batch([numbered.dictionary, *sums], ["term", "seen", "toxic"])
+            # A beginning that several different words of an example have is stronger evidence.
+            seen = share * (1 + np.log(variants))
+            sums = [np.bincount(places, weights).astype(float) for weights in (share, seen, seen * label)]
+            yield pa.record_batch([numbered.dictionary, *sums], ["term", "examples", "seen", "toxic"])
 
     weighted = sample.join(F.broadcast(shares), ["doc_id", "label"])
-    counts = weighted.mapInArrow(count, "term string, seen double, toxic double")
-    totals = [F.round(F.sum(name), 6).alias(name) for name in ("seen", "toxic")]
-    counts = workspace.store(counts.groupBy("term").agg(*totals).where("seen > 1"))
+    counts = weighted.mapInArrow(count, "term string, examples double, seen double, toxic double")
+    totals = [F.round(F.sum(name), 6).alias(name) for name in counts.columns[1:]]
+    counts = workspace.store(counts.groupBy("term").agg(*totals).where("examples > 1"))
 
     # Long examples hold more terms, so a rare term is toxic by chance as often as terms are, not examples.
     by_terms = counts.agg(F.sum("toxic") / F.sum("seen")).first()[0] or 0.0
@@ -221,7 +225,7 @@ def _select_terms(sample: DataFrame, max_terms: int, workspace: Workspace) -> pa
         return pa.array([], pa.string())
     rate = F.col("toxic") / F.col("seen")
     divergence = rate * F.log(rate / chance) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - chance)), F.lit(0.0))
-    tested = counts.withColumns({"surprise": F.col("seen") * divergence, "octave": F.floor(F.log2("seen"))})
+    tested = counts.withColumns({"surprise": F.col("seen") * divergence, "octave": F.floor(F.log2("examples"))})
     telling = tested.where(rate >= math.sqrt(chance)).join(tested.groupBy("octave").count(), "octave")
     best = telling.where(F.col("surprise") > F.log("count")).orderBy(F.desc("surprise"), "term").limit(max_terms)
     return pa.array([row.term for row in best.select("term").collect()], pa.string())
