@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """
     edges = workspace.store(links.toDF("node", "component").mapInArrow(_contract_locally, _EDGES).distinct())
     while not _are_stars(edges):
-        edges = workspace.store(_small_star(_large_star(edges)))
+        edges = workspace.store(_small_star(_large_star(edges, workspace), workspace))
     return edges
 
 
@@ -35,15 +35,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("least < node AND degree > 1").count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of the node and its neighbours."""
-    least = edges.groupBy("node").agg(F.min("component")).toDF("component", "least")
+    least = workspace.store(edges.groupBy("node").agg(F.min("component")).toDF("component", "least"))
     return edges.join(least, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("component").alias("least"))
+    least = workspace.store(edges.groupBy("node").agg(F.min("component").alias("least")))
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
     return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("component")).distinct()
 

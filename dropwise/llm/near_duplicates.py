@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from dropwise.llm.arrays import offsets_of, owners_of, ranges, run_heads, slices_within, to_lists
 from dropwise.llm.components import connected_components
-from dropwise.llm.similarity_sketch import SKETCH_TYPE, Similarity
-from dropwise.llm.tables import Workspace, id_and_text, one_row_per_id, scratch, stored, text_digest
+from dropwise.llm.similarity_sketch import OUTLINE_TYPE, SKETCH_TYPE, Similarity
+from dropwise.llm.tables import Workspace, id_and_text, scratch, stored, text_digest, with_unique_ids
 from dropwise.llm.text import batch_function, bounded, flat_bytes
 
 TILE_SIDE = 1024
@@ -39,16 +39,16 @@ def find_near_duplicates(
     no shingles and is linked with nothing. Rows without an id are left out. Rows that share an id count as one
     document, with the text whose digest is smallest. A task screens about `tile_side` squared pairs at a time.
     """
-    docs = id_and_text(docs).withColumn("digest", text_digest())
+    docs = with_unique_ids(id_and_text(docs))
     with scratch(docs.sparkSession, "near-duplicates") as workspace:
         sketch = batch_function(similarity.describe, SKETCH_TYPE)(F.col("text")).alias("sketch")
-        sketches = workspace.store(docs.select("doc_id", "digest", sketch).select("doc_id", "digest", "sketch.*"))
-        members = one_row_per_id(sketches.select("doc_id", "digest", "n_shingles"), F.col("digest"))
-        originals = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        described = docs.select("doc_id", text_digest().alias("digest"), sketch)
+        sketches = workspace.store(described.select("doc_id", "digest", "sketch.*"))
+        originals = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         originals = workspace.store(originals)
-        groups = _link(docs, sketches, originals, similarity, tile_side, workspace)
+        groups = _link(docs, sketches.join(originals, "doc_id", "left_semi"), similarity, tile_side, workspace)
 
-        copies = members.join(originals.toDF("digest", "node"), "digest", "left")
+        copies = sketches.join(originals.toDF("digest", "node"), "digest", "left")
         grouped = copies.withColumn("node", F.coalesce("node", "doc_id")).join(groups, "node", "left")
         result = grouped.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
         return stored(result.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates")
@@ -57,41 +57,38 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each group, with all its columns."""
     kept = find_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    return one_row_per_id(docs, text_digest()).join(kept, "doc_id", "left_semi").select(docs.columns)
+    return with_unique_ids(docs).join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
-def _link(
-    docs: DataFrame, sketches: DataFrame, originals: DataFrame, similarity: Similarity, side: int, workspace: Workspace
-) -> DataFrame:
-    """The components (`node`, `component`) of the original documents that are linked with a smaller one."""
-    key = ["doc_id", "digest"]
-    banded = sketches.join(originals, key, "left_semi").select("doc_id", F.explode("buckets").alias("bucket"))
+def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, side: int, workspace: Workspace) -> DataFrame:
+    """The components (`node`, `component`) of the sketched documents that are linked with a smaller one."""
+    banded = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     bounds = banded.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
-    shared = workspace.store(banded.join(bounds.where("other_id < last").drop("last"), "bucket"))
-    involved = originals.join(shared.select("doc_id").distinct(), "doc_id")
-    texts = workspace.store(docs.join(involved, key, "left_semi").dropDuplicates(key).select("doc_id", "text"))
+    shared = workspace.store(banded.join(workspace.store(bounds.where("other_id < last").drop("last")), "bucket"))
+    texts = workspace.store(docs.join(shared.select("doc_id").distinct(), "doc_id"))
 
     bands = shared.where("doc_id > other_id").groupBy("doc_id", "other_id").count()
     best = bands.groupBy("doc_id").agg(F.min_by("other_id", F.struct(-F.col("count"), "other_id")).alias("other_id"))
     groups = connected_components(workspace.store(_verified(best, texts, similarity)), workspace)
 
-    unsettled = workspace.store(_mixed_buckets(shared, groups).select("bucket", "doc_id"))
-    hopeful = _sharing_enough(texts.join(unsettled.select("doc_id").distinct(), "doc_id"), groups, similarity)
-    outlines = sketches.join(originals.join(hopeful, "doc_id"), key, "left_semi").dropDuplicates(key)
-    outlines = workspace.store(outlines.select("doc_id", "n_shingles", "outline"))
-    unsettled = workspace.store(unsettled.join(outlines, "doc_id", "left_semi"))
+    mixed = workspace.store(_mixed_buckets(_with_group(shared, groups), workspace))
+    unsettled = workspace.store(texts.join(mixed.select("doc_id", "component").distinct(), "doc_id"))
+    outline = batch_function(similarity.outline, OUTLINE_TYPE)(F.col("text")).alias("it")
+    outlines = unsettled.select("doc_id", outline).select("doc_id", "it.*")
+    outlines = workspace.store(outlines.join(_sharing_enough(unsettled, similarity, workspace), "doc_id"))
     for exhaustive in (False, True):
-        pairs = workspace.store(_screened(_mixed_buckets(unsettled, groups), outlines, similarity, side, exhaustive))
+        members = _with_group(mixed.join(outlines, "doc_id", "left_semi"), groups)
+        pairs = workspace.store(_screened(_mixed_buckets(members, workspace), outlines, similarity, side, exhaustive))
         if pairs.isEmpty():
             break
-        links = workspace.store(_verified(pairs, texts, similarity))
+        links = workspace.store(_verified(pairs, unsettled.drop("component"), similarity))
         if not links.isEmpty():
             groups = connected_components(groups.union(links), workspace)
     return groups
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+def _with_group(memberships: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = memberships.select("bucket", "doc_id").join(groups.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
@@ -108,24 +105,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return both.mapInArrow(keep_alike, "doc_id long, other_id long")
 
 
-def _mixed_buckets(memberships: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with the bucket's `size`, `largest` group and `minority` beside it."""
-    members = _with_group(memberships.select("bucket", "doc_id"), groups)
+def _mixed_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """The members of buckets with several groups, with the bucket's `size`, `largest` group and `minority` count."""
+    members = workspace.store(members)
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
     summary = buckets.agg(
         F.sum("count").alias("size"),
         F.max_by("component", F.struct("count", "component")).alias("largest"),
         (F.sum("count") - F.max("count")).alias("minority"),
     )
-    return members.join(summary.where("minority > 0"), "bucket")
+    return members.join(workspace.store(summary.where("minority > 0")), "bucket")
 
 
-def _sharing_enough(texts: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _sharing_enough(texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """The ids of those texts that have enough of their shingles in other groups to be like any text there."""
     hashes = batch_function(lambda batch: _hash_lists(batch, similarity), "array<long>")(F.col("text"))
-    shingles = _with_group(texts, groups).select("doc_id", "component", F.explode(hashes).alias("shingle"))
+    shingles = texts.select("doc_id", "component", F.explode(hashes).alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("common"))
-    counts = shingles.join(spread.where("common"), "shingle", "left").groupBy("doc_id")
+    counts = shingles.join(workspace.store(spread.where("common")), "shingle", "left").groupBy("doc_id")
     enough = 100 * F.count("common") >= similarity.percent * F.count("*")
     return counts.agg(enough.alias("enough")).where("enough").select("doc_id")
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from dropwise.llm.arrays import fingerprint, mix, offsets_of, owners_of, ranges, run_heads, to_lists, to_struct
 from dropwise.llm.text import split_words
 
-SKETCH_TYPE = "struct<n_shingles: long, buckets: array<long>, outline: binary>"
+SKETCH_TYPE = "struct<n_shingles: long, buckets: array<long>>"
+OUTLINE_TYPE = "struct<n_shingles: long, outline: binary>"
 
 _PARITY_BITS = 2048
 _MISS_CHANCE = 1e-9
@@ -83,22 +84,23 @@ class Similarity:
         return sketches
 
     def describe(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's set size, its bucket in every band, and the outline by which `mismatch` judges it."""
+        """Each text's set size and its bucket in every band."""
+        offsets, shingles = self.shingles(texts)
+        bands = self.sketches(offsets, shingles).reshape(-1, self.band_size)
+        buckets = fingerprint([np.tile(np.arange(self.bands), len(texts)), *bands.T]).view(np.int64)
+        return to_struct(n_shingles=np.diff(offsets), buckets=to_lists(np.arange(len(offsets)) * self.bands, buckets))
+
+    def outline(self, texts: pa.Array) -> pa.StructArray:
+        """What `mismatch` needs of each text: its set size, the parities of its hashed shingles, a byte per bin."""
         offsets, shingles = self.shingles(texts)
-        sketches = self.sketches(offsets, shingles)
-        buckets = fingerprint([np.tile(np.arange(self.bands), len(texts)), *sketches.reshape(-1, self.band_size).T])
         parities = np.zeros((len(texts), _PARITY_BITS), np.uint8)
         bits = owners_of(offsets) * _PARITY_BITS + (shingles % np.uint64(_PARITY_BITS)).astype(np.int64)
         np.add.at(parities.reshape(-1), bits, np.uint8(1))
-        outlines = np.hstack([np.packbits(parities & 1, axis=1), sketches.astype(np.uint8)])
-        return to_struct(
-            n_shingles=np.diff(offsets),
-            buckets=to_lists(np.arange(len(texts) + 1) * self.bands, buckets.view(np.int64)),
-            outline=pa.array([row.tobytes() for row in outlines], pa.binary()),
-        )
+        outlines = np.hstack([np.packbits(parities & 1, axis=1), self.sketches(offsets, shingles).astype(np.uint8)])
+        return to_struct(n_shingles=np.diff(offsets), outline=pa.array(map(np.ndarray.tobytes, outlines), pa.binary()))
 
     def mismatch(self, sizes: np.ndarray, outlines: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of described texts, the number of bins in which they differ, or -1 if they cannot be alike.
+        """For pairs of outlined texts, the number of bins in which they differ, or -1 if they cannot be alike.
 
         The sizes and the parity bits each give a sure lower bound on the shingles that only one text has. The bins
         rule out the long texts that those bits cannot tell apart, wrongly with a chance below one in a billion.
