@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.arrays import fingerprint, offsets_of, ranges, run_heads, slices_within, to_lists, to_struct
-from dropwise.llm.tables import Workspace, id_and_text, with_running_total
+from dropwise.llm.tables import Workspace, id_and_text, stored, text_digest, unused_name, with_running_total
 from dropwise.llm.text import NOT_ALPHANUMERIC, batch_function, split_words
 
 WINDOW_WORDS = 10
@@ -57,10 +57,17 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The rows whose text holds no window of the benchmark, unchanged and without a shuffle. Null texts stay."""
-    for match in _matchers(benchmark, window, slice_bytes):
-        docs = docs.where(F.size(match["hit_words"]) == 0)
-    return docs
+    """The rows whose text holds no window of the benchmark, unchanged. Null texts stay, and ids play no part.
+
+    The benchmark's first slice is a plain filter, without a shuffle. Each further one takes a scan of its own, so
+    that no task holds several.
+    """
+    matchers, digest = _matchers(benchmark, window, slice_bytes), unused_name(docs, "digest")
+    kept = docs.where(F.size(next(matchers)["hit_words"]) == 0)
+    hits = (docs.where(F.size(match["hit_words"]) > 0).select(text_digest().alias(digest)) for match in matchers)
+    if digests := [stored(found.distinct(), "contamination") for found in hits]:
+        return kept.join(reduce(DataFrame.union, digests), text_digest() == F.col(digest), "left_anti")
+    return kept
 
 
 def _matchers(benchmark: DataFrame, window: int, slice_bytes: int) -> Iterator[Column]:
