@@ -1,8 +1,8 @@
 """Hash-partitioned tables with several integers as key, for more n-grams than could be shuffled one to a row.
 
-A Spark row here is a `part` number and a `block`: compressed integer columns of up to about a million entries. Keys
-are hashed whole and made distinct before they are sent anywhere, so a frequent word or phrase burdens no part.
-Tables are stored in buckets by part, so a lookup moves the questions and never the table.
+Each part of a table is one block of up to about a million entries. Keys are hashed whole and made distinct before
+they are sent anywhere, so a frequent word or phrase burdens no part. Tables are stored in buckets by part, so a
+lookup moves the questions and never the table.
 """
 
 import math
@@ -14,103 +14,52 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm.arrays import fingerprint, offsets_of, run_heads, slices_within
+from dropwise.llm.arrays import mix, run_heads, slices_within
+from dropwise.llm.blocks import BLOCKS, pack, unpack, unpack_with_offsets
+from dropwise.llm.grouping import Columns, Groups
 from dropwise.llm.tables import freeing_shuffles
 
-Columns = list[np.ndarray]
-Addressed = Iterable[tuple[int, Columns]]
-
-BLOCKS = "part long, sender long, block array<array<binary>>"
-
-_SCHEMA = pa.schema({"part": pa.int64(), "sender": pa.int64(), "block": pa.list_(pa.list_(pa.binary()))})
+_PARTS_PER_BUCKET = 6
 _ASKERS_PER_PART = 8
-_QUESTION_BYTES = 2 * 2**20
-
-
-def to_rows(addressed: Addressed, sender: int = 0) -> pa.Table:
-    """Blocks for some parts. A column is kept as compressed byte planes, after an empty one if it holds differences."""
-    compressor, rows = zstandard.ZstdCompressor(level=1), []
-
-    def planes(column: np.ndarray) -> list[bytes]:
-        rises = bool((column[1:] >= column[:-1]).all())
-        values = np.array(column, "<i8")
-        if rises:
-            values[1:] -= column[:-1]
-        width = max(1, (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8)
-        return [b""] * rises + [compressor.compress(values.view(np.uint8)[i::8].copy()) for i in range(width)]
-
-    for part, columns in addressed:
-        rows.append({"part": part, "sender": sender, "block": [planes(column) for column in columns]})
-    return pa.Table.from_pylist(rows, _SCHEMA)
-
-
-def from_rows(rows: pa.Table | pa.RecordBatch) -> Iterator[Columns]:
-    decompressor = zstandard.ZstdDecompressor()
-
-    def column(planes: list[bytes]) -> np.ndarray:
-        plain = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in planes if plane]
-        values = np.zeros(len(plain[0]), "<i8")
-        for i, plane in enumerate(plain):
-            values.view(np.uint8)[i::8] = plane
-        return values if planes[0] else np.cumsum(values)
-
-    for block in rows["block"]:
-        yield [column(planes) for planes in block.as_py()]
-
-
-def stacked(blocks: Iterable[Columns]) -> Columns:
-    return [np.concatenate(pieces) for pieces in zip(*blocks)]
-
-
-def distinct(keys: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct keys in order, and each given key's place among them. Keys must not be negative."""
-    order = numbers = np.arange(len(keys[0]))
-    bits = len(numbers).bit_length()
-    for column in reversed(keys):
-        # Sorting values that carry their own position is stable, and several times faster than argsort.
-        fits = int(column.max(initial=0)).bit_length() + bits < 64
-        column = column[order]
-        order = order[np.sort(column << bits | numbers) & (1 << bits) - 1 if fits else np.argsort(column, stable=True)]
-    heads = reduce(np.logical_or, (run_heads(column[order]) for column in keys))
-    places, firsts = np.empty_like(order), order[heads]
-    places[order] = np.cumsum(heads) - 1
-    return [column[firsts] for column in keys], places
-
-
-def sum_by_key(keys: Columns, values: Columns) -> tuple[Columns, Columns]:
-    keys, places = distinct(keys)
-    return keys, [np.bincount(places, column).astype(column.dtype) for column in values]
+_QUESTION_BYTES = 3 * 2**20
 
 
-def _routed(keys: Columns, parts: int) -> Columns:
-    return [(fingerprint(keys) % np.uint64(parts)).view(np.int64), *keys]
+def _by_part(keys: Columns, parts: int) -> Groups:
+    """The keys, each after the number of its part, which comes from a multiply-shift hash."""
+    hashes = np.zeros(len(keys[0]), np.uint64)
+    for column, factor in zip(keys, mix(np.arange(len(keys))) | np.uint64(1)):
+        hashes += column.view(np.uint64)
+        hashes *= factor
+    hashes >>= np.uint64(32)
+    hashes *= np.uint64(parts)
+    hashes >>= np.uint64(32)
+    return Groups([hashes.view(np.int64), *keys])
 
 
-def _by_part(parts: np.ndarray, *columns: np.ndarray) -> Addressed:
-    starts = np.flatnonzero(run_heads(parts)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(parts)]):
-        yield int(parts[start]), [column[start:end] for column in columns]
+def _addressed(groups: Groups, values: Columns, sender: int) -> pa.Table:
+    parts, *keys = groups.keys()
+    starts = np.flatnonzero(run_heads(parts))
+    return pack(keys + values, parts[starts].tolist(), starts.tolist(), sender)
 
 
-def partial_sums(keys: Columns, values: Columns, parts: int) -> Addressed:
-    """The sums of values per key, each addressed to the part that holds its key. Floats travel as their bits."""
-    keys, sums = sum_by_key(_routed(keys, parts), values)
-    return _by_part(*keys, *(column.view(np.int64) for column in sums))
+def partial_sums(keys: Columns, values: Columns, parts: int, sender: int) -> pa.Table:
+    """The sums of values per key, or without values each key's count, addressed to the part that holds the key."""
+    groups = _by_part(keys, parts)
+    return _addressed(groups, list(map(groups.sums, values)) or [groups.sizes()], sender)
 
 
-def send(blocks: DataFrame, emit: Callable[[Columns], Addressed]) -> DataFrame:
-    """The blocks that `emit` makes of each given block."""
+def send(blocks: DataFrame, emit: Callable[[int, Columns], pa.Table], returns: str = BLOCKS) -> DataFrame:
+    """The rows that `emit` makes of each block's part and columns."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, columns in zip(batch["part"].to_pylist(), from_rows(batch)):
-                yield from to_rows(emit(columns), part).to_batches()
+            for row, part in enumerate(batch["part"].to_pylist()):
+                yield from emit(part, unpack(batch.take([row]))).to_batches()
 
-    return blocks.mapInArrow(run, BLOCKS)
+    return blocks.mapInArrow(run, returns)
 
 
 def gather(blocks: DataFrame, parts: int, merge: Callable[[int, Columns], Columns]) -> DataFrame:
@@ -118,13 +67,15 @@ def gather(blocks: DataFrame, parts: int, merge: Callable[[int, Columns], Column
 
     def run(rows: pa.Table) -> pa.Table:
         part = rows["part"][0].as_py()
-        return to_rows([(part, merge(part, stacked(from_rows(rows))))])
+        return pack(merge(part, unpack(rows)), [part])
 
     return blocks.repartition(_buckets(blocks, parts), "part").groupBy("part").applyInArrow(run, BLOCKS)
 
 
 def _buckets(blocks: DataFrame, parts: int) -> int:
-    return min(parts, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = blocks.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, parts // _PARTS_PER_BUCKET)
+    return min(wanted, parts, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 @dataclass(frozen=True)
@@ -157,17 +108,18 @@ class GramTable:
 
     def answer(self, held: pa.Table, questions: pa.Table) -> pa.Table:
         """The values of the keys in each question, zero where there are none, addressed to its sender."""
-        own = next(from_rows(held), [np.empty(0, np.int64)] * (self.width + self.values))
-        sizes = np.array([block.values.nbytes for block in questions["block"]], np.int64)
-        answers = [to_rows([])]
-        for some in (questions[part] for part in slices_within(sizes, _QUESTION_BYTES)):
-            blocks = [own[: self.width], *from_rows(some)]
-            bounds = offsets_of([len(block[0]) for block in blocks])
-            places = distinct(stacked(blocks))[1]
-            values = np.zeros((self.values, len(places)), np.int64)
-            values[:, places[: bounds[1]]] = own[self.width :]
-            found = (list(values.take(asked, axis=1)) for asked in np.split(places, bounds[1:-1])[1:])
-            answers.append(to_rows(zip(some["sender"].to_pylist(), found), some["part"][0].as_py() % self.parts))
+        own = unpack(held) or [np.empty(0, np.int64)] * (self.width + self.values)
+        size, answers = len(own[0]), [pack([], [])]
+        mean_bytes = questions.nbytes // max(1, len(questions))
+        for some in (questions[part] for part in slices_within(np.full(len(questions), mean_bytes), _QUESTION_BYTES)):
+            asked, offsets = zip(*unpack_with_offsets(some))
+            places = Groups([np.concatenate(both) for both in zip(own, asked)]).places()
+            rows = np.full(len(places), size)
+            rows[places[:size]] = np.arange(size)
+            rows = rows.take(places[size:])
+            found = [np.append(values, 0).take(rows) for values in own[self.width :]]
+            part = some["part"][0].as_py() % self.parts
+            answers.append(pack(found, some["sender"].to_pylist(), offsets[0][:-1].tolist(), part))
         return pa.concat_tables(answers)
 
 
@@ -201,12 +153,12 @@ def look_up(
 
     def run(own: pa.Table, received: pa.Table) -> pa.Table:
         def about(topic: int) -> Columns:
-            return stacked(from_rows(received.filter(received["topic"].to_numpy() == topic).sort_by("sender")))
+            return unpack(received.filter(received["topic"].to_numpy() == topic).sort_by("sender"))
 
-        columns, found = next(from_rows(own)), []
+        columns, found = unpack(own), []
         for topic, (table, keys_of) in enumerate(questions):
-            places = distinct(_routed(keys_of(columns), table.parts))[1]
-            found.append([values[places] for values in about(topic) or [places] * table.values])
+            places = _by_part(keys_of(columns), table.parts).places()
+            found.append([values.take(places) for values in about(topic) or [places] * table.values])
         return use(Visit(own["part"][0].as_py(), columns, found, about(len(questions))))
 
     return askers.groupBy("part").cogroup(inbox.groupBy("part")).applyInArrow(run, returns)
@@ -214,7 +166,7 @@ def look_up(
 
 def _ask(askers: DataFrame, count: int, table: GramTable, keys_of: Callable[[Columns], Columns]) -> DataFrame:
     held = table.read(askers.sparkSession)
-    questions = send(askers, lambda columns: _by_part(*distinct(_routed(keys_of(columns), table.parts))[0]))
+    questions = send(askers, lambda part, columns: _addressed(_by_part(keys_of(columns), table.parts), [], part))
     # A table that is small beside its askers is copied, so that no part gets more questions than a task can hold.
     if (copies := math.ceil(count / (_ASKERS_PER_PART * table.parts))) > 1:
         copied = F.sequence("part", F.lit(copies * table.parts - 1), F.lit(table.parts))

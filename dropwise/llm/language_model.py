@@ -28,21 +28,9 @@ from pyspark.sql import functions as F
 
 from dropwise import storage
 from dropwise.llm.arrays import offsets_of, ranges
-from dropwise.llm.gram_tables import (
-    BLOCKS,
-    Addressed,
-    Columns,
-    GramTable,
-    Visit,
-    from_rows,
-    gather,
-    look_up,
-    partial_sums,
-    send,
-    stacked,
-    sum_by_key,
-    to_rows,
-)
+from dropwise.llm.blocks import BLOCKS, pack
+from dropwise.llm.gram_tables import GramTable, Visit, gather, look_up, partial_sums, send
+from dropwise.llm.grouping import Columns, Groups
 from dropwise.llm.tables import Workspace, id_and_text, scratch
 from dropwise.llm.text import bounded, split_words
 
@@ -155,7 +143,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
             words = split_words(batch["text"])
             halves = words.fingerprints().view(np.uint32).reshape(-1, 2).T
             columns = [batch["doc_id"].to_numpy(), np.diff(words.offsets), words.ids, *halves]
-            rows = to_rows([(TaskContext.get().partitionId() << 24 | number, columns)])
+            rows = pack(columns, [TaskContext.get().partitionId() << 24 | number])
             rows = rows.append_column("n_words", [[len(words.distinct)]])
             yield from rows.append_column("n_tokens", [[len(words.ids) + len(batch)]]).to_batches()
 
@@ -165,14 +153,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
 def _write_vocabulary(chunks: DataFrame, path: str, parts: int) -> GramTable:
     """An id for each word. Frequent words get small ones, which compress well."""
 
-    def count(chunk: Columns) -> Addressed:
+    def count(part: int, chunk: Columns) -> pa.Table:
         _, _, numbers, *halves = chunk
-        return partial_sums(halves, [np.bincount(numbers)], parts)
+        return partial_sums(halves, [np.bincount(numbers)], parts, part)
 
     def number(part: int, columns: Columns) -> Columns:
-        halves, (counts,) = sum_by_key(columns[:2], columns[2:])
-        ranks = np.argsort(np.argsort(-counts, stable=True))
-        return [*halves, _FIRST_WORD + ranks * parts + part]
+        words = Groups(columns[:2])
+        ranks = np.argsort(np.argsort(-words.sums(columns[2]), stable=True))
+        return [*words.keys(), _FIRST_WORD + ranks * parts + part]
 
     return GramTable.write(gather(send(chunks, count), parts, number), path, 2, 1, parts)
 
@@ -183,47 +171,45 @@ def _numbered(chunks: DataFrame, vocabulary: GramTable) -> DataFrame:
     def translate(visit: Visit) -> pa.Table:
         part, (doc_ids, lengths, numbers, *_), [[ids]], _ = visit
         tokens = np.insert(np.maximum(ids, _UNKNOWN)[numbers], np.cumsum(lengths), _END)
-        return to_rows([(part, [doc_ids, lengths + 1, tokens])])
+        return pack([doc_ids, lengths + 1, tokens], [part])
 
     return look_up(chunks, [(vocabulary, lambda chunk: chunk[3:])], translate)
 
 
-def _reaching(order: int, lengths: np.ndarray) -> np.ndarray:
-    """The places of the tokens that have enough history in their own document to end an n-gram of some order."""
-    skipped = max(order - 2, 0)
-    return ranges(offsets_of(lengths)[:-1] + skipped, np.maximum(lengths - skipped, 0))
+def _reaching(order: int, lengths: np.ndarray) -> np.ndarray | slice:
+    """Selects the tokens that have enough history in their own document to end an n-gram of some order."""
+    if order <= 2:
+        return slice(None)
+    selected = np.ones(lengths.sum(), bool)
+    selected[ranges(offsets_of(lengths)[:-1], np.minimum(lengths, order - 2))] = False
+    return selected
 
 
 def _ngrams(order: int, chunk: Columns) -> Columns:
-    """The n-grams of a block. Its last end token, at place -1, also serves as the start of its first document."""
+    """The n-grams of a block. Its last end token, rolled round, also serves as the start of its first document."""
     _, lengths, tokens = chunk
-    places = _reaching(order, lengths)
-    return [tokens[places - back] for back in reversed(range(order))]
+    selected = _reaching(order, lengths)
+    return [np.roll(tokens, back)[selected] for back in reversed(range(order))]
 
 
 def _write_counts(corpus: DataFrame, order: int, path: str, parts: int) -> GramTable:
-    def count(chunk: Columns) -> Addressed:
-        keys = _ngrams(order, chunk)
-        return partial_sums(keys, [np.ones_like(keys[0])], parts)
-
     def add(_: int, columns: Columns) -> Columns:
-        keys, counts = sum_by_key(columns[:order], columns[order:])
-        return keys + counts
+        groups = Groups(columns[:order])
+        return [*groups.keys(), groups.sums(columns[order])]
 
-    return GramTable.write(gather(send(corpus, count), parts, add), path, order, 1, parts)
+    counts = send(corpus, lambda part, chunk: partial_sums(_ngrams(order, chunk), [], parts, part))
+    return GramTable.write(gather(counts, parts, add), path, order, 1, parts)
 
 
 def _estimate_discounts(spark: SparkSession, counts: list[GramTable], limit: int) -> Discounts:
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *keys, seen in from_rows(batch):
-                capped = np.minimum(seen, limit + 2)
-                kinds, tokens = np.bincount(capped), np.bincount(capped, seen).astype(np.int64)
-                columns = [np.full(len(kinds), len(keys)), np.arange(len(kinds)), kinds, tokens]
-                yield pa.record_batch(columns, ["width", "seen", "kinds", "tokens"])
+    def tally(_: int, block: Columns) -> pa.Table:
+        capped = np.minimum(block[-1], limit + 2)
+        kinds, tokens = np.bincount(capped), np.bincount(capped, block[-1]).astype(np.int64)
+        columns = [np.full(len(kinds), len(block) - 1), np.arange(len(kinds)), kinds, tokens]
+        return pa.table(columns, ["width", "seen", "kinds", "tokens"])
 
     blocks = reduce(DataFrame.union, (table.read(spark) for table in counts))
-    tallies = blocks.mapInArrow(tally, "width long, seen long, kinds long, tokens long").groupBy("width", "seen")
+    tallies = send(blocks, tally, "width long, seen long, kinds long, tokens long").groupBy("width", "seen")
     kinds, tokens = np.zeros((2, len(counts), limit + 3), np.int64)
     for width, seen, *sums in tallies.sum("kinds", "tokens").collect():
         kinds[width - 1, seen], tokens[width - 1, seen] = sums
@@ -254,18 +240,18 @@ def _with_backoff(
     def report(visit: Visit) -> pa.Table:
         part, block, [[lower]], _ = visit
         sums = [discounts.taken(width + 1, block[-1]), lower - discounts.taken(width, lower)]
-        return to_rows(partial_sums(block[:width], sums, contexts.parts), part)
+        return partial_sums(block[:width], sums, contexts.parts, part)
 
     def weigh(visit: Visit) -> pa.Table:
         part, (*keys, counts), found, reports = visit
         own = [*keys, np.zeros_like(counts), np.zeros_like(counts)]
-        *keys, freed, covered = stacked([own, reports] if reports else [own])
-        keys, (freed, covered) = sum_by_key(keys, [freed.view(float), covered.view(float)])
+        *reported, freed, covered = map(np.concatenate, zip(own, reports)) if reports else own
+        freed, covered = map(Groups(reported).sums, (freed.view(float), covered.view(float)))
         extra = ((freed == 0) & (covered > 0)).astype(np.int64)
         lower_total = found[0][0] + found[0][1] if found else discounts.denominator
         weights = (freed + extra) / (counts + extra) * lower_total / (lower_total - covered)
         log_weights = np.log10(np.where(covered > 0, weights, 1.0))
-        return to_rows([(part, [*keys, counts, extra, log_weights.view(np.int64)])])
+        return pack([*keys, counts, extra, log_weights], [part])
 
     reports = look_up(followers.read(spark), [(contexts, lambda block: block[1 : width + 1])], report)
     suffixes = [(table, lambda block: block[1:width]) for table in shorter]
@@ -275,18 +261,21 @@ def _with_backoff(
 def _score(discounts: Discounts, visit: Visit) -> pa.Table:
     _, (doc_ids, lengths, tokens), found, _ = visit
 
-    def log_probabilities(order: int) -> np.ndarray:
-        counts = found[order - 1][0]
+    def per_token(order: int) -> Columns:
+        """The values of the n-gram that ends at each token; zero where its document has too few tokens before it."""
+        columns, selected = [np.zeros_like(tokens) for _ in found[order - 1]], _reaching(order, lengths)
+        for column, values in zip(columns, found[order - 1]):
+            column[selected] = values
+        return columns
+
+    def log_probabilities(order: int, counts: np.ndarray) -> np.ndarray:
         kept = counts - discounts.taken(order, counts)
         if order == 1:
             return np.log10(np.where(counts > 0, kept, discounts.freed or 1) / discounts.denominator)
-        result, places, seen = log_probabilities(order - 1), _reaching(order, lengths), counts > 0
-        context_rows = np.empty_like(tokens)
-        context_rows[_reaching(order - 1, lengths)] = np.arange(len(found[order - 2][0]))
-        total, extra, log_weight = (column[context_rows[places - 1]] for column in found[order - 2])
-        result[places] += log_weight.view(float)
-        result[places[seen]] = np.log10(kept[seen] / (total + extra)[seen])
-        return result
+        lower_counts, extra, log_weights = per_token(order - 1)
+        backed_off = np.roll(log_weights, 1).view(float) + log_probabilities(order - 1, lower_counts)
+        context_counts = np.maximum(np.roll(lower_counts + extra, 1), 1)
+        return np.log10(kept / context_counts, out=backed_off, where=counts > 0)
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(lengths)[:-1])
@@ -298,6 +287,6 @@ def _score(discounts: Discounts, visit: Visit) -> pa.Table:
             "n_tokens": lengths,
             "n_known": per_document(np.sign(word_counts)),
             "base_score": per_document(np.log10((word_counts + 1) / (discounts.tokens + discounts.words + 1))),
-            "score": per_document(log_probabilities(len(found))),
+            "score": per_document(log_probabilities(len(found), per_token(len(found))[0])),
         }
     )

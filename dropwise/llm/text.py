@@ -6,11 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dropwise.llm.arrays import offsets_of, slices_within, to_lists
+from dropwise.llm.arrays import fingerprint, offsets_of, ranges, slices_within, to_lists
 
 # Bytes that end a word. All are ASCII, so no character of several bytes is ever cut.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -19,6 +18,8 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # How much text a task works on at once. A longer document is taken whole, by itself.
 BATCH_BYTES = 4 * 2**20
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass
 class Words:
@@ -31,8 +32,14 @@ class Words:
 
     def fingerprints(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every task."""
-        words = self.distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        data, offsets = flat_bytes(self.distinct)
+        lengths = np.diff(offsets)
+        pieces = lengths // 8 + 1
+        skipped = 8 * ranges(np.zeros_like(pieces), pieces)
+        eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        values = eight_bytes_at[np.repeat(offsets[:-1], pieces) + skipped]
+        values &= _LOW_BYTES.take(np.repeat(lengths, pieces) - skipped, mode="clip")
+        return fingerprint([lengths, np.add.reduceat(fingerprint([skipped, values]), offsets_of(pieces)[:-1])])
 
     def where(self, keep: np.ndarray) -> "Words":
         return Words(self.distinct, self.ids[keep], offsets_of(keep)[self.offsets], self.starts[keep])

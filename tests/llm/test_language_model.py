@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dropwise.llm.gram_tables import distinct, from_rows, look_up, to_rows
+from dropwise.llm.blocks import pack, unpack
+from dropwise.llm.gram_tables import look_up
+from dropwise.llm.grouping import Groups
 from dropwise.llm.language_model import LanguageModel, fit_language_model, good_turing_discounts, score_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence
 
@@ -96,7 +98,7 @@ def test_empty_tables(spark, tmp_path):
 def test_a_lookup_does_not_shuffle_stored_tables(spark, model_path):
     _, pairs, triples = LanguageModel.load(spark, model_path).tables
 
-    found = look_up(triples.read(spark), [(pairs, lambda block: block[1:3])], lambda visit: to_rows([]))
+    found = look_up(triples.read(spark), [(pairs, lambda block: block[1:3])], lambda visit: pack([], []))
 
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
@@ -118,7 +120,9 @@ def test_blocks_and_distinct_keys(largest):
     keys = np.random.default_rng(1).choice([0, 1, 3, largest], (3, 200))
     columns = [*keys, np.array([-(2**63), -1, 2**63 - 1]), np.array([], np.int64), np.array([0.1, -7.0]).view(np.int64)]
 
-    found, places = distinct(list(keys))
+    groups = Groups(list(keys))
 
+    found, places = groups.keys(), groups.places()
     assert np.array_equal(found, np.unique(keys, axis=1)) and np.array_equal(np.array(found)[:, places], keys)
-    assert all(map(np.array_equal, next(from_rows(to_rows([(0, columns)]))), columns))
+    assert all(map(np.array_equal, unpack(pack(columns, [0])), columns))
+    assert np.array_equal(unpack(pack(found, [4, 5, 6], [0, 1, 30])), found)
