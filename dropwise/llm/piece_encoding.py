@@ -96,13 +96,13 @@ def _surface(piece, unknown: str) -> bytes:
 
 def encode(text: Column, model: PieceModel, add_end: bool = True) -> Column:
     """The ids of a whole text. Null counts as the empty text, which has no ids but the end id."""
-    ids = batch_function(lambda texts: encode_texts(texts, model), "array<int>")(F.make_valid_utf8(text))
+    ids = batch_function(lambda texts: encode_texts(texts, model), "array<int>", budget=2**21)(F.make_valid_utf8(text))
     return F.concat(ids, F.array(F.lit(model.end_id))) if add_end else ids
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text of a list of ids. Control ids and null lists give nothing, and each stray byte gives U+FFFD."""
-    return batch_function(lambda lists: decode_ids(lists, model), "string", budget=2**20)(ids)
+    return batch_function(lambda lists: decode_ids(lists, model), "string", budget=2**19)(ids)
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
@@ -210,7 +210,7 @@ def decode_ids(lists: pa.ListArray, model: PieceModel) -> pa.Array:
     cuts = [[start] for start in starts.tolist()]
     for text, cut in zip(owners_of(offsets)[controls].tolist(), bounds[controls].tolist()):
         cuts[text].append(max(cut, cuts[text][0]))
-    codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
+    codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
     raw = data.tobytes()
     texts = [
         "".join(raw[a:b].decode(errors="replace_each_byte") for a, b in zip(own, [*own[1:], end]))

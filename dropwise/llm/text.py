@@ -109,7 +109,8 @@ def batch_function(
 ) -> Callable[[Column], Column]:
     """A column function that hands `compute` texts of at most `budget` bytes, or lists of so many elements, at once."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[part]) for part in slices_within(_sizes(values), budget)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (compute(values[part]) for part in slices_within(_sizes(values), budget))
 
     return F.arrow_udf(apply, returns)
