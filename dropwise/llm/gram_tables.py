@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dropwise.llm.arrays import mix, run_heads, slices_within
 from dropwise.llm.blocks import BLOCKS, pack, unpack, unpack_with_offsets
-from dropwise.llm.grouping import Columns, Groups
+from dropwise.llm.grouping import Columns, Groups, locate
 from dropwise.llm.tables import freeing_shuffles
 
 _PARTS_PER_BUCKET = 6
@@ -109,14 +109,11 @@ class GramTable:
     def answer(self, held: pa.Table, questions: pa.Table) -> pa.Table:
         """The values of the keys in each question, zero where there are none, addressed to its sender."""
         own = unpack(held) or [np.empty(0, np.int64)] * (self.width + self.values)
-        size, answers = len(own[0]), [pack([], [])]
+        answers = [pack([], [])]
         mean_bytes = questions.nbytes // max(1, len(questions))
         for some in (questions[part] for part in slices_within(np.full(len(questions), mean_bytes), _QUESTION_BYTES)):
             asked, offsets = zip(*unpack_with_offsets(some))
-            places = Groups([np.concatenate(both) for both in zip(own, asked)]).places()
-            rows = np.full(len(places), size)
-            rows[places[:size]] = np.arange(size)
-            rows = rows.take(places[size:])
+            rows = locate(own[: self.width], list(asked))
             found = [np.append(values, 0).take(rows) for values in own[self.width :]]
             part = some["part"][0].as_py() % self.parts
             answers.append(pack(found, some["sender"].to_pylist(), offsets[0][:-1].tolist(), part))

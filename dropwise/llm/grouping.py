@@ -54,6 +54,27 @@ class Groups:
         return np.subtract(numbers, 1, out=numbers)
 
 
+def locate(known: Columns, asked: Columns) -> np.ndarray:
+    """The row of each asked key among distinct keys in ascending order, or -1.
+
+    A binary search on the keys' leading 63 bits finds the first candidate, and the few after it are tried in turn.
+    """
+    widths = [int(max(a.max(initial=1), b.max(initial=1))).bit_length() for a, b in zip(known, asked)][::-1]
+    cuts = [(sum(widths) - 1) % 63 + 1] + [63] * ((sum(widths) - 1) // 63)
+    (*known_tails, known_heads), (*tails, heads) = (_recut(keys[::-1], widths, cuts) for keys in (known, asked))
+    known_heads, rows = np.append(known_heads, -1), np.full(len(heads), -1)
+    pending, tried = np.arange(len(heads)), np.searchsorted(known_heads[:-1], heads)
+    while len(pending):
+        possible = known_heads.take(tried) == heads.take(pending)
+        pending, tried = pending[possible], tried[possible]
+        same = np.ones(len(pending), bool)
+        for own, other in zip(known_tails, tails):
+            same &= own.take(tried) == other.take(pending)
+        rows[pending[same]] = tried[same]
+        pending, tried = pending[~same], tried[~same] + 1
+    return rows
+
+
 def _recut(columns: Columns, widths: list[int], new_widths: list[int]) -> Columns:
     """Take columns as the fields of one long number, lowest first, and cut that into fields of other widths."""
     fields, moved = [], np.empty(len(columns[0]), np.int64)

@@ -6,7 +6,7 @@ import pytest
 
 from dropwise.llm.blocks import pack, unpack
 from dropwise.llm.gram_tables import look_up
-from dropwise.llm.grouping import Groups
+from dropwise.llm.grouping import Groups, locate
 from dropwise.llm.language_model import LanguageModel, fit_language_model, good_turing_discounts, score_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence
 
@@ -124,5 +124,6 @@ def test_blocks_and_distinct_keys(largest):
 
     found, places = groups.keys(), groups.places()
     assert np.array_equal(found, np.unique(keys, axis=1)) and np.array_equal(np.array(found)[:, places], keys)
+    assert np.array_equal(locate([column[::2] for column in found], list(keys)), np.where(places % 2, -1, places // 2))
     assert all(map(np.array_equal, unpack(pack(columns, [0])), columns))
     assert np.array_equal(unpack(pack(found, [4, 5, 6], [0, 1, 30])), found)
