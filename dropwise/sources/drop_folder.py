@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dropwise.functions.names import is_hidden
 from dropwise.sources import csv_format
 from dropwise.sources.feeds import TEXT, Feed
+from dropwise.sources.strict import with_checked_numbers
 
 MAX_CELLS = 2**18
 
@@ -27,7 +28,7 @@ class DropFolder:
         path: The folder.
         stamped: Each line ends with two further cells, `drop_no` and `arrived_at`. Without them, the drop
             is taken from a file's folder if that is named `drop=<number>`, and the arrival from the file's time.
-        exported: The files were written from typed values, so `""` is empty text and times need no check.
+        exported: The files were written from typed values, so `""` is empty text and no spelling needs a check.
         multiline: Quoted cells may hold line breaks. Each file is then read by a single task.
         max_cells: A line with more cells stops the job, which can be restarted with a higher number. Every open
             file takes a few bytes of memory per cell allowed.
@@ -118,9 +119,10 @@ def _unescaped(text: Column) -> Column:
 
 def _parse(reader: DataFrameReader | DataStreamReader, folder: DropFolder, feed: Feed) -> DataFrame:
     layout = feed.with_delivery() if folder.stamped else feed
+    cells = layout if folder.exported else layout.with_numbers_as_text()
     # Read under the files' own headings, so that Spark warns only of headers that really are different.
-    rows = reader.schema(layout.as_headed().schema).options(**folder.csv_options).csv(folder.path)
-    return rows.toDF(*layout.columns)
+    rows = reader.schema(cells.as_headed().schema).options(**folder.csv_options).csv(folder.path).toDF(*layout.columns)
+    return rows if folder.exported else with_checked_numbers(rows, layout)
 
 
 def _with_columns(rows: DataFrame, folder: DropFolder, feed: Feed, delivery: bool) -> DataFrame:

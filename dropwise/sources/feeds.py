@@ -55,6 +55,11 @@ class Feed:
         """The feed with its columns named as in the files, spaces and percent signs included."""
         return replace(self, fields=tuple(field._replace(name=field.heading) for field in self.fields))
 
+    def with_numbers_as_text(self) -> "Feed":
+        """The feed with its decimal numbers left as they are spelled."""
+        fields = (field._replace(type=TEXT) if field.type == NUMBER else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def with_delivery(self) -> "Feed":
         """The feed followed by `drop_no` and `arrived_at`."""
         return Feed(self.name, self.fields + DELIVERY_FIELDS)

@@ -8,6 +8,7 @@ from dropwise.functions.names import is_hidden
 from dropwise.sources import csv_format
 from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import FEEDS, Feed
+from dropwise.sources.strict import with_checked_numbers
 
 _NOT_BLANK = r"[^\x00-\x20]"
 _LEADING_MARK = r"\A\uFEFF"
@@ -96,4 +97,5 @@ def accepted_rows(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame
     like_header = feed_of_header(F.col("line")).isNotNull()
     body = own.where(~like_header).union(own.where(like_header).exceptAll(accepted))
     line = csv_format.without_surplus(F.col("line"), len(feed.fields))
-    return body.select(F.inline(F.array(F.from_csv(line, feed.schema.toDDL(), csv_format.READ))))
+    cells = F.from_csv(line, feed.with_numbers_as_text().schema.toDDL(), csv_format.READ)
+    return with_checked_numbers(body.select(F.inline(F.array(cells))), feed)

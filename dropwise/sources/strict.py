@@ -40,6 +40,16 @@ def parse_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
     return ordered.select(*lines.columns, *typed)
 
 
+def with_checked_numbers(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Convert the feed's decimal numbers, which were read as text. Anything but a decimal or NaN becomes null.
+
+    Spark's own CSV parser would take `Inf`, `0x1p3` and `12d` for numbers.
+    """
+    cells = {name: F.col(f"`{name.replace('`', '``')}`") for name in feed.columns}
+    numbers = (field for field in feed.fields if field.type == NUMBER)
+    return rows.withColumns({field.name: _typed(cells[field.name], field) for field in numbers})
+
+
 def _typed(text: Column, field: Field) -> Column:
     if field.type == TEXT:
         return text

@@ -17,6 +17,7 @@ from dropwise.sources.drop_folder import existing_files, read_files, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, FEEDS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY
 from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
 from dropwise.sources.recorded import recorded_rows
+from dropwise.sources.strict import parse_strictly
 from dropwise.streaming.monitoring import finished_batches
 from dropwise.streaming.sinks import to_epoch_folders
 from tests.comparison import assert_rows, rows_of
@@ -39,6 +40,21 @@ def test_cells_bind_by_position_and_a_bad_one_spoils_no_other(bench):
     assert_rows(bench.rows(), expected)
 
 
+def test_all_readers_agree_on_what_a_number_is(spark, bench):
+    numbers = {"1e3": 1000.0, "-.5": -0.5, "+7.": 7.0} | dict.fromkeys(["Inf", "-Infinity", "0x1p3", "12d", " 1"])
+    lines = [f"{spelling},2015,{spelling},2" for spelling in numbers]
+    bench.drop_text(GDP_POPULATION, "gdp.csv", "\n".join([GDP_POPULATION.headers[0], *lines]))
+    folder = bench.folder(GDP_POPULATION)
+    all_lines = read_all_lines(existing_files(spark), folder)
+
+    lenient = read_table(spark, folder, GDP_POPULATION, delivery=True)
+    checked = accepted_rows(all_lines, file_headers(all_lines, GDP_POPULATION), GDP_POPULATION)
+    strict = parse_strictly(spark.range(1).select(F.explode(F.lit(lines)).alias("line_text")), GDP_POPULATION)
+
+    for rows in lenient, checked, strict:
+        assert_rows(rows.select("country", "gdp", "population"), [(*pair, 2.0) for pair in numbers.items()])
+
+
 def test_hidden_files_are_ignored_and_a_pattern_minds_case(spark, bench):
     for name in ("a.csv", "b.CSV", "c.csv.bak", ".d.csv", "_e.csv", "_f=1.csv", "_metadata.csv"):
         bench.drop_text(ARTICLE_SALES, name, f"header\n{name}")
