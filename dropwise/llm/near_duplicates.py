@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dropwise.llm.arrays import offsets_of, owners_of, ranges, run_heads, slices_within, to_lists
 from dropwise.llm.components import connected_components
+from dropwise.llm.id_filter import may_be_among
 from dropwise.llm.similarity_sketch import OUTLINE_TYPE, SKETCH_TYPE, Similarity
 from dropwise.llm.tables import Workspace, id_and_text, scratch, stored, text_digest, with_unique_ids
 from dropwise.llm.text import batch_function, bounded, flat_bytes
@@ -56,8 +57,9 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each group, with all its columns."""
-    kept = find_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    return with_unique_ids(docs).join(kept, "doc_id", "left_semi").select(docs.columns)
+    dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
+    docs, in_doubt = with_unique_ids(docs), may_be_among(dropped)
+    return docs.where(~in_doubt).unionByName(docs.where(in_doubt).join(dropped, "doc_id", "left_anti"))
 
 
 def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, side: int, workspace: Workspace) -> DataFrame:
@@ -65,7 +67,8 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, side: in
     banded = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     bounds = banded.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
     shared = workspace.store(banded.join(workspace.store(bounds.where("other_id < last").drop("last")), "bucket"))
-    texts = workspace.store(docs.join(shared.select("doc_id").distinct(), "doc_id"))
+    candidates = workspace.store(shared.select("doc_id").distinct())
+    texts = workspace.store(docs.where(may_be_among(candidates)).join(candidates, "doc_id"))
 
     bands = shared.where("doc_id > other_id").groupBy("doc_id", "other_id").count()
     best = bands.groupBy("doc_id").agg(F.min_by("other_id", F.struct(-F.col("count"), "other_id")).alias("other_id"))

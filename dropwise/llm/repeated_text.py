@@ -31,6 +31,7 @@ from dropwise.llm.arrays import (
     to_struct,
     window_fingerprints,
 )
+from dropwise.llm.id_filter import may_be_among
 from dropwise.llm.tables import Workspace, scratch, stored, unused_name, with_unique_ids
 from dropwise.llm.text import Words, bounded, flat_bytes, split_words
 
@@ -79,7 +80,7 @@ def drop_repeated_text(docs: DataFrame, units: Units = Units(), rank: Column | N
 
 
 def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[DataFrame, Column]:
-    """The documents joined with the spans of words to remove, and the column that removes them."""
+    """The documents with one more column, which holds the new text and the removed spans, and that column."""
     docs = with_unique_ids(docs)
     text = F.make_valid_utf8(F.col("text").cast("string"))
     rank = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit(2**63 - 1))
@@ -90,14 +91,17 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[Data
         repeats, firsts = _sort_out(found, workspace)
         if units.passage_words:
             varied = workspace.store(firsts.groupBy("high").count().where("count > 1"))
-            suspects = ranked.join(workspace.store(_spans(firsts.join(varied, "high", "left_semi"))), "doc_id")
+            unsettled = workspace.store(_spans(firsts.join(varied, "high", "left_semi")))
+            suspects = ranked.where(may_be_among(unsettled)).join(unsettled, "doc_id")
             passages = suspects.mapInArrow(lambda batches: _passages(batches, units.passage_words), _UNITS)
             repeats = repeats.union(_sort_out(workspace.store(passages), workspace)[0])
         spans = stored(_spans(repeats), "repeated-text")
 
-    name = unused_name(docs, "spans")
-    joined = docs.join(spans.toDF("doc_id", name), "doc_id", "left")
-    return joined, F.arrow_udf(_cut_all, _CUT_TYPE)(text, F.col(name))
+    name, affected = unused_name(docs, "cut"), may_be_among(spans)
+    joined = docs.where(affected).join(spans.toDF("doc_id", name), "doc_id", "left")
+    shortened = joined.withColumn(name, F.arrow_udf(_cut_all, _CUT_TYPE)(text, F.col(name)))
+    whole = docs.where(~affected).withColumn(name, F.struct(text, F.array()).cast(_CUT_TYPE))
+    return whole.unionByName(shortened), F.col(name)
 
 
 def _sort_out(units: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
