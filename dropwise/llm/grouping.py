@@ -63,7 +63,8 @@ def locate(known: Columns, asked: Columns) -> np.ndarray:
     cuts = [(sum(widths) - 1) % 63 + 1] + [63] * ((sum(widths) - 1) // 63)
     (*known_tails, known_heads), (*tails, heads) = (_recut(keys[::-1], widths, cuts) for keys in (known, asked))
     known_heads, rows = np.append(known_heads, -1), np.full(len(heads), -1)
-    pending, tried = np.arange(len(heads)), np.searchsorted(known_heads[:-1], heads)
+    pending = _rough_order(heads)
+    tried = np.searchsorted(known_heads[:-1], heads.take(pending))
     while len(pending):
         possible = known_heads.take(tried) == heads.take(pending)
         pending, tried = pending[possible], tried[possible]
@@ -75,6 +76,13 @@ def locate(known: Columns, asked: Columns) -> np.ndarray:
     return rows
 
 
+def _rough_order(values: np.ndarray) -> np.ndarray:
+    """The rows in the order of their leading bits, in which one binary search finds the last one's path in cache."""
+    bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=1)).bit_length() + bits - 63)
+    return np.sort(values >> dropped << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 def _recut(columns: Columns, widths: list[int], new_widths: list[int]) -> Columns:
     """Take columns as the fields of one long number, lowest first, and cut that into fields of other widths."""
     fields, moved = [], np.empty(len(columns[0]), np.int64)
