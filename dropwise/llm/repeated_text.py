@@ -44,14 +44,16 @@ _CUT_TYPE = "struct<text: string, removed: array<struct<start: long, end: long>>
 class Units:
     """What counts as repeated text.
 
-    `kind` is "line", or "paragraph" for text between blank lines. One of fewer than `min_words` words is left alone,
-    as it may well recur by chance. Passages may cross lines; with `passage_words=None` they are not looked for.
+    `kind` is "line", or "paragraph" for text between blank lines. One of fewer than `min_words` words may well recur
+    by chance, so it is left alone if the whole corpus has it at most `chance_count` times; with 1, none is spared.
+    Passages may cross lines; with `passage_words=None` they are not looked for.
     Units are compared word by word after NFKC normalisation and lower-casing, so spacing does not matter.
     """
 
     kind: str = "line"
     min_words: int = 5
     passage_words: int | None = 50
+    chance_count: int = 4
 
     def __post_init__(self):
         if self.kind not in _LINE_BREAKS or self.passage_words is not None and self.passage_words < 2:
@@ -88,13 +90,13 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[Data
 
     with scratch(docs.sparkSession, "repeated-text") as workspace:
         found = workspace.store(ranked.mapInArrow(lambda batches: _lines_and_stretches(batches, units), _UNITS))
-        repeats, firsts = _sort_out(found, workspace)
+        repeats, firsts = _sort_out(found, _tolerated(units), workspace)
         if units.passage_words:
             varied = workspace.store(firsts.groupBy("high").count().where("count > 1"))
             unsettled = workspace.store(_spans(firsts.join(varied, "high", "left_semi")))
             suspects = ranked.where(may_be_among(unsettled)).join(unsettled, "doc_id")
             passages = suspects.mapInArrow(lambda batches: _passages(batches, units.passage_words), _UNITS)
-            repeats = repeats.union(_sort_out(workspace.store(passages), workspace)[0])
+            repeats = repeats.union(_sort_out(workspace.store(passages), F.lit(1), workspace)[0])
         spans = stored(_spans(repeats), "repeated-text")
 
     name, affected = unused_name(docs, "cut"), may_be_among(spans)
@@ -104,13 +106,22 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> tuple[Data
     return whole.unionByName(shortened), F.col(name)
 
 
-def _sort_out(units: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Among the units whose digest's high half recurs: the later occurrences of each digest, and the first."""
+def _tolerated(units: Units) -> Column:
+    """How often a unit may occur without counting as repeated. What is as long as a passage is never short."""
+    long_enough = min(units.min_words, units.passage_words or units.min_words)
+    return F.when(F.col("last") - F.col("first") + 1 < long_enough, units.chance_count).otherwise(1)
+
+
+def _sort_out(units: DataFrame, tolerated: Column, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Among the units whose digest's high half recurs: the later occurrences of each digest, and the first.
+
+    Later occurrences are given only for digests that occur more often than is `tolerated`.
+    """
     recurring = workspace.store(units.groupBy("high").count().where("count > 1").select("high"))
     units = workspace.store(units.join(recurring, "high", "left_semi"))
     place = F.struct("rank", "doc_id", "first", "last")
-    groups = workspace.store(units.groupBy("high", "low").agg(F.min(place).alias("earliest")))
-    repeats = units.join(groups, ["high", "low"]).where(place != F.col("earliest"))
+    groups = workspace.store(units.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("n")))
+    repeats = units.join(groups, ["high", "low"]).where((place != F.col("earliest")) & (F.col("n") > tolerated))
     return repeats.select("doc_id", "first", "last"), groups.select("high", "earliest.*")
 
 
@@ -153,8 +164,7 @@ def _lines_and_stretches(batches: Iterable[pa.RecordBatch], units: Units) -> Ite
         line_ends = np.flatnonzero(flat_bytes(batch["text"])[0] == ord("\n"))
         following, breaks = np.unique(np.searchsorted(words.starts, line_ends), return_counts=True)
         bounds = np.union1d(words.offsets, following[breaks >= _LINE_BREAKS[units.kind]])
-        long_enough = np.diff(bounds) >= units.min_words
-        firsts, ends = bounds[:-1][long_enough], bounds[1:][long_enough]
+        firsts, ends = bounds[:-1], bounds[1:]
         digests = b"".join(xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), ends.tolist()))
         yield _unit_rows(batch, words, firsts, ends - 1, *np.frombuffer(digests, np.int64).reshape(-1, 2).T)
 

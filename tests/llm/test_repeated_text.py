@@ -1,6 +1,7 @@
 import random
 import re
 import unicodedata
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,13 +11,18 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sentence
 WORD = re.compile(r"[^ \t-\r]+")
 
 
+def normal_lines(text):
+    return [tuple(unicodedata.normalize("NFKC", w).lower() for w in WORD.findall(line)) for line in text.split("\n")]
+
+
 def words_left_by_a_plain_scan(texts, passage_words):
     seen_lines, seen_runs, left = set(), set(), []
+    counts = Counter(line for text in texts for line in normal_lines(text))
     for text in texts:
-        lines = [[unicodedata.normalize("NFKC", w).lower() for w in WORD.findall(line)] for line in text.split("\n")]
+        lines = normal_lines(text)
         words, gone, start = [word for line in lines for word in line], set(), 0
-        for line in map(tuple, lines):
-            if len(line) >= 5 and line in seen_lines:
+        for line in lines:
+            if (len(line) >= 5 or counts[line] > 4) and line in seen_lines:
                 gone.update(range(start, start + len(line)))
             seen_lines.add(line)
             start += len(line)
@@ -58,6 +64,23 @@ def test_layout_survives_and_odd_rows_have_a_defined_result(spark):
     assert sorted(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_frequent_short_lines_go_and_those_that_recur_by_chance_stay(spark):
+    # The texts are made up for the test.
+    footed = {doc_id: f"Menu\nstory {doc_id}\nAll rights reserved." for doc_id in range(5)}
+    clean = {doc_id: f"Thank you.\nletter {doc_id}" for doc_id in range(10, 14)}
+
+    found = by_id(find_repeated_text(documents(spark, (footed | clean | {20: "buy now\n" * 6}).items())))
+
+    shortened = {doc_id: f"story {doc_id}\n" for doc_id in range(1, 5)} | {20: "buy now\n"}
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == footed | clean | shortened
+
+
+def test_passages_shorter_than_a_long_line_go_at_their_first_repeat(spark):
+    found = by_id(find_repeated_text(documents(spark, [(1, "a b c d"), (2, "x a b c y")]), Units(passage_words=3)))
+
+    assert [found[doc_id]["text"] for doc_id in (1, 2)] == ["a b c d", "x y"]
+
+
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     docs = documents(spark, [(1, "a b\nc d\n\nown words"), (2, "a b c d\n \na b\nown"), (3, "a b c\nd")])
     rank = F.when(F.col("doc_id") > 1, 0)
