@@ -4,45 +4,52 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from dropwise.llm.arrays import offsets_of, owners_of, ranges
+from dropwise.llm.arrays import owners_of, ranges, run_heads
 
 BLOCK_VECTORS = 64
 
 
 @dataclass
 class BlockMaxIndex:
-    """Each term's postings, cut into blocks of consecutive vectors, with the largest weight of each block."""
+    """Each term's postings, cut into blocks of consecutive vectors, with the largest weight of each block.
+
+    A cell is one term's postings in one block. Empty cells are not stored, so rare terms take little room.
+    """
 
-    block_size: int
     vectors: np.ndarray  # Per posting, ordered by term and vector.
     weights: np.ndarray
-    starts: np.ndarray  # Per term and block, the offset of its postings.
-    maxima: np.ndarray  # A row per term, a column per block.
+    first_cells: np.ndarray  # Per term, the offset of its cells.
+    starts: np.ndarray  # Per cell, the offset of its postings.
+    blocks: np.ndarray
+    maxima: np.ndarray
 
     @classmethod
     def build(
         cls, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_VECTORS
     ) -> "BlockMaxIndex":
-        vectors, blocks = owners_of(offsets), -(-(len(offsets) - 1) // block_size)
-        cells = terms.astype(np.int64) * blocks + vectors // block_size
-        order, maxima = np.argsort(cells, kind="stable"), np.zeros(n_terms * blocks)
-        np.maximum.at(maxima, cells, weights)
-        starts = offsets_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
-        return cls(block_size, vectors[order].astype(np.int32), weights[order], starts, maxima.reshape(n_terms, blocks))
+        order = np.argsort(terms, kind="stable")
+        terms, vectors, weights = terms[order], owners_of(offsets)[order].astype(np.int32), weights[order]
+        blocks = vectors // block_size
+        heads = np.flatnonzero(run_heads(terms) | run_heads(blocks))
+        first_cells, starts = np.searchsorted(terms[heads], np.arange(n_terms + 1)), np.append(heads, len(terms))
+        return cls(vectors, weights, first_cells, starts, blocks[heads], np.maximum.reduceat(weights, heads))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The at most `k` vectors with the largest positive inner product, and the products. Ties go to the earlier.
 
         Blocks are opened in the order of their upper bounds, until no other could change the result.
         """
-        bounds = (self.maxima[terms] * weights[:, None]).sum(axis=0) * (1 + 1e-12)
+        counts = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, factors = ranges(self.first_cells[terms], counts), np.repeat(weights, counts)
+        blocks = self.blocks[cells]
+        bounds = np.bincount(blocks, self.maxima[cells] * factors) * (1 + 1e-12)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         best, scores, opened = np.empty(0, np.int64), np.empty(0), 2
         while len(waiting):
-            cells = (terms[:, None] * len(bounds) + waiting[:opened]).ravel()
-            sizes = self.starts[cells + 1] - self.starts[cells]
-            postings = ranges(self.starts[cells], sizes)
-            products = self.weights[postings] * np.repeat(weights, sizes.reshape(len(terms), -1).sum(axis=1))
+            chosen = np.flatnonzero(np.bincount(waiting[:opened], minlength=len(bounds))[blocks])
+            starts, ends = self.starts[cells[chosen]], self.starts[cells[chosen] + 1]
+            postings = ranges(starts, ends - starts)
+            products = self.weights[postings] * np.repeat(factors[chosen], ends - starts)
             found, places = np.unique(self.vectors[postings], return_inverse=True)
             best, scores = np.append(best, found), np.append(scores, np.bincount(places, products))
             top = np.lexsort([best, -scores])[:k]

@@ -26,8 +26,6 @@ from dropwise.llm.tables import Workspace, scratch
 from dropwise.llm.text import NOT_ALPHANUMERIC, Words, batch_function, bounded, split_words
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2_000
-MAX_POSTINGS = 4_000_000
 NEIGHBOURS = 10
 
 _BEGINNINGS = (4, 5, 6)
@@ -101,20 +99,18 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    max_postings: int = MAX_POSTINGS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, taken as `labelled_sample` says. Any label but 0 is toxic.
 
-    The model has the `max_terms` most significant terms. Its index is broadcast, so the sample is thinned further,
-    by the same hash, if its vectors have more than `max_postings` entries in all.
+    The model has every significant term and every example of the sample that has words. Its index is broadcast and
+    grows with the terms that those examples hold, so `max_examples` governs its size.
     """
     spark = docs.sparkSession
     with scratch(spark, "toxicity") as workspace:
         sample = labelled_sample(docs, labels, label, max_examples)
         sample = workspace.store(sample.withColumn("label", (F.col("label") != 0).cast("int")))
-        terms = _select_terms(sample, max_terms, workspace)
+        terms = _select_terms(sample, workspace)
         idf = _inverse_frequencies(docs, terms)
 
         def vectorise(texts: pa.Array) -> pa.StructArray:
@@ -123,9 +119,8 @@ def fit_toxicity(
 
         vector = batch_function(vectorise, _VECTOR_TYPE)(F.col("text")).alias("vector")
         vectors = workspace.store(sample.select("doc_id", "label", vector).select("doc_id", "label", "vector.*"))
-        size, toxic, postings = vectors.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms"))).fillna(0).first()
-        indexed = vectors.where(F.pmod(F.xxhash64("doc_id"), F.lit(postings + 1)) <= max_postings)
-        entries = indexed.where(F.size("terms") > 0).groupBy("terms", "weights")
+        size, toxic = vectors.agg(F.count("*"), F.sum("label")).fillna(0).first()
+        entries = vectors.where(F.size("terms") > 0).groupBy("terms", "weights")
         counts = F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.sum("label").alias("toxic")
         entries = workspace.store(entries.agg(*counts))
         shared = spark.sparkContext.broadcast(_index(entries, len(idf)))
@@ -190,7 +185,7 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
-def _select_terms(sample: DataFrame, max_terms: int, workspace: Workspace) -> pa.Array:
+def _select_terms(sample: DataFrame, workspace: Workspace) -> pa.Array:
     """The terms that are in more toxic examples than chance would put any of the equally frequent terms."""
     # Copies of one text are one observation; otherwise all their words would look significant.
     sketch = batch_function(_COPIES.describe, SKETCH_TYPE)(F.col("text"))
@@ -227,7 +222,7 @@ def _select_terms(sample: DataFrame, max_terms: int, workspace: Workspace) -> pa
     divergence = rate * F.log(rate / chance) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - chance)), F.lit(0.0))
     tested = counts.withColumns({"surprise": F.col("seen") * divergence, "octave": F.floor(F.log2("examples"))})
     telling = tested.where(rate >= math.sqrt(chance)).join(tested.groupBy("octave").count(), "octave")
-    best = telling.where(F.col("surprise") > F.log("count")).orderBy(F.desc("surprise"), "term").limit(max_terms)
+    best = telling.where(F.col("surprise") > F.log("count")).orderBy(F.desc("surprise"), "term")
     return pa.array([row.term for row in best.select("term").collect()], pa.string())
 
 

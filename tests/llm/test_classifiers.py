@@ -76,6 +76,27 @@ def test_evidence_has_the_exact_cosines_and_scores_are_calibrated(spark, toxicit
     assert scores[500] == {"doc_id": 500, "score": pytest.approx(1 / 7, abs=0.01), "terms": [], "neighbours": []}
 
 
+def test_every_significant_term_counts_however_many_there_are(spark):
+    # 600 stand-ins for insults, made up for the test. Each has three beginnings of its own.
+    insults = [[f"{letter}{group:03}snarf" for letter in "abcd"] for group in range(150)]
+    texts = [" ".join(prose(seed, 30) + (insults[seed // 4 % 150] if seed % 4 == 0 else [])) for seed in range(7800)]
+    rows, known = list(enumerate(texts)), labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(7200)])
+
+    model = fit_toxicity(documents(spark, rows), known, "verdict")
+
+    kept = by_id(drop_toxic(documents(spark, rows[7200:]), model))
+    assert Counter("clean" if doc_id % 4 else "toxic" for doc_id in kept) == {"clean": 450}
+    assert sum(not term.startswith("w") for term in model.terms.to_pylist()) == 2400
+
+
+def test_the_block_max_index_grows_with_its_postings_not_with_terms_times_blocks():
+    size = 10_000
+
+    index = BlockMaxIndex.build(np.arange(size + 1), np.arange(size), np.ones(size), size)
+
+    assert sum(np.asarray(field).nbytes for field in vars(index).values()) < 50 * size
+
+
 def test_the_block_max_index_finds_what_a_full_scan_finds():
     draw = np.random.default_rng(0)
     # Quarters add up exactly and give many ties.
