@@ -12,6 +12,7 @@ from dropwise.operators.forecasting import HALF_LIFE_WEEKS, forecast_counts
 from dropwise.operators.relational import present, project
 from dropwise.operators.sketches import SKETCH_TUNING, FrequentItems, distinct_estimate
 from dropwise.operators.windows import merge_spells
+from dropwise.session import settings, shuffle_tuning
 from dropwise.sources.drop_folder import DropFolder, read_stream
 from dropwise.sources.feeds import ARTICLE_SALES
 from dropwise.storage import materialize, spilled
@@ -44,7 +45,7 @@ def find_selling_spells(
     reach = F.date_sub("stored.first_day", gap_days), F.date_add("stored.last_day", gap_days)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with spilled(days_of(batch)) as days:
+        with settings(batch.sparkSession, shuffle_tuning(batch)), spilled(days_of(batch)) as days:
             reopened = spells.matching(days, epoch, F.col("new.first_day").between(*reach))
             spells.append(merge_spells(days.unionByName(reopened), keys, gap_days), epoch, withdrawn=reopened)
 

@@ -32,6 +32,10 @@ _MOST_PARTITION_BYTES = 256 * 2**20
 # A file with line breaks in its cells is read by a single task, so no file may be large.
 ROWS_PER_FILE = 500_000
 
+# Spark splits a large drop only between the tasks that read it, so each of them passes its rows on in slices.
+_ROWS_PER_SLICE = 1_000_000
+_IDS_PER_TASK = 2**33
+
 
 class HeldDrops:
     """A feed's drops as CSV files in `waiting`, outside its drop `folder`. `numbers` lists them in order."""
@@ -102,7 +106,9 @@ class Replay:
         rows = recorded_rows(self._spark, self._data_dir, feed)
         if where is not None:
             rows = rows.where(where)
-        rows = rows.withColumn("drop", F.coalesce(by, F.lit(0))).hint("rebalance", "drop")
+        slice_no = F.floor(F.monotonically_increasing_id() % _IDS_PER_TASK / _ROWS_PER_SLICE)
+        rows = rows.withColumns({"drop": F.coalesce(by, F.lit(0)), "slice": slice_no})
+        rows = rows.hint("rebalance", "drop", "slice")
         texts = F.concat_ws("", *(field.name for field in feed.fields if field.type == TEXT))
         seen = Observation()
         rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))

@@ -1,10 +1,14 @@
 """Sessions and their settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored or shuffled bytes for one task to sort or group. Short rows take about twenty times as much in memory.
+TASK_BYTES = 8 * 2**20
+
 
 def build_session(
     name: str = "dropwise", master: str | None = None, options: Mapping[str, str] | None = None
@@ -36,6 +40,21 @@ def small_file_tuning(spark: SparkSession) -> dict[str, object]:
     }
 
 
+def shuffle_tuning(batch: DataFrame) -> dict[str, object]:
+    """Settings under which a larger batch of files gets more tasks, not larger ones.
+
+    Shuffles start with enough partitions for full splits, and Spark merges those that turn out small.
+    """
+    conf = batch.sparkSession._jsparkSession.sessionState().conf()
+    split_bytes = conf.filesMaxPartitionBytes()
+    partitions = math.ceil(batch.rdd.getNumPartitions() * split_bytes / TASK_BYTES)
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(partitions, conf.numShufflePartitions()),
+        "spark.sql.files.maxPartitionBytes": min(split_bytes, TASK_BYTES),
+        **unless_set(batch.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES}),
+    }
+
+
 def unless_set(spark: SparkSession, values: Mapping[str, object]) -> dict[str, object]:
     """Those of some settings on which the session has no opinion of its own."""
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}

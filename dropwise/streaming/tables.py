@@ -9,6 +9,7 @@ Each output describes itself in a small file, so `read_output` needs nothing but
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -22,7 +23,7 @@ from dropwise import storage
 from dropwise.functions.times import SECONDS_PER_DAY
 from dropwise.operators.aggregates import aggregate
 from dropwise.operators.relational import Order
-from dropwise.session import cached, settings
+from dropwise.session import TASK_BYTES, cached, settings
 from dropwise.sources import csv_format
 
 _DESCRIPTION = "_output.json"
@@ -189,7 +190,7 @@ class ChangeLog(Output):
         self._write(changes.withColumn("_bucket", self._bucket), epoch, epoch)
 
     def read(self) -> DataFrame:
-        return self._visible(self._changes(self._current_folders()))
+        return self._visible(self._changes_in_shares(self._current_folders()))
 
     def read_epoch(self, epoch: int) -> DataFrame:
         """The rows that the latest batch added."""
@@ -235,6 +236,14 @@ class ChangeLog(Output):
         """Rows with their `_bucket` and their `_step`, which rises with the epoch and is even for a withdrawal."""
         return self._load(folders, StructType(list(self.schema)).add("_step", "long").add("_bucket", "long"))
 
+    def _changes_in_shares(self, folders: Sequence[str]) -> DataFrame:
+        """Like `_changes`, but dealt out so that no task has more to sort for `_newest` when the table grows."""
+        changes, unique = self._changes(folders), self._description.get("unique")
+        shares = math.ceil(sum(storage.size(self.spark, folder) for folder in folders) / TASK_BYTES)
+        if not unique or shares < 2:
+            return changes
+        return changes.repartition(max(shares, self.spark.sparkContext.defaultParallelism), *unique)
+
     def _changes_near(self, rows: DataFrame, before: int) -> DataFrame:
         folders = [self._folder(*span) for span in self._spans() if span[1] < before]
         buckets = folders and [str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()]
@@ -254,7 +263,7 @@ class ChangeLog(Output):
             length *= _FOLDERS_PER_MERGE
         folders = [self._folder(*span) for span in self._spans() if span[0] >= epoch - length]
         if len(folders) > 1:
-            self._write(self._newest(self._changes(folders)), epoch - length, epoch - 1)
+            self._write(self._newest(self._changes_in_shares(folders)), epoch - length, epoch - 1)
             for folder in self._own.keys() & folders:
                 self._own.pop(folder).remove()
 

@@ -2,6 +2,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -158,6 +159,20 @@ def test_small_batch_rewrites_only_the_spells_that_it_comes_near(bench):
     assert len(bench.rows()) == 600 and ("7", "FR", date(2024, 3, 5), date(2024, 3, 10), 2, 2) in bench.rows()
 
 
+def test_large_batch_of_sales_is_merged_by_more_tasks_than_the_run_started_with(bench, monkeypatch):
+    monkeypatch.setattr("dropwise.session.TASK_BYTES", 2**14, raising=False)
+    bench.run = bench.run.with_options(
+        {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    )
+    bench.drop(ARTICLE_SALES, [(day, str(n), "FR", 1) for day in ("20240101", "20240108") for n in range(10_000)])
+
+    bench.finish(sales_insights.find_selling_spells, ARTICLE_SALES)
+
+    per_task = [pq.read_metadata(path).num_rows for path in bench.files("*/*.parquet")]
+    assert max(per_task) < 2_000
+    assert_rows(bench.rows(), [(str(n), "FR", date(2024, 1, 1), date(2024, 1, 8), 2, 2) for n in range(10_000)])
+
+
 def test_other_totals_are_read_only_when_returns_lower_a_leader(bench, monkeypatch):
     near, reread = ChangeLog.near, []
     monkeypatch.setattr(ChangeLog, "near", lambda *given: reread.append(near(*given).count()) or near(*given))

@@ -185,6 +185,18 @@ def test_large_drops_are_staged_as_several_files(spark, record, monkeypatch):
     assert rows_of(runs) == [(EARLY[0], 45, 45, 5, 3)]
 
 
+def test_drop_that_one_task_reads_is_staged_by_several(spark, record, monkeypatch):
+    monkeypatch.setattr("dropwise.plans.replay._ROWS_PER_SLICE", 10, raising=False)
+    sales = [("20240101", str(n), "FR", n) for n in range(400)]
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    with settings(spark, unmerged), Replay(spark, record(article_sales=[(*sale, *EARLY) for sale in sales])) as replay:
+        replayed = read_table(spark, replay.backlog(ARTICLE_SALES), ARTICLE_SALES)
+
+        assert len(replayed.inputFiles()) > 4
+        assert_rows(replayed, sales)
+
+
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
 def test_every_short_mix_of_special_characters_survives_a_replay(spark, record, line_breaks):
     texts = [None, *("".join(mix) for n in range(3) for mix in itertools.product('",\\ \0a' + line_breaks, repeat=n))]

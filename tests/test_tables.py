@@ -163,6 +163,18 @@ def test_change_log_merges_its_folders_and_keeps_replacements_and_withdrawals(sp
     assert_rows(log.matching(pairs(("a", None), ("gone", None)), before=6), [("a", 5)])
 
 
+def test_large_change_log_is_read_in_shares_that_follow_its_size(bench, pairs, monkeypatch):
+    monkeypatch.setattr("dropwise.streaming.tables.TASK_BYTES", 2**11, raising=False)
+    log = ChangeLog.declare(bench.output, pairs(), keys=["key"], unique=["key"])
+    log.append(pairs(*((str(n), n) for n in range(4000))), 0)
+    log.append(pairs(("1", -1)), 1, withdrawn=pairs(("0", 0), ("1", 1)))
+
+    per_task = [size for _, size in log.read().groupBy(F.spark_partition_id()).count().collect()]
+
+    assert max(per_task) < 300
+    assert_rows(log.read(), [("1", -1), *((str(n), n) for n in range(2, 4000))])
+
+
 def test_half_routed_batch_is_completed(bench, pairs):
     rows = pairs(("AT", 1), ("FR", 2)).withColumn("route", F.col("key"))
     table = RoutedTable.declare(bench.output, rows, "csv")
