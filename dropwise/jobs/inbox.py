@@ -4,41 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dropwise.session import cached
+from dropwise.session import cached, settings, shuffle_tuning
 from dropwise.sources.drop_folder import DropFolder, new_files
 from dropwise.sources.feeds import FEEDS, Feed
-from dropwise.sources.headers import first_lines, read_all_lines, with_layout, without_marks
+from dropwise.sources.headers import first_lines, read_all_lines, read_bundled_lines, with_layout, without_marks
 from dropwise.sources.strict import parse_by_position
+from dropwise.storage import spilled
 from dropwise.streaming.run import Run
 from dropwise.streaming.sinks import for_each_batch
 from dropwise.streaming.tables import EpochTable
 
 
-def load_inbox(spark: SparkSession, source: DropFolder, output: str, run: Run) -> StreamingQuery:
+def load_inbox(
+    spark: SparkSession, source: DropFolder, output: str, run: Run, *, bundled: bool = False
+) -> StreamingQuery:
     """Tell each file's feed by its header, and append its rows, bound by column name, to `output/<feed>`.
 
     The names may come in any order and case, so misfiled and reordered files load correctly. Lines that repeat the
     header are skipped. `output/files` lists every file that is not blank with its feed; those that match none are
     also shown on the console, and do not stop the job.
+
+    Spark lists and remembers a stream's files one by one, in a single process. So very many small files should come
+    `bundled`: unparsed, as the `file_name` and `file_text` rows of Parquet files.
     """
-    all_lines = without_marks(read_all_lines(new_files(spark), source))
+    run.pin(spark, "bundled", bundled)
+    read_lines = read_bundled_lines if bundled else read_all_lines
+    all_lines = without_marks(read_lines(new_files(spark), source))
+
+    def bodies_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+        known = lines.join(files.where("feed IS NOT NULL"), "file_path")
+        return known.where("line != header_line").select("file_path", "line", "positions", "feed")
 
-    def rows_of(feed: Feed, lines: DataFrame, files: DataFrame) -> DataFrame:
-        own = lines.join(files.where(F.col("feed") == feed.name), "file_path").where("line != header_line")
-        return parse_by_position(own, feed).select("file_path", *feed.columns)
+    def rows_of(feed: Feed, bodies: DataFrame) -> DataFrame:
+        return parse_by_position(bodies.where(F.col("feed") == feed.name), feed).select("file_path", *feed.columns)
 
     files = EpochTable.declare(f"{output}/files", with_layout(first_lines(all_lines)))
-    tables = {
-        feed: EpochTable.declare(f"{output}/{feed.name}", rows_of(feed, all_lines, files.read())) for feed in FEEDS
-    }
+    all_bodies = bodies_of(all_lines, files.read())
+    tables = {feed: EpochTable.declare(f"{output}/{feed.name}", rows_of(feed, all_bodies)) for feed in FEEDS}
 
     def write(lines: DataFrame, epoch: int) -> None:
-        with cached(lines):
+        with settings(lines.sparkSession, shuffle_tuning(lines)), cached(lines):
             files.append(with_layout(first_lines(lines)), epoch)
             new = files.read_epoch(epoch)
             new.where("feed IS NULL").select("file_path", "header_line").show(truncate=200)
             present = {row.feed for row in new.select("feed").distinct().collect()}
-            for feed in (feed for feed in FEEDS if feed.name in present):
-                tables[feed].append(rows_of(feed, lines, new), epoch)
+            # Lines meet their headers once, and each feed then reads only its own.
+            with spilled(bodies_of(lines, new), "feed") as bodies:
+                for feed in (feed for feed in FEEDS if feed.name in present):
+                    tables[feed].append(rows_of(feed, bodies), epoch)
 
     return for_each_batch(all_lines, write, run, outputs=[files, *tables.values()])

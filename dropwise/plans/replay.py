@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise import storage
 from dropwise.functions.names import slug
-from dropwise.session import settings, small_file_tuning, unless_set
+from dropwise.session import TASK_BYTES, settings, small_file_tuning, unless_set
 from dropwise.sources import csv_format
 from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import TEXT, Feed
@@ -36,6 +36,9 @@ ROWS_PER_FILE = 500_000
 _ROWS_PER_SLICE = 1_000_000
 _IDS_PER_TASK = 2**33
 
+# Uncompressed and in small row groups, so that a task gets as much text as it would from loose files.
+_BUNDLE_FORMAT = {"compression": "none", "parquet.block.size": TASK_BYTES, "parquet.enable.dictionary": False}
+
 
 class HeldDrops:
     """A feed's drops as CSV files in `waiting`, outside its drop `folder`. `numbers` lists them in order."""
@@ -138,25 +141,36 @@ class Replay:
         """
         files = recorded_files(self._spark, self._data_dir)
         files, label = (files.where(F.col("folder") == feed.name), feed.name) if feed else (files, "inbox")
-        name = F.concat(
-            F.regexp_extract("file_name", r"\A([._]?)", 1),
-            F.col("file_id"),
-            F.lit("-"),
-            slug(F.col("file_name")),
-            F.regexp_extract("file_name", r"(\.csv)\z", 1),
-        )
         path = self._drop_folder(label)
         writer = NamedFileWriter(storage.uri(self._spark, path))
-        files.select(name.alias("name"), F.col("file_text").alias("text")).foreachPartition(writer.write_partition)
+        files.select(_dropped_name(), "file_text").toDF("name", "text").foreachPartition(writer.write_partition)
         self._input_bytes[label] = storage.size(self._spark, path)
         return DropFolder(path)
 
+    def bundled_files(self) -> DropFolder:
+        """A drop folder with the files of `raw_files`, hidden ones included, packed whole into Parquet bundles."""
+        files = recorded_files(self._spark, self._data_dir).select(_dropped_name().alias("file_name"), "file_text")
+        path = self._drop_folder("bundles")
+        files.write.options(**_BUNDLE_FORMAT).parquet(path, mode="append")
+        self._input_bytes["bundles"] = storage.size(self._spark, path)
+        return DropFolder(path)
+
     def _drop_folder(self, name: str) -> str:
         path = self.path(f"input/landed/{name}")
         storage.make_folder(self._spark, path)
         return path
 
 
+def _dropped_name() -> Column:
+    return F.concat(
+        F.regexp_extract("file_name", r"\A([._]?)", 1),
+        F.col("file_id"),
+        F.lit("-"),
+        slug(F.col("file_name")),
+        F.regexp_extract("file_name", r"(\.csv)\z", 1),
+    )
+
+
 def recorded_file_id(file_name: Column) -> Column:
     """The id in the name that `Replay.raw_files` gave a file."""
     return F.regexp_extract(file_name, r"\A(-?[0-9]+)-", 1).cast("bigint")

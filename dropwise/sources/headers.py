@@ -10,6 +10,8 @@ from dropwise.sources.drop_folder import DropFolder
 from dropwise.sources.feeds import FEEDS, Feed
 from dropwise.sources.strict import with_checked_numbers
 
+_BUNDLE_SCHEMA = "file_name string, file_text string"
+
 _NOT_BLANK = r"[^\x00-\x20]"
 _LEADING_MARK = r"\A\uFEFF"
 _FIRST_LINE = r"\A\uFEFF?(?:[\x00-\x20]*[\r\n])?\uFEFF?([^\r\n]*)"
@@ -53,6 +55,20 @@ def read_all_lines(reader: DataFrameReader | DataStreamReader, folder: DropFolde
     )
 
 
+def read_bundled_lines(reader: DataFrameReader | DataStreamReader, folder: DropFolder) -> DataFrame:
+    """Like `read_all_lines`, for files that come in bundles: Parquet files with a `file_name` and `file_text` per row.
+
+    A file's path is `<bundle>/<row number>/<name>`, so names may repeat. Each line counts as a split of its own.
+    """
+    bundles = reader.schema(_BUNDLE_SCHEMA).parquet(folder.path)
+    name = F.coalesce("file_name", F.lit(""))
+    path = F.concat_ws("/", "_metadata.file_path", F.col("_metadata.row_index").cast("string"), name)
+    visible = bundles.where(~is_hidden(F.col("_metadata.file_name")) & ~is_hidden(name))
+    files = visible.select(path.alias("file_path"), F.regexp_replace("file_text", _LEADING_MARK, "").alias("text"))
+    lines = files.select("file_path", F.posexplode(F.split("text", r"[\r\n]")).alias("split", "line"))
+    return lines.where(F.col("line").rlike(_NOT_BLANK))
+
+
 def without_marks(lines: DataFrame) -> DataFrame:
     """The lines of `read_all_lines` without leading byte order marks, as files that were joined together have them."""
     return lines.withColumn("line", F.ltrim("line", F.lit("\ufeff"))).where(F.col("line").rlike(_NOT_BLANK))

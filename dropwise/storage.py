@@ -156,15 +156,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+def spilled(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, as suits a step that runs for every batch."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "dropwise-batch")
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, *partition_by)
     finally:
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
+def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

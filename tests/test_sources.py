@@ -4,6 +4,8 @@ import itertools
 import os
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from dropwise.plans.sales_archive import article_sales_scheduled_catch_up
 from dropwise.session import settings
 from dropwise.sources.drop_folder import existing_files, read_files, read_stream, read_table
 from dropwise.sources.feeds import ARTICLE_SALES, CAR_ADS, FEEDS, GDP_POPULATION, INVOICES, LIFE_EXPECTANCY
-from dropwise.sources.headers import accepted_rows, file_headers, read_all_lines
+from dropwise.sources.headers import accepted_rows, file_headers, first_lines, read_all_lines, read_bundled_lines
 from dropwise.sources.recorded import recorded_rows
 from dropwise.sources.strict import parse_strictly
 from dropwise.streaming.monitoring import finished_batches
@@ -143,6 +145,42 @@ def test_inbox_binds_by_name_and_loads_each_file_once(bench, capsys):
     assert bench.rows(CAR_ADS.name) == [] and "unknown.csv" in capsys.readouterr().out
 
 
+def test_bundled_inbox_loads_each_file_once_across_restarts(bench, capsys):
+    def drop_bundle(name, *files):
+        rows = [{"file_name": file_name, "file_text": text} for file_name, text in files]
+        pq.write_table(pa.Table.from_pylist(rows), f"{bench.folder(CAR_ADS).path}/{name}")
+
+    plain = "Country,Year,GDP,Population\nC,2016,x,2"
+    swapped = '\ufeff \r\nGDP,"year",Country,population\r1.5,2015,"A, B"\r\n\ufeffGDP,"year",Country,population'
+    drop_bundle("first", ("a.csv", plain), ("a.csv", swapped), ("_upload.csv", plain), ("blank.csv", ""))
+    bench.finish(load_inbox, CAR_ADS, bundled=True)
+    bench.lose_last_commit()
+    drop_bundle("second", ("unknown.csv", "Country,Year\nA,2015"))
+
+    for _ in range(2):
+        bench.finish(load_inbox, CAR_ADS, bundled=True)
+
+    expected = [("A, B", "2015", 1.5, None), ("C", "2016", None, 2.0)]
+    assert_rows([row[1:] for row in bench.rows(GDP_POPULATION.name)], expected)
+    assert_rows([row[2:3] for row in bench.rows("files")], [(GDP_POPULATION.name,), (GDP_POPULATION.name,), (None,)])
+    assert "unknown.csv" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="bundled=True"):
+        bench.finish(load_inbox, CAR_ADS)
+
+
+def test_a_few_bundles_hold_the_same_lines_as_the_loose_files(spark, data_dir):
+    def by_name(rows):
+        return rows_of(rows.withColumn("file_path", F.substring_index("file_path", "/", -1)).drop("split"))
+
+    with Replay(spark, data_dir) as replay:
+        loose = read_all_lines(existing_files(spark), replay.raw_files(None))
+        bundled = read_bundled_lines(existing_files(spark), replay.bundled_files())
+
+        assert 10 * len(bundled.inputFiles()) < len(loose.inputFiles())
+        assert_rows(by_name(bundled), by_name(loose))
+        assert_rows(by_name(first_lines(bundled)), by_name(first_lines(loose)))
+
+
 def test_till_headings_can_be_used_from_sql(spark, bench):
     bench.drop(INVOICES, [{"invoice_id": "1", "tax": 0.5}])
 
