@@ -49,13 +49,15 @@ def life_gdp_streams_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
         # The feeds have to come in order of arrival, which their drop numbers need not follow.
         period = F.floor(F.unix_seconds("arrived_at") / (_PERIOD_DAYS * SECONDS_PER_DAY))
         life, gdp = (replay.hold(feed, stamped=True, by=period) for feed in (LIFE_EXPECTANCY, GDP_POPULATION))
-        clock, run = replay.path("clock"), replay.run(IMMEDIATE)
+        clock, run = replay.path("clock"), replay.run(IMMEDIATE).with_less_state_upkeep()
         query = jobs.match_streams_within(spark, life.folder, gdp.folder, replay.output, run, clock=clock)
         with running(query):
             for number in sorted({*life.numbers, *gdp.numbers}):
                 life.land(number)
                 gdp.land(number)
                 query.processAllAvailable()
-            advance_clock(spark, clock, END_OF_INPUT)
-            query.processAllAvailable()
+            # The first tick moves the watermark, and the batch of the second lets the last waits run out.
+            for _ in range(2):
+                advance_clock(spark, clock, END_OF_INPUT)
+                query.processAllAvailable()
         return replay.read()

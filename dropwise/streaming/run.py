@@ -31,6 +31,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LESS_STATE_UPKEEP = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # On a mounted file system, the default manager starts several shell commands for every file it renames.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -84,6 +89,14 @@ class Run:
         """
         return self.with_options({"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
 
+    def with_less_state_upkeep(self) -> "Run":
+        """Spare a large state the work that changes no result. For streams whose next batch is never far off.
+
+        No batch runs only to apply a watermark, so rows are released with the next input or tick. And RocksDB does
+        not read each row before writing it, so progress reports do not tell how many rows the state holds.
+        """
+        return self.with_options(_LESS_STATE_UPKEEP)
+
     def branch(self, name: str) -> "Run":
         """The run of one of a job's several queries, with a name and a checkpoint of its own."""
         full_name = f"{self.name}-{name}" if self.name else name

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
 from dropwise.operators.joins import enrich
+from dropwise.plans.country_matching import life_gdp_streams_timeout
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
 from dropwise.streaming.tables import EpochTable
@@ -180,6 +181,17 @@ def test_clock_lets_a_wait_run_out_while_the_feeds_are_quiet(spark, bench):
         assert bench.rows() == expected
 
 
+def test_replayed_timed_join_goes_through_its_state_once_per_delivery(spark, record):
+    lives, gdps = [life("A", day=day) for day in (0, 130, 400)], [gdp("A", day=day) for day in (65, 260)]
+
+    result = life_gdp_streams_timeout(spark, record(life_expectancy=lives, gdp_population=gdps))
+
+    partners = [(1.0, gdps[0][5]), (1.0, gdps[0][5]), (None, None)]
+    assert_rows(result, [(*a[:2], a[3], a[5], *partner) for a, partner in zip(lives, partners)])
+    # Five deliveries and two closing ticks, which the two sides may see in different batches.
+    assert 5 + 2 <= len({path.split("/")[-2] for path in result.inputFiles()}) <= 5 + 2 * 2
+
+
 def test_report_without_a_key_is_emitted_at_once_and_survives_a_batch_of_ticks(spark, bench):
     clock = str(bench.root / "clock")
     bench.drop(LIFE_EXPECTANCY, [life(None)], stamped=True)
