@@ -67,10 +67,14 @@ def match_streams_within(
 
     State holds only the rows of one waiting period, and a report that lacks a key or a time is emitted at once. Rows
     may come out of order by less than `lateness`. While a feed is quiet, or when the input has ended, `advance_clock`
-    on the folder `clock` lets the waits run out. Each key's rows are shared among `cells` squared tasks.
+    on the folder `clock` lets the waits run out. Each key's rows are shared among up to `cells` squared tasks, as
+    far as the checkpoint has the partitions for it.
     """
-    join = TimedJoin(REPORT_KEYS, "life_arrived_at", "gdp_arrived_at", timedelta(days=wait_days), cells)
     run.pin(spark, "cells", cells)
+    # A checkpoint that has begun without noting its partitions holds its rows in the full grid, and keeps to it.
+    partitions = int(run.remember(spark, "partitions", 0 if run.has_begun(spark) else run.first_partitions(spark)))
+    wait = timedelta(days=wait_days)
+    join = TimedJoin(REPORT_KEYS, "life_arrived_at", "gdp_arrived_at", wait, cells, partitions or None)
 
     def side(folder: DropFolder, feed: Feed, value: str, time: str) -> DataFrame:
         return project(read_stream(spark, folder, feed, delivery=True), *REPORT_KEYS, value, **{time: "arrived_at"})

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -98,23 +98,31 @@ def compact_archive(spark: SparkSession, archive: str, output: str) -> DataFrame
     The new table replaces the one before only if it has as many rows as the archive. Returns rows, units and
     files per month, as read back. Sales without a real date are kept under the month `invalid`.
     """
-    # Both passes use one listing of the archive, so a batch that is committed meanwhile is in neither.
-    sales = read_archive(spark, archive)
+    # The archive is listed once, so a batch that is committed meanwhile is neither rewritten nor counted.
+    sales, seen = read_archive(spark, archive), Observation()
     has_date = parse_compact_date(F.col("sale_date")).isNotNull()
-    monthly = sales.withColumn("sale_month", F.when(has_date, F.substring("sale_date", 1, 6)).otherwise("invalid"))
+    month = F.when(has_date, F.substring("sale_date", 1, 6)).otherwise("invalid")
+    monthly = sales.observe(seen, F.count("*").alias("rows")).withColumn("sale_month", month)
+    summary = None
 
     def check(written: DataFrame) -> None:
-        archived, compacted = sales.count(), written.count()
-        if archived != compacted:
+        nonlocal summary
+        # At most one row per month of the calendar, however large the table is.
+        summary = aggregate(
+            written.withColumn("file", F.col("_metadata.file_path")),
+            ["sale_month"],
+            row_count=F.count("*"),
+            total_units=F.sum("sold_units"),
+            file_count=F.count_distinct("file"),
+        ).toArrow()
+        compacted = sum(summary["row_count"].to_pylist())
+        if compacted and compacted == seen.get["rows"]:
+            return
+        # Spark may observe nothing of an empty input, and counts a stage twice if it has to be recomputed.
+        if (archived := sales.count()) != compacted:
             raise OSError(f"The archive has {archived} rows, but {compacted} were written")
 
     table = SnapshotTable.declare(output, monthly)
     # Rebalancing gathers a small month in one file, and cuts a large one into files of even size.
     table.replace(monthly.hint("rebalance", "sale_month"), partition_by=["sale_month"], check=check)
-    return aggregate(
-        table.read().withColumn("file", F.col("_metadata.file_path")),
-        ["sale_month"],
-        row_count=F.count("*"),
-        total_units=F.sum("sold_units"),
-        file_count=F.count_distinct("file"),
-    )
+    return spark.createDataFrame(summary)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.operators.aggregates import aggregate
-from dropwise.operators.skew import spread
+from dropwise.operators.skew import separating_salt, spread, useful_cells
 from dropwise.session import settings
 
-_LEFT_CELL, _RIGHT_CELL = "_left_cell", "_right_cell"
+_LEFT_CELL, _RIGHT_CELL, _SALT = "_left_cell", "_right_cell", "_salt"
 
 
 def enrich(
@@ -61,7 +61,9 @@ class TimedJoin:
     """A left join of two streams whose rows wait for each other for a limited time.
 
     Every key is spread over a grid of `cells` by `cells`, so a key that turns hot on either side, at any time, is
-    shared among tasks. That multiplies the state by `cells`, which has to stay the same for a checkpoint's life.
+    shared among tasks. That multiplies the state by `cells`. If the number of state `partitions` is given, the grid
+    is only as fine as suits them, and a key's cells go to different ones. Both numbers have to stay the same for a
+    checkpoint's life.
     """
 
     keys: Sequence[str]
@@ -69,6 +71,12 @@ class TimedJoin:
     right_time: str
     wait: timedelta
     cells: int
+    partitions: int | None = None
+
+    @property
+    def copies(self) -> int:
+        """How often each waiting row is held, which is the side of the grid."""
+        return useful_cells(self.cells, self.partitions) if self.partitions else self.cells
 
     def start(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs whose times are at most `wait` apart, and left rows whose wait ran out without one.
@@ -76,16 +84,19 @@ class TimedJoin:
         Both times need a watermark, which releases rows that can no longer match. Pass each batch of the
         result through `settle`.
         """
-        left, right = spread(left, right, self.cells, _LEFT_CELL)
-        right, left = spread(right, left, self.cells, _RIGHT_CELL)
+        left, right = spread(left, right, self.copies, _LEFT_CELL)
+        right, left = spread(right, left, self.copies, _RIGHT_CELL)
         on = [*self.keys, _LEFT_CELL, _RIGHT_CELL]
+        if self.partitions:
+            salt = separating_salt(self.keys, _LEFT_CELL, _RIGHT_CELL, self.copies, self.partitions)
+            left, right, on = left.withColumn(_SALT, salt), right.withColumn(_SALT, salt), [*on, _SALT]
         span = F.expr(f"INTERVAL '{self.wait.total_seconds():f}' SECOND")
         in_time = F.col(self.right_time).between(F.col(self.left_time) - span, F.col(self.left_time) + span)
         same_key = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in on]
         # Spark adds intervals on the session's calendar, where a day may have 23 hours.
         with settings(left.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
             joined = left.alias("left").join(right.alias("right"), [*same_key, in_time], "left")
-        return joined.select("left.*", *(f"right.{name}" for name in right.columns if name not in on))
+        return joined.select("left.*", *(f"right.{name}" for name in right.columns if name not in on)).drop(_SALT)
 
     def settle(self, batch: DataFrame) -> DataFrame:
         """Finish a batch. Rows that did not go through the join pass unchanged.
@@ -96,6 +107,6 @@ class TimedJoin:
         row = [name for name in batch.columns if name != _RIGHT_CELL]
         per_cell = aggregate(batch.where(in_doubt), [*row, _RIGHT_CELL], _copies=F.count("*"))
         per_row = aggregate(per_cell, row, _copies=F.min("_copies"), _empty_cells=F.count("*"))
-        unmatched = per_row.where(F.col("_empty_cells") == self.cells)
+        unmatched = per_row.where(F.col("_empty_cells") == self.copies)
         repeated = unmatched.select(*row, F.explode(F.sequence(F.lit(1), "_copies"))).select(*row)
         return batch.where(~in_doubt).select(*row).unionByName(repeated).drop(_LEFT_CELL)

@@ -5,9 +5,25 @@ key's state lives in one partition. There one side's rows are dealt into cells,
 copied into each cell. Every pair still meets exactly once.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Both decide where a row's state lies, so existing checkpoints depend on them.
+_PARTITIONS_PER_CELL = 4
+_SALTS_PER_CELL = 16
+
+
+def useful_cells(most: int, partitions: int) -> int:
+    """The side of the square grid to spread keys over: two or more, but never above `most`.
+
+    A finer grid copies every row more often. With few partitions, that gives each task more work than it takes from
+    the tasks of a hot key.
+    """
+    return min(most, max(2, math.isqrt(partitions // _PARTITIONS_PER_CELL)))
+
 
 def spread(dealt: DataFrame, copied: DataFrame, cells: int, cell: str) -> tuple[DataFrame, DataFrame]:
     """Add the join column `cell` to two sides: one of `cells` for each `dealt` row, all for each `copied` row."""
@@ -17,3 +33,21 @@ def spread(dealt: DataFrame, copied: DataFrame, cells: int, cell: str) -> tuple[
         dealt.withColumn(cell, F.pmod(draw, F.lit(cells)).cast("int")),
         copied.withColumn(cell, F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))),
     )
+
+
+def separating_salt(keys: Sequence[str], row: str, column: str, cells: int, partitions: int) -> Column:
+    """A join column, to follow `keys`, `row` and `column`, that keeps the cells of a key's grid in different tasks.
+
+    Spark places state by the hash of the join columns, so cells would often share a partition. Here they take the
+    partitions in turn, from a start that depends on the key, and each gets the first salt that hashes it to one of
+    its own. Both sides of a join find the same salt, so it changes no result.
+    """
+    turns, start = min(cells**2, partitions), F.pmod(F.xxhash64(*keys), partitions)
+    own_turn = (F.col(row) * cells + F.col(column)) % turns
+
+    def first_fit(found: Column, salt: Column) -> Column:
+        turn = F.pmod(F.hash(*keys, row, column, salt) - start, partitions) % turns
+        return F.coalesce(found, F.when(turn == own_turn, salt))
+
+    salts = F.sequence(F.lit(1), F.lit(_SALTS_PER_CELL * turns))
+    return F.coalesce(F.aggregate(salts, F.lit(None).cast("int"), first_fit), F.lit(0))

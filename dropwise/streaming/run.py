@@ -106,12 +106,21 @@ class Run:
         """Whether a batch has ever been started on this checkpoint."""
         return storage.has_children(spark, f"{self.checkpoint}/offsets")
 
-    def pin(self, spark: SparkSession, name: str, value: object) -> None:
-        """Note a parameter that shapes the state, and refuse a restart with another value."""
+    def first_partitions(self, spark: SparkSession) -> int:
+        """The number of state partitions that this run gives a new checkpoint."""
+        key = "spark.sql.shuffle.partitions"
+        return int(self._settings(spark).get(key) or spark.conf.get(key))
+
+    def remember(self, spark: SparkSession, name: str, value: object) -> str:
+        """Note a choice that shapes the state, unless an earlier start has made it. Returns the one that holds."""
         path = f"{self.checkpoint}/pinned/{name}"
         if not storage.exists(spark, path):
             storage.write_text(spark, path, str(value))
-        elif (first := storage.read_text(spark, path)) != str(value):
+        return storage.read_text(spark, path)
+
+    def pin(self, spark: SparkSession, name: str, value: object) -> None:
+        """Note a parameter that shapes the state, and refuse a restart with another value."""
+        if (first := self.remember(spark, name, value)) != str(value):
             raise ValueError(f"{self.checkpoint} was started with {name}={first}")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

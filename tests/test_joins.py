@@ -1,15 +1,18 @@
 import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
 from dropwise.operators.joins import enrich
+from dropwise.operators.skew import useful_cells
 from dropwise.plans.country_matching import life_gdp_streams_timeout
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
+from dropwise.streaming.run import Run
 from dropwise.streaming.tables import EpochTable
 from tests.comparison import assert_rows
 
@@ -110,6 +113,62 @@ def test_key_that_turns_hot_after_the_start_is_shared_among_the_timed_joins_stat
         bench.finish(country_matching.match_streams_within, *BOTH, clock=clock, cells=5)
 
 
+@pytest.mark.parametrize(
+    "most, partitions, expected", [(4, 1, 2), (4, 35, 2), (4, 36, 3), (4, 64, 4), (4, 2000, 4), (9, 2000, 9), (1, 8, 1)]
+)
+def test_grid_grows_with_the_partitions(most, partitions, expected):
+    assert useful_cells(most, partitions) == expected
+
+
+def test_cells_of_a_keys_grid_lie_in_different_partitions_on_both_sides(spark, bench):
+    countries = [f"C{n}" for n in range(30)]
+    bench.run = replace(bench.run, partitions=5)
+    bench.drop(LIFE_EXPECTANCY, [life(country, float(n)) for country in countries for n in range(30)], stamped=True)
+    bench.drop(GDP_POPULATION, [gdp(country, float(n)) for country in countries for n in range(30)], stamped=True)
+
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=str(bench.root / "clock"))
+
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").option("joinSide", side).load(bench.run.checkpoint)
+        places = set(state.select("value.country", "partition_id").collect())
+        assert len(places) == 4 * len(countries)
+        assert {partition for _, partition in places} == set(range(5))
+
+
+def test_timed_join_on_few_partitions_holds_two_copies_and_keeps_to_them_after_a_restart(spark, bench):
+    clock = str(bench.root / "clock")
+    lives = [*(life("A", float(n)) for n in range(8)), *2 * [life("A", None), life("alone", None)]]
+    bench.drop(LIFE_EXPECTANCY, [*lives, life(None), life(None)], stamped=True)
+    first = bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+
+    bench.run = replace(bench.run, partitions=64)
+    gdps = [*(gdp("A", float(n)) for n in range(8)), *2 * [gdp("A", None)]]
+    bench.drop(GDP_POPULATION, [*gdps, gdp(None)], stamped=True)
+    advance_clock(spark, clock, END_OF_INPUT)
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+
+    pairs = [(*a[:2], a[3], START, g[2], START) for a in lives for g in gdps if a[0] == "A"]
+    unmatched = [("alone", "2015", None, START, None, None), (None, "2015", 70.0, START, None, None)]
+    assert first.lastProgress.stateOperators[0].numRowsTotal == 2 * len(lives)
+    assert_rows(bench.rows(), pairs + 2 * unmatched)
+
+
+def test_checkpoint_that_has_not_noted_its_partitions_goes_on_in_the_full_grid(spark, bench, monkeypatch):
+    clock = str(bench.root / "clock")
+    bench.drop(LIFE_EXPECTANCY, [life("alone"), *(life("A", float(n)) for n in range(20))], stamped=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(Run, "first_partitions", lambda run, spark: 0)
+        bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+    Path(bench.run.checkpoint, "pinned", "partitions").unlink()
+
+    bench.drop(GDP_POPULATION, [gdp("A")], stamped=True)
+    advance_clock(spark, clock, END_OF_INPUT)
+    bench.finish(country_matching.match_streams_within, *BOTH, clock=clock)
+
+    pairs = [("A", "2015", float(n), START, 1.0, START) for n in range(20)]
+    assert_rows(bench.rows(), [*pairs, ("alone", "2015", 70.0, START, None, None)])
+
+
 def test_pair_is_emitted_when_its_second_half_arrives(spark, bench):
     for feed, row in [(LIFE_EXPECTANCY, life("A")), (GDP_POPULATION, gdp("B")), (GDP_POPULATION, gdp("A"))]:
         bench.drop(feed, [row[:4]])

@@ -1,15 +1,17 @@
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Observation
 
 from dropwise.jobs import sales_archive, sales_insights, sales_recall, sales_routing
 from dropwise.sources.feeds import ARTICLE_SALES
 from dropwise.streaming.run import IMMEDIATE, await_end, running
-from dropwise.streaming.tables import ChangeLog
+from dropwise.streaming.tables import ChangeLog, SnapshotTable
 from tests.comparison import assert_rows
 
 
@@ -65,6 +67,66 @@ def test_compaction_replaces_its_table_and_skips_uncommitted_files(spark, bench)
     assert {path.name for path in bench.files("*/*")} == {"sale_month=202401", "sale_month=invalid"}
 
 
+def archive_of(bench, rows):
+    archive = str(bench.root / "archive")
+    if rows is not None:
+        bench.drop(ARTICLE_SALES, rows)
+    await_end(sales_archive.archive_sales(bench.spark, bench.folder(ARTICLE_SALES), archive, bench.run))
+    return archive
+
+
+def formats_scanned(spark, folder):
+    """The format of every scan under a folder that the session has run."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    plans = (run.physicalPlanDescription() for run in as_list(store.executionsList()))
+    scans = (re.findall(r"^\(\d+\) Scan (\w+)", plan, re.MULTILINE) for plan in plans if str(folder) in plan)
+    return sorted(format for formats in scans for format in formats)
+
+
+def test_compaction_reads_archive_and_table_once_each(spark, bench):
+    dated = [("20240104", "1", "FR", 2), ("20240131", None, None, -3)]
+    undated = [("20240230", "1", "FR", None), (None, "1", "", None)]
+    archive = archive_of(bench, 2 * (dated + undated))
+
+    summary = sales_archive.compact_archive(spark, archive, bench.output)
+
+    assert_rows(summary, [("202401", 4, -2, 1), ("invalid", 4, None, 1)])
+    assert [format for format in formats_scanned(spark, bench.root) if format != "csv"] == ["json", "parquet"]
+
+
+@pytest.mark.parametrize("rows", [None, []], ids=["no files", "no rows"])
+def test_compaction_of_an_empty_archive(spark, bench, rows):
+    summary = sales_archive.compact_archive(spark, archive_of(bench, rows), bench.output)
+
+    assert summary.collect() == bench.rows() == []
+    assert [data_type for _, data_type in summary.dtypes] == ["string", "bigint", "bigint", "bigint"]
+
+
+@pytest.mark.parametrize("kept", [0, 1])
+def test_compaction_that_loses_rows_leaves_the_table_before(spark, bench, monkeypatch, kept):
+    archive = archive_of(bench, [("20240104", "1", "FR", 0), ("20240204", "1", "FR", 1)])
+    sales_archive.compact_archive(spark, archive, bench.output)
+    write = SnapshotTable._draft
+
+    def write_some(table, rows, *partition_by):
+        return write(table, rows.where(rows.sold_units < kept), *partition_by)
+
+    monkeypatch.setattr(SnapshotTable, "_draft", write_some)
+
+    with pytest.raises(OSError, match=f"has 2 rows, but {kept} were written"):
+        sales_archive.compact_archive(spark, archive, bench.output)
+    assert len(bench.rows()) == 2
+
+
+def test_compaction_is_not_refused_for_a_stage_that_was_counted_twice(spark, bench, monkeypatch):
+    archive = archive_of(bench, [("20240104", "1", "FR", 2)])
+    monkeypatch.setattr(Observation, "get", {"rows": 2})
+
+    assert_rows(sales_archive.compact_archive(spark, archive, bench.output), [("202401", 1, 2, 1)])
+
+
 def test_scheduled_load_takes_two_files_per_batch_and_then_nothing(spark, bench):
     for _ in range(5):
         drop_countries(bench, "FR", "AT")
