life_gdp_streams_timeout: stop the salt search at the first fit

Symptom: The timed join spent CPU on placing rows before it had joined any.
Evidence: Every copy of every row ran an interpreted fold over all 64 salts; the stages that feed the join took 15.0 of 169 JVM CPU seconds on 742,000 input rows.
Fix: Spell out the likely salts, so that Spark compiles them and stops at a fit. The fold remains for the rest. Every row gets the same salt, so checkpoints stay valid.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2913 -> 1596 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.07 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 17636 -> 9802 s, shuffle 9.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 6.36 GB, longest task 296 -> 182 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 2840 -> 1733 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.07 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 _PARTITIONS_PER_CELL = 4
 _SALTS_PER_CELL = 16
 
+# About one salt in as many as there are cells fits, so few rows need more than these.
+_LIKELY_SALTS_PER_CELL = 4
+
 
 def useful_cells(most: int, partitions: int) -> int:
     """The side of the square grid to spread keys over: two or more, but never above `most`.
@@ -45,9 +48,12 @@ def separating_salt(keys: Sequence[str], row: str, column: str, cells: int, part
     turns, start = min(cells**2, partitions), F.pmod(F.xxhash64(*keys), partitions)
     own_turn = (F.col(row) * cells + F.col(column)) % turns
 
-    def first_fit(found: Column, salt: Column) -> Column:
+    def if_fit(salt: Column) -> Column:
         turn = F.pmod(F.hash(*keys, row, column, salt) - start, partitions) % turns
-        return F.coalesce(found, F.when(turn == own_turn, salt))
+        return F.when(turn == own_turn, salt)
 
-    salts = F.sequence(F.lit(1), F.lit(_SALTS_PER_CELL * turns))
-    return F.coalesce(F.aggregate(salts, F.lit(None).cast("int"), first_fit), F.lit(0))
+    # Spark interprets a fold and runs it to its end. Salts that are spelled out are compiled, and stop at a fit.
+    likely = [if_fit(F.lit(salt)) for salt in range(1, _LIKELY_SALTS_PER_CELL * turns + 1)]
+    others = F.sequence(F.lit(len(likely) + 1), F.lit(_SALTS_PER_CELL * turns))
+    unlikely = F.aggregate(others, F.lit(None).cast("int"), lambda found, salt: F.coalesce(found, if_fit(salt)))
+    return F.coalesce(*likely, unlikely, F.lit(0))

@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
 from dropwise.operators.joins import enrich
-from dropwise.operators.skew import useful_cells
+from dropwise.operators.skew import separating_salt, useful_cells
 from dropwise.plans.country_matching import life_gdp_streams_timeout
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
 from dropwise.streaming.clock import END_OF_INPUT, advance_clock
@@ -120,6 +121,20 @@ def test_grid_grows_with_the_partitions(most, partitions, expected):
     assert useful_cells(most, partitions) == expected
 
 
+@pytest.mark.parametrize("cells, partitions", [(1, 3), (2, 2), (2, 7), (4, 64)])
+def test_salt_is_the_first_that_fits_and_likely_ones_are_tried_before_the_fold(spark, cells, partitions):
+    keys, turns = [None, "", "A", "A", *map(str, range(100))], min(cells**2, partitions)
+    rows = spark.createDataFrame(list(product(keys, range(cells), range(cells))), "key string, x int, y int")
+
+    salted = rows.withColumn("salt", separating_salt(["key"], "x", "y", cells, partitions))
+
+    place = f"pmod(hash(key, x, y, salt) - pmod(xxhash64(key), {partitions}), {partitions})"
+    fitting = f"filter(sequence(1, {16 * turns}), salt -> {place} % {turns} = (x * {cells} + y) % {turns})"
+    assert salted.collect() == rows.selectExpr("*", f"coalesce(get({fitting}, 0), 0)").collect()
+    before_fold = salted._jdf.queryExecution().optimizedPlan().toString().partition("aggregate(")[0]
+    assert before_fold.count("CASE WHEN") >= turns
+
+
 def test_cells_of_a_keys_grid_lie_in_different_partitions_on_both_sides(spark, bench):
     countries = [f"C{n}" for n in range(30)]
     bench.run = replace(bench.run, partitions=5)
