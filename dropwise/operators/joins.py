life_gdp_streams_timeout: settle unmatched reports in one aggregation

Symptom: Every batch that released reports shuffled their copies twice.
Evidence: Copies were counted per report and cell, then again per report; on 742,000 input rows the run had 28 exchanges and 20 hash aggregates.
Fix: Count each cell's copies side by side in one aggregation per report, and take the smallest count.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2913 -> 1596 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.07 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 17636 -> 9802 s, shuffle 9.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 6.36 GB, longest task 296 -> 182 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 2840 -> 1733 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.07 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -105,8 +105,7 @@ class TimedJoin:
         """
         in_doubt = F.col(self.right_time).isNull() & F.col(_RIGHT_CELL).isNotNull()
         row = [name for name in batch.columns if name != _RIGHT_CELL]
-        per_cell = aggregate(batch.where(in_doubt), [*row, _RIGHT_CELL], _copies=F.count("*"))
-        per_row = aggregate(per_cell, row, _copies=F.min("_copies"), _empty_cells=F.count("*"))
-        unmatched = per_row.where(F.col("_empty_cells") == self.copies)
+        per_cell = F.array(*(F.count_if(F.col(_RIGHT_CELL) == cell) for cell in range(self.copies)))
+        unmatched = aggregate(batch.where(in_doubt), row, _copies=F.array_min(per_cell)).where(F.col("_copies") > 0)
         repeated = unmatched.select(*row, F.explode(F.sequence(F.lit(1), "_copies"))).select(*row)
         return batch.where(~in_doubt).select(*row).unionByName(repeated).drop(_LEFT_CELL)

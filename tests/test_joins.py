@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.jobs import country_lookups, country_matching
-from dropwise.operators.joins import enrich
+from dropwise.operators.joins import TimedJoin, enrich
 from dropwise.operators.skew import separating_salt, useful_cells
 from dropwise.plans.country_matching import life_gdp_streams_timeout
 from dropwise.sources.feeds import GDP_POPULATION, LIFE_EXPECTANCY
@@ -245,6 +245,22 @@ def test_spread_streams_give_every_unmatched_report_once(spark, bench, skewed_re
     assert query.lastProgress.stateOperators[0].numRowsTotal == 0
 
 
+def test_unmatched_copies_are_settled_in_one_shuffle(spark):
+    copies = {("alone", 1.0): [0, 1, 2], ("twice", None): 2 * [0, 1, 2], ("", 1.0): [0, 1, 2], ("paired", 1.0): [0, 2]}
+    unmatched = [(*row, 5, None, 0, cell) for row, cells in copies.items() for cell in cells]
+    others = [("paired", 1.0, 5, 6, 0, 1), *2 * [(None, 1.0, 5, None, None, None)]]
+    schema = "key string, value double, sent int, answered int, _left_cell int, _right_cell int"
+    batch = spark.createDataFrame(unmatched + others, schema)
+    join = TimedJoin(["key"], "sent", "answered", timedelta(1), cells=3)
+
+    settled = join.settle(batch)
+
+    assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    once = [("alone", 1.0, 5, None), ("", 1.0, 5, None), ("paired", 1.0, 5, 6)]
+    assert_rows(settled, once + 2 * [("twice", None, 5, None), (None, 1.0, 5, None)])
+    assert join.settle(batch.limit(0)).collect() == []
+
+
 def test_clock_lets_a_wait_run_out_while_the_feeds_are_quiet(spark, bench):
     clock = str(bench.root / "clock")
     bench.drop(LIFE_EXPECTANCY, [life("A")], stamped=True)
