@@ -1,8 +1,8 @@
 """Hash-partitioned tables with several integers as key, for more n-grams than could be shuffled one to a row.
 
 Each part of a table is one block of up to about a million entries. Keys are hashed whole and made distinct before
-they are sent anywhere, so a frequent word or phrase burdens no part. Tables are stored in buckets by part, so a
-lookup moves the questions and never the table.
+they are sent anywhere, so a frequent word or phrase burdens no part. Tables and the blocks that ask them are stored in
+buckets by part, so a lookup moves only questions and answers.
 """
 
 import math
@@ -17,14 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropwise import storage
 from dropwise.llm.arrays import mix, run_heads, slices_within
 from dropwise.llm.blocks import BLOCKS, pack, unpack, unpack_with_offsets
 from dropwise.llm.grouping import Columns, Groups, locate
 from dropwise.llm.tables import freeing_shuffles
+from dropwise.session import settings
 
 _PARTS_PER_BUCKET = 6
 _ASKERS_PER_PART = 8
 _QUESTION_BYTES = 3 * 2**20
+_SOURCE_BYTES_PER_BUCKET = 16 * 2**20
+
+# Spark would otherwise sort all of a task's blocks by bucket before it writes any.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 128}
 
 
 def _by_part(keys: Columns, parts: int) -> Groups:
@@ -51,6 +57,11 @@ def partial_sums(keys: Columns, values: Columns, parts: int, sender: int) -> pa.
     return _addressed(groups, list(map(groups.sums, values)) or [groups.sizes()], sender)
 
 
+def side_by_side(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Stored blocks for so many tasks, or one per core, so that small and empty buckets start none of their own."""
+    return blocks.coalesce(max(tasks, blocks.sparkSession.sparkContext.defaultParallelism))
+
+
 def send(blocks: DataFrame, emit: Callable[[int, Columns], pa.Table], returns: str = BLOCKS) -> DataFrame:
     """The rows that `emit` makes of each block's part and columns."""
 
@@ -78,6 +89,40 @@ def _buckets(blocks: DataFrame, parts: int) -> int:
     return min(wanted, parts, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def buckets_for(source: DataFrame) -> int:
+    """Buckets for the blocks that will be made of some rows: enough for full splits, and no fewer than a shuffle's."""
+    conf = source.sparkSession._jsparkSession.sessionState().conf()
+    wanted = math.ceil(source.rdd.getNumPartitions() * conf.filesMaxPartitionBytes() / _SOURCE_BYTES_PER_BUCKET)
+    return min(max(wanted, conf.numShufflePartitions()), conf.bucketingMaxBuckets())
+
+
+def store_askers(blocks: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write blocks to a new folder and read them back, in buckets so that `look_up` leaves them where they are."""
+    # The catalog would take a relative path to lie in its warehouse.
+    spark, path = blocks.sparkSession, storage.qualified(blocks.sparkSession, path)
+    with settings(spark, _UNSORTED_WRITE):
+        _write_buckets(blocks, path, buckets, "zstd")
+    return _read_buckets(spark, path, buckets, blocks.schema.toDDL())
+
+
+def _write_buckets(blocks: DataFrame, path: str, buckets: int, compression: str) -> None:
+    spark, name = blocks.sparkSession, _table_name()
+    with freeing_shuffles(spark):
+        blocks.write.bucketBy(buckets, "part").saveAsTable(name, "parquet", path=path, compression=compression)
+    spark.sql(f"DROP TABLE {name}")
+
+
+def _read_buckets(spark: SparkSession, path: str, buckets: int, schema: str) -> DataFrame:
+    # Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files.
+    name, location = _table_name(), path.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY (part) INTO {buckets} BUCKETS LOCATION '{location}'"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @dataclass(frozen=True)
 class GramTable:
     """Where a table lies and how it is laid out. Each block holds `width` key columns and `values` more."""
@@ -90,21 +135,12 @@ class GramTable:
 
     @classmethod
     def write(cls, blocks: DataFrame, path: str, width: int, values: int, parts: int) -> "GramTable":
-        spark, name, buckets = blocks.sparkSession, _table_name(), _buckets(blocks, parts)
-        with freeing_shuffles(spark):
-            blocks.write.bucketBy(buckets, "part").saveAsTable(name, "parquet", path=path, compression="none")
-        spark.sql(f"DROP TABLE {name}")
+        buckets = _buckets(blocks, parts)
+        _write_buckets(blocks, path, buckets, "none")
         return cls(path, width, values, parts, buckets)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        # Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files.
-        name, location = _table_name(), self.path.replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"CLUSTERED BY (part) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        spark.sql(f"CREATE TABLE {name} ({BLOCKS}) USING parquet {layout}")
-        try:
-            return spark.table(name)
-        finally:
-            spark.sql(f"DROP TABLE {name}")
+        return _read_buckets(spark, self.path, self.buckets, BLOCKS)
 
     def answer(self, held: pa.Table, questions: pa.Table) -> pa.Table:
         """The values of the keys in each question, zero where there are none, addressed to its sender."""
@@ -162,7 +198,7 @@ def look_up(
 
 
 def _ask(askers: DataFrame, count: int, table: GramTable, keys_of: Callable[[Columns], Columns]) -> DataFrame:
-    held = table.read(askers.sparkSession)
+    held, askers = table.read(askers.sparkSession), side_by_side(askers, count // _PARTS_PER_BUCKET)
     questions = send(askers, lambda part, columns: _addressed(_by_part(keys_of(columns), table.parts), [], part))
     # A table that is small beside its askers is copied, so that no part gets more questions than a task can hold.
     if (copies := math.ceil(count / (_ASKERS_PER_PART * table.parts))) > 1:

@@ -29,7 +29,17 @@ from pyspark.sql import functions as F
 from dropwise import storage
 from dropwise.llm.arrays import offsets_of, ranges
 from dropwise.llm.blocks import BLOCKS, pack
-from dropwise.llm.gram_tables import GramTable, Visit, gather, look_up, partial_sums, send
+from dropwise.llm.gram_tables import (
+    GramTable,
+    Visit,
+    buckets_for,
+    gather,
+    look_up,
+    partial_sums,
+    send,
+    side_by_side,
+    store_askers,
+)
 from dropwise.llm.grouping import Columns, Groups
 from dropwise.llm.tables import Workspace, id_and_text, scratch
 from dropwise.llm.text import bounded, split_words
@@ -89,12 +99,12 @@ def fit_language_model(
         raise ValueError("The order must be at least 1")
     if storage.exists(spark, path):
         raise FileExistsError(f"{path} exists already")
-    path = storage.qualified(spark, path)
+    path, buckets = storage.qualified(spark, path), buckets_for(id_and_text(docs))
 
     with scratch(spark, "gram-counts") as drafts:
         with scratch(spark, "token-ids") as numbering:
             with scratch(spark, "words") as splitting:
-                chunks = splitting.store(_chunks(docs))
+                chunks = store_askers(_chunks(docs), splitting.new_path(), buckets)
                 totals = chunks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
                 word_parts, gram_parts = (math.ceil((total or 1) / part_rows) for total in totals)
                 vocabulary = _write_vocabulary(chunks, f"{path}/vocabulary", word_parts)
@@ -125,12 +135,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, passes: int | None =
     passes = passes or min(3, math.ceil(model.tables[-1].parts / _PARTS_PER_PASS))
     spark, results = docs.sparkSession, Workspace(docs.sparkSession, "text-scores")
     questions = [(table, partial(_ngrams, table.width)) for table in model.tables]
-    slices = []
+    buckets, slices = buckets_for(id_and_text(docs)), []
     for number in range(passes):
+        some = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)
         with scratch(spark, "token-ids") as numbering:
             with scratch(spark, "words") as splitting:
-                chunks = splitting.store(_chunks(docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)))
-                corpus = numbering.store(_numbered(chunks, model.vocabulary))
+                chunks = store_askers(_chunks(some), splitting.new_path(), buckets)
+                corpus = store_askers(_numbered(chunks, model.vocabulary), numbering.new_path(), buckets)
             slices.append(results.store(look_up(corpus, questions, partial(_score, model.discounts), _SCORES)))
     return reduce(DataFrame.union, slices)
 
@@ -162,7 +173,7 @@ def _write_vocabulary(chunks: DataFrame, path: str, parts: int) -> GramTable:
         ranks = np.argsort(np.argsort(-words.sums(columns[2]), stable=True))
         return [*words.keys(), _FIRST_WORD + ranks * parts + part]
 
-    return GramTable.write(gather(send(chunks, count), parts, number), path, 2, 1, parts)
+    return GramTable.write(gather(send(side_by_side(chunks, parts), count), parts, number), path, 2, 1, parts)
 
 
 def _numbered(chunks: DataFrame, vocabulary: GramTable) -> DataFrame:

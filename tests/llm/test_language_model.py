@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from dropwise.llm import language_model
 from dropwise.llm.blocks import pack, unpack
-from dropwise.llm.gram_tables import look_up
+from dropwise.llm.gram_tables import buckets_for, look_up
 from dropwise.llm.grouping import Groups, locate
 from dropwise.llm.language_model import LanguageModel, fit_language_model, good_turing_discounts, score_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence
@@ -103,6 +104,30 @@ def test_a_lookup_does_not_shuffle_stored_tables(spark, model_path):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
+def test_texts_are_not_shuffled_to_meet_their_answers(spark, tmp_path, monkeypatch):
+    own_sides = []
+
+    def watched(*args, **options):
+        found = look_up(*args, **options)
+        own_sides.append(found._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0])
+        return found
+
+    monkeypatch.setattr(language_model, "look_up", watched)
+    rows = [(1, "a b c"), (1, "a b c"), (1, "b c a"), (2, None), (3, "")]
+    docs = documents(spark, [*rows, (None, "no id")])
+
+    scores = score_documents(docs, fit_language_model(docs, str(tmp_path / "model"), order=2))
+
+    plain = PlainKatz([text for _, text in rows], 2)
+    expected = sorted((doc_id, plain.score(text)) for doc_id, text in rows)
+    assert np.allclose(sorted(scores.select("doc_id", "score").collect()), expected, rtol=1e-9)
+    assert own_sides and not any("Exchange" in side for side in own_sides)
+
+
+def test_a_larger_input_gets_more_buckets(spark):
+    assert buckets_for(spark.range(1000, numPartitions=500)) == 10 * buckets_for(spark.range(100, numPartitions=50))
+
+
 def test_an_existing_folder_is_refused(spark, model_path):
     with pytest.raises(FileExistsError):
         fit_language_model(documents(spark, []), model_path)
