@@ -33,8 +33,8 @@ _SOURCE_BYTES_PER_BUCKET = 16 * 2**20
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 128}
 
 
-def _by_part(keys: Columns, parts: int) -> Groups:
-    """The keys, each after the number of its part, which comes from a multiply-shift hash."""
+def _by_part(keys: Columns, parts: int, classes: Sequence[np.ndarray] = ()) -> Groups:
+    """The keys and any classes, each after the number of its part, which is a multiply-shift hash of the key."""
     hashes = np.zeros(len(keys[0]), np.uint64)
     for column, factor in zip(keys, mix(np.arange(len(keys))) | np.uint64(1)):
         hashes += column.view(np.uint64)
@@ -42,7 +42,7 @@ def _by_part(keys: Columns, parts: int) -> Groups:
     hashes >>= np.uint64(32)
     hashes *= np.uint64(parts)
     hashes >>= np.uint64(32)
-    return Groups([hashes.view(np.int64), *keys])
+    return Groups([hashes.view(np.int64), *keys, *classes])
 
 
 def _addressed(groups: Groups, values: Columns, sender: int) -> pa.Table:
@@ -51,9 +51,14 @@ def _addressed(groups: Groups, values: Columns, sender: int) -> pa.Table:
     return pack(keys + values, parts[starts].tolist(), starts.tolist(), sender)
 
 
-def partial_sums(keys: Columns, values: Columns, parts: int, sender: int) -> pa.Table:
-    """The sums of values per key, or without values each key's count, addressed to the part that holds the key."""
-    groups = _by_part(keys, parts)
+def partial_sums(
+    keys: Columns, values: Columns, parts: int, sender: int, classes: Sequence[np.ndarray] = ()
+) -> pa.Table:
+    """The sums of values per key, or without values each key's count, addressed to the part that holds the key.
+
+    Rows of a key that differ in the columns `classes` are summed apart, and those columns follow the keys.
+    """
+    groups = _by_part(keys, parts, classes)
     return _addressed(groups, list(map(groups.sums, values)) or [groups.sizes()], sender)
 
 

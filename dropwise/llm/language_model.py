@@ -64,6 +64,10 @@ class Discounts:
     def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
         return np.array(self.amounts[order - 1]).take(counts, mode="clip")
 
+    def class_of(self, counts: np.ndarray) -> np.ndarray:
+        """The counts, with all those above the discount limit as the first of them. As much is taken off either."""
+        return np.minimum(counts, len(self.amounts[0]) - 1)
+
     @property
     def denominator(self) -> int:
         return self.tokens + (self.freed == 0)
@@ -245,19 +249,29 @@ def good_turing_discounts(kinds: list[int], limit: int) -> list[float]:
 def _with_backoff(
     spark: SparkSession, contexts: GramTable, followers: GramTable, shorter: list[GramTable], discounts: Discounts
 ) -> DataFrame:
-    """The counts of one order with their weights as contexts. `shorter` holds the finished order below, if any."""
+    """The counts of one order with their weights as contexts. `shorter` holds the finished order below, if any.
+
+    Followers are reported to their context as tallies per class of count, and discounted there. Such small whole
+    numbers compress to a fraction of what discounted sums take.
+    """
     width = contexts.width
 
     def report(visit: Visit) -> pa.Table:
         part, block, [[lower]], _ = visit
-        sums = [discounts.taken(width + 1, block[-1]), lower - discounts.taken(width, lower)]
-        return partial_sums(block[:width], sums, contexts.parts, part)
+        own_class, lower_class = discounts.class_of(block[-1]), discounts.class_of(lower)
+        sums = [np.ones_like(lower), lower - lower_class]
+        return partial_sums(block[:width], sums, contexts.parts, part, [own_class, lower_class])
+
+    def discounted(reports: Columns) -> Columns:
+        *keys, own_class, lower_class, kinds, above_class = reports
+        freed = kinds * discounts.taken(width + 1, own_class)
+        return [*keys, freed, kinds * (lower_class - discounts.taken(width, lower_class)) + above_class]
 
     def weigh(visit: Visit) -> pa.Table:
         part, (*keys, counts), found, reports = visit
-        own = [*keys, np.zeros_like(counts), np.zeros_like(counts)]
-        *reported, freed, covered = map(np.concatenate, zip(own, reports)) if reports else own
-        freed, covered = map(Groups(reported).sums, (freed.view(float), covered.view(float)))
+        own = [*keys, np.zeros(len(counts)), np.zeros(len(counts))]
+        *reported, freed, covered = map(np.concatenate, zip(own, discounted(reports))) if reports else own
+        freed, covered = map(Groups(reported).sums, (freed, covered))
         extra = ((freed == 0) & (covered > 0)).astype(np.int64)
         lower_total = found[0][0] + found[0][1] if found else discounts.denominator
         weights = (freed + extra) / (counts + extra) * lower_total / (lower_total - covered)

@@ -124,6 +124,28 @@ def test_texts_are_not_shuffled_to_meet_their_answers(spark, tmp_path, monkeypat
     assert own_sides and not any("Exchange" in side for side in own_sides)
 
 
+def test_followers_are_reported_as_few_whole_tallies_per_context(spark, tmp_path, monkeypatch):
+    reports = []
+
+    def watched(*args, mail=None):
+        if mail is not None:
+            reports.append(unpack(mail.toArrow()))
+        return look_up(*args, mail=mail)
+
+    monkeypatch.setattr(language_model, "look_up", watched)
+    texts = [*TRAINING, None, "", " ".join(f"hot v{n}" for n in range(500))]
+    docs = documents(spark, enumerate(texts))
+
+    model = fit_language_model(docs, str(tmp_path / "model"), order=2)
+
+    [(contexts, *tallies)] = reports
+    assert 0 <= np.min(tallies) and np.max(tallies) <= model.discounts.tokens
+    # Six classes of count, and a pair is never more frequent than its last word.
+    assert np.bincount(contexts).max() <= 21
+    plain, scores = PlainKatz(texts, 2), by_id(score_documents(docs, model))
+    assert [scores[i]["score"] for i in range(len(texts))] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+
+
 def test_a_larger_input_gets_more_buckets(spark):
     assert buckets_for(spark.range(1000, numPartitions=500)) == 10 * buckets_for(spark.range(100, numPartitions=50))
 
