@@ -147,18 +147,26 @@ class GramTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return _read_buckets(spark, self.path, self.buckets, BLOCKS)
 
+    def distinct(self, asked: Columns) -> Groups:
+        """The different things that a block asks, in the order in which they are sent and answered."""
+        return _by_part(asked[: self.width], self.parts, asked[self.width :])
+
     def answer(self, held: pa.Table, questions: pa.Table) -> pa.Table:
         """The values of the keys in each question, zero where there are none, addressed to its sender."""
         own = unpack(held) or [np.empty(0, np.int64)] * (self.width + self.values)
-        answers = [pack([], [])]
-        mean_bytes = questions.nbytes // max(1, len(questions))
-        for some in (questions[part] for part in slices_within(np.full(len(questions), mean_bytes), _QUESTION_BYTES)):
+
+        def reply(some: pa.Table) -> pa.Table:
             asked, offsets = zip(*unpack_with_offsets(some))
-            rows = locate(own[: self.width], list(asked))
+            rows = locate(own[: self.width], list(asked[: self.width]))
             found = [np.append(values, 0).take(rows) for values in own[self.width :]]
+            if len(asked) > self.width:
+                found[-1] *= asked[-1]
             part = some["part"][0].as_py() % self.parts
-            answers.append(pack(found, some["sender"].to_pylist(), offsets[0][:-1].tolist(), part))
-        return pa.concat_tables(answers)
+            return pack(found, some["sender"].to_pylist(), offsets[0][:-1].tolist(), part)
+
+        mean_bytes = questions.nbytes // max(1, len(questions))
+        slices = slices_within(np.full(len(questions), mean_bytes), _QUESTION_BYTES)
+        return pa.concat_tables([pack([], []), *(reply(questions[part]) for part in slices)])
 
 
 def _table_name() -> str:
@@ -183,7 +191,8 @@ def look_up(
 ) -> DataFrame:
     """Let each block of a stored table look up keys in other tables, and return the rows that `use` makes of it.
 
-    A question is a table and a function that gives a block's keys for it.
+    A question is a table and a function that gives a block's keys for it. A further column of ones and zeros may tell
+    for which keys the table's last value is needed. The others get zero for it, which takes little room in a shuffle.
     """
     count = askers.count()
     inboxes = [_ask(askers, count, table, keys_of) for table, keys_of in questions] + [mail] * (mail is not None)
@@ -195,7 +204,7 @@ def look_up(
 
         columns, found = unpack(own), []
         for topic, (table, keys_of) in enumerate(questions):
-            places = _by_part(keys_of(columns), table.parts).places()
+            places = table.distinct(keys_of(columns)).places()
             found.append([values.take(places) for values in about(topic) or [places] * table.values])
         return use(Visit(own["part"][0].as_py(), columns, found, about(len(questions))))
 
@@ -204,7 +213,7 @@ def look_up(
 
 def _ask(askers: DataFrame, count: int, table: GramTable, keys_of: Callable[[Columns], Columns]) -> DataFrame:
     held, askers = table.read(askers.sparkSession), side_by_side(askers, count // _PARTS_PER_BUCKET)
-    questions = send(askers, lambda part, columns: _addressed(_by_part(keys_of(columns), table.parts), [], part))
+    questions = send(askers, lambda part, columns: _addressed(table.distinct(keys_of(columns)), [], part))
     # A table that is small beside its askers is copied, so that no part gets more questions than a task can hold.
     if (copies := math.ceil(count / (_ASKERS_PER_PART * table.parts))) > 1:
         copied = F.sequence("part", F.lit(copies * table.parts - 1), F.lit(table.parts))

@@ -138,7 +138,6 @@ def score_documents(docs: DataFrame, model: LanguageModel, passes: int | None =
     """
     passes = passes or min(3, math.ceil(model.tables[-1].parts / _PARTS_PER_PASS))
     spark, results = docs.sparkSession, Workspace(docs.sparkSession, "text-scores")
-    questions = [(table, partial(_ngrams, table.width)) for table in model.tables]
     buckets, slices = buckets_for(id_and_text(docs)), []
     for number in range(passes):
         some = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)
@@ -146,10 +145,27 @@ def score_documents(docs: DataFrame, model: LanguageModel, passes: int | None =
             with scratch(spark, "words") as splitting:
                 chunks = store_askers(_chunks(some), splitting.new_path(), buckets)
                 corpus = store_askers(_numbered(chunks, model.vocabulary), numbering.new_path(), buckets)
-            slices.append(results.store(look_up(corpus, questions, partial(_score, model.discounts), _SCORES)))
+            slices.append(results.store(_scored(corpus, model, numbering.new_path(), buckets)))
     return reduce(DataFrame.union, slices)
 
 
+def _scored(corpus: DataFrame, model: LanguageModel, path: str, buckets: int) -> DataFrame:
+    """The scores of numbered blocks. Their longest n-grams are looked up first, and the counts stored at `path`.
+
+    A backoff weight is by far the largest of an n-gram's values, and only the contexts of unseen ones need it.
+    """
+    *shorter, longest = model.tables
+    questions = [(longest, partial(_ngrams, longest.width))]
+
+    def add_counts(visit: Visit) -> pa.Table:
+        return pack([*visit.block, *visit.found[0]], [visit.part])
+
+    if shorter:
+        corpus = store_askers(look_up(corpus, questions, add_counts), path, buckets)
+        questions = [(table, partial(_contexts, table.width, longest.width)) for table in shorter]
+    return look_up(corpus, questions, partial(_score, model.discounts), _SCORES)
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents: their ids and lengths, their words' local numbers, and both halves of each hash."""
 
@@ -207,6 +223,15 @@ def _ngrams(order: int, chunk: Columns) -> Columns:
     return [np.roll(tokens, back)[selected] for back in reversed(range(order))]
 
 
+def _contexts(order: int, highest_order: int, counted: Columns) -> Columns:
+    """The n-grams of a counted block, and for each whether the next token has to back off from the highest order."""
+    doc_ids, lengths, tokens, counts = counted
+    backs_off = np.ones(len(tokens), bool)
+    backs_off[_reaching(highest_order, lengths)] = counts == 0
+    needs_weight = np.roll(backs_off, -1)[_reaching(order, lengths)]
+    return [*_ngrams(order, [doc_ids, lengths, tokens]), needs_weight]
+
+
 def _write_counts(corpus: DataFrame, order: int, path: str, parts: int) -> GramTable:
     def add(_: int, columns: Columns) -> Columns:
         groups = Groups(columns[:order])
@@ -267,6 +292,9 @@ def _with_backoff(
         freed = kinds * discounts.taken(width + 1, own_class)
         return [*keys, freed, kinds * (lower_class - discounts.taken(width, lower_class)) + above_class]
 
+    def suffixes_without_weights(block: Columns) -> Columns:
+        return [*block[1:width], np.zeros(len(block[0]), bool)]
+
     def weigh(visit: Visit) -> pa.Table:
         part, (*keys, counts), found, reports = visit
         own = [*keys, np.zeros(len(counts)), np.zeros(len(counts))]
@@ -279,12 +307,13 @@ def _with_backoff(
         return pack([*keys, counts, extra, log_weights], [part])
 
     reports = look_up(followers.read(spark), [(contexts, lambda block: block[1 : width + 1])], report)
-    suffixes = [(table, lambda block: block[1:width]) for table in shorter]
+    suffixes = [(table, suffixes_without_weights) for table in shorter]
     return look_up(contexts.read(spark), suffixes, weigh, mail=reports)
 
 
 def _score(discounts: Discounts, visit: Visit) -> pa.Table:
-    _, (doc_ids, lengths, tokens), found, _ = visit
+    _, (doc_ids, lengths, tokens, *longest_counts), found, _ = visit
+    found = [*found, longest_counts] if longest_counts else found
 
     def per_token(order: int) -> Columns:
         """The values of the n-gram that ends at each token; zero where its document has too few tokens before it."""

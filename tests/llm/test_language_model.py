@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dropwise.llm import language_model
+from dropwise.llm import gram_tables, language_model
 from dropwise.llm.blocks import pack, unpack
 from dropwise.llm.gram_tables import buckets_for, look_up
 from dropwise.llm.grouping import Groups, locate
@@ -146,6 +146,40 @@ def test_followers_are_reported_as_few_whole_tallies_per_context(spark, tmp_path
     assert [scores[i]["score"] for i in range(len(texts))] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
 
 
+def test_backoff_weights_are_sent_only_for_tokens_that_back_off(spark, tmp_path, monkeypatch):
+    weights_sent, ask = Counter(), gram_tables._ask
+
+    def watched(askers, count, table, keys_of):
+        answers = ask(askers, count, table, keys_of)
+        if table.values == 3:
+            weights_sent[table.width] += np.count_nonzero(unpack(answers.toArrow())[-1])
+        return answers
+
+    monkeypatch.setattr(gram_tables, "_ask", watched)
+    known = [*((seed, sentence(seed, 200, 50)) for seed in range(3)), *2 * [(3, "a b c")], (4, None), (5, "")]
+    model = fit_language_model(documents(spark, known), str(tmp_path / "model"))
+    assert weights_sent.total() == 0
+    rows = [*known, (6, "a b a")]
+
+    scores = score_documents(documents(spark, [*rows, (None, "no id")]).coalesce(1), model)
+
+    # The contexts "a b", "b" and "a" in the new text, and the start of a text.
+    assert weights_sent == {2: 1, 1: 3}
+    plain = PlainKatz([text for _, text in known], 3)
+    expected = sorted((doc_id, plain.score(text)) for doc_id, text in rows)
+    assert np.allclose(sorted(scores.select("doc_id", "score").collect()), expected, rtol=1e-9)
+
+
+def test_a_model_of_single_words_has_no_contexts_to_ask_for(spark, tmp_path):
+    texts = ["a b a", None, "", "a unseen"]
+    model = fit_language_model(documents(spark, enumerate(texts[:-1])), str(tmp_path / "model"), order=1)
+
+    scores = by_id(score_documents(documents(spark, enumerate(texts)), model))
+
+    plain = PlainKatz(texts[:-1], 1)
+    assert [scores[i]["score"] for i in range(len(texts))] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+
+
 def test_a_larger_input_gets_more_buckets(spark):
     assert buckets_for(spark.range(1000, numPartitions=500)) == 10 * buckets_for(spark.range(100, numPartitions=50))
 
